@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables
 from tests.support import DataFolder
 from trunkline.session import build_session, session_settings
 
@@ -33,6 +34,12 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder full of nulls, ties, repeats, hot keys and broken documents."""
+    return DataFolder(tmp_path_factory.mktemp("awkward")).fill(**awkward_tables())
+
+
 @pytest.fixture
 def data(spark: SparkSession, tmp_path: Path) -> DataFolder:
     """A data folder in which every table is empty until the test fills it."""

@@ -1,7 +1,8 @@
 """Building small input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import cache
 from pathlib import Path
 
@@ -42,6 +43,15 @@ class DataFolder:
         return self.path
 
 
+def ledger_of(**columns: Sequence) -> list[dict]:
+    """Ledger rows with the given values, one call each, named ``call-000`` and upwards."""
+    return [
+        {"job_name": f"call-{number:03d}", "transcript_json": "{}", "ingestion_timestamp": datetime(2024, 10, 1)}
+        | dict(zip(columns, values, strict=True))
+        for number, values in enumerate(zip(*columns.values(), strict=True))
+    ]
+
+
 def input_rows(data_dir: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

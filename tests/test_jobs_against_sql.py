@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 from trunkline.jobs import all_jobs
 from trunkline.specs import expected_sql
 
@@ -13,3 +13,14 @@ JOBS, SQL = all_jobs(), expected_sql()
 def test_on_the_sample_tables(spark, test_data, name):
     folder = str(test_data / "sf0.01")
     assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_awkward_tables_too_large_to_broadcast(spark, awkward, no_broadcast, name):
+    assert run_sql(SQL[name], awkward).num_rows, "the awkward tables give this job nothing to do"
+    assert_matches_sql(JOBS[name](spark, awkward), SQL[name], awkward)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_empty_tables(spark, data, name):
+    assert_matches_sql(JOBS[name](spark, data.path), SQL[name], data.path)

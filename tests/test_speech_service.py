@@ -1,0 +1,117 @@
+"""Submitting, polling and deleting at a scripted service, on a clock that skips instead of sleeping."""
+
+import sys
+from collections import Counter
+from dataclasses import replace
+from datetime import datetime, timedelta
+from itertools import pairwise
+
+import pytest
+from pyspark import cloudpickle
+
+from tests.support import rows_of, stored, tuples_of
+from trunkline.operators.calls.service import Clock, Pacing
+from trunkline.plans import recordings
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NOON = datetime(2024, 10, 30, 12)
+
+
+class SkippingClock:
+    moment = NOON
+
+    def now(self):
+        return self.moment
+
+    def wait_until(self, moment):
+        self.moment = max(self.moment, moment)
+
+
+class ScriptedService:
+    """Made up for the tests: a word in the job's name says what happens to it."""
+
+    def __init__(self):
+        self.asked = Counter()
+
+    def submit(self, request):
+        self.delete(request["job_name"])
+
+    def delete(self, job_name):
+        self.asked[job_name] += 1
+        if "refused" in job_name:
+            raise ValueError("no")
+        if "unreachable" in job_name or ("throttled" in job_name and self.asked[job_name] < 3):
+            raise TimeoutError("later")
+
+    def poll(self, job_name):
+        self.asked[job_name] += 1
+        if "flaky" in job_name and self.asked[job_name] == 2:
+            raise ConnectionError("dropped")
+        if "stuck" in job_name or self.asked[job_name] < 4:
+            return {"status": "IN_PROGRESS"}
+        return {"status": "FAILED", "failure_reason": "noise"} if "noisy" in job_name else {"status": "COMPLETED", "transcript_uri": "s3://r/x"}
+
+
+PACING = Pacing(lanes=2, clock=SkippingClock)
+
+
+@pytest.fixture
+def submit(spark, data, output):
+    def run(names, pacing=PACING):
+        objects = [{"bucket": "audio.example", "file_key": f"call-recordings/{name}.wav", "size_bytes": 1, "last_modified": NOON} for name in names]
+        requests = recordings.transcription_job_requests(spark, data.fill(bucket_objects=objects))
+        outcomes = recordings.submit_requests(requests, ScriptedService, pacing, output)
+        by_name = {row["file_key"].removeprefix("call-recordings/").removesuffix(".wav"): row for row in rows_of(outcomes)}
+        return by_name, sorted(rows_of(stored(outcomes, output, "job_events")), key=lambda event: event["event_time"])
+
+    return run
+
+
+def test_every_kind_of_answer_is_logged_and_settled(submit):
+    expected = {
+        "fine": "COMPLETED", "throttled": "COMPLETED", "flaky": "COMPLETED", "noisy": "FAILED",
+        "refused": "REFUSED", "unreachable": "REFUSED", "stuck": "TIMEOUT",
+    }
+    outcomes, events = submit(expected)
+
+    def log_of(name):
+        return [event for event in events if event["job_name"] == outcomes[name]["job_name"]]
+
+    assert {name: row["outcome"] for name, row in outcomes.items()} == expected
+    assert [event["status"] for event in log_of("flaky")] == ["SUBMITTED", "ERROR", "IN_PROGRESS", "COMPLETED"]
+    assert [event["event_type"] for event in log_of("refused")] == ["submit"]
+    assert [event["event_type"] for event in log_of("unreachable")] == ["retry", "retry", "retry", "submit"]
+    assert [(b["event_time"] - a["event_time"]).seconds for a, b in pairwise(log_of("unreachable"))] == [2, 4, 8]
+    assert timedelta(minutes=29) < log_of("stuck")[-1]["event_time"] - outcomes["stuck"]["submit_time"] < timedelta(minutes=30)
+    assert len({event["event_id"] for event in events}) == len(events)
+
+
+def test_the_rate_and_the_number_of_running_jobs_are_kept(submit):
+    outcomes, events = submit([f"call-{n}" for n in range(120)], replace(PACING, running_jobs=40))
+    submits = [event["event_time"] for event in events if event["event_type"] == "submit"]
+    in_ten_seconds = max(sum(start <= other < start + timedelta(seconds=10) for other in submits) for start in submits)
+    running = max(sum(job["submit_time"] <= moment < job["decided_at"] for job in outcomes.values()) for moment in submits)
+    assert (len(outcomes), in_ten_seconds, running) == (120, 20, 40)
+
+
+def test_files_of_one_name_get_jobs_of_their_own(submit):
+    outcomes, _ = submit(["a/call", "b/call"])
+    assert len({row["job_name"] for row in outcomes.values()}) == 2
+
+
+def test_no_work(submit):
+    assert submit([]) == ({}, [])
+
+
+def test_the_real_clock_waits(submit):
+    outcomes, _ = submit(["call"], replace(PACING, clock=Clock, poll_interval=timedelta(milliseconds=200)))
+    assert outcomes["call"]["decided_at"] - outcomes["call"]["submit_time"] >= timedelta(milliseconds=550)
+
+
+def test_only_jobs_that_are_safe_in_the_ledger_are_deleted(spark):
+    states = spark.sql("""
+        VALUES ('kept', 'to_delete', false), ('done', 'deleted', true), ('throttled', 'delete_failed', true),
+               ('refused', 'to_delete', true) AS t(job_name, cleanup_state, in_ledger)""")
+    answers = recordings.delete_ingested_jobs(states, ScriptedService, PACING).where("event_type = 'delete'")
+    assert tuples_of(answers, "job_name", "status") == [("refused", "ERROR"), ("throttled", "DELETED")]

@@ -35,13 +35,15 @@ def parse_document(text: str | Column, *parts: str) -> Column:
     The result is null unless the text as a whole is one valid JSON object. A field of the wrong type
     is null and does not spoil the others.
     """
-    # Spark stops reading at the end of the first value. Inside an envelope, trailing text is an error.
-    enveloped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    fields = f"documents: array<struct<jobName: string, results: struct<{', '.join(parts)}>>>, closed: boolean"
+    # Spark stops reading at the end of the first value, so it would miss trailing text. The text is
+    # therefore parsed as the middle entry of a list, between two seals that it cannot imitate.
+    seal = F.xxhash64(text).cast("string")
+    enveloped = F.concat(F.lit('{"list":[{"jobName":"'), seal, F.lit('"},'), text, F.lit(',{"jobName":"'), seal, F.lit('"}]}'))
+    fields = f"list: array<struct<jobName: string, results: struct<{', '.join(parts)}>>>"
 
     def only_document(envelope: Column) -> Column:
-        documents = envelope["documents"]
-        return F.when(envelope["closed"] & (F.array_size(documents) == 1), F.get(documents, 0))
+        opening, document, closing = (F.get(envelope["list"], index) for index in range(3))
+        return F.when((opening["jobName"] == seal) & (closing["jobName"] == opening["jobName"]), document)
 
     # The quick parser reports bad syntax and a wrong type alike. The slower one tells them apart.
     quick = F.from_json(enveloped, f"struct<{fields}, damaged: string>", _STRICT_JSON)
