@@ -14,19 +14,59 @@ CUSTOMER_IDS = [f"CUST{n:06d}" for n in range(1, 41)] + [
     "CUST5000000001", "CUST1000000", "CUST7", "CUST0", "CUST" + "9" * 18, "CUST" + "9" * 19,
     "cust000001", "CUST000002 ", "CUST000003\n", "CUST", "", "CUST١٢", "Ünknown", "Ａ", "\U0001f600",
 ]
-DAYS = [date(2024, 5, 1) + timedelta(days=n) for n in (-200, -62, -29, -28, -27, -7, -2, -1, 0, 1, 30, 31, 183, 184)]
-AMOUNTS = [None, *map(Decimal, ("-12.50", "0.00", "0.01", "5.00", "5.01", "33.33", "100.00", "100.01", "48250.00"))]
+DAYS = [
+    date(2024, 5, 1) + timedelta(days=n)
+    for n in (-200, -62, -29, -28, -27, -7, -2, -1, 0, 1, 30, 31, 183, 184)
+]
+AMOUNTS = [
+    None,
+    *map(Decimal, ("-12.50", "0.00", "0.01", "5.00", "5.01", "33.33", "100.00", "100.01", "48250.00")),
+]
 FLAGS = [None, True, False]
-TIMES = ["0", "0.1", "1", "1.0", "2.1", "2.3", "4.1", "4.3", "007", "10", "12.50", "30", "n/a", "", "12,5", "-1", "1e1", ".5", "3.", "2\n", None]
+TIMES = [
+    "0",
+    "0.1",
+    "1",
+    "1.0",
+    "2.1",
+    "2.3",
+    "4.1",
+    "4.3",
+    "007",
+    "10",
+    "12.50",
+    "30",
+    "n/a",
+    "",
+    "12,5",
+    "-1",
+    "1e1",
+    ".5",
+    "3.",
+    "2\n",
+    None,
+]
 CONFIDENCES = ["0.6", "0.7", "0.8", "0.9", "0.70", "0", "1.0", "n/a", "", None]
 WORDS = ["Nodéa", "nodéa", "nodea", "box", "BOX", "ja", "請求", "", None]
 # Deliberately corrupted documents.
 BROKEN_DOCUMENTS = [
-    "", "{}", "[]", "null", "<Error/>", '{"results": {}}', '{"results": null}', '{"results": []}', "{} and more", "{}{}",
-    '{"results": {"transcripts": []}}', '{"results": {"transcripts": [null], "items": [null], "speaker_labels": {"segments": [null]}}}',
+    "",
+    "{}",
+    "[]",
+    "null",
+    "<Error/>",
+    '{"results": {}}',
+    '{"results": null}',
+    '{"results": []}',
+    "{} and more",
+    "{}{}",
+    '{"results": {"transcripts": []}}',
+    '{"results": {"transcripts": [null], "items": [null], "speaker_labels": {"segments": [null]}}}',
     '{"Results": {"transcripts": []}}', '[{"results": {"transcripts": [{"transcript": "in a list"}]}}]',
-    '{"results": {"speaker_labels": {"segments": "none"}, "items": 7, "transcripts": [{"transcript": "kept"}]}}',
-    '{"results": {"language_code": "en-US", "speaker_labels": {"segments": [{"start_time": "1", "end_time": "2"}]}, "it',
+    '{"results": {"speaker_labels": {"segments": "none"}, "items": 7, '
+    '"transcripts": [{"transcript": "kept"}]}}',
+    '{"results": {"language_code": "en-US", '
+    '"speaker_labels": {"segments": [{"start_time": "1", "end_time": "2"}]}, "it',
     "{'results': {}}",
 ]
 
@@ -79,7 +119,9 @@ def _customer_tables(dice: _Dice) -> dict[str, list[dict]]:
                 "customer_id": customer,
                 "plan_type": dice.one("Basic", "basic", None),
                 "monthly_charge": amount(),
-                "contract_type": dice.one("Month-to-Month", "Month-to-Month", "One Year", "One Year ", "Two Year", None),
+                "contract_type": dice.one(
+                    "Month-to-Month", "Month-to-Month", "One Year", "One Year ", "Two Year", None
+                ),
                 "autopay_enabled": dice.choice(FLAGS),
                 "tenure_months": dice.one(-1, 0, 5, 6, 11, 12, 36, 37, None),
             }
@@ -128,7 +170,9 @@ def _customer_tables(dice: _Dice) -> dict[str, list[dict]]:
                 "customer_id": anyone(),
                 "payment_date": dice.choice(DAYS),
                 "amount": amount(),
-                "payment_status": dice.one("Success", "Success", "Failed", "Failed", "Failed", "failed", "Pending", None),
+                "payment_status": dice.one(
+                    "Success", "Success", "Failed", "Failed", "Failed", "failed", "Pending", None
+                ),
                 "late_payment": dice.choice(FLAGS),
                 "days_late": dice.one(-1, 0, 9, None),
                 "payment_method": dice.one("Card", "Cheque", None),
@@ -159,7 +203,10 @@ def _document(dice: _Dice) -> str:
         return dice.sparse(start_time=dice.choice(times), end_time=dice.choice(times), **more)
 
     def alternatives():
-        return [dice.sparse(confidence=dice.choice(CONFIDENCES), content=dice.choice(WORDS)) for _ in range(dice.one(0, 1, 1, 1, 2))]
+        return [
+            dice.sparse(confidence=dice.choice(CONFIDENCES), content=dice.choice(WORDS))
+            for _ in range(dice.one(0, 1, 1, 1, 2))
+        ]
 
     items = [
         span(alternatives=alternatives(), type=dice.one(*["pronunciation"] * 5, "punctuation", None))
@@ -167,7 +214,10 @@ def _document(dice: _Dice) -> str:
     ]
     listed = [{name: item.get(name) for name in ("start_time", "end_time")} for item in items]
     segments = [
-        span(speaker_label=dice.one("spk_0", "spk_0", "spk_1", "", None), items=dice.sample(listed, len(listed) // 2))
+        span(
+            speaker_label=dice.one("spk_0", "spk_0", "spk_1", "", None),
+            items=dice.sample(listed, len(listed) // 2),
+        )
         for _ in range(dice.one(0, 1, 4, 9))
     ]
     results = dice.sparse(
@@ -181,25 +231,66 @@ def _document(dice: _Dice) -> str:
 
 
 def _call_tables(dice: _Dice) -> dict[str, list[dict]]:
-    names = ["a.mp3", "a b.c.m4a", "a_b.c.m4a", "é.webm", ".ogg", "a.MP3", "a.wav ", "a.mp3/", "notes.txt", "q&a+1%20.flac"]
-    keys = [f"call-recordings/{team}/{name}" for team in "tuvwxyz" for name in names] + ["voicemail/a.mp3", "call-recordings.mp3"]
+    names = [
+        "a.mp3",
+        "a b.c.m4a",
+        "a_b.c.m4a",
+        "é.webm",
+        ".ogg",
+        "a.MP3",
+        "a.wav ",
+        "a.mp3/",
+        "notes.txt",
+        "q&a+1%20.flac",
+    ]
+    keys = [f"call-recordings/{team}/{name}" for team in "tuvwxyz" for name in names] + [
+        "voicemail/a.mp3",
+        "call-recordings.mp3",
+    ]
     job_names = [f"job {number}" for number in range(120)]
-    waits = [timedelta(microseconds=n) for n in (-1, 0, 0, 1, 90_500_000, 600_000_000, 1_799_999_999, 1_800_000_000)]
+    waits = [
+        timedelta(microseconds=n)
+        for n in (-1, 0, 0, 1, 90_500_000, 600_000_000, 1_799_999_999, 1_800_000_000)
+    ]
 
     def some_time():
-        return dice.one(START, START, datetime(2024, 10, 1), datetime(2024, 10, 20), datetime(2024, 10, 25)) + dice.choice(waits)
+        return dice.one(
+            START, START, datetime(2024, 10, 1), datetime(2024, 10, 20), datetime(2024, 10, 25)
+        ) + dice.choice(waits)
 
     def stored(bucket, key, body=None):
-        return {"bucket": bucket, "file_key": key, "size_bytes": dice.one(0, 2**33), "last_modified": some_time(), "body": body}
+        return {
+            "bucket": bucket,
+            "file_key": key,
+            "size_bytes": dice.one(0, 2**33),
+            "last_modified": some_time(),
+            "body": body,
+        }
 
-    objects = [stored("audio.example", key) for key in keys] + [stored("backup.example", key) for key in keys[:5]]
-    objects += [stored("results.example", f"{job}.json", _document(dice) if dice.random() > 0.05 else None) for job in job_names[:110]]
-    objects += [stored("results.example", f"broken {n}.{dice.one('json', 'JSON')}", text) for n, text in enumerate(BROKEN_DOCUMENTS)]
-    objects.append(stored("backup.example", "shared.json", '{"results": {"transcripts": [{"transcript": "shared"}]}}'))
+    objects = [stored("audio.example", key) for key in keys] + [
+        stored("backup.example", key) for key in keys[:5]
+    ]
+    objects += [
+        stored("results.example", f"{job}.json", _document(dice) if dice.random() > 0.05 else None)
+        for job in job_names[:110]
+    ]
+    objects += [
+        stored("results.example", f"broken {n}.{dice.one('json', 'JSON')}", text)
+        for n, text in enumerate(BROKEN_DOCUMENTS)
+    ]
+    objects.append(
+        stored("backup.example", "shared.json", '{"results": {"transcripts": [{"transcript": "shared"}]}}')
+    )
 
     began = {job: some_time() for job in job_names}
     answers = [("submit", "SUBMITTED")] * 6 + [("poll", "COMPLETED")] * 9 + [("poll", "FAILED")] * 2
-    answers += [("submit", "FAILED"), ("poll", "ERROR"), ("poll", "completed"), ("delete", "DELETED"), ("delete", "COMPLETED")]
+    answers += [
+        ("submit", "FAILED"),
+        ("poll", "ERROR"),
+        ("poll", "completed"),
+        ("delete", "DELETED"),
+        ("delete", "COMPLETED"),
+    ]
     events = []
     for event_id in dice.sample(range(-50, 5000), 900):
         job, (kind, status) = dice.skewed(job_names), dice.choice(answers)
@@ -211,7 +302,9 @@ def _call_tables(dice: _Dice) -> dict[str, list[dict]]:
             "event_time": began[job] + dice.choice(waits[1:3] * 6 + waits if kind == "submit" else waits),
             "status": status,
             "file_key": dice.skewed([*keys, None]),
-            "transcript_uri": dice.one(*[own_uri] * 12, "s3://backup.example/shared.json", "s3://gone/x", "", None),
+            "transcript_uri": dice.one(
+                *[own_uri] * 12, "s3://backup.example/shared.json", "s3://gone/x", "", None
+            ),
             "completion_time": dice.one(None, *[some_time()] * 5),
             "failure_reason": dice.one("no speech", "", None),
             "error": dice.one("throttled", None),
@@ -231,12 +324,20 @@ def _call_tables(dice: _Dice) -> dict[str, list[dict]]:
         }
         for job, ingested in versions
     ]
-    return {"bucket_objects": objects, "job_events": dice.repeated(events), "raw_transcriptions": dice.repeated(ledger)}
+    return {
+        "bucket_objects": objects,
+        "job_events": dice.repeated(events),
+        "raw_transcriptions": dice.repeated(ledger),
+    }
 
 
 def _endpoint_tables(dice: _Dice) -> dict[str, list[dict]]:
     def limit():
-        return {"key": dice.one("endpoint", "endpoint", "user", None), "renewal_period": dice.one("minute", "minute", "hour"), "calls": dice.one(0, 1, 3, None)}
+        return {
+            "key": dice.one("endpoint", "endpoint", "user", None),
+            "renewal_period": dice.one("minute", "minute", "hour"),
+            "calls": dice.one(0, 1, 3, None),
+        }
 
     def gateway():
         return {
@@ -246,7 +347,17 @@ def _endpoint_tables(dice: _Dice) -> dict[str, list[dict]]:
             "guardrails": dice.one(None, [], [None], ["pii"]),
         }
 
-    names = ["hosted-alder-70b", "hosted-other", "hosted-birch-4", "hosted-", "hosted-birch-4 ", "Hosted-birch-4", "own", "", None]
+    names = [
+        "hosted-alder-70b",
+        "hosted-other",
+        "hosted-birch-4",
+        "hosted-",
+        "hosted-birch-4 ",
+        "Hosted-birch-4",
+        "own",
+        "",
+        None,
+    ]
     endpoints = [
         {
             "endpoint_id": number,
@@ -259,13 +370,18 @@ def _endpoint_tables(dice: _Dice) -> dict[str, list[dict]]:
     ]
     calls = []
     for request_id in dice.sample(range(-50, 9000), 1200):
-        made = START + timedelta(minutes=dice.one(0, 0, 1, 5, 10, 15, 21, 26, 40, 70), microseconds=dice.one(0, 0, 1, -1, 30_000_000))
+        made = START + timedelta(
+            minutes=dice.one(0, 0, 1, 5, 10, 15, 21, 26, 40, 70),
+            microseconds=dice.one(0, 0, 1, -1, 30_000_000),
+        )
         calls.append({
             "request_id": request_id,
             "endpoint_id": dice.skewed([0, 1, 1, *range(2, 20), 999]),
             "requester": dice.skewed(["svc", "ann", "Ann", "", None, f"visitor {request_id}"]),
             "request_time": made,
-            "logged_at": made + timedelta(microseconds=dice.one(0, 5, 600_000_000, 600_000_001, -7_200_000_000, 10**11)),
+            "logged_at": made + timedelta(
+                microseconds=dice.one(0, 5, 600_000_000, 600_000_001, -7_200_000_000, 10**11)
+            ),
             "input_tokens": dice.one(None, -5, 0, 100, 100, 2500, 5000, 2**31 - 1),
             "output_tokens": dice.one(None, 0, 0, 2500),
         })

@@ -1,3 +1,5 @@
+"""The session and the data folders that all tests share."""
+
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -6,9 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import DataFolder
+from tests.support import NO_BROADCAST, DataFolder
 from trunkline.session import build_session, session_settings
 
+# Hundreds of tiny queries are over before the optimising compiler would pay off.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -18,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(scratch / "shared"),
@@ -54,5 +61,5 @@ def output(tmp_path: Path) -> str:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes every table count as too large to broadcast."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCAST):
         yield

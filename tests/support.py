@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from trunkline.schemas import SCHEMAS
 from trunkline.sources.tables import Table
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @cache
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -46,7 +48,11 @@ class DataFolder:
 def ledger_of(**columns: Sequence) -> list[dict]:
     """Ledger rows with the given values, one call each, named ``call-000`` and upwards."""
     return [
-        {"job_name": f"call-{number:03d}", "transcript_json": "{}", "ingestion_timestamp": datetime(2024, 10, 1)}
+        {
+            "job_name": f"call-{number:03d}",
+            "transcript_json": "{}",
+            "ingestion_timestamp": datetime(2024, 10, 1),
+        }
         | dict(zip(columns, values, strict=True))
         for number, values in enumerate(zip(*columns.values(), strict=True))
     ]
@@ -80,7 +86,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
     expected = run_sql(sql, data_dir)
-    assert frame.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert frame.schema.simpleString() == from_arrow_schema(
+        expected.schema, prefer_timestamp_ntz=True
+    ).simpleString()
     assert_same_rows(rows_of(frame), expected.to_pylist())
 
 

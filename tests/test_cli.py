@@ -30,7 +30,9 @@ def test_a_result_is_shown(run, awkward, capsys):
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, run, awkward, output):
     run("endpoint_policy_decisions", awkward, "--prefix", "ow", "--approved-names", "own", "--save", output)
-    assert tuples_of(spark.read.parquet(output).where("is_foundation").select("name", "action").distinct()) == [("own", "KEEP")]
+    assert tuples_of(
+        spark.read.parquet(output).where("is_foundation").select("name", "action").distinct()
+    ) == [("own", "KEEP")]
 
 
 def test_the_run_time_is_now_unless_given(spark, run, awkward, tmp_path):
@@ -40,3 +42,16 @@ def test_the_run_time_is_now_unless_given(spark, run, awkward, tmp_path):
 
     assert stamp("now") == pytest.approx(time.time(), abs=120)
     assert stamp("given", "--run-time", "1970-01-01T02:00+01:00") == 3600
+
+
+def test_a_client_is_named_by_module_and_attribute(spark, run, awkward, output):
+    with pytest.raises(SystemExit):
+        run("delete_ingested_jobs", awkward)
+    scripted = [
+        "--service",
+        "tests.test_services:ScriptedService",
+        "--clock",
+        "tests.test_services:SkippingClock",
+    ]
+    run("delete_ingested_jobs", awkward, *scripted, "--save", output)
+    assert tuples_of(spark.read.parquet(output).select("status").distinct()) == [("DELETED",)]

@@ -24,7 +24,14 @@ def test_the_scorecards_corners(spark, data):
         (None, None, "-1", None, 15, False),
     ]
     accounts = [
-        {"account_id": str(n), "customer_id": str(n), "contract_type": contract, "tenure_months": tenure, "monthly_charge": Decimal(charge), "autopay_enabled": autopay}
+        {
+            "account_id": str(n),
+            "customer_id": str(n),
+            "contract_type": contract,
+            "tenure_months": tenure,
+            "monthly_charge": Decimal(charge),
+            "autopay_enabled": autopay,
+        }
         for n, (contract, tenure, charge, autopay, _, _) in enumerate(cases)
     ]
     scores = tuples_of(churn.churn_risk_scores(spark, data.fill(accounts=accounts)))
@@ -33,18 +40,25 @@ def test_the_scorecards_corners(spark, data):
 
 def test_a_churn_rate_rounds_half_up(spark, data):
     labels = [{"customer_id": str(n), "account_id": "A", "churned": int(n == 0)} for n in range(32)]
-    assert tuples_of(churn.churn_rate_overall(spark, data.fill(churn_labels=labels))) == [(32, 1, 31, Decimal("3.13"))]
+    assert tuples_of(churn.churn_rate_overall(spark, data.fill(churn_labels=labels))) == [
+        (32, 1, 31, Decimal("3.13"))
+    ]
 
 
 def test_high_risk_customers_come_by_descending_score(spark, test_data):
-    scores = [row["churn_probability_score"] for row in rows_of(churn.high_risk_customers(spark, str(test_data / "sf0.01")))]
+    scores = [
+        row["churn_probability_score"]
+        for row in rows_of(churn.high_risk_customers(spark, str(test_data / "sf0.01")))
+    ]
     assert scores == sorted(scores, reverse=True)
     assert scores[0] > scores[-1] > 60
 
 
 def test_published_views_equal_the_jobs_and_show_later_changes(spark, awkward, output):
     dataset.churn_views_publish(spark, awkward, schema="published")
-    assert_matches_sql(dataset.churn_views_publish(spark, awkward, schema="published"), SQL["churn_views_publish"], awkward)
+    assert_matches_sql(
+        dataset.churn_views_publish(spark, awkward, schema="published"), SQL["churn_views_publish"], awkward
+    )
     schema = Schema(spark, "published", output)
     for view in VIEWS:
         assert_matches_sql(schema.read(view), SQL[view], awkward)
@@ -55,7 +69,13 @@ def test_published_views_equal_the_jobs_and_show_later_changes(spark, awkward, o
 
 
 def test_each_failing_row_is_stored_with_its_table_and_check(spark, data, output):
-    payment = {"payment_id": "P1", "customer_id": "nobody", "payment_date": date(2024, 1, 1), "late_payment": True, "days_late": 0}
+    payment = {
+        "payment_id": "P1",
+        "customer_id": "nobody",
+        "payment_date": date(2024, 1, 1),
+        "late_payment": True,
+        "days_late": 0,
+    }
     folder = data.fill(customers=[{"customer_id": "C1", "credit_score": 851}], billing_payments=[payment] * 3)
     summary = dataset.customer_data_quality_checks(spark, folder, output=output)
 

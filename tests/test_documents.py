@@ -10,7 +10,10 @@ from tests.support import ledger_of, tuples_of
 from trunkline.functions import documents, recordings
 from trunkline.plans import conversations
 
-WHOLE = '{"jobName": "j\\u00e9", "results": {"transcripts": [{"transcript": "a \\"b\\""}], "items": [{"type": "x"}]}, "n": [1.5]}'
+WHOLE = (
+    '{"jobName": "j\\u00e9", "results": {"transcripts": [{"transcript": "a \\"b\\""}], '
+    '"items": [{"type": "x"}]}, "n": [1.5]}'
+)
 
 
 def is_object(text):
@@ -32,9 +35,23 @@ def test_only_whole_json_objects_are_valid(spark):
     texts = [WHOLE[:cut] for cut in range(len(WHOLE) + 1)]
     texts += [WHOLE[:at] + WHOLE[at + 1 :] for at in range(len(WHOLE))]
     texts += [WHOLE[:at] + extra + WHOLE[at:] for at in range(len(WHOLE) + 1) for extra in '{}[],:"x\\\n']
-    texts += ["null", "1", '"text"', "[{}]", "{},{}", "{}]}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1, "a": 2}', " \n{}\t"]
+    texts += [
+        "null",
+        "1",
+        '"text"',
+        "[{}]",
+        "{},{}",
+        "{}]}",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 01}',
+        '{"a": 1, "a": 2}',
+        " \n{}\t",
+    ]
     texts += ['{}],"x":[{}', '{}],"closed":true}']
-    valid = evaluate(spark, texts, lambda text: documents.parse_document(text, documents.TRANSCRIPTS).isNotNull())
+    valid = evaluate(
+        spark, texts, lambda text: documents.parse_document(text, documents.TRANSCRIPTS).isNotNull()
+    )
     assert [text for text, ours in zip(texts, valid, strict=True) if ours != is_object(text)] == []
 
 
@@ -47,13 +64,19 @@ def test_statuses(spark):
         '{"results": {"transcripts": "no list"}}': "ok",
         "{}": "ok",
     }
-    found = evaluate(spark, expected, lambda text: documents.parse_status(text, documents.parse_document(text, documents.TRANSCRIPTS)))
+    found = evaluate(
+        spark,
+        expected,
+        lambda text: documents.parse_status(text, documents.parse_document(text, documents.TRANSCRIPTS)),
+    )
     assert found == list(expected.values())
 
 
 def test_plain_numbers(spark):
     unusable = ["", " 1", "1\n", "-1", "+1", "1.", ".5", "1,5", "1e3", "1d", "NaN", "١", None]
-    assert evaluate(spark, ["0", "007", "12.50", *unusable], documents.plain_number) == [0, 7, 12.5] + [None] * len(unusable)
+    assert evaluate(
+        spark, ["0", "007", "12.50", *unusable], documents.plain_number
+    ) == [0, 7, 12.5] + [None] * len(unusable)
 
 
 def test_media_formats(spark):
@@ -61,11 +84,21 @@ def test_media_formats(spark):
     assert evaluate(spark, expected, recordings.media_format) == list(expected.values())
 
 
-@pytest.mark.parametrize(("job", "rows"), [(conversations.utterance_text, 20_000), (conversations.transcript_words, 40_000)])
+@pytest.mark.parametrize(
+    ("job", "rows"), [(conversations.utterance_text, 20_000), (conversations.transcript_words, 40_000)]
+)
 def test_a_very_long_call_takes_no_quadratic_time(spark, data, job, rows):
     spans = [{"start_time": str(second), "end_time": str(second + 1)} for second in range(40_000)]
     items = [span | {"type": "pronunciation", "alternatives": [{"content": "word"}]} for span in spans]
-    segments = [{"speaker_label": "spk_0", "start_time": str(at), "end_time": str(at + 2), "items": spans[at : at + 2]} for at in range(0, 40_000, 2)]
+    segments = [
+        {
+            "speaker_label": "spk_0",
+            "start_time": str(at),
+            "end_time": str(at + 2),
+            "items": spans[at : at + 2],
+        }
+        for at in range(0, 40_000, 2)
+    ]
     document = json.dumps({"results": {"items": items, "speaker_labels": {"segments": segments}}})
     folder = data.fill(raw_transcriptions=ledger_of(transcript_json=[document]))
 

@@ -38,7 +38,10 @@ def test_updating_twice_gives_the_same_rows_and_writes_only_changes(spark, awkwa
     ],
 )
 def test_prefix_and_list_are_parameters(spark, data, policy, actions):
-    rows = [{"endpoint_id": n, "workspace_id": 1, "name": name} for n, name in enumerate(["shared/a", "shared/b", "own", None])]
+    rows = [
+        {"endpoint_id": n, "workspace_id": 1, "name": name}
+        for n, name in enumerate(["shared/a", "shared/b", "own", None])
+    ]
     decided = endpoints.endpoint_policy_decisions(spark, data.fill(serving_endpoints=rows), policy=policy)
     assert [action for _, action in tuples_of(decided, "endpoint_id", "action")] == actions
 

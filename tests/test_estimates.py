@@ -15,12 +15,22 @@ def folder(request, test_data, awkward, data):
     if request.param == "crowded":
         return data.fill(
             network_quality=[
-                {"quality_id": str(n), "customer_id": "fleet", "measurement_date": date(2024, 1, 1), "latency_ms": Decimal(n * n % 9973)}
+                {
+                    "quality_id": str(n),
+                    "customer_id": "fleet",
+                    "measurement_date": date(2024, 1, 1),
+                    "latency_ms": Decimal(n * n % 9973),
+                }
                 for n in range(60_000)
             ],
             serving_endpoints=[{"endpoint_id": 1, "workspace_id": 1, "name": "hosted-busy"}],
             endpoint_calls=[
-                {"request_id": n, "endpoint_id": 1, "requester": f"user {n % 70_000}", "request_time": datetime(2024, 1, 1 + n % 3)}
+                {
+                    "request_id": n,
+                    "endpoint_id": 1,
+                    "requester": f"user {n % 70_000}",
+                    "request_time": datetime(2024, 1, 1 + n % 3),
+                }
                 for n in range(120_000)
             ],
         )
@@ -32,7 +42,9 @@ def test_latency_percentiles_are_within_one_percent_of_their_rank(spark, folder,
     groups = defaultdict(dict)
     for row in input_rows(folder, "network_quality"):
         if row["latency_ms"] is not None:
-            groups[states.get(row["customer_id"]), row["measurement_date"].replace(day=1)][row["quality_id"]] = float(row["latency_ms"])
+            groups[
+                states.get(row["customer_id"]), row["measurement_date"].replace(day=1)
+            ][row["quality_id"]] = float(row["latency_ms"])
 
     rows = tuples_of(operations.network_percentiles_approx(spark, folder))
     assert len(rows) == len(groups)
@@ -53,5 +65,8 @@ def test_distinct_requesters_are_within_three_percent(spark, folder, no_broadcas
             for day in (call["request_time"].date(), None):
                 groups[name, day].add(call["requester"])
 
-    estimates = {(name, day): count for name, day, count in tuples_of(endpoints.distinct_requesters_approx(spark, folder))}
+    estimates = {
+        (name, day): count
+        for name, day, count in tuples_of(endpoints.distinct_requesters_approx(spark, folder))
+    }
     assert estimates == pytest.approx({key: len(users - {None}) for key, users in groups.items()}, rel=0.03)

@@ -21,7 +21,10 @@ TABLES = ("raw_transcriptions", "rejected_documents", "call_transcripts", "speak
 NOON = datetime(2024, 10, 30, 12)
 
 # Made up for the tests; the second is deliberately cut off.
-GOOD = '{"results": {"transcripts": [{"transcript": "Hi."}], "speaker_labels": {"segments": [{"start_time": "0", "end_time": "6"}]}}}'
+GOOD = (
+    '{"results": {"transcripts": [{"transcript": "Hi."}], '
+    '"speaker_labels": {"segments": [{"start_time": "0", "end_time": "6"}]}}}'
+)
 BODIES = {"good": GOOD, "cut": GOOD[:40], "silent": '{"results": {"transcripts": []}}', "lost": None}
 
 
@@ -30,17 +33,28 @@ def small(data):
     """Seven recordings, of which only the one called ``good`` ends in a usable transcript."""
     verdicts = dict.fromkeys([*BODIES, "dead"], "COMPLETED") | {"failed": "FAILED", "slow": "IN_PROGRESS"}
     stamp = {"size_bytes": 1, "last_modified": NOON}
-    objects = [stamp | {"bucket": "audio.example", "file_key": f"call-recordings/{job}.wav"} for job in verdicts]
-    objects += [stamp | {"bucket": "results.example", "file_key": job, "body": body} for job, body in BODIES.items()]
+    objects = [
+        stamp | {"bucket": "audio.example", "file_key": f"call-recordings/{job}.wav"} for job in verdicts
+    ]
+    objects += [
+        stamp | {"bucket": "results.example", "file_key": job, "body": body} for job, body in BODIES.items()
+    ]
     events = [
         {"job_name": job, "event_time": NOON} | event
         for job, verdict in verdicts.items()
         for event in (
             {"event_type": "submit", "status": "SUBMITTED", "file_key": f"call-recordings/{job}.wav"},
-            {"event_type": "poll", "status": verdict, "transcript_uri": f"s3://results.example/{job}", "completion_time": NOON},
+            {
+                "event_type": "poll",
+                "status": verdict,
+                "transcript_uri": f"s3://results.example/{job}",
+                "completion_time": NOON,
+            },
         )
     ]
-    return data.fill(bucket_objects=objects, job_events=[event | {"event_id": n} for n, event in enumerate(events)])
+    return data.fill(
+        bucket_objects=objects, job_events=[event | {"event_id": n} for n, event in enumerate(events)]
+    )
 
 
 def contents(schema):
@@ -49,23 +63,31 @@ def contents(schema):
 
 def test_bad_documents_are_set_aside_once_and_their_files_stay_pending(spark, small, output):
     first = ingest.transcription_ingest_run(spark, small, schema="twice", output=output)
-    second = ingest.transcription_ingest_run(spark, small, schema="twice", output=output, run_time=AS_OF + timedelta(days=1))
+    second = ingest.transcription_ingest_run(
+        spark, small, schema="twice", output=output, run_time=AS_OF + timedelta(days=1)
+    )
 
     assert tuples_of(first) == [("good", "call-recordings/good.wav", "good.wav", "Hi.", NOON)]
     assert tuples_of(second) == []
-    assert tuples_of(spark.table("twice.raw_transcriptions"), "transcript_json", "ingestion_timestamp") == [(GOOD, AS_OF)]
+    assert tuples_of(
+        spark.table("twice.raw_transcriptions"), "transcript_json", "ingestion_timestamp"
+    ) == [(GOOD, AS_OF)]
     assert tuples_of(spark.table("twice.rejected_documents"), "job_name", "reason", "body") == [
         ("cut", "not_json_object", BODIES["cut"]),
         ("dead", "missing", None),
         ("lost", "unreadable", None),
         ("silent", "no_transcript", BODIES["silent"]),
     ]
-    assert tuples_of(spark.table("twice.speaker_utterances"), "job_name", "duration_seconds") == [("good", 6.0)]
+    assert tuples_of(
+        spark.table("twice.speaker_utterances"), "job_name", "duration_seconds"
+    ) == [("good", 6.0)]
 
 
 @pytest.mark.parametrize("stop_in", TABLES)
 @pytest.mark.parametrize("committed", [False, True])
-def test_a_run_stopped_at_any_write_is_finished_by_the_next(spark, small, output, monkeypatch, stop_in, committed):
+def test_a_run_stopped_at_any_write_is_finished_by_the_next(
+    spark, small, output, monkeypatch, stop_in, committed
+):
     write = Table._write
 
     def write_then_stop(table, rows, load):
@@ -95,7 +117,10 @@ def test_the_drill_leaves_a_torn_load_and_tables_equal_to_a_rebuild(spark, awkwa
     assert spark.read.parquet(str(torn[0])).count() > 0
 
     def derived():
-        return [rows_of(spark.table(f"drilled.{name}").drop("load_no", "processed_timestamp")) for name in TABLES[2:]]
+        return [
+            rows_of(spark.table(f"drilled.{name}").drop("load_no", "processed_timestamp"))
+            for name in TABLES[2:]
+        ]
 
     incremental = derived()
     assert ingest.transcription_ingest_run(spark, awkward, schema="drilled", output=output).count() == 0
@@ -115,7 +140,12 @@ def test_a_missing_ledger_is_empty_but_a_damaged_one_is_an_error(spark, small):
 def test_utterances_are_stored_in_call_order(spark, test_data, output):
     built = transcripts.speaker_utterances_build(spark, str(test_data / "sf0.01"), output=output)
     on_disk = built.orderBy("_metadata.file_name", "_metadata.row_index")
-    keys = [(row.job_name.encode(), row.start) for row in on_disk.select("job_name", F.coalesce("start_time_seconds", F.lit(-1)).alias("start")).collect()]
+    keys = [
+        (row.job_name.encode(), row.start)
+        for row in on_disk.select(
+            "job_name", F.coalesce("start_time_seconds", F.lit(-1)).alias("start")
+        ).collect()
+    ]
     assert keys == sorted(keys)
 
 
@@ -136,7 +166,11 @@ def test_merging_the_same_or_older_rows_changes_nothing(spark, awkward, output):
     transcripts.merge_calls(table, read_table(spark, awkward, "raw_transcriptions"), AS_OF)
 
     assert table.read_loads(table.loads()[-1:]).count() == 0
-    assert_matches_sql(transcripts.call_transcripts_upsert(spark, awkward, output=output), SQL["call_transcripts_upsert"], awkward)
+    assert_matches_sql(
+        transcripts.call_transcripts_upsert(spark, awkward, output=output),
+        SQL["call_transcripts_upsert"],
+        awkward,
+    )
 
 
 def test_unusable_documents_are_quarantined_with_their_text(spark, small, output):

@@ -1,26 +1,40 @@
-"""Every job that has SQL beside it returns the same columns, types and rows as that SQL."""
+"""Every job that has SQL beside it returns the same columns, types and rows as that SQL.
+
+Each runs on the sample tables, on awkward ones that count as too large to broadcast, and on empty ones.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, run_sql
+from tests.support import NO_BROADCAST, DataFolder, assert_matches_sql, run_sql
 from trunkline.jobs import all_jobs
+from trunkline.session import session_settings
 from trunkline.specs import expected_sql
 
 JOBS, SQL = all_jobs(), expected_sql()
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, test_data, name):
-    folder = str(test_data / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, test_data, awkward, tmp_path_factory):
+    """The selected jobs' comparisons on one data folder. One job leaves most cores idle, so several run."""
+    empty = DataFolder(tmp_path_factory.mktemp("empty")).path
+    folder = {"sample": str(test_data / "sf0.01"), "awkward": awkward, "empty": empty}[request.param]
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables_too_large_to_broadcast(spark, awkward, no_broadcast, name):
-    assert run_sql(SQL[name], awkward).num_rows, "the awkward tables give this job nothing to do"
-    assert_matches_sql(JOBS[name](spark, awkward), SQL[name], awkward)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with session_settings(spark, NO_BROADCAST if folder == awkward else {}), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, data, name):
-    assert_matches_sql(JOBS[name](spark, data.path), SQL[name], data.path)
+def test_the_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+def test_the_awkward_tables_give_every_job_something_to_do(awkward):
+    assert [name for name, sql in SQL.items() if not run_sql(sql, awkward).num_rows] == []

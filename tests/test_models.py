@@ -30,10 +30,27 @@ def test_the_churn_model_ranks_held_out_customers(spark, test_data, output, scal
     assert area_under_roc(test) >= least_area
     assert training.churn_probability.mean() == pytest.approx(training.churned.mean(), abs=0.01)
     report = stored(result, output, "churn_model_report").first()
-    assert (report.test_rows, report.area_under_roc) == (len(test), pytest.approx(area_under_roc(test), abs=0.002))
+    assert (report.test_rows, report.area_under_roc) == (
+        len(test),
+        pytest.approx(area_under_roc(test), abs=0.002),
+    )
 
     reloaded = models.load_model(spark, output, "churn_model")
-    assert_same_rows(rows_of(model.score(reloaded, stored(result, output, "churn_model_inputs"))), rows_of(result))
+    assert_same_rows(
+        rows_of(model.score(reloaded, stored(result, output, "churn_model_inputs"))), rows_of(result)
+    )
+
+
+def test_saved_models_score_later_data_as_they_scored_the_first(spark, awkward, output):
+    trained = models.churn_model_train_score(spark, awkward, output=output)
+    first = dict(tuples_of(trained, "customer_id", "churn_probability"))
+    later = dict(tuples_of(models.churn_model_score(spark, awkward, models=output)))
+    assert later.keys() == {row["customer_id"] for row in input_rows(awkward, "customers")}
+    assert all(later[customer] == pytest.approx(first[customer]) for customer in first.keys() & later.keys())
+
+    labelled = models.call_sentiment_model(spark, awkward, output=output)
+    relabelled = models.call_sentiment_label(spark, awkward, models=output)
+    assert tuples_of(relabelled) == tuples_of(labelled, "job_name", "predicted_sentiment")
 
 
 def test_test_labels_later_activity_and_repeats_change_no_score(spark, awkward, data):
@@ -42,12 +59,19 @@ def test_test_labels_later_activity_and_repeats_change_no_score(spark, awkward,
         label.update(churn_date=None, churn_reason="changed")
         if label["customer_id"].endswith(("0", "5")):
             label["churned"] = int(label["churned"] != 1)
-    later = {"customer_id": "CUST000011", "created_date": date(2024, 5, 1), "escalated": True, "satisfaction_score": 1}
+    later = {
+        "customer_id": "CUST000011",
+        "created_date": date(2024, 5, 1),
+        "escalated": True,
+        "satisfaction_score": 1,
+    }
     tables["support_tickets"] += [later | {"ticket_id": f"later {n}"} for n in range(5)]
     tables["billing_payments"] *= 2
 
     def chances(folder):
-        return dict(tuples_of(models.churn_model_train_score(spark, folder), "customer_id", "churn_probability"))
+        return dict(
+            tuples_of(models.churn_model_train_score(spark, folder), "customer_id", "churn_probability")
+        )
 
     original = chances(awkward)
     assert len(original) == len(tables["churn_labels"])
@@ -55,9 +79,22 @@ def test_test_labels_later_activity_and_repeats_change_no_score(spark, awkward,
     assert chances(data.fill(**tables)) == pytest.approx(original, abs=1e-9)
 
 
-@pytest.mark.parametrize(("labels", "chance"), [({}, None), ({"C5": 1}, 0.5), ({"C1": 0, "C5": 1}, 0), ({"C1": 1, "C2": 1}, 1), ({"C1": 1, "C2": 0}, 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "chance"),
+    [
+        ({}, None),
+        ({"C5": 1}, 0.5),
+        ({"C1": 0, "C5": 1}, 0),
+        ({"C1": 1, "C2": 1}, 1),
+        ({"C1": 1, "C2": 0}, 0.5),
+    ],
+)
 def test_the_churn_model_with_next_to_nothing_to_learn_from(spark, data, labels, chance):
-    folder = data.fill(churn_labels=[{"customer_id": key, "account_id": "A", "churned": value} for key, value in labels.items()])
+    folder = data.fill(
+        churn_labels=[
+            {"customer_id": key, "account_id": "A", "churned": value} for key, value in labels.items()
+        ]
+    )
     scores = tuples_of(models.churn_model_train_score(spark, folder), "churn_probability")
     assert scores == [(pytest.approx(chance),)] * len(labels)
 
@@ -70,12 +107,34 @@ def test_refitted_weights_zero_the_gradient(spark, test_data, awkward, data, sou
     weights = np.log([row["odds_ratio"] for row in fitted])
     gradient, counts = weights.copy(), np.zeros(8)
     for account in (row for row in input_rows(folder, "accounts") if row["customer_id"] in left):
-        contract, tenure = account["contract_type"], np.nan if account["tenure_months"] is None else account["tenure_months"]
-        terms = np.array([1, contract == "Month-to-Month", contract == "One Year", tenure < 6, 6 <= tenure <= 11, tenure > 36, (account["monthly_charge"] or 0) > 100, account["autopay_enabled"] is False])
+        contract, tenure = account["contract_type"], np.nan if account["tenure_months"] is None else account[
+            "tenure_months"
+        ]
+        terms = np.array(
+            [
+                1,
+                contract == "Month-to-Month",
+                contract == "One Year",
+                tenure < 6,
+                6 <= tenure <= 11,
+                tenure > 36,
+                (account["monthly_charge"] or 0) > 100,
+                account["autopay_enabled"] is False,
+            ]
+        )
         gradient += terms * (1 / (1 + np.exp(-terms @ weights)) - left[account["customer_id"]])
         counts += terms
 
-    assert [row["term"] for row in fitted] == ["base", "month_to_month", "one_year", "tenure_under_6", "tenure_6_to_11", "tenure_over_36", "charge_over_100", "no_autopay"]
+    assert [row["term"] for row in fitted] == [
+        "base",
+        "month_to_month",
+        "one_year",
+        "tenure_under_6",
+        "tenure_6_to_11",
+        "tenure_over_36",
+        "charge_over_100",
+        "no_autopay",
+    ]
     assert [row["customers"] for row in fitted] == list(counts)
     assert np.abs(gradient).max() < 1e-8
 
@@ -103,28 +162,54 @@ def test_usage_segments_are_tight_and_settled(spark, test_data, awkward, output,
     assert dict(sizes) == found.segment.value_counts().to_dict()
 
 
-@pytest.mark.parametrize("minutes", [[], [7], [7, 7], [1, 2, 2], [0] * 300 + [1000, 1001, 1002, 2**31 - 1], [0] * 300 + list(range(5000, 5005))])
+@pytest.mark.parametrize(
+    "minutes",
+    [
+        [],
+        [7],
+        [7, 7],
+        [1, 2, 2],
+        [0] * 300 + [1000, 1001, 1002, 2**31 - 1],
+        [0] * 300 + list(range(5000, 5005)),
+    ],
+)
 def test_as_many_segments_as_there_are_distinct_points_up_to_five(spark, data, minutes):
     usage = [
-        {"usage_id": str(n), "customer_id": str(n), "usage_month": "", "voice_minutes": value, "data_usage_gb": Decimal("0.10")}
+        {
+            "usage_id": str(n),
+            "customer_id": str(n),
+            "usage_month": "",
+            "voice_minutes": value,
+            "data_usage_gb": Decimal("0.10"),
+        }
         for n, value in enumerate(minutes)
     ]
-    found = set(tuples_of(models.customer_usage_segments(spark, data.fill(usage_data=usage)), "avg_voice_minutes", "segment"))
+    found = set(
+        tuples_of(
+            models.customer_usage_segments(spark, data.fill(usage_data=usage)), "avg_voice_minutes", "segment"
+        )
+    )
     assert len(found) == len(set(minutes))
     assert {segment for _, segment in found} == set(range(min(5, len(found))))
 
 
 def test_the_sentiment_model_labels_held_out_calls(spark, test_data, output):
     result = models.call_sentiment_model(spark, str(test_data / "sf0.1"), output=output)
-    test = [row for row in rows_of(result) if row["is_test"] and row["sentiment_label"] in sentiment.SENTIMENTS]
+    test = [
+        row for row in rows_of(result) if row["is_test"] and row["sentiment_label"] in sentiment.SENTIMENTS
+    ]
     accuracy = np.mean([row["predicted_sentiment"] == row["sentiment_label"] for row in test])
     assert len(test) >= 200
     assert accuracy >= 0.7
-    assert tuples_of(stored(result, output, "sentiment_model_report"), "test_rows", "accuracy") == [(len(test), pytest.approx(accuracy))]
+    assert tuples_of(stored(result, output, "sentiment_model_report"), "test_rows", "accuracy") == [
+        (len(test), pytest.approx(accuracy))
+    ]
 
     # A made-up later call.
     later = spark.sql("SELECT 'Awful, I am fed up and want to cancel.' AS transcript_text")
-    assert sentiment.predict(models.load_model(spark, output, "sentiment_model"), later).first().predicted_sentiment == "negative"
+    assert sentiment.predict(
+        models.load_model(spark, output, "sentiment_model"), later
+    ).first().predicted_sentiment == "negative"
 
 
 @pytest.mark.parametrize(
@@ -139,5 +224,7 @@ def test_the_sentiment_model_labels_held_out_calls(spark, test_data, output):
 def test_sentiment_is_learned_only_from_labelled_training_calls(spark, data, labels, predicted):
     # Made-up calls. The first is in the test set, and the last two have no text.
     texts = ["lovely", "lovely", "awful", "awful 7", "", None]
-    folder = data.fill(raw_transcriptions=ledger_of(transcript_text=texts, sentiment_label=[*labels, "neutral", "neutral"]))
+    folder = data.fill(
+        raw_transcriptions=ledger_of(transcript_text=texts, sentiment_label=[*labels, "neutral", "neutral"])
+    )
     assert [row[-1] for row in tuples_of(models.call_sentiment_model(spark, folder))] == predicted

@@ -9,8 +9,14 @@ from tests.support import input_rows, ledger_of, stored, tuples_of
 from trunkline.plans import conversations
 
 
+def touches_digit(text, start, end):
+    return re.search("[0-9]", text[max(start - 1, 0) : start] + text[end : end + 1])
+
+
 def masked_by_brute_force(text):
     """Try every start from the left and every end from the right, as leftmost-longest matching is defined."""
+    if text is None:
+        return (None, 0, 0, 0)
     passes = [
         ("[EMAIL]", r"[\w.%+-]+@[a-zA-Z\d-]+(\.[a-zA-Z\d-]+)+", False),
         ("[CARD]", r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}", True),
@@ -22,7 +28,7 @@ def masked_by_brute_force(text):
         while start < len(text):
             ends = range(len(text), start, -1) if pattern.match(text, start) else ()
             fits = (end for end in ends if pattern.fullmatch(text, start, end))
-            end = next((end for end in fits if not (stands_alone and re.search("[0-9]", text[max(start - 1, 0) : start] + text[end : end + 1]))), None)
+            end = next((end for end in fits if not (stands_alone and touches_digit(text, start, end))), None)
             pieces.append(tag if end else text[start])
             start = end or start + 1
         text = "".join(pieces)
@@ -37,32 +43,64 @@ def latest_texts(folder):
 
 def test_masking_equals_brute_force(spark, data, test_data):
     tricky = [
-        "a@b.example_c@d.example", "a@b@c.example.", "é.x@y.example é", "x@nodot", "2025550123@a.example", "a@b..example",
-        "4000 0000-00000002", "40000000000000021", "4000 0000 0000 0002 0000", "1 4000 0000 0000 0002", "4000  0000 0000 0002",
+        "a@b.example_c@d.example",
+        "a@b@c.example.",
+        "é.x@y.example é",
+        "x@nodot",
+        "2025550123@a.example",
+        "a@b..example",
+        "4000 0000-00000002",
+        "40000000000000021",
+        "4000 0000 0000 0002 0000",
+        "1 4000 0000 0000 0002",
+        "4000  0000 0000 0002",
         "202.555-0123", "12025550123", "202 555 01234", "202-555-0123-202-555-0124", "٢٠٢5550123", "", None,
     ]
-    for folder in (data.fill(raw_transcriptions=ledger_of(transcript_text=tricky)), str(test_data / "sf0.01")):
-        expected = [(job, *(masked_by_brute_force(text) if text is not None else (None, 0, 0, 0))) for job, text in latest_texts(folder).items()]
+    for folder in (
+        data.fill(raw_transcriptions=ledger_of(transcript_text=tricky)),
+        str(test_data / "sf0.01"),
+    ):
+        expected = [(job, *masked_by_brute_force(text)) for job, text in latest_texts(folder).items()]
         assert tuples_of(conversations.transcript_pii_masking(spark, folder)) == expected
 
 
 def test_the_shareable_table_holds_no_unmasked_column(spark, awkward, output):
     masked = conversations.transcript_pii_masking(spark, awkward, output=output)
-    assert stored(masked, output, "masked_transcripts").columns == ["job_name", "masked_text", "emails", "cards", "phones"]
+    assert stored(masked, output, "masked_transcripts").columns == [
+        "job_name",
+        "masked_text",
+        "emails",
+        "cards",
+        "phones",
+    ]
 
 
-@pytest.mark.parametrize("job", [conversations.transcript_pii_masking, conversations.transcript_name_redaction])
+@pytest.mark.parametrize(
+    "job", [conversations.transcript_pii_masking, conversations.transcript_name_redaction]
+)
 def test_long_texts_are_handled_whole_and_quickly(spark, data, job):
-    fillers = ["a" * 300_000, "a@" + "b." * 150_000, "7" * 300_000, "Aa " * 100_000, "A-" * 150_000, "A'" * 150_000, "請" * 300_000]
+    fillers = [
+        "a" * 300_000,
+        "a@" + "b." * 150_000,
+        "7" * 300_000,
+        "Aa " * 100_000,
+        "A-" * 150_000,
+        "A'" * 150_000,
+        "請" * 300_000,
+    ]
     texts = [f"{filler} . My name is Orla, write to o@p.example" for filler in fillers]
     began = time.monotonic()
     rows = tuples_of(job(spark, data.fill(raw_transcriptions=ledger_of(transcript_text=texts))))
-    assert all(row[1].endswith(("is Orla, write to [EMAIL]", "is [NAME], write to o@p.example")) for row in rows)
+    assert all(
+        row[1].endswith(("is Orla, write to [EMAIL]", "is [NAME], write to o@p.example")) for row in rows
+    )
     assert time.monotonic() - began < 30
 
 
 def redacted(spark, data, texts):
-    result = conversations.transcript_name_redaction(spark, data.fill(raw_transcriptions=ledger_of(transcript_text=texts)))
+    result = conversations.transcript_name_redaction(
+        spark, data.fill(raw_transcriptions=ledger_of(transcript_text=texts))
+    )
     return [row[1:] for row in tuples_of(result)]
 
 
@@ -71,13 +109,25 @@ def test_cued_names_and_addresses_in_several_languages(spark, data):
         "Hello, this is Orla at the Zipnet desk.": ("Hello, this is [NAME] at the Zipnet desk.", 1, 0),
         "Good day, Hulöven speaking, what can I do?": ("Good day, [NAME] speaking, what can I do?", 1, 0),
         "It's under Ivo O'Tarn-Lee, 17 Keveby-on-Sea Lane.": ("It's under [NAME], [ADDRESS].", 1, 1),
-        "This is Dr. Quill and Mrs Vane's line is down.": ("This is Dr. [NAME] and Mrs [NAME]'s line is down.", 2, 0),
+        "This is Dr. Quill and Mrs Vane's line is down.": (
+            "This is Dr. [NAME] and Mrs [NAME]'s line is down.",
+            2,
+            0,
+        ),
         "My name is Pim I think.": ("My name is [NAME] I think.", 1, 0),
         "Me llamo Ána de la Vez, calle del Olmo 12.": ("Me llamo [NAME], [ADDRESS].", 1, 1),
-        "Ich heiße Jorö Sovur, Ulmenstraße 4a oder Breiter Weg 9.": ("Ich heiße [NAME], [ADDRESS] oder [ADDRESS].", 1, 2),
+        "Ich heiße Jorö Sovur, Ulmenstraße 4a oder Breiter Weg 9.": (
+            "Ich heiße [NAME], [ADDRESS] oder [ADDRESS].",
+            1,
+            2,
+        ),
         "Je m’appelle Élo, 3 rue des Ormes.": ("Je m’appelle [NAME], [ADDRESS].", 1, 1),
         "はい、 山野 花 と 申します。 桜町 2 丁目 3 番 です。": ("はい、 [NAME] と 申します。 [ADDRESS] です。", 1, 1),
-        "This is wrong. Bitte die Zipnet Box 26 Sekunden ausschalten.": ("This is wrong. Bitte die Zipnet Box 26 Sekunden ausschalten.", 0, 0),
+        "This is wrong. Bitte die Zipnet Box 26 Sekunden ausschalten.": (
+            "This is wrong. Bitte die Zipnet Box 26 Sekunden ausschalten.",
+            0,
+            0,
+        ),
         "": ("", 0, 0),
         None: (None, 0, 0),
     }
@@ -85,7 +135,15 @@ def test_cued_names_and_addresses_in_several_languages(spark, data):
 
 
 def test_names_are_learned_across_calls_and_languages(spark, data):
-    texts = ["My name is Orla Venn. Yes, Venn.", "Hier spricht Orla.", "Dzień dobry, tu Orla z Orlando.", "はい、Orlaです。", "This is Zipnet.", "Zipnet is slow.", "I like Zipnet."]
+    texts = [
+        "My name is Orla Venn. Yes, Venn.",
+        "Hier spricht Orla.",
+        "Dzień dobry, tu Orla z Orlando.",
+        "はい、Orlaです。",
+        "This is Zipnet.",
+        "Zipnet is slow.",
+        "I like Zipnet.",
+    ]
     assert [text for text, _, _ in redacted(spark, data, texts)] == [
         "My name is [NAME]. Yes, [NAME].",
         "Hier spricht [NAME].",
@@ -99,9 +157,24 @@ def test_names_are_learned_across_calls_and_languages(spark, data):
 
 def test_no_introduced_name_or_address_survives_in_the_sample_calls(spark, test_data):
     folder = str(test_data / "sf0.01")
-    personal = r"(?<=this is )\w+(?= at)|\w+(?= speaking)|(?<=spricht )\w+|(?<=atiende )\w+|(?<=It's under )[^,]+|(?<=heiße )[^.]+"
+    personal = (
+        r"(?<=this is )\w+(?= at)|\w+(?= speaking)|(?<=spricht )\w+|(?<=atiende )\w+"
+        r"|(?<=It's under )[^,]+|(?<=heiße )[^.]+"
+    )
     expected = [
         (job, text and re.sub(r"\d+ \S+ Lane", "[ADDRESS]", re.sub(personal, "[NAME]", text)))
         for job, text in latest_texts(folder).items()
     ]
-    assert tuples_of(conversations.transcript_name_redaction(spark, folder), "job_name", "redacted_text") == expected
+    assert tuples_of(
+        conversations.transcript_name_redaction(spark, folder), "job_name", "redacted_text"
+    ) == expected
+
+
+def test_anonymising_masks_and_redacts(spark, data):
+    texts = ["It's under Orla Venn, 4 Elm Road. Orla.Venn@post.example, 202 555 0123. Thanks, Orla.", None]
+    folder = data.fill(raw_transcriptions=ledger_of(transcript_text=texts))
+    result = conversations.transcript_anonymisation(spark, folder)
+    assert tuples_of(result, "redacted_text", "names", "addresses", "emails", "cards", "phones") == [
+        (None, 0, 0, 0, 0, 0),
+        ("It's under [NAME], [ADDRESS]. [EMAIL], [PHONE]. Thanks, [NAME].", 2, 1, 1, 0, 1),
+    ]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of, tuples_of
 from trunkline.functions.arrays import count_leading
-from trunkline.operators.lookup import hot_key_shares, lookup
-from trunkline.operators.ordered import Ordering, row_numbers, running_min, running_sum
+from trunkline.operators.lookup import hot_key_shares, lookup, prefiltered
+from trunkline.operators.ordered import Ordering, following_min, row_numbers, running_sum
 from trunkline.operators.ranking import latest_per_key, nearest_rank, with_cumulative_counts
 from trunkline.session import session_settings
 
@@ -28,7 +28,9 @@ def facts(spark):
 
 @pytest.fixture
 def fixed_partitions(spark):
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    with session_settings(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    ):
         yield
 
 
@@ -40,12 +42,13 @@ def largest_task_share(rows):
 @pytest.mark.parametrize("group_by", [[], ["key"]])
 @pytest.mark.parametrize("rows_per_block", [ROWS, 300])
 def test_running_aggregates_equal_window_functions(facts, group_by, rows_per_block):
-    ordering = Ordering.of(facts, ["text", "id"], group_by, rows_per_block)
+    ordering = Ordering.of(facts, ["text", "id"], group_by, rows_per_block=rows_per_block)
     window, value = Window.partitionBy(*group_by).orderBy("text", "id"), F.col("value")
+    backwards = Window.partitionBy(*group_by).orderBy(F.desc("text"), F.desc("id"))
     for ours, plain in [
         (row_numbers(facts, ordering, "x"), F.row_number().over(window)),
         (running_sum(facts, ordering, value, "x"), F.coalesce(F.sum(value).over(window), F.lit(0))),
-        (running_min(facts, ordering, value, "x"), F.min(value).over(window)),
+        (following_min(facts, ordering, value, "x"), F.min(value).over(backwards)),
     ]:
         assert tuples_of(ours, "id", "x") == tuples_of(facts.select("id", plain))
 
@@ -69,10 +72,28 @@ def test_no_task_sorts_a_whole_hot_group(facts, group_by):
     assert largest_task_share(row_numbers(facts, ordering, "n").where("n > 0")) < 0.08
 
 
+@pytest.mark.parametrize("group_by", [[], ["key"]])
+@pytest.mark.parametrize("crowd", [0, ROWS])
+def test_copies_count_once_however_many_there_are(spark, facts, group_by, crowd):
+    original = facts.where("id = 12").first().asDict()
+    copies = spark.range(crowd).select(*(F.lit(value).alias(name) for name, value in original.items()))
+    repeated = facts.union(facts.where("id < 900")).union(copies)
+    ordering = Ordering.of(repeated, ["id"], group_by, drop_copies=True, rows_per_block=ROWS // 20)
+
+    plain = facts.select("id", F.row_number().over(Window.partitionBy(*group_by).orderBy("id")))
+    assert tuples_of(row_numbers(repeated, ordering, "n"), "id", "n") == tuples_of(plain)
+    assert ordering.has_crowded_key == bool(crowd)
+
+
+def test_small_groups_take_one_shuffle_and_no_carry(facts):
+    ordering = Ordering.of(facts.where("key > 0"), ["id"], ["key"], drop_copies=True)
+    assert physical_plan(row_numbers(facts, ordering, "n")).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, facts, no_broadcast, how):
     dimension = spark.range(700).select((F.col("id") % 600).alias("key"), F.col("id").alias("detail"))
-    salted = lookup(facts, dimension, "key", how)
+    salted = lookup(facts, dimension, "key", how, spread_by="id")
     assert "_salt" in physical_plan(salted)
     assert salted.columns == facts.join(dimension, "key", how).columns
     assert tuples_of(salted) == tuples_of(facts.join(dimension, "key", how))
@@ -81,18 +102,30 @@ def test_a_salted_lookup_equals_the_plain_join(spark, facts, no_broadcast, how):
 def test_a_lookup_spreads_hot_and_null_keys(spark, facts, no_broadcast, fixed_partitions):
     dimension = spark.range(1000).select(F.col("id").alias("key"), F.col("id").alias("detail"))
     assert largest_task_share(facts.join(dimension, "key", "left")) > 1 / 3
-    assert largest_task_share(lookup(facts, dimension, "key", "left")) < 0.16
+    assert largest_task_share(lookup(facts, dimension, "key", "left", spread_by="id")) < 0.16
+    assert largest_task_share(lookup(facts.coalesce(1), dimension, "key", "left", spread_by="id")) < 0.16
+
+
+def test_a_lookup_spreads_even_exact_copies(spark, facts, no_broadcast, fixed_partitions):
+    dimension = spark.range(1000).select(F.col("id").alias("key"), F.col("id").alias("detail"))
+    assert largest_task_share(lookup(facts.select("key"), dimension, "key", "left", spread_by="key")) < 0.16
 
 
 def test_a_lookup_broadcasts_only_below_the_threshold(spark, facts):
     small, large = (spark.range(size).toDF("key") for size in (1000, 10**8))
-    assert "BroadcastHashJoin" in physical_plan(lookup(facts, small, "key", "left"))
-    assert "Broadcast" not in physical_plan(lookup(facts, large, "key", "left"))
+    assert "BroadcastHashJoin" in physical_plan(lookup(facts, small, "key", "left", spread_by="id"))
+    assert "Broadcast" not in physical_plan(lookup(facts, large, "key", "left", spread_by="id"))
+
+
+def test_a_prefilter_applies_only_while_it_can_be_broadcast(spark, facts):
+    small, large = (spark.range(1, size).toDF("key") for size in (3, 10**8))
+    assert tuples_of(prefiltered(facts, small, "key").select("key").distinct()) == [(1,), (2,)]
+    assert prefiltered(facts, large, "key") is facts
 
 
 def test_a_lookup_refuses_joins_that_salting_would_change(facts):
     with pytest.raises(ValueError, match="full"):
-        lookup(facts, facts, "key", "full")
+        lookup(facts, facts, "key", "full", spread_by="id")
 
 
 def test_hot_keys(facts):
@@ -103,17 +136,25 @@ def test_hot_keys(facts):
 def test_the_latest_row_is_picked_before_the_shuffle(facts):
     latest = latest_per_key(facts, ["key"], ["id"])
     assert "Partial" in physical_plan(latest).split("Exchange")[1]
-    assert_same_rows(rows_of(latest.select("key", "id")), rows_of(facts.groupBy("key").agg(F.max("id").alias("id"))))
+    assert_same_rows(
+        rows_of(latest.select("key", "id")), rows_of(facts.groupBy("key").agg(F.max("id").alias("id")))
+    )
 
 
-@pytest.mark.parametrize(("percent", "expected"), [(1, 10), (50, 10), (51, 20), (90, 20), (91, 30), (100, 30)])
+@pytest.mark.parametrize(
+    ("percent", "expected"), [(1, 10), (50, 10), (51, 20), (90, 20), (91, 30), (100, 30)]
+)
 def test_nearest_rank(spark, percent, expected):
     histogram = spark.sql("VALUES (0, 10, 5), (0, 20, 4), (0, 30, 1), (0, NULL, 99) AS t(key, value, n)")
-    assert with_cumulative_counts(histogram, ["key"], "value", "n").agg(nearest_rank("value", percent)).first()[0] == expected
+    assert with_cumulative_counts(
+        histogram, ["key"], "value", "n"
+    ).agg(nearest_rank("value", percent)).first()[0] == expected
 
 
 def test_binary_search_for_every_length_and_position(spark):
-    cases = spark.range(70).select(F.col("id").cast("int").alias("size"), F.explode(F.sequence(F.lit(-1), F.lit(71))).alias("limit"))
+    cases = spark.range(70).select(
+        F.col("id").cast("int").alias("size"), F.explode(F.sequence(F.lit(-1), F.lit(71))).alias("limit")
+    )
     entries = F.slice(F.sequence(F.lit(0), F.lit(100)), 1, F.col("size"))
     found = cases.withColumn("found", count_leading(entries, lambda entry: entry < F.col("limit")))
     assert all(count == max(0, min(size, limit)) for size, limit, count in tuples_of(found))

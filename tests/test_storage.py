@@ -14,6 +14,7 @@ from tests.support import physical_plan, stored, tuples_of
 from trunkline.plans import recordings, transcripts
 from trunkline.session import session_settings
 from trunkline.sources.catalog import Schema
+from trunkline.sources.files import download
 from trunkline.sources.tables import KeyedTable, Table
 from trunkline.sources.workspace import new_folder, shared_folder
 
@@ -95,7 +96,9 @@ def test_upserts_replace_insert_and_delete_by_key(spark, output):
     table = KeyedTable(spark, output, "key string, value int", ["key"])
     table.replace(spark.sql("VALUES ('kept', 1), ('changed', 1), ('gone', 1), (NULL, 1) AS t(key, value)"))
     table.upsert(spark.sql("VALUES ('changed', 2), ('new', 2), (NULL, 2) AS t(key, value)"), "one")
-    table.upsert(spark.sql("VALUES ('changed', 0, false), ('gone', 0, true) AS t(key, value, is_deleted)"), "two")
+    table.upsert(
+        spark.sql("VALUES ('changed', 0, false), ('gone', 0, true) AS t(key, value, is_deleted)"), "two"
+    )
     expected = [(None, 2), ("changed", 0), ("kept", 1), ("new", 2)]
     assert tuples_of(table.read()) == expected
 
@@ -105,6 +108,15 @@ def test_upserts_replace_insert_and_delete_by_key(spark, output):
     assert "Exchange" not in physical_plan(table.read())
 
 
+def test_a_keyed_table_compacts_itself(spark, output, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_OPEN_LOADS", 3)
+    table = KeyedTable(spark, output, "id bigint, value int", ["id"])
+    for value in range(5):
+        table.upsert(spark.range(value, value + 2).withColumn("value", F.lit(value)), f"batch-{value}")
+        assert len(table.loads()) <= 3
+    assert tuples_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+
+
 def test_an_older_version_never_wins(spark, output):
     table = KeyedTable(spark, output, "key string, version int", ["key"], newest_by=["version"])
     table.replace(spark.sql("VALUES ('a', 5), ('b', 5) AS t(key, version)"))
@@ -117,7 +129,10 @@ def test_the_catalog_shows_every_finished_load(spark, tmp_path):
     schema.table("log").append(spark.range(1), "one")
     schema.table("log").append(spark.range(1, 2).withColumn("extra", F.lit("new")), "two")
     schema.register_loads("log")
-    assert tuples_of(spark.sql("SELECT id, extra, load_no FROM with_loads.log")) == [(0, None, 1), (1, "new", 2)]
+    assert tuples_of(spark.sql("SELECT id, extra, load_no FROM with_loads.log")) == [
+        (0, None, 1),
+        (1, "new", 2),
+    ]
 
 
 def test_dropping_a_table_keeps_its_files(spark):
@@ -142,13 +157,17 @@ def test_new_folders_lie_in_the_configured_shared_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
 
 def test_settings_are_put_back(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "3"}):
+    with session_settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "3"}
+    ):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
@@ -158,13 +177,14 @@ def test_a_real_tree_lists_empty_hidden_and_deep_recordings(spark, tmp_path):
     audio = {"a.mp3": 3, ".ogg": 1, "_x/empty.wav": 0, "a/b/c/d/q&a 1%20é.m4a": 2, "dir.mp3/a.mp3": 1}
     others = ["call-recordings/a.MP3", "call-recordings/notes.txt", "call-recordings.mp3", "voicemail/a.mp3"]
     modified = datetime(2024, 3, 10, 2, 30)
-    for key, size in ({f"call-recordings/{name}": size for name, size in audio.items()} | dict.fromkeys(others, 1)).items():
+    sizes = {f"call-recordings/{name}": size for name, size in audio.items()}
+    for key, size in (sizes | dict.fromkeys(others, 1)).items():
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / key).write_bytes(b"x" * size)
         os.utime(tmp_path / key, (0, modified.replace(tzinfo=UTC).timestamp()))
 
     found = recordings.unprocessed_audio_files(spark, str(tmp_path / "no tables"), tree=str(tmp_path))
-    assert tuples_of(found) == sorted((f"call-recordings/{name}", name.split("/")[-1], size, modified) for name, size in audio.items())
+    assert tuples_of(found) == sorted((key, Path(key).name, size, modified) for key, size in sizes.items())
 
 
 def test_an_empty_tree_lists_nothing(spark, tmp_path):
@@ -175,12 +195,38 @@ def test_an_empty_tree_lists_nothing(spark, tmp_path):
 def test_landed_files_are_read_whole_and_broken_ones_recorded(spark, tmp_path, output):
     # Made up for the test, the broken ones deliberately so.
     good = '{\r\n "jobName": "j",\n "results": {"transcripts": [{"transcript": "Grüß 請求"}]}\n}\n'
-    files = {"2024-10-01/a.json": good, "2024-10-01/same.json": good, "day=2024-10-02/cut.json": good[:30], "2024-10-03/b.json": "{}"}
+    files = {
+        "2024-10-01/a.json": good,
+        "2024-10-01/same.json": good,
+        "day=2024-10-02/cut.json": good[:30],
+        "2024-10-03/b.json": "{}",
+    }
     for name, text in files.items():
         (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "tree" / name).write_bytes(text.encode())
 
-    read = transcripts.load_result_files(spark, str(tmp_path / "tree"), output)
+    read = transcripts.load_result_files(spark, str(tmp_path / "tree"), output=output)
     whole = (date(2024, 10, 1), len(good.encode()), True, "j", "Grüß 請求")
-    assert tuples_of(read) == [whole, whole, (date(2024, 10, 2), 30, False, None, None), (date(2024, 10, 3), 2, True, None, None)]
-    assert [Path(path).name for (path,) in tuples_of(stored(read, output, "invalid_files"), "path")] == ["cut.json"]
+    assert tuples_of(read) == [
+        whole,
+        whole,
+        (date(2024, 10, 2), 30, False, None, None),
+        (date(2024, 10, 3), 2, True, None, None),
+    ]
+    assert [
+        Path(path).name for (path,) in tuples_of(stored(read, output, "invalid_files"), "path")
+    ] == ["cut.json"]
+
+
+def test_each_address_is_downloaded_once_and_a_failure_stops_nothing(spark, tmp_path):
+    (tmp_path / "q&a 1%20é#.json").write_text("Grüß", encoding="utf-8")
+    # Deliberately not UTF-8.
+    (tmp_path / "binary.json").write_bytes(b"\xff")
+    bodies = {
+        f"file://{tmp_path}/binary.json": None,
+        f"file://{tmp_path}/missing.json": None,
+        f"file://{tmp_path}/q&a 1%20é#.json": "Grüß",
+        "no address": None,
+    }
+    jobs = spark.createDataFrame([(uri,) for uri in [*bodies, *bodies, "", None]], "transcript_uri string")
+    assert tuples_of(download(jobs)) == list(bodies.items())

@@ -1,7 +1,8 @@
 """The streams give the same tables whatever the batches, the order of arrival, redeliveries and stops."""
 
+import os
 from datetime import date, datetime, timedelta
-from itertools import count
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -13,31 +14,64 @@ from trunkline.sources.inputs import read_table
 from trunkline.sources.tables import Table
 from trunkline.specs import expected_sql
 from trunkline.streaming import call_log, call_stats, intake, usage
-from trunkline.streaming.feeds import Feed, Replay, replay
+from trunkline.streaming.feeds import Feed, OrderedReplay
 
 SQL = expected_sql()
 NOON = datetime(2024, 10, 30, 12)
 
+# How to build each job from a function that opens a feed, one that reads a fixed table, and a folder.
 BUILDERS = {
-    "stream_audio_intake": lambda feed, fixed, folder: intake.audio_queue(feed("bucket_objects").stream(), fixed("raw_transcriptions"), folder),
+    "stream_audio_intake": lambda feed, fixed, folder: intake.audio_queue(
+        feed("bucket_objects").stream(), fixed("raw_transcriptions"), folder
+    ),
     "stream_job_outcomes": lambda feed, _, folder: intake.job_outcomes(feed("job_events").stream(), folder),
-    "stream_transcript_landing": lambda feed, _, folder: intake.transcript_landing(feed("job_events").stream(), feed("bucket_objects"), folder),
-    "stream_daily_call_stats": lambda feed, _, folder: call_stats.daily_call_stats(feed("raw_transcriptions").stream(), folder),
-    "stream_calls_per_minute": lambda feed, _, folder: call_log.minute_counts(feed("endpoint_calls", "logged_at").stream(), folder),
-    "stream_blocked_call_alerts": lambda feed, fixed, folder: call_log.blocked_call_alerts(feed("endpoint_calls").stream(), fixed("serving_endpoints"), folder),
-    "stream_usage_summary_upsert": lambda feed, _, folder: usage.usage_summary(feed("usage_data").stream(), folder),
+    "stream_transcript_landing": lambda feed, _, folder: intake.transcript_landing(
+        feed("job_events").stream(), feed("bucket_objects"), folder
+    ),
+    "stream_daily_call_stats": lambda feed, _, folder: call_stats.daily_call_stats(
+        feed("raw_transcriptions").stream(), folder
+    ),
+    "stream_calls_per_minute": lambda feed, _, folder: call_log.minute_counts(
+        feed("endpoint_calls", "logged_at").stream(), folder
+    ),
+    "stream_blocked_call_alerts": lambda feed, fixed, folder: call_log.blocked_call_alerts(
+        feed("endpoint_calls").stream(), fixed("serving_endpoints"), folder
+    ),
+    "stream_usage_summary_upsert": lambda feed, _, folder: usage.usage_summary(
+        feed("usage_data").stream(), folder
+    ),
 }
 
 
+def empty_feed(spark, folder, ddl):
+    folder.mkdir(parents=True)
+    return Feed(spark, str(folder), ddl)
+
+
+def put(feed, rows):
+    folder = Path(feed.path)
+    write_rows(folder / f"{len(list(folder.iterdir()))}.parquet", feed.schema, rows)
+
+
+def run_batch(job, feed, *rows):
+    put(feed, rows)
+    job.catch_up(state_partitions=2)
+    return job.table.read()
+
+
 @pytest.mark.parametrize("name", BUILDERS)
 def test_disorder_a_stop_after_every_write_and_a_full_redelivery(spark, awkward, tmp_path, monkeypatch, name):
-    folder, feeds = str(tmp_path / "a folder with 100% spaces"), {}
+    folder, deliveries = tmp_path / "a folder with 100% spaces", {}
 
-    def feed(table, arrival=None, deliveries=4):
-        feeds[table, arrival] = Replay(read_table(spark, awkward, table), f"{folder}/{table}", arrival, deliveries)
-        return feeds[table, arrival]
+    def open_feed(table, arrival=None):
+        feed, rows = empty_feed(spark, folder / table, SCHEMAS[table]), input_rows(awkward, table)
+        if arrival:
+            deliveries[feed] = list(batched(sorted(rows, key=lambda row: row[arrival]), len(rows) // 4 + 1))
+        else:
+            deliveries[feed] = [rows[part::4] for part in range(4)]
+        return feed
 
-    job = BUILDERS[name](feed, lambda table: read_table(spark, awkward, table), folder)
+    job = BUILDERS[name](open_feed, lambda table: read_table(spark, awkward, table), str(folder))
     load, stops = Table._load, []
 
     def load_then_stop(table, rows, full, label):
@@ -48,40 +82,36 @@ def test_disorder_a_stop_after_every_write_and_a_full_redelivery(spark, awkward,
         return written
 
     monkeypatch.setattr(Table, "_load", load_then_stop)
-    while any([source.deliver() for source in feeds.values()]):
+    for part in range(4):
+        for feed, parts in deliveries.items():
+            put(feed, parts[part])
         for _ in range(3):
             try:
                 job.catch_up(state_partitions=2)
                 break
             except StreamingQueryException as error:
                 assert "InterruptedError" in str(error)
-    assert job.table in stops
+    assert stops == [*job.side_tables, job.table]
 
     helpers = ("minute", "last_minute", "transcript_json")
     assert_matches_sql(job.table.read().drop(*helpers), SQL[name], awkward)
-    again = [feed(*source, deliveries=1) for source in list(feeds)]
-    assert_matches_sql(replay(job, *again).drop(*helpers), SQL[name], awkward)
-
-
-class HandFeed(Feed):
-    """A feed into which a test puts one batch after another."""
-
-    def __init__(self, spark, folder, ddl):
-        super().__init__(spark, str(folder / "feed"), ddl)
-        Path(self.path).mkdir()
-        self._numbers = count()
-
-    def run(self, job, *rows):
-        write_rows(Path(self.path, f"{next(self._numbers)}.parquet"), self.schema, rows)
-        job.catch_up(state_partitions=2)
-        return job.table.read()
+    for feed, parts in deliveries.items():
+        put(feed, [row for part in parts for row in part])
+    job.catch_up()
+    assert_matches_sql(job.table.read().drop(*helpers), SQL[name], awkward)
 
 
 def test_late_events_correct_an_outcome(spark, tmp_path, output):
     def event(minutes, event_type, status):
-        return {"event_id": minutes, "job_name": "j", "event_type": event_type, "status": status, "event_time": NOON + timedelta(minutes=minutes)}
-
-    feed = HandFeed(spark, tmp_path, SCHEMAS["job_events"])
+        return {
+            "event_id": minutes,
+            "job_name": "j",
+            "event_type": event_type,
+            "status": status,
+            "event_time": NOON + timedelta(minutes=minutes),
+        }
+
+    feed = empty_feed(spark, tmp_path / "feed", SCHEMAS["job_events"])
     job = intake.job_outcomes(feed.stream(), output)
     for events, outcomes in [
         ([event(5, "poll", "FAILED"), event(15, "poll", "COMPLETED")], []),
@@ -89,64 +119,114 @@ def test_late_events_correct_an_outcome(spark, tmp_path, output):
         ([event(0, "submit", "SUBMITTED")], [("FAILED",)]),
         ([event(-25, "submit", "SUBMITTED")], [("TIMEOUT",)]),
     ]:
-        assert tuples_of(feed.run(job, *events), "outcome") == outcomes
+        assert tuples_of(run_batch(job, feed, *events), "outcome") == outcomes
 
 
 def test_a_late_call_unites_two_spells(spark, data, tmp_path, output):
     def calls(*minutes):
-        return ({"request_id": n, "endpoint_id": 1, "request_time": NOON + timedelta(minutes=n)} for n in minutes)
+        return (
+            {"request_id": n, "endpoint_id": 1, "request_time": NOON + timedelta(minutes=n)} for n in minutes
+        )
 
     folder = data.fill(serving_endpoints=[{"endpoint_id": 1, "workspace_id": 1, "name": "hosted-other"}])
-    feed = HandFeed(spark, tmp_path, SCHEMAS["endpoint_calls"])
+    feed = empty_feed(spark, tmp_path / "feed", SCHEMAS["endpoint_calls"])
     job = call_log.blocked_call_alerts(feed.stream(), read_table(spark, folder, "serving_endpoints"), output)
-    assert tuples_of(feed.run(job, *calls(0, 1, 2, 12, 13, 14, 30, 31)), "calls") == [(3,), (3,)]
-    assert tuples_of(feed.run(job, *calls(7)), "first_call", "last_call", "calls") == [(NOON, NOON + timedelta(minutes=14), 7)]
+    assert tuples_of(run_batch(job, feed, *calls(0, 1, 2, 12, 13, 14, 30, 31)), "calls") == [(3,), (3,)]
+    assert tuples_of(run_batch(job, feed, *calls(7)), "first_call", "last_call", "calls") == [
+        (NOON, NOON + timedelta(minutes=14), 7)
+    ]
 
 
 def test_a_reloaded_call_leaves_its_earlier_day(spark, tmp_path, output):
     def version(day):
         moment = datetime(2024, 10, day)
-        return {"job_name": "j", "transcript_json": "{}", "transcription_timestamp": moment, "ingestion_timestamp": moment}
-
-    feed = HandFeed(spark, tmp_path, SCHEMAS["raw_transcriptions"])
+        return {
+            "job_name": "j",
+            "transcript_json": "{}",
+            "transcription_timestamp": moment,
+            "ingestion_timestamp": moment,
+        }
+
+    feed = empty_feed(spark, tmp_path / "feed", SCHEMAS["raw_transcriptions"])
     job = call_stats.daily_call_stats(feed.stream(), output)
     for day, current in [(2, 2), (3, 3), (1, 3)]:
-        assert tuples_of(feed.run(job, version(day))) == [(date(2024, 10, current), 1, 0, 0.0)]
+        assert tuples_of(run_batch(job, feed, version(day))) == [(date(2024, 10, current), 1, 0, 0.0)]
 
 
 def test_final_segments_replace_partial_ones_in_any_order(spark, tmp_path, output):
     def heard(segment_no, revision, text, is_final=False):
-        return {"call_id": "c", "segment_no": segment_no, "revision": revision, "is_final": is_final, "text": text}
+        return {
+            "call_id": "c",
+            "segment_no": segment_no,
+            "revision": revision,
+            "is_final": is_final,
+            "text": text,
+        }
 
     # Made-up output of a recogniser.
-    feed = HandFeed(spark, tmp_path, call_stats.LIVE_RESULTS)
+    feed = empty_feed(spark, tmp_path / "feed", call_stats.LIVE_RESULTS)
     job = call_stats.live_transcripts(feed.stream(), output)
-    assert tuples_of(feed.run(job, heard(1, 2, "good mor"), heard(1, 1, "good")), "text") == [("good mor",)]
-    feed.run(job, heard(1, 3, "good morning", is_final=True), heard(2, 1, "hel"))
+    assert tuples_of(
+        run_batch(job, feed, heard(1, 2, "good mor"), heard(1, 1, "good")), "text"
+    ) == [("good mor",)]
+    run_batch(job, feed, heard(1, 3, "good morning", is_final=True), heard(2, 1, "hel"))
     job.table.compact()
-    table = feed.run(job, heard(1, 4, "a straggler"), heard(2, 2, "hello"))
-    assert tuples_of(table, "segment_no", "is_final", "text") == [(1, True, "good morning"), (2, False, "hello")]
+    table = run_batch(job, feed, heard(1, 4, "a straggler"), heard(2, 2, "hello"))
+    assert tuples_of(table, "segment_no", "is_final", "text") == [
+        (1, True, "good morning"),
+        (2, False, "hello"),
+    ]
 
 
 def test_counted_and_late_calls_add_up(spark, awkward, output):
     minutes = call_log.stream_calls_per_minute(spark, awkward, output=output)
-    calls = {row["request_id"]: row["logged_at"] - row["request_time"] for row in input_rows(awkward, "endpoint_calls")}
+    calls = {
+        row["request_id"]: row["logged_at"] - row["request_time"]
+        for row in input_rows(awkward, "endpoint_calls")
+    }
     late = sorted((request,) for request, delay in calls.items() if delay > timedelta(minutes=10))
     assert tuples_of(stored(minutes, output, "late_calls"), "request_id") == late
     assert sum(calls for (calls,) in tuples_of(minutes, "calls")) + len(late) == len(calls)
 
 
 def test_the_minute_counts_forget_old_request_ids(spark, awkward, output):
-    feed = Replay(read_table(spark, awkward, "endpoint_calls"), f"{output}/feed", "logged_at", deliveries=5)
-    query = call_log.minute_counts(feed.stream(), output).start(state_partitions=2)
+    replay = OrderedReplay(read_table(spark, awkward, "endpoint_calls"), f"{output}/feed", "logged_at", 5)
+    query = call_log.minute_counts(replay.feed.stream(), output).start(state_partitions=2)
     try:
-        while feed.deliver():
+        while replay.deliver():
             query.processAllAvailable()
-        assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress if progress.stateOperators) > 0
+        assert sum(
+            progress.stateOperators[0].numRowsRemoved
+            for progress in query.recentProgress
+            if progress.stateOperators
+        ) > 0
     finally:
         query.stop()
 
 
-def test_a_replay_takes_several_batches(spark, awkward, output):
+def test_a_table_of_one_file_takes_several_batches(spark, awkward, output):
     usage.stream_usage_summary_upsert(spark, awkward, output=output)
-    assert [load.label for load in Table(spark, f"{output}/usage_summary").loads()] == ["batch-0", "batch-1", "batch-2"]
+    assert [load.label for load in Table(spark, f"{output}/usage_summary").loads()] == [
+        "batch-0",
+        "batch-1",
+        "batch-2",
+    ]
+
+
+def test_a_table_of_many_files_streams_in_place_and_a_later_run_reads_only_new_ones(
+    spark, awkward, tmp_path, output
+):
+    feed = empty_feed(spark, tmp_path / "usage_data.parquet", SCHEMAS["usage_data"])
+    rows = input_rows(awkward, "usage_data")
+    for part in range(3):
+        put(feed, rows[part::4])
+    usage.stream_usage_summary_upsert(spark, str(tmp_path), output=output)
+
+    put(feed, rows[3::4])
+    years_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(Path(feed.path, "3.parquet"), (years_ago, years_ago))
+    summary = usage.stream_usage_summary_upsert(spark, str(tmp_path), output=output)
+
+    assert_matches_sql(summary, SQL["stream_usage_summary_upsert"], awkward)
+    assert len(Table(spark, f"{output}/usage_summary").loads()) == 4
+    assert sorted(os.listdir(output)) == ["checkpoint", "usage_summary"]

@@ -73,7 +73,13 @@ def test_customers(spark, folder):
 def test_accounts(spark, folder):
     def account(customer_id, number):
         draw = partial(absolute_hash, number)
-        flags = {"paperless_billing": (16, 60), "autopay_enabled": (20, 65), "device_protection": (23, 40), "tech_support": (24, 35), "family_plan": (25, 30)}
+        flags = {
+            "paperless_billing": (16, 60),
+            "autopay_enabled": (20, 65),
+            "device_protection": (23, 40),
+            "tech_support": (24, 35),
+            "family_plan": (25, 30),
+        }
         methods = ["Credit Card", "Bank Transfer", "Electronic Check", "Mailed Check"]
         return {
             "account_id": f"ACC{number:06d}",
@@ -88,7 +94,9 @@ def test_accounts(spark, folder):
             **{name: draw(salt) % 100 < cut for name, (salt, cut) in flags.items()},
         }
 
-    assert_same_rows(rows_of(dataset.generate_accounts(spark, folder)), (account(*pair) for pair in numbered(folder)))
+    assert_same_rows(
+        rows_of(dataset.generate_accounts(spark, folder)), (account(*pair) for pair in numbered(folder))
+    )
 
 
 def test_usage(spark, folder):
@@ -149,10 +157,14 @@ def test_payments(spark, folder):
                 "payment_status": "Failed" if failed else "Success",
                 "late_payment": late,
                 "days_late": late * (1 + draw(4) % 30),
-                "payment_method": (["Credit Card"] * 4 + ["Bank Transfer"] * 3 + ["Electronic Check"] * 3)[draw(5) % 100 // 10],
+                "payment_method": (
+                    ["Credit Card"] * 4 + ["Bank Transfer"] * 3 + ["Electronic Check"] * 3
+                )[draw(5) % 100 // 10],
             }
 
-    expected = with_ids((row for pair in numbered(folder) for row in payments(*pair)), "payment_id", "PAY%08d")
+    expected = with_ids(
+        (row for pair in numbered(folder) for row in payments(*pair)), "payment_id", "PAY%08d"
+    )
     assert_same_rows(rows_of(dataset.generate_billing_payments(spark, folder)), expected)
 
 
@@ -191,7 +203,9 @@ def test_churn_labels(spark, folder):
             "churn_reason": cascade(draw, 72, [14, 29, 43, 57, 71, 86], reasons) if left else None,
         }
 
-    scored = rows_of(churn.churn_risk_scores(spark, folder).select("customer_id", "account_id", "churn_probability_score"))
+    scored = rows_of(
+        churn.churn_risk_scores(spark, folder).select("customer_id", "account_id", "churn_probability_score")
+    )
     expected = (label(account) for account in scored if account["customer_id"] in numbers)
     assert_same_rows(rows_of(dataset.generate_churn_labels(spark, folder)), expected)
 
@@ -203,7 +217,9 @@ def test_no_customers_give_no_rows(spark, data, table):
 
 def test_name_lists_are_parameters(spark, awkward):
     names = NameLists(states=Weighted(4, {"North": 100, "Nowhere": 0}))
-    assert tuples_of(dataset.generate_customers(spark, awkward, names=names).select("state").distinct()) == [("North",)]
+    assert tuples_of(
+        dataset.generate_customers(spark, awkward, names=names).select("state").distinct()
+    ) == [("North",)]
 
 
 def test_weights_must_be_percentages():
@@ -223,24 +239,43 @@ def test_long_ids_are_not_cut(spark):
 def test_the_least_hash_value_draws_without_overflow(spark):
     key = -1_923_787_498
     assert absolute_hash(key, 1) == 2**31
-    assert tuples_of(spark.range(key, key + 1).select(Draws(F.col("id").cast("int")).below(1, 100))) == [(48,)]
+    assert tuples_of(
+        spark.range(key, key + 1).select(Draws(F.col("id").cast("int")).below(1, 100))
+    ) == [(48,)]
 
 
 def test_observed_shares_are_exact_and_near_the_intended_ones(spark, test_data):
     shares = rows_of(dataset.generated_share_check(spark, str(test_data / "sf0.1")))
     count = len(input_rows(test_data / "sf0.1", "customers"))
     plans = ["Basic", "Standard", "Premium", "Unlimited"]
-    drawn = Counter(cascade(partial(absolute_hash, Bigint(n + 1)), 10, [25, 60, 85], plans) for n in range(count))
+    drawn = Counter(
+        cascade(partial(absolute_hash, Bigint(n + 1)), 10, [25, 60, 85], plans) for n in range(count)
+    )
 
     assert {row["label"]: row["customers"] for row in shares if row["attribute"] == "plan_type"} == drawn
-    assert [row["intended_share"] for row in shares] == [0.48, 0.48, 0.04, 0.25, 0.45, 0.255, 0.045, 0.5, 0.4, 0.1]
+    assert [row["intended_share"] for row in shares] == [
+        0.48,
+        0.48,
+        0.04,
+        0.25,
+        0.45,
+        0.255,
+        0.045,
+        0.5,
+        0.4,
+        0.1,
+    ]
     for row in shares:
         deviation = (row["intended_share"] * (1 - row["intended_share"]) / count) ** 0.5
-        assert row["observed_share"] == row["customers"] / count == pytest.approx(row["intended_share"], abs=4 * deviation)
+        assert row["observed_share"] == row["customers"] / count == pytest.approx(
+            row["intended_share"], abs=4 * deviation
+        )
 
 
 def test_shares_of_no_customers(spark, data):
-    assert tuples_of(dataset.generated_share_check(spark, data.path), "customers", "observed_share") == [(0, None)] * 10
+    assert tuples_of(
+        dataset.generated_share_check(spark, data.path), "customers", "observed_share"
+    ) == [(0, None)] * 10
 
 
 def expected_sizes(count):
@@ -268,6 +303,15 @@ def test_the_whole_dataset_of_5000_customers(spark, output):
     assert 110 < schema.read("high_risk_customers").count() < 210
 
 
+def test_a_built_dataset_is_a_data_folder_that_passes_every_check(spark, output):
+    dataset.churn_dataset_build(
+        spark, "no data needed", schema="checked_dataset", customers=200, output=output
+    )
+    checks = rows_of(dataset.customer_data_quality_checks(spark, output))
+    assert len(checks) == 17
+    assert all(check["checked_rows"] >= 200 and check["failed_rows"] == 0 for check in checks)
+
+
 def test_a_build_after_a_stop_halfway_leaves_the_same_tables(spark, output, monkeypatch):
     schema = Schema(spark, "rebuilt_dataset", output)
     dataset.build_dataset(schema, 40)
@@ -294,7 +338,10 @@ def test_a_sample_keeps_all_rows_of_its_customers(spark, awkward, no_broadcast,
     counts = dataset.consistent_customer_sample(spark, awkward, percent=percent, salt=salt, output=output)
     ids = (row["customer_id"] for row in input_rows(awkward, "customers"))
     kept = {customer for customer in ids if absolute_hash(customer, salt) % 100 < percent}
-    sampled = {name: [row for row in input_rows(awkward, name) if row["customer_id"] in kept] for name in CUSTOMER_TABLES}
+    sampled = {
+        name: [row for row in input_rows(awkward, name) if row["customer_id"] in kept]
+        for name in CUSTOMER_TABLES
+    }
 
     for name, rows in sampled.items():
         assert_same_rows(rows_of(stored(counts, output, name)), rows)

@@ -1,18 +1,25 @@
-"""The command line: ``python -m trunkline JOB DATA_DIR [options]``. A job's keywords are its options."""
+"""The command line: ``python -m trunkline JOB DATA_DIR [options]``.
+
+A job's keywords are its options. A keyword that takes a settings object gives one option for each field.
+"""
 
 import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import pkgutil
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
-from typing import Any
+from inspect import Parameter
+from typing import Any, get_origin
 
 from pyspark.sql import DataFrame
 
 from trunkline.jobs import all_jobs
 from trunkline.session import build_session
 
+Job = Callable[..., DataFrame]
+
 # How the command line spells a value of each type.
 _SPELLINGS: dict[Any, dict[str, Any]] = {
     str: {"metavar": "TEXT"},
@@ -24,7 +31,8 @@ _SPELLINGS: dict[Any, dict[str, Any]] = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     timedelta: {"type": lambda seconds: timedelta(seconds=float(seconds)), "metavar": "SECONDS"},
-    tuple[str, ...]: {"nargs": "*", "metavar": "TEXT"},
+    tuple: {"nargs": "*", "metavar": "TEXT"},
+    Callable: {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"},
 }
 
 
@@ -36,56 +44,71 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("trunkline").setLevel(logging.INFO)
 
     job = jobs[options.job]
-    result = job(build_session(options.master), options.data_dir, **_keywords(job, options))
+    result = job(build_session(options.master), options.data_dir, **_keywords(job, vars(options)))
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.show, truncate=60)
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trunkline", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
+        command.add_argument("data_dir", nargs="?", default=".", help="the folder that holds the tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="or else show this many rows")
-        for option, (kind, default) in _options(job).items():
-            # Jobs never read the clock themselves, so it is done for them here.
-            default = datetime.now(UTC) if option == "run_time" else default
-            command.add_argument(f"--{option.replace('_', '-')}", default=default, help="default: %(default)s", **_SPELLINGS[kind])
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="or show this many rows")
+        for option in _options(job):
+            _add_option(command, option)
     return parser
 
 
-def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    return [p for p in inspect.signature(job).parameters.values() if p.kind is inspect.Parameter.KEYWORD_ONLY]
+def _add_option(command: argparse.ArgumentParser, option: Parameter) -> None:
+    if option.default is Parameter.empty:
+        presence = {"required": True}
+    elif option.name == "run_time":
+        # Jobs never read the clock for their run time, so it is done for them here.
+        presence = {"default": datetime.now(UTC), "help": "default: now"}
+    else:
+        presence = {"default": option.default, "help": "default: %(default)s"}
+    command.add_argument(f"--{option.name.replace('_', '-')}", **presence, **_spelling(option.annotation))
+
+
+def _spelling(kind: Any) -> dict[str, Any] | None:
+    return _SPELLINGS.get(kind) or _SPELLINGS.get(get_origin(kind))
+
 
+def _fields(settings: Any) -> list[dataclasses.Field]:
+    """The fields that the command line can spell; the others keep their defaults."""
+    return [field for field in dataclasses.fields(settings) if _spelling(field.type)]
 
-def _fields(settings: object) -> list[dataclasses.Field]:
-    return [field for field in dataclasses.fields(settings) if field.type in _SPELLINGS]
+
+def _parameters(job: Job) -> list[Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is Parameter.KEYWORD_ONLY]
+
+
+def _options(job: Job) -> Iterator[Parameter]:
+    for parameter in _parameters(job):
+        if dataclasses.is_dataclass(parameter.default):
+            for field in _fields(parameter.default):
+                default = getattr(parameter.default, field.name)
+                yield parameter.replace(name=field.name, annotation=field.type, default=default)
+        else:
+            yield parameter
 
 
-def _options(job: Callable[..., DataFrame]) -> dict[str, tuple[Any, Any]]:
-    """Each option's type and default. A keyword that takes a settings object gives one option per field."""
-    options = {}
+def _keywords(job: Job, parsed: Mapping[str, Any]) -> dict[str, Any]:
+    values = {name: tuple(value) if isinstance(value, list) else value for name, value in parsed.items()}
+    keywords = {}
     for parameter in _parameters(job):
         if dataclasses.is_dataclass(parameter.default):
-            options |= {f.name: (f.type, getattr(parameter.default, f.name)) for f in _fields(parameter.default)}
+            fields = {field.name: values[field.name] for field in _fields(parameter.default)}
+            keywords[parameter.name] = dataclasses.replace(parameter.default, **fields)
         else:
-            options[parameter.name] = (parameter.annotation, parameter.default)
-    return options
-
-
-def _keywords(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict[str, Any]:
-    values = {name: tuple(value) if isinstance(value, list) else value for name, value in vars(options).items()}
-    return {
-        parameter.name: (
-            dataclasses.replace(parameter.default, **{f.name: values[f.name] for f in _fields(parameter.default)})
-            if dataclasses.is_dataclass(parameter.default)
-            else values[parameter.name]
-        )
-        for parameter in _parameters(job)
-    }
+            keywords[parameter.name] = values[parameter.name]
+    return keywords

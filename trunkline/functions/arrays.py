@@ -11,6 +11,11 @@ def length(entries: Column) -> Column:
     return F.coalesce(F.array_size(entries), F.lit(0))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly value computed only once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def count_leading(entries: Column, holds: Callable[[Column], Column]) -> Column:
     """Count the entries that meet a condition, by binary search. They must all come before the others."""
     top_power = F.floor(F.log2(F.greatest(length(entries), F.lit(1))) + 0.5).cast("int")

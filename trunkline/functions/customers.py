@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 
 def has_left() -> Column:
+    """Whether a label says that the customer churned, with or without a date."""
     return F.col("churned") == 1
 
 
 def is_active() -> Column:
+    """Whether a label says that the customer stayed."""
     return F.col("churned") == 0
 
 
 def payment_failed() -> Column:
+    """Whether a payment failed; a pending one did not."""
     return F.col("payment_status") == "Failed"
 
 
 def payment_succeeded() -> Column:
+    """Whether a payment, or a refund, went through."""
     return F.col("payment_status") == "Success"
 
 

@@ -7,6 +7,8 @@ parts it needs.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trunkline.functions.arrays import computed_once
+
 _SPAN = "speaker_label: string, start_time: string, end_time: string"
 SEGMENT_TYPE = f"struct<{_SPAN}, items: array<struct<{_SPAN}>>>"
 
@@ -38,7 +40,8 @@ def parse_document(text: str | Column, *parts: str) -> Column:
     # Spark stops reading at the end of the first value, so it would miss trailing text. The text is
     # therefore parsed as the middle entry of a list, between two seals that it cannot imitate.
     seal = F.xxhash64(text).cast("string")
-    enveloped = F.concat(F.lit('{"list":[{"jobName":"'), seal, F.lit('"},'), text, F.lit(',{"jobName":"'), seal, F.lit('"}]}'))
+    sealed = F.concat(F.lit('{"jobName":"'), seal, F.lit('"}'))
+    enveloped = F.concat(F.lit('{"list":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}"))
     fields = f"list: array<struct<jobName: string, results: struct<{', '.join(parts)}>>>"
 
     def only_document(envelope: Column) -> Column:
@@ -48,11 +51,10 @@ def parse_document(text: str | Column, *parts: str) -> Column:
     # The quick parser reports bad syntax and a wrong type alike. The slower one tells them apart.
     quick = F.from_json(enveloped, f"struct<{fields}, damaged: string>", _STRICT_JSON)
     careful = F.try_variant_get(F.try_parse_json(enveloped), "$", f"struct<{fields}>")
-    second_try = F.transform(F.array(careful), only_document)[0]
-    return F.transform(
-        F.array(quick),
-        lambda envelope: F.when(envelope["damaged"].isNull(), only_document(envelope)).otherwise(second_try),
-    )[0]
+    second_try = computed_once(careful, only_document)
+    return computed_once(
+        quick, lambda parsed: F.when(parsed["damaged"].isNull(), only_document(parsed)).otherwise(second_try)
+    )
 
 
 def parse_status(text: Column, document: Column) -> Column:
@@ -98,7 +100,8 @@ def plain_number(text: Column, data_type: str = "double") -> Column:
 def exact_sum(numbers: Column) -> Column:
     """The sum of an array of ``EXACT`` decimals without nulls; 0 for an empty or null array."""
     zero = F.lit(0).cast(EXACT)
-    return F.coalesce(F.aggregate(numbers, zero, lambda total, number: (total + number).try_cast(EXACT)), zero)
+    total = F.aggregate(numbers, zero, lambda so_far, number: (so_far + number).try_cast(EXACT))
+    return F.coalesce(total, zero)
 
 
 def word_confidences(document: Column) -> Column:
@@ -109,7 +112,7 @@ def word_confidences(document: Column) -> Column:
 
 
 def timed_segments(document: Column, data_type: str = EXACT) -> Column:
-    """Every segment as ``segment_no`` (from 1), ``speaker_label``, ``start`` and ``end``, null if unusable."""
+    """Every segment's ``segment_no`` from 1, ``speaker_label``, ``start`` and ``end``; bad times are null."""
     return F.transform(
         segments(document),
         lambda segment, index: F.struct(

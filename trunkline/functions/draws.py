@@ -42,7 +42,8 @@ class Draws:
     def uniform(self, salt: int, low: float, high: float) -> Column:
         """One of 10,000 evenly spaced decimals from ``low`` to under ``high``, rounded to two places."""
         start, end = Decimal(str(low)), Decimal(str(high))
-        return F.round(self.below(salt, _UNIFORM_STEPS) * F.lit((end - start) / _UNIFORM_STEPS) + F.lit(start), 2)
+        step = (end - start) / _UNIFORM_STEPS
+        return F.round(self.below(salt, _UNIFORM_STEPS) * F.lit(step) + F.lit(start), 2)
 
     def hundredths(self, salt: int, low: int, high: int) -> Column:
         """Any decimal with two places from ``low`` to under ``high``."""
@@ -69,6 +70,7 @@ class Weighted:
             raise ValueError("weights are percentages that add up to 100")
 
     def pick(self, draws: Draws) -> Column:
+        """Each row's label."""
         slots = F.concat(*(F.array_repeat(F.lit(label), weight) for label, weight in self.weights.items()))
         return F.get(slots, draws.below(self.salt, 100))
 
@@ -89,6 +91,7 @@ class Cascade:
     otherwise: str | int
 
     def pick(self, draws: Draws) -> Column:
+        """Each row's label."""
         tries = (
             F.when(draws.chance(salt, percent), label)
             for salt, (label, percent) in enumerate(self.chances.items(), self.salt)

@@ -1,4 +1,4 @@
-"""The allow-list policy for model endpoints, and reading their gateway settings."""
+"""The allow-list policy for model endpoints, and reading and writing their gateway settings."""
 
 from dataclasses import dataclass
 
@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.measures import or_zero
 
+SKIP, KEEP, RESTRICT = "SKIP", "KEEP", "RESTRICT"
+
+# What a rate limit applies to: all calls of the endpoint, or those of each user.
+PER_ENDPOINT, PER_USER = "endpoint", "user"
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -19,30 +24,37 @@ class Policy:
     approved_names: tuple[str, ...] = ("hosted-alder-70b", "hosted-alder-400b", "hosted-birch-4")
 
     def is_foundation(self) -> Column:
+        """Whether the endpoint serves a foundation model, and so falls under the policy."""
         return F.col("name").isNotNull() & F.col("name").startswith(self.prefix)
 
     def is_approved(self) -> Column:
+        """Whether the endpoint serves a foundation model that the policy allows."""
         return self.is_foundation() & F.col("name").isin(list(self.approved_names))
 
     def is_unapproved(self) -> Column:
         """Whether the endpoint serves a foundation model that the policy blocks."""
         return self.is_foundation() & ~F.col("name").isin(list(self.approved_names))
 
+    def action(self) -> Column:
+        """What the policy does to the endpoint."""
+        return F.when(self.is_unapproved(), RESTRICT).when(self.is_approved(), KEEP).otherwise(SKIP)
+
 
 DEFAULT_POLICY = Policy()
 
 
-def calls_per_minute(gateway: Column) -> Column:
-    """The tightest limit on an endpoint's calls per minute, null if it has none."""
+def calls_per_minute(gateway: Column, key: str = PER_ENDPOINT) -> Column:
+    """The gateway's tightest limit of that kind on calls per minute, null if it has none."""
     limits = F.filter(
-        gateway["rate_limits"], lambda limit: (limit["key"] == "endpoint") & (limit["renewal_period"] == "minute")
+        gateway["rate_limits"], lambda limit: (limit["key"] == key) & (limit["renewal_period"] == "minute")
     )
     return F.array_min(limits["calls"])
 
 
 def is_blocked(gateway: Column) -> Column:
     """Whether a limit of zero calls, for any period, shuts the whole endpoint. Never null."""
-    shut = F.exists(gateway["rate_limits"], lambda limit: (limit["key"] == "endpoint") & (limit["calls"] == 0))
+    limits = gateway["rate_limits"]
+    shut = F.exists(limits, lambda limit: (limit["key"] == PER_ENDPOINT) & (limit["calls"] == 0))
     return shut.eqNullSafe(True)
 
 
@@ -55,21 +67,26 @@ def has_monitoring(gateway: Column) -> Column:
     )
 
 
-def blocking_gateway() -> Column:
-    """Gateway settings that admit no call and configure nothing else."""
-    no_calls = F.struct(
-        F.lit("endpoint").alias("key"),
+def limiting_gateway(calls: Column, usage_tracking: bool | None = None) -> Column:
+    """Gateway settings that admit so many calls per minute, with neither a request log nor guardrails."""
+    limit = F.struct(
+        F.lit(PER_ENDPOINT).alias("key"),
         F.lit("minute").alias("renewal_period"),
-        F.lit(0).cast("bigint").alias("calls"),
+        calls.cast("bigint").alias("calls"),
     )
     return F.struct(
-        F.array(no_calls).alias("rate_limits"),
-        F.lit(None).cast("boolean").alias("usage_tracking"),
+        F.array(limit).alias("rate_limits"),
+        F.lit(usage_tracking).cast("boolean").alias("usage_tracking"),
         F.lit(None).cast("string").alias("inference_table"),
         F.lit(None).cast("array<string>").alias("guardrails"),
     )
 
 
+def blocking_gateway() -> Column:
+    """Gateway settings that admit no call and configure nothing else."""
+    return limiting_gateway(F.lit(0))
+
+
 def call_tokens() -> Column:
     """A logged call's input and output tokens together; null counts as 0."""
     return or_zero("input_tokens").cast("bigint") + or_zero("output_tokens")

@@ -1,5 +1,7 @@
 """Aggregates and ratios with the types and empty-group values that the reports promise."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,5 +34,10 @@ def or_zero(value: str | Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def exact(number: float) -> Column:
+    """The number as the decimal that it is written as, so that a limit such as 0.7 compares exactly."""
+    return F.lit(Decimal(str(number)))
+
+
 def _column(value: str | Column) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -17,7 +17,10 @@ INTRODUCTIONS = (
     "je m'appelle", "mon nom est", "mi chiamo", "meu nome é",
 )
 # Titles in the same languages. Abbreviated ones may be followed by a full stop.
-TITLES = ("miss", "señor", "señora", "herr", "herrn", "frau", "monsieur", "madame", "signor", "signora", "senhor", "senhora")
+TITLES = (
+    "miss", "señor", "señora", "herr", "herrn", "frau",
+    "monsieur", "madame", "signor", "signora", "senhor", "senhora",
+)
 SHORT_TITLES = ("mr", "mrs", "ms", "dr", "sr", "sra")
 # Phrases that come just after a personal name.
 SIGN_OFFS = ("speaking", "am apparat", "al habla", "à l'appareil")
@@ -25,16 +28,21 @@ JAPANESE_SIGN_OFFS = ("と ?申します", "と ?言います")
 
 # Words for a street: after its name, before it, and joined to its end.
 STREET_WORDS_AFTER = (
-    "Street", "Road", "Lane", "Avenue", "Drive", "Boulevard", "Way", "Court", "Place", "Close", "Terrace", "Square",
+    "Street", "Road", "Lane", "Avenue", "Drive", "Boulevard",
+    "Way", "Court", "Place", "Close", "Terrace", "Square",
+)
+STREET_WORDS_BEFORE = (
+    "calle", "avenida", "paseo", "plaza", "camino",
+    "rue", "avenue", "chemin", "piazza", "rua",
 )
-STREET_WORDS_BEFORE = ("calle", "avenida", "paseo", "plaza", "camino", "rue", "avenue", "chemin", "piazza", "rua")
 STREET_ENDINGS = ("straße", "strasse", "weg", "allee", "gasse", "platz")
 
 # Scripts without case or spaces don't count as part of a word, so a Latin name inside them stands alone.
 _CASED = r"\p{Lu}\p{Ll}\p{M}"
 WORD_START = rf"(?<![{_CASED}\p{{N}}\[@_-])"
 WORD_END = rf"(?![{_CASED}\p{{N}}@_]|-[{_CASED}])"
-CAPITALISED = rf"\p{{Lu}}[{_CASED}]*+(?:(?:-|['’](?=\p{{Lu}}))[{_CASED}]++)*+"
+# A match may start after any apostrophe, as in d'Orla, so the parts of a compound word have to be bounded.
+CAPITALISED = rf"\p{{Lu}}[{_CASED}]*+(?:(?:-|['’](?=\p{{Lu}}))[{_CASED}]++){{0,7}}+"
 _PROPER_NAME = rf"{CAPITALISED}(?: (?:(?:de la|del|de|van der|van|von|da|di) )?(?!I\b){CAPITALISED}){{0,3}}"
 _JAPANESE_NAME = r"[\p{IsHan}\p{IsKatakana}ー・]{1,12}(?: [\p{IsHan}\p{IsKatakana}ー・]{1,12})?"
 _HOUSE_NUMBER = r"[0-9]{1,5}[a-zA-Z]?"
@@ -54,9 +62,10 @@ CUED_NAMES = (
 )
 
 _STREET_FIRST = rf"{_any_of(STREET_WORDS_BEFORE)} (?:(?:de la|del|de|du|des) )?{_PROPER_NAME}"
+_STREET_LAST = rf"(?:{CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_WORDS_AFTER)})"
 ADDRESS = "|".join(
     [
-        rf"{WORD_START}{_HOUSE_NUMBER},? (?:{CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_WORDS_AFTER)}){WORD_END}",
+        rf"{WORD_START}{_HOUSE_NUMBER},? {_STREET_LAST}{WORD_END}",
         rf"{WORD_START}{_HOUSE_NUMBER},? {_STREET_FIRST}",
         rf"{WORD_START}{_STREET_FIRST},? (?:número )?{_HOUSE_NUMBER}{WORD_END}",
         rf"{WORD_START}{CAPITALISED}(?<={_any_of(STREET_ENDINGS)}) {_HOUSE_NUMBER}{WORD_END}",

@@ -29,6 +29,7 @@ class Scorecard:
 
     @property
     def rules(self) -> list[Rule]:
+        """The rules of all factors."""
         return [rule for rules in self.factors.values() for rule in rules]
 
     def points(self, factor: str) -> Column:
@@ -40,9 +41,11 @@ class Scorecard:
         return F.expr(self._total_sql()) > self.cap
 
     def score(self) -> Column:
+        """The capped score."""
         return F.expr(self.score_sql())
 
     def score_sql(self) -> str:
+        """``score`` as SQL text, for a view."""
         return f"CAST(least({self._total_sql()}, {self.cap}) AS decimal(21, 2))"
 
     def _total_sql(self) -> str:

@@ -54,7 +54,7 @@ def minute_start(moment: Column) -> Column:
 
 
 def minute_number(moment: Column) -> Column:
-    """A timestamp's clock minute as a bigint, by which, unlike a zoneless timestamp, Parquet can skip data."""
+    """A timestamp's clock minute as a bigint. Scans can skip data by it, unlike by a zoneless timestamp."""
     return _whole_minutes(moment).cast("bigint")
 
 

@@ -1,29 +1,42 @@
-"""The jobs that can be run by name: every public function that takes a session and a data folder."""
+"""The jobs that can be run by name."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from trunkline.plans import churn, conversations, dataset, endpoints, ingest, models, operations, recordings, recovery, transcripts
-from trunkline.streaming import call_log, call_stats, intake, usage
-
-_MODULES = (
-    dataset, churn, operations, models,
-    recordings, ingest, recovery, transcripts, conversations,
+from trunkline.plans import (
+    churn,
+    conversations,
+    dataset,
     endpoints,
-    intake, call_stats, call_log, usage,
+    ingest,
+    models,
+    operations,
+    recordings,
+    recovery,
+    services,
+    transcripts,
 )
+from trunkline.streaming import call_log, call_stats, intake, usage
+
+_CUSTOMERS = (dataset, churn, operations, models)
+_CALLS = (recordings, ingest, recovery, transcripts, conversations)
+_STREAMS = (intake, call_stats, call_log, usage)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name, module by module."""
-    return {
-        name: member
-        for module in _MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member)
+    modules = (*_CUSTOMERS, *_CALLS, endpoints, services, *_STREAMS)
+    return {name: job for module in modules for name, job in vars(module).items() if _is_job(job, module)}
+
+
+def _is_job(member: object, module: ModuleType) -> bool:
+    """A job is a public function whose positional parameters are ``spark`` and ``data_dir``."""
+    return (
+        inspect.isfunction(member)
         and member.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    }
+        and not member.__name__.startswith("_")
+        and inspect.getfullargspec(member).args == ["spark", "data_dir"]
+    )

@@ -4,21 +4,19 @@ A call's segments all come from one document, so the windows here are as small a
 the partitioning by ``job_name`` that picking the latest version leaves, and add no shuffle.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from trunkline.functions import documents
 from trunkline.functions.arrays import count_leading, length
-from trunkline.functions.measures import ratio
+from trunkline.functions.measures import exact, ratio
 from trunkline.operators.calls.results import with_document
 from trunkline.operators.calls.transcripts import latest_calls
 
 
 def call_segments(ledger: DataFrame) -> DataFrame:
-    """One row per sound segment of each call: ``segment_no``, ``speaker_label``, exact ``start`` and ``end``."""
+    """Each call's sound segments with ``segment_no``, ``speaker_label`` and exact ``start`` and ``end``."""
     parsed = with_document(ledger, "transcript_json", documents.SEGMENT_SPANS)
     calls = latest_calls(parsed, documents.sound_segments(F.col("document")).alias("segments"))
     return calls.select("job_name", F.inline("segments"))
@@ -45,7 +43,7 @@ def silences(segments: DataFrame, least_seconds: float) -> DataFrame:
     earlier = _in_time_order().rowsBetween(Window.unboundedPreceding, -1)
     gaps = segments.withColumn("quiet_since", F.max("end").over(earlier))
     gaps = gaps.withColumn("gap", F.col("start") - F.col("quiet_since"))
-    return gaps.where(F.col("gap") >= F.lit(Decimal(str(least_seconds)))).select(
+    return gaps.where(F.col("gap") >= exact(least_seconds)).select(
         "job_name",
         F.row_number().over(_in_time_order()).alias("silence_no"),
         _seconds("quiet_since", "start_seconds"),
@@ -57,11 +55,11 @@ def silences(segments: DataFrame, least_seconds: float) -> DataFrame:
 
 def turns(segments: DataFrame) -> DataFrame:
     """Merge consecutive segments of one speaker, and mark the turns that start before the last one ended."""
-    speaker = F.col("speaker_label")
-    takes_over = (F.row_number().over(_in_time_order()) == 1) | ~speaker.eqNullSafe(F.lag(speaker).over(_in_time_order()))
+    speaker, in_order = F.col("speaker_label"), _in_time_order()
+    takes_over = (F.row_number().over(in_order) == 1) | ~speaker.eqNullSafe(F.lag(speaker).over(in_order))
     merged = (
         segments.withColumn("takes_over", takes_over)
-        .withColumn("turn_no", F.count_if("takes_over").over(_in_time_order()).cast("int"))
+        .withColumn("turn_no", F.count_if("takes_over").over(in_order).cast("int"))
         .groupBy("job_name", "turn_no", "speaker_label")
         .agg(F.count("*").alias("segments"), F.min("start").alias("start"), F.max("end").alias("end"))
     )
@@ -123,10 +121,11 @@ def with_spoken_segments(parsed: DataFrame) -> DataFrame:
         F.transform(documents.words(document), timed),
         lambda word: word["start"].isNotNull() & word["end"].isNotNull() & word["content"].isNotNull(),
     )
+    backwards = F.filter(timeline, lambda word: word["end"] < word["start"])
     # Passed through a generator, the two lists are sure to be computed once and not once per segment.
     return (
         parsed.withColumn("_timeline", F.explode(F.array(F.sort_array(usable))))
-        .withColumn("_backwards", F.explode(F.array(F.filter(timeline, lambda word: word["end"] < word["start"]))))
+        .withColumn("_backwards", F.explode(F.array(backwards)))
         .withColumn("spoken_segments", F.transform(documents.sound_segments(document, "double"), with_words))
         .drop("_timeline", "_backwards")
     )
@@ -136,5 +135,5 @@ def _in_time_order() -> WindowSpec:
     return Window.partitionBy("job_name").orderBy("start", "end", "segment_no")
 
 
-def _seconds(exact: str, name: str) -> Column:
-    return F.col(exact).cast("double").alias(name)
+def _seconds(decimal: str, name: str) -> Column:
+    return F.col(decimal).cast("double").alias(name)

@@ -43,13 +43,16 @@ def audio_files(objects: DataFrame, location: AudioLocation) -> DataFrame:
     )
 
 
-def not_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The files, one row each, that no ledger row names. Works on a stream of files too."""
-    return files.join(ledger.select("file_key").distinct(), "file_key", "left_anti")
+def absent_from(files: DataFrame, log: DataFrame) -> DataFrame:
+    """The files, one row each, that no row of the ledger or another log names. Works on a stream too."""
+    return files.join(log.select("file_key").distinct(), "file_key", "left_anti")
 
 
 def job_requests(
-    files: DataFrame, location: AudioLocation, run_time: datetime, settings: RequestSettings = DEFAULT_SETTINGS
+    files: DataFrame,
+    location: AudioLocation,
+    run_time: datetime,
+    settings: RequestSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """A speech-to-text request for each file.
 
@@ -58,7 +61,7 @@ def job_requests(
     key = F.col("file_key")
     named = files.withColumn("job_name", recordings.job_name(F.col("file_name"), epoch_seconds(run_time)))
     clashes = named.groupBy("job_name").agg((F.count("*") > 1).alias("clash")).where("clash")
-    return lookup(named, clashes, "job_name", "left").select(
+    return lookup(named, clashes, "job_name", "left", spread_by="file_key").select(
         key,
         "file_name",
         "job_name",
@@ -71,8 +74,8 @@ def job_requests(
 
 def with_distinct_job_names(requests: DataFrame) -> DataFrame:
     """Tell clashing job names apart by a hash of the file's key, which a repeated run arrives at again."""
-    distinct_name = F.concat_ws("_", "job_name", F.md5("file_key"))
-    return requests.withColumn("job_name", F.when(F.col("name_clash"), distinct_name).otherwise(F.col("job_name")))
+    suffix = F.when(F.col("name_clash"), F.md5("file_key"))
+    return requests.withColumn("job_name", F.concat_ws("_", "job_name", suffix))
 
 
 def reconcile(files: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -5,27 +5,32 @@ the job's first verdict from then on, if that comes within the waiting time; oth
 """
 
 from datetime import timedelta
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.functions.measures import mean
-from trunkline.functions.times import epoch_micros, interval, seconds_between
-from trunkline.operators.calls.discovery import not_in_ledger
+from trunkline.functions.measures import exact, mean
+from trunkline.functions.times import interval, seconds_between
+from trunkline.operators.calls.discovery import absent_from
 from trunkline.operators.lookup import lookup
-from trunkline.operators.ordered import Ordering, running_min
+from trunkline.operators.ordered import Ordering, following_min
 from trunkline.operators.rows import without_repeats
 
 MAX_WAIT = timedelta(minutes=30)
-COMPLETED, FAILED, REFUSED, TIMEOUT = "COMPLETED", "FAILED", "REFUSED", "TIMEOUT"
+ALLOWED_ATTEMPTS = 3
+
+# Statuses in the log. COMPLETED and FAILED are outcomes of a job too, beside REFUSED and TIMEOUT.
+SUBMITTED, COMPLETED, FAILED, DELETED, ERROR = "SUBMITTED", "COMPLETED", "FAILED", "DELETED", "ERROR"
+REFUSED, TIMEOUT = "REFUSED", "TIMEOUT"
 
 
 def is_submit() -> Column:
+    """Whether an event is a submission, accepted or not."""
     return F.col("event_type") == "submit"
 
 
 def is_verdict() -> Column:
+    """Whether an event is a poll that reports the end of its job."""
     return (F.col("event_type") == "poll") & F.col("status").isin(COMPLETED, FAILED)
 
 
@@ -49,9 +54,10 @@ def settle(events: DataFrame, max_wait: timedelta = MAX_WAIT) -> DataFrame:
 
 def with_next_verdict(submits: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add to each job's one ``submit`` the first ``verdict`` that is not earlier, or null."""
-    later = lookup(verdicts, submits.select("job_name", F.col("submit.event_time").alias("since")), "job_name")
+    submit_times = submits.select("job_name", F.col("submit.event_time").alias("since"))
     first = (
-        later.where(F.col("verdict.event_time") >= F.col("since"))
+        lookup(verdicts, submit_times, "job_name", spread_by="verdict.event_id")
+        .where(F.col("verdict.event_time") >= F.col("since"))
         .groupBy("job_name")
         .agg(F.min("verdict").alias("verdict"))
     )
@@ -70,27 +76,34 @@ def outcomes(paired: DataFrame, max_wait: timedelta) -> DataFrame:
         decider["event_time"].alias("decided_at"),
         decider["transcript_uri"].alias("transcript_uri"),
         decider["completion_time"].alias("completion_time"),
-        F.when(outcome == REFUSED, submit["error"]).otherwise(decider["failure_reason"]).alias("failure_reason"),
+        F.when(outcome == REFUSED, submit["error"])
+        .otherwise(decider["failure_reason"])
+        .alias("failure_reason"),
     )
 
 
-def retry_list(events: DataFrame, ledger: DataFrame, allowed_attempts: int, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+def never_accepted(files: DataFrame, events: DataFrame) -> DataFrame:
+    """The files, one row each, for which the service has never accepted a job."""
+    return absent_from(files, events.where(is_submit() & (F.col("status") == SUBMITTED)))
+
+
+def retry_list(
+    events: DataFrame, ledger: DataFrame, allowed_attempts: int, max_wait: timedelta = MAX_WAIT
+) -> DataFrame:
     """The untranscribed files whose every attempt failed, and whether another is allowed.
 
     Every submission is an attempt, also a repeated one of the same job name. Each finds its next verdict
-    by a running minimum over the job's events, latest first, so attempts and verdicts are never paired.
+    in one ordered pass over the job's events, so attempts and verdicts are never paired.
     """
-    relevant = events.where(is_verdict() | (is_submit() & F.col("file_key").isNotNull())).withColumns(
-        {"countdown": -epoch_micros(F.col("event_time")), "is_attempt": is_submit()}
-    )
-    ordering = Ordering.of(relevant, ["countdown", "is_attempt", "event_id"], group_by=["job_name"])
-    timeline = without_repeats(
-        relevant, "event_id", "job_name", "countdown", "is_attempt", "event_time", "status", "file_key"
+    timeline = events.where(is_verdict() | (is_submit() & F.col("file_key").isNotNull())).select(
+        "job_name", "event_time", is_verdict().alias("is_verdict"), "event_id", "status", "file_key"
     )
+    # At equal times attempts come first, since a verdict of the same moment decides them.
+    ordering = Ordering.of(timeline, ["event_time", "is_verdict", "event_id"], ["job_name"], drop_copies=True)
     event = F.struct("event_time", "event_id", "status")
     attempts = (
-        running_min(timeline, ordering, F.when(~F.col("is_attempt"), event), "verdict")
-        .where("is_attempt")
+        following_min(timeline, ordering, F.when(F.col("is_verdict"), event), "verdict")
+        .where(~F.col("is_verdict"))
         .withColumn("outcome", _outcome(event, F.col("verdict"), max_wait))
     )
     files = attempts.groupBy("file_key").agg(
@@ -98,7 +111,7 @@ def retry_list(events: DataFrame, ledger: DataFrame, allowed_attempts: int, max_
         F.max(F.struct("event_time", "event_id", "outcome")).alias("last"),
         F.bool_or(F.col("outcome") == COMPLETED).alias("done"),
     )
-    return not_in_ledger(files.where(~F.col("done")), ledger).select(
+    return absent_from(files.where(~F.col("done")), ledger).select(
         "file_key",
         "attempts",
         F.col("last.event_time").alias("last_submit_time"),
@@ -108,7 +121,7 @@ def retry_list(events: DataFrame, ledger: DataFrame, allowed_attempts: int, max_
 
 
 def cleanup_states(events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each job that ever completed: is it deleted at the service, and is its result safe in the ledger?"""
+    """For each job that ever completed: is it deleted at the service, and is its result in the ledger?"""
     status, is_delete = F.col("status"), F.col("event_type") == "delete"
     completes = is_verdict() & (status == COMPLETED)
     jobs = (
@@ -116,16 +129,25 @@ def cleanup_states(events: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy("job_name")
         .agg(
             F.bool_or(completes).alias("completed"),
-            F.bool_or(is_delete & (status == "DELETED")).alias("deleted"),
-            F.count_if(is_delete & (status != "DELETED")).alias("failed_deletes"),
+            F.bool_or(is_delete & (status == DELETED)).alias("deleted"),
+            F.count_if(is_delete & (status != DELETED)).alias("failed_deletes"),
         )
     )
-    state = F.when(F.col("deleted"), "deleted").when(F.col("failed_deletes") > 0, "delete_failed").otherwise("to_delete")
+    state = (
+        F.when(F.col("deleted"), "deleted")
+        .when(F.col("failed_deletes") > 0, "delete_failed")
+        .otherwise("to_delete")
+    )
     kept = ledger.select("job_name").distinct().withColumn("kept", F.lit(True))
     return (
         jobs.where("completed")
         .join(kept, "job_name", "left")
-        .select("job_name", state.alias("cleanup_state"), "failed_deletes", F.col("kept").isNotNull().alias("in_ledger"))
+        .select(
+            "job_name",
+            state.alias("cleanup_state"),
+            "failed_deletes",
+            F.col("kept").isNotNull().alias("in_ledger"),
+        )
     )
 
 
@@ -140,10 +162,9 @@ def daily_health(settled: DataFrame, least_completed_share: float) -> DataFrame:
         mean(wait).alias("avg_wait_seconds"),
         F.max(wait).cast("double").alias("max_wait_seconds"),
     )
-    share = Fraction(str(least_completed_share))
-    return days.withColumn("alert", F.col("completed") * share.denominator < F.col("jobs") * share.numerator)
+    return days.withColumn("alert", F.col("completed") < F.col("jobs") * exact(least_completed_share))
 
 
 def _outcome(submit: Column, verdict: Column, max_wait: timedelta) -> Column:
     in_time = verdict["event_time"] < submit["event_time"] + interval(max_wait)
-    return F.when(submit["status"] != "SUBMITTED", REFUSED).when(in_time, verdict["status"]).otherwise(TIMEOUT)
+    return F.when(submit["status"] != SUBMITTED, REFUSED).when(in_time, verdict["status"]).otherwise(TIMEOUT)

@@ -12,7 +12,7 @@ _NAME_TAG = "[NAME]"
 
 
 def mask_contact_details(calls: DataFrame) -> DataFrame:
-    """Replace ``transcript_text`` by ``masked_text`` and count the e-mail addresses, cards and phones in it.
+    """Replace ``transcript_text`` by ``masked_text`` and count its e-mail addresses, cards and phones.
 
     The order matters: an address may hold digits, and a card number holds what looks like a phone number.
     """
@@ -35,13 +35,12 @@ def redact_cued(calls: DataFrame) -> DataFrame:
     text = _replace_and_count(text, "redacted_text", patterns.ADDRESS, "[ADDRESS]", "addresses")
     text = text.withColumn("cued_names", F.array().cast("array<string>"))
     for pattern in patterns.CUED_NAMES:
-        text = text.withColumns(
-            {
-                "cued_names": F.concat("cued_names", F.regexp_extract_all("redacted_text", F.lit(pattern), 2)),
-                "redacted_text": F.regexp_replace("redacted_text", pattern, f"$1{_NAME_TAG}"),
-            }
-        )
-    return text
+        found, before = F.col("found"), F.col("redacted_text")
+        replaced = F.regexp_replace(before, pattern, f"$1{_NAME_TAG}")
+        after = F.when(length(found) > 0, replaced).otherwise(before)
+        text = text.withColumn("found", F.regexp_extract_all(before, F.lit(pattern), 2))
+        text = text.withColumns({"cued_names": F.concat("cued_names", found), "redacted_text": after})
+    return text.drop("found")
 
 
 def redact_learned(cued: DataFrame) -> DataFrame:
@@ -56,28 +55,35 @@ def redact_learned(cued: DataFrame) -> DataFrame:
     in_text = F.array_distinct(F.regexp_extract_all("redacted_text", capitalised, 0))
     calls = cued.withColumns({"in_names": in_names, "in_text": in_text})
 
-    vouched = calls.select("job_name", F.explode("in_names").alias("word"), F.lit(1).alias("vote"))
-    bare = calls.select("job_name", F.explode(F.array_except("in_text", "in_names")).alias("word"), F.lit(-1).alias("vote"))
-    known = vouched.unionByName(bare).groupBy("word").agg(F.sum("vote").alias("votes")).where(F.col("votes") >= 0)
+    vouched = calls.select("job_name", F.explode("in_names").alias("word"))
+    bare = calls.select("job_name", F.explode(F.array_except("in_text", "in_names")).alias("word"))
+    votes = vouched.withColumn("vote", F.lit(1)).unionByName(bare.withColumn("vote", F.lit(-1)))
+    known = votes.groupBy("word").agg(F.sum("vote").alias("votes")).where(F.col("votes") >= 0)
     # A call's list of words is no longer than its text.
-    found = lookup(bare, known, "word", "left_semi").groupBy("job_name").agg(F.collect_list("word").alias("learned"))
+    learned = (
+        lookup(bare, known, "word", "left_semi", spread_by="job_name")
+        .groupBy("job_name")
+        .agg(F.collect_list("word").alias("learned"))
+    )
 
     words = F.concat(F.array_intersect("in_text", "in_names"), F.coalesce("learned", F.array()))
-    any_word = F.concat(F.lit(f"{patterns.WORD_START}(?:"), F.array_join(words, "|"), F.lit(f"){patterns.WORD_END}"))
+    any_word = F.concat(
+        F.lit(f"{patterns.WORD_START}(?:"), F.array_join(words, "|"), F.lit(f"){patterns.WORD_END}")
+    )
     pattern, text = F.col("pattern"), F.col("redacted_text")
     return (
-        calls.join(found, "job_name", "left")
+        calls.join(learned, "job_name", "left")
         .withColumn("pattern", F.when(length(words) > 0, any_word))
         .select(
             "job_name",
             F.coalesce(F.regexp_replace(text, pattern, F.lit(_NAME_TAG)), text).alias("redacted_text"),
             (length(F.col("cued_names")) + or_zero(F.regexp_count(text, pattern))).alias("names"),
-            "addresses",
+            *cued.drop("job_name", "redacted_text", "cued_names").columns,
         )
     )
 
 
 def _replace_and_count(rows: DataFrame, text: str, pattern: str, tag: str, count: str) -> DataFrame:
-    return rows.withColumns(
-        {text: F.regexp_replace(text, pattern, tag), count: or_zero(F.regexp_count(text, F.lit(pattern)))}
-    )
+    """Counting comes first, so that a text without a match is searched only once."""
+    replaced = F.when(F.col(count) > 0, F.regexp_replace(text, pattern, tag)).otherwise(F.col(text))
+    return rows.withColumn(count, or_zero(F.regexp_count(text, F.lit(pattern)))).withColumn(text, replaced)

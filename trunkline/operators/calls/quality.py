@@ -1,12 +1,11 @@
 """Data-quality checks on transcription results."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.functions import documents
 from trunkline.functions.arrays import length
+from trunkline.functions.measures import exact
 from trunkline.operators.calls.results import with_document
 from trunkline.operators.calls.transcripts import latest_calls
 
@@ -19,7 +18,8 @@ def failing_calls(ledger: DataFrame, least_confidence: float) -> DataFrame:
     document, failed = F.col("document"), F.col("failed_checks")
     checked = (
         with_document(ledger, "transcript_json", documents.SEGMENT_SPANS, documents.UNTIMED_ITEMS)
-        .withColumns({"segments": documents.timed_segments(document), "confidences": documents.word_confidences(document)})
+        .withColumn("segments", documents.timed_segments(document))
+        .withColumn("confidences", documents.word_confidences(document))
         .withColumn("failed_checks", _failed_checks(least_confidence))
     )
     evidence = F.when(length(failed) > 0, F.struct(*ledger.drop("job_name").columns, failed))
@@ -34,7 +34,7 @@ def fault_list(failing: DataFrame) -> DataFrame:
 
 def _failed_checks(least_confidence: float) -> Column:
     document, segments, confidences = F.col("document"), F.col("segments"), F.col("confidences")
-    needed = length(confidences) * F.lit(Decimal(str(least_confidence)))
+    needed = length(confidences) * exact(least_confidence)
     faults = {
         "no_file": F.col("file_key").isNull(),
         "no_timestamp": F.col("transcription_timestamp").isNull(),
@@ -42,11 +42,12 @@ def _failed_checks(least_confidence: float) -> Column:
         "invalid_json": document.isNull(),
         "no_segments": document.isNotNull() & (length(segments) == 0),
         "low_confidence": documents.exact_sum(confidences) < needed,
-        "bad_time": length(F.filter(segments, lambda segment: segment["start"].isNull() | segment["end"].isNull())),
-        "ends_before_start": length(F.filter(segments, lambda segment: segment["end"] < segment["start"])),
-        "no_speaker": length(F.filter(segments, lambda segment: segment["speaker_label"].isNull())),
+        "bad_time": length(F.filter(segments, lambda span: span["start"].isNull() | span["end"].isNull())),
+        "ends_before_start": length(F.filter(segments, lambda span: span["end"] < span["start"])),
+        "no_speaker": length(F.filter(segments, lambda span: span["speaker_label"].isNull())),
     }
     results = (
-        F.struct(F.lit(name).alias("check_name"), count.cast("bigint").alias("faults")) for name, count in faults.items()
+        F.struct(F.lit(name).alias("check_name"), count.cast("bigint").alias("faults"))
+        for name, count in faults.items()
     )
     return F.filter(F.array(*results), lambda result: result["faults"] > 0)

@@ -9,9 +9,11 @@ from trunkline.functions import documents, recordings
 from trunkline.functions.arrays import length
 from trunkline.functions.documents import PARSED_OK
 from trunkline.functions.times import timestamp_literal
+from trunkline.operators.lookup import prefiltered, salted_join
 from trunkline.operators.sizing import use_all_cores
 
 MISSING = "missing"
+REJECTED = "job_name string, transcript_uri string, reason string, body string"
 
 
 def with_document(rows: DataFrame, text: str, *parts: str) -> DataFrame:
@@ -25,7 +27,7 @@ def with_uri(objects: DataFrame) -> DataFrame:
 
 
 def with_transcript(rows: DataFrame, *more_parts: str) -> DataFrame:
-    """Add ``document``, ``parse_status`` and, where that is ``ok``, ``transcript_text`` to rows with a ``body``."""
+    """Parse each ``body`` into ``document``, ``parse_status`` and, if that is ok, ``transcript_text``."""
     document = F.col("document")
     status = documents.parse_status(F.col("body"), document)
     text = F.when(status == PARSED_OK, F.coalesce(documents.first_transcript(document), F.lit("")))
@@ -33,18 +35,24 @@ def with_transcript(rows: DataFrame, *more_parts: str) -> DataFrame:
     return parsed.withColumns({"parse_status": status, "transcript_text": text})
 
 
-def fetch_transcripts(jobs: DataFrame, objects: DataFrame) -> DataFrame:
-    """Give each job the ``body`` at its ``transcript_uri``, parsed as in ``with_transcript``.
+def stored_bodies(objects: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The ``transcript_uri`` and ``body`` of listed objects, at least of those that the jobs name.
 
-    The status is ``missing`` if no object has that address. Only the documents that jobs name are parsed.
+    A run usually has few jobs, and then no other document goes on to be shuffled.
+    """
+    return prefiltered(with_uri(objects).select("transcript_uri", "body"), jobs, "transcript_uri")
+
+
+def fetch_transcripts(jobs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Give each job the ``body`` that ``bodies`` has for its ``transcript_uri``, and parse that.
+
+    The ``parse_status`` is ``missing`` if there is no such address. ``jobs`` is read twice.
     """
-    stored = with_uri(objects).select(F.col("transcript_uri").alias("address"), "body")
-    # Jobs without an address would all meet in one task; their own names spread them and match nothing.
-    address = F.coalesce(F.nullif("transcript_uri", F.lit("")), F.concat(F.lit("none:"), "job_name"))
     # Documents are far larger than their compressed size suggests, so they must never be broadcast.
-    fetched = jobs.join(stored.hint("merge"), address == F.col("address"), "left")
-    status = F.when(F.col("address").isNull(), MISSING).otherwise(F.col("parse_status"))
-    return with_transcript(fetched).withColumn("parse_status", status).drop("address", "document")
+    found = bodies.withColumn("found", F.lit(True)).hint("merge")
+    fetched = salted_join(jobs, found, "transcript_uri", "left", spread_by="job_name")
+    status = F.when(F.col("found"), F.col("parse_status")).otherwise(MISSING)
+    return with_transcript(fetched).withColumn("parse_status", status).drop("found", "document")
 
 
 def ledger_rows(fetched: DataFrame, run_time: datetime) -> DataFrame:
@@ -69,7 +77,8 @@ def rejected_rows(fetched: DataFrame) -> DataFrame:
 
 def parse_results(objects: DataFrame, bucket: str) -> DataFrame:
     """Each result document's status, transcript and counts. A rejected one keeps its text instead."""
-    parsed = with_transcript(objects.where(F.col("bucket") == bucket), documents.ITEM_TYPES, documents.SEGMENT_SPANS)
+    in_bucket = objects.where(F.col("bucket") == bucket)
+    parsed = with_transcript(in_bucket, documents.ITEM_TYPES, documents.SEGMENT_SPANS)
     ok, document = F.col("parse_status") == PARSED_OK, F.col("document")
     return parsed.select(
         "file_key",

@@ -23,7 +23,8 @@ _TOKEN = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]+"
 def calls_with_text(ledger: DataFrame) -> DataFrame:
     """The calls that have a transcript, with their ``sentiment_label`` and ``is_test``."""
     calls = latest_calls(ledger, "transcript_text", "sentiment_label").where(F.col("transcript_text") != "")
-    return calls.withColumn("is_test", is_held_out(F.col("job_name")))
+    is_test = is_held_out(F.col("job_name")).alias("is_test")
+    return calls.select("job_name", is_test, "sentiment_label", "transcript_text")
 
 
 def train(calls: DataFrame) -> PipelineModel | None:

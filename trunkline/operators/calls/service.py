@@ -1,169 +1,126 @@
-"""Talking to an outside speech service from the executors, at a limited pace.
+"""Submitting, polling and deleting jobs at an outside speech service.
 
-The work is split into a fixed number of *lanes*, one task each, and each lane keeps to its share of the
-allowed request rate. Every answer becomes a row in the format of ``job_events``.
+Every answer becomes a row in the format of ``job_events``. See ``operators.remote`` for pacing and errors.
 """
 
 import sys
-import time
-from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
-from itertools import batched
+from datetime import datetime, timedelta
 from typing import Any, Protocol
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from trunkline.operators.calls.jobs import COMPLETED, FAILED, MAX_WAIT
+from trunkline.operators.calls.jobs import COMPLETED, DELETED, ERROR, FAILED, MAX_WAIT, SUBMITTED
+from trunkline.operators.remote import Pacing, Record, Throttle, describe, in_lanes
 from trunkline.schemas import SCHEMAS
 
-# The lane code travels with the task, so the executors need not have this package installed.
+# The code travels with the task, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Record = Mapping[str, Any]
-_ANSWERS_PER_BATCH = 1000
-
 
 class SpeechService(Protocol):
-    """A client of the speech service.
-
-    A method raises ``ConnectionError`` or ``TimeoutError`` if trying again may help, as when it is
-    throttled, and any other exception if the request was refused for good.
-    """
+    """A client of the speech service."""
 
     def submit(self, request: Record) -> None:
-        """Start a job. If one of that name exists this must succeed, as a lost task's requests are repeated."""
+        """Start a job from a row of ``job_requests``. This must succeed if the job exists already."""
 
     def poll(self, job_name: str) -> Record:
-        """The job's ``status`` and, once known, its ``transcript_uri``, ``completion_time`` or ``failure_reason``."""
+        """The job's ``status`` and any ``transcript_uri``, ``completion_time`` or ``failure_reason``."""
 
     def delete(self, job_name: str) -> None:
-        """Free the job's share of the quota. If it is gone already this must succeed."""
-
-
-class Clock:
-    """The time in UTC, and waiting."""
-
-    def now(self) -> datetime:
-        return datetime.now(UTC).replace(tzinfo=None)
-
-    def wait_until(self, moment: datetime) -> None:
-        time.sleep(max(0.0, (moment - self.now()).total_seconds()))
+        """Free the job's share of the quota. This must succeed if the job is gone already."""
 
 
 @dataclass(frozen=True)
-class Pacing:
-    """How hard the service may be pressed. The rates and ``running_jobs`` hold for all lanes together."""
+class SpeechPacing(Pacing):
+    """The pace of submitting and deleting, and that of polling. Limits hold for all lanes together."""
 
-    lanes: int = 8
-    changes_per_second: float = 2.0
     polls_per_second: float = 20.0
     running_jobs: int = 1000
     poll_interval: timedelta = timedelta(seconds=30)
     max_wait: timedelta = MAX_WAIT
-    tries: int = 4
-    first_backoff: timedelta = timedelta(seconds=2)
-    clock: Callable[[], Clock] = Clock
 
 
-def transcribe(requests: DataFrame, connect: Callable[[], SpeechService], pacing: Pacing) -> DataFrame:
+def transcribe(requests: DataFrame, connect: Callable[[], SpeechService], pacing: SpeechPacing) -> DataFrame:
     """Submit every request and poll its job until it ends or the wait is over; return all the answers.
 
     Computing the result calls the service, so store it before using it. ``connect`` runs on the executors.
     """
-    return _in_lanes(requests, pacing, lambda rows: _Lane(connect(), pacing).transcribe(rows))
+    return _as_events(requests, pacing, lambda rows: _Lane(connect(), pacing).transcribe(rows))
 
 
-def delete_jobs(jobs: DataFrame, connect: Callable[[], SpeechService], pacing: Pacing) -> DataFrame:
+def delete_jobs(jobs: DataFrame, connect: Callable[[], SpeechService], pacing: SpeechPacing) -> DataFrame:
     """Delete each ``job_name`` at the service and return all the answers, which should be stored likewise."""
-    return _in_lanes(jobs.select("job_name"), pacing, lambda rows: _Lane(connect(), pacing).delete(rows))
-
+    return _as_events(jobs.select("job_name"), pacing, lambda rows: _Lane(connect(), pacing).delete(rows))
 
-def _in_lanes(work: DataFrame, pacing: Pacing, run: Callable[[Iterable[Record]], Iterator[Record]]) -> DataFrame:
-    columns = StructType.fromDDL(SCHEMAS["job_events"])
-    arrow_columns = to_arrow_schema(columns)
 
-    def lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answers = run(row for batch in batches for row in batch.to_pylist())
-        for some in batched(answers, _ANSWERS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_columns)
-
-    logged = work.repartition(pacing.lanes, "job_name").mapInArrow(lane, columns)
-    return logged.withColumn("event_id", F.xxhash64("job_name", "event_type", "event_time"))
+def _as_events(
+    work: DataFrame, pacing: Pacing, run: Callable[[Iterable[Record]], Iterable[Record]]
+) -> DataFrame:
+    answers = in_lanes(work, "job_name", pacing.lanes, run, SCHEMAS["job_events"])
+    return answers.withColumn("event_id", F.xxhash64("job_name", "event_type", "event_time"))
 
 
 class _Lane:
     """One task's conversation with the service. It remembers only the jobs that it is waiting for."""
 
-    def __init__(self, service: SpeechService, pacing: Pacing):
+    def __init__(self, service: SpeechService, pacing: SpeechPacing):
         self._service = service
         self._pacing = pacing
         self._clock = pacing.clock()
+        self._requests = Throttle(self._clock, pacing, pacing.requests_per_second)
+        self._polls = Throttle(self._clock, pacing, pacing.polls_per_second)
         self._deadlines: dict[str, datetime] = {}
-        self._next_turn = dict.fromkeys(("change", "poll"), self._clock.now())
         self._next_sweep = self._clock.now() + pacing.poll_interval
 
     def transcribe(self, requests: Iterable[Record]) -> Iterator[Record]:
         room = max(1, self._pacing.running_jobs // self._pacing.lanes)
         for request in requests:
-            while len(self._deadlines) >= room or self._clock.now() >= self._next_sweep:
+            if self._clock.now() >= self._next_sweep:
+                yield from self._sweep()
+            while len(self._deadlines) >= room:
                 yield from self._sweep()
-            job_name = request["job_name"]
-            error = yield from self._persist(job_name, self._service.submit, request)
-            answer = self._answer(job_name, "submit", FAILED if error else "SUBMITTED", error=error)
-            if not error:
-                self._deadlines[job_name] = answer["event_time"] + self._pacing.max_wait
-            yield answer | {"file_key": request["file_key"]}
+            yield from self._submit(request)
         while self._deadlines:
             yield from self._sweep()
 
     def delete(self, jobs: Iterable[Record]) -> Iterator[Record]:
         for job_name in (job["job_name"] for job in jobs):
-            error = yield from self._persist(job_name, self._service.delete, job_name)
-            yield self._answer(job_name, "delete", "ERROR" if error else "DELETED", error=error)
+            for attempt in self._requests.attempts(self._service.delete, job_name):
+                kind = "delete" if attempt.is_last else "retry"
+                yield self._answer(job_name, kind, ERROR if attempt.error else DELETED, error=attempt.error)
+
+    def _submit(self, request: Record) -> Iterator[Record]:
+        job_name, file_key = request["job_name"], request["file_key"]
+        for attempt in self._requests.attempts(self._service.submit, request):
+            if not attempt.is_last:
+                yield self._answer(job_name, "retry", ERROR, error=attempt.error)
+            elif attempt.error:
+                yield self._answer(job_name, "submit", FAILED, file_key=file_key, error=attempt.error)
+            else:
+                self._deadlines[job_name] = self._clock.now() + self._pacing.max_wait
+                yield self._answer(job_name, "submit", SUBMITTED, file_key=file_key)
 
     def _sweep(self) -> Iterator[Record]:
         """Poll every running job once. A failed poll leaves the job to the next sweep."""
         self._clock.wait_until(self._next_sweep)
         for job_name, deadline in list(self._deadlines.items()):
-            self._take_turn("poll", self._pacing.polls_per_second)
+            self._polls.take_turn()
             if self._clock.now() >= deadline:
                 del self._deadlines[job_name]
                 continue
             try:
                 state = self._service.poll(job_name)
             except Exception as error:
-                state = {"status": "ERROR", "error": repr(error)}
+                state = {"status": ERROR, "error": describe(error)}
             if state["status"] in (COMPLETED, FAILED):
                 del self._deadlines[job_name]
             yield self._answer(job_name, "poll", **state)
         self._next_sweep = self._clock.now() + self._pacing.poll_interval
 
-    def _persist(self, job_name: str, send: Callable[[Any], None], argument: Any) -> Generator[Record, None, str | None]:
-        """Send a request, with a doubling pause after each passing error. Returns the final error, if any."""
-        for tried in range(1, self._pacing.tries + 1):
-            self._take_turn("change", self._pacing.changes_per_second)
-            try:
-                send(argument)
-            except (ConnectionError, TimeoutError) as error:
-                if tried == self._pacing.tries:
-                    return repr(error)
-                yield self._answer(job_name, "retry", "ERROR", error=repr(error))
-                self._clock.wait_until(self._clock.now() + self._pacing.first_backoff * 2 ** (tried - 1))
-            except Exception as error:
-                return repr(error)
-            else:
-                break
-        return None
-
-    def _take_turn(self, kind: str, per_second: float) -> None:
-        self._clock.wait_until(self._next_turn[kind])
-        self._next_turn[kind] = self._clock.now() + timedelta(seconds=self._pacing.lanes / per_second)
-
-    def _answer(self, job_name: str, event_type: str, status: str, **details: Any) -> dict[str, Any]:
-        return {"job_name": job_name, "event_type": event_type, "event_time": self._clock.now(), "status": status} | details
+    def _answer(self, job_name: str, event_type: str, status: str, **details: Any) -> Record:
+        now = self._clock.now()
+        return {"job_name": job_name, "event_type": event_type, "event_time": now, "status": status} | details

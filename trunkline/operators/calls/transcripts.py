@@ -16,8 +16,9 @@ CALL_TRANSCRIPTS = f"""
     speaker_segments array<{documents.SEGMENT_TYPE}>, transcription_timestamp timestamp_ntz,
     ingestion_timestamp timestamp_ntz, processed_timestamp timestamp_ntz"""
 SPEAKER_UTTERANCES = """
-    job_name string, file_name string, speaker_label string, start_time_seconds double, end_time_seconds double,
-    duration_seconds double, transcript_text string, transcription_timestamp timestamp_ntz"""
+    job_name string, file_name string, speaker_label string, start_time_seconds double,
+    end_time_seconds double, duration_seconds double, transcript_text string,
+    transcription_timestamp timestamp_ntz"""
 
 
 def latest_calls(ledger: DataFrame, *columns: str | Column) -> DataFrame:
@@ -29,10 +30,14 @@ def latest_calls(ledger: DataFrame, *columns: str | Column) -> DataFrame:
     return latest_per_key(versions, ["job_name"], ["_version"]).drop("_version")
 
 
-def call_transcripts(ledger: DataFrame, run_time: datetime) -> DataFrame:
-    """Every completed ledger row with its speaker segments in place of its document."""
+def call_transcripts(ledger: DataFrame, run_time: datetime, with_items: bool = True) -> DataFrame:
+    """Every completed ledger row with its speaker segments in place of its document.
+
+    Without ``with_items`` the segments lack their lists of word times, which are the bulk of the parsing.
+    """
+    part = documents.SEGMENTS if with_items else documents.SEGMENT_SPANS
     completed = ledger.where(F.col("transcription_timestamp").isNotNull())
-    return with_document(completed, "transcript_json", documents.SEGMENTS).select(
+    return with_document(completed, "transcript_json", part).select(
         "job_name",
         "file_key",
         "file_name",
@@ -59,9 +64,9 @@ def utterances(calls: DataFrame) -> DataFrame:
     )
 
 
-def in_storage_order(spoken: DataFrame) -> DataFrame:
-    """Sort utterances by job and start. The input partition breaks ties, so that even copies are split up."""
-    tagged = spoken.withColumn("_origin", F.spark_partition_id())
+def ordered_utterances(calls: DataFrame) -> DataFrame:
+    """``utterances`` by job and start. The input partition breaks ties, so that even copies are split up."""
+    tagged = utterances(calls).withColumn("_origin", F.spark_partition_id())
     return tagged.orderBy("job_name", "start_time_seconds", "_origin").drop("_origin")
 
 

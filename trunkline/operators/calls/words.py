@@ -1,13 +1,11 @@
 """The single words of calls, and how sure the recogniser is of them."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions import documents
 from trunkline.functions.arrays import length
-from trunkline.functions.measures import ratio
+from trunkline.functions.measures import exact, ratio
 from trunkline.operators.calls.results import with_document
 from trunkline.operators.calls.transcripts import latest_calls
 
@@ -35,13 +33,15 @@ def word_table(ledger: DataFrame) -> DataFrame:
 
     all_claims = F.flatten(F.array_compact(F.transform(documents.segments(document), claims)))
     entries = F.concat(F.coalesce(all_claims, F.array()), F.transform(documents.items(document), word))
-    calls = latest_calls(with_document(ledger, "transcript_json", documents.SEGMENTS, documents.ITEMS), document)
+    parsed = with_document(ledger, "transcript_json", documents.SEGMENTS, documents.ITEMS)
 
     start, end = F.col("start_time"), F.col("end_time")
     first_claim = F.min("claim").over(Window.partitionBy("job_name", start, end))
+    speaker = F.when(start.isNotNull() & end.isNotNull(), first_claim["speaker_label"])
     return (
-        calls.select("job_name", F.inline(entries))
-        .withColumn("speaker_label", F.when(start.isNotNull() & end.isNotNull(), first_claim["speaker_label"]))
+        latest_calls(parsed, document)
+        .select("job_name", F.inline(entries))
+        .withColumn("speaker_label", speaker)
         .where(F.col("item").isNotNull())
         .select(
             "job_name",
@@ -89,9 +89,13 @@ def vocabulary_candidates(ledger: DataFrame, least_calls: int, below_confidence:
     terms = (
         per_call.where(F.col("rated") > 0)
         .groupBy("term")
-        .agg(F.sum("rated").alias("occurrences"), F.count("*").alias("calls"), F.sum("confidence").alias("confidence"))
+        .agg(
+            F.sum("rated").alias("occurrences"),
+            F.count("*").alias("calls"),
+            F.sum("confidence").alias("confidence"),
+        )
     )
-    unsure = F.col("confidence") < F.col("occurrences") * F.lit(Decimal(str(below_confidence)))
+    unsure = F.col("confidence") < F.col("occurrences") * exact(below_confidence)
     return terms.where((F.col("calls") >= least_calls) & unsure).select(
         "term", "occurrences", "calls", ratio("confidence", "occurrences").alias("avg_confidence")
     )

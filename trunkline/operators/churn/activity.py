@@ -72,7 +72,9 @@ def activity_features(customers: DataFrame, activity: Activity) -> DataFrame:
     payments = without_repeats(
         activity.payments, "payment_id", "customer_id", "payment_date", "payment_status", "late_payment"
     )
-    network = without_repeats(activity.measurements, "quality_id", "customer_id", "call_drop_rate", "latency_ms")
+    network = without_repeats(
+        activity.measurements, "quality_id", "customer_id", "call_drop_rate", "latency_ms"
+    )
     is_recent = F.col("usage_month") >= F.date_format(F.add_months(cutoff, -RECENT_MONTHS), "yyyy-MM")
     last_paid = F.max(F.when(payment_succeeded(), F.col("payment_date")))
     rollups = [
@@ -105,13 +107,15 @@ def activity_features(customers: DataFrame, activity: Activity) -> DataFrame:
 def churn_by_incidents(labels: DataFrame, activity: Activity) -> DataFrame:
     """The churn share, and its lift over everyone's, by the number of earlier incidents of each kind."""
     poor = activity.measurements.where(F.col("call_drop_rate") > POOR_CALL_DROP_RATE)
+    failed = activity.payments.where(payment_failed())
     factors = {
         "tickets": activity.tickets,
-        "failed_payments": without_repeats(activity.payments.where(payment_failed()), "payment_id", "customer_id"),
+        "failed_payments": without_repeats(failed, "payment_id", "customer_id"),
         "poor_network": without_repeats(poor, "quality_id", "customer_id"),
     }
     for factor, rows in factors.items():
-        labels = labels.join(rows.groupBy("customer_id").agg(F.count("*").alias(factor)), "customer_id", "left")
+        per_customer = rows.groupBy("customer_id").agg(F.count("*").alias(factor))
+        labels = labels.join(per_customer, "customer_id", "left")
 
     incidents = F.least(or_zero("rows"), F.lit(MANY_INCIDENTS)).cast("int").alias("incidents")
     groups = labels.unpivot("churned", list(factors), "factor", "rows").groupBy("factor", incidents)

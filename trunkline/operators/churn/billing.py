@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from trunkline.functions.customers import has_left, payment_failed, payment_succeeded
 from trunkline.functions.measures import money_total
 from trunkline.operators.lookup import lookup
-from trunkline.operators.ordered import Ordering, running_sum
+from trunkline.operators.ordered import Ordering, following_min
 from trunkline.operators.rows import without_repeats
 
 
 def monthly_report(payments: DataFrame) -> DataFrame:
-    """Payments, failures, lateness and money collected by month and method, with each method's running total."""
+    """Payments, failures, lateness and money collected by month and method, with a running total."""
     months = (
         without_repeats(
             payments,
@@ -39,25 +39,23 @@ def monthly_report(payments: DataFrame) -> DataFrame:
 def failure_streaks(payments: DataFrame, least_failures: int = 2) -> DataFrame:
     """Each customer's runs of consecutive failed payments, and the date of the success that ended each.
 
-    A run of failures and the success after it have the same number of successes before them. That number
-    is a running sum, so even a customer with a large share of all payments is spread over many tasks.
+    The failures of a run are those that share the same next success. That is found with ``following_min``,
+    so even a customer with a large share of all payments is spread over many tasks.
     """
-    settled = payments.where(payment_succeeded() | payment_failed())
-    ordering = Ordering.of(settled, ["payment_date", "payment_id"], group_by=["customer_id"])
-    attempts = without_repeats(
-        settled, "payment_id", "customer_id", "payment_date", "amount", payment_failed().alias("failed")
+    settled = payments.where(payment_succeeded() | payment_failed()).select(
+        "customer_id", "payment_date", "payment_id", "amount", payment_failed().alias("failed")
     )
-    failed, day = F.col("failed"), F.col("payment_date")
-    success = (~failed).cast("int")
+    in_order = ["payment_date", "payment_id"]
+    ordering = Ordering.of(settled, in_order, group_by=["customer_id"], drop_copies=True)
     runs = (
-        running_sum(attempts, ordering, success, "successes")
-        .groupBy("customer_id", (F.col("successes") - success).alias("run"))
+        following_min(settled, ordering, F.when(~F.col("failed"), F.struct(*in_order)), "recovery")
+        .where("failed")
+        .groupBy("customer_id", "recovery")
         .agg(
-            F.min(F.when(failed, F.struct(day, "payment_id"))).alias("first"),
-            F.max(F.when(failed, day)).alias("last_date"),
-            F.count_if(failed).alias("failures"),
-            money_total(F.when(failed, F.col("amount"))).alias("failed_amount"),
-            F.max(F.when(~failed, day)).alias("recovered_date"),
+            F.min(F.struct(*in_order)).alias("first"),
+            F.max("payment_date").alias("last_date"),
+            F.count("*").alias("failures"),
+            money_total("amount").alias("failed_amount"),
         )
     )
     return runs.where(F.col("failures") >= least_failures).select(
@@ -67,14 +65,14 @@ def failure_streaks(payments: DataFrame, least_failures: int = 2) -> DataFrame:
         "last_date",
         "failures",
         "failed_amount",
-        "recovered_date",
+        F.col("recovery.payment_date").alias("recovered_date"),
     )
 
 
 def charges_after_leaving(payments: DataFrame, labels: DataFrame) -> DataFrame:
     """The leavers who paid successfully after their churn date: how often, how much and until when."""
     leavers = labels.where(has_left() & F.col("churn_date").isNotNull()).select("customer_id", "churn_date")
-    paid = lookup(payments.where(payment_succeeded()), leavers, "customer_id")
+    paid = lookup(payments.where(payment_succeeded()), leavers, "customer_id", spread_by="payment_id")
     too_late = paid.where(F.col("payment_date") > F.col("churn_date"))
     return (
         without_repeats(too_late, "payment_id", "customer_id", "churn_date", "payment_date", "amount")

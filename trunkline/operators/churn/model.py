@@ -18,8 +18,10 @@ _IDENTITY = ("customer_id", "churned", "is_test")
 _PENALTY = 0.01
 
 
-def model_inputs(labels: DataFrame, customers: DataFrame, accounts: DataFrame, activity: Activity) -> DataFrame:
-    """One row per label with ``customer_id``, ``churned``, ``is_test`` and numeric features, none of them null.
+def model_inputs(
+    labels: DataFrame, customers: DataFrame, accounts: DataFrame, activity: Activity
+) -> DataFrame:
+    """One row per label with ``customer_id``, ``churned``, ``is_test`` and numeric features without nulls.
 
     A feature depends on its own customer alone, so nothing leaks from the test rows.
     """
@@ -30,7 +32,8 @@ def model_inputs(labels: DataFrame, customers: DataFrame, accounts: DataFrame, a
         .join(accounts.groupBy("customer_id").agg(*rules), "customer_id", "left")
     )
     features = (or_zero(value.cast("double")).alias(name) for name, value in _features().items())
-    return known.select("customer_id", "churned", is_held_out(F.col("customer_id")).alias("is_test"), *features)
+    is_test = is_held_out(F.col("customer_id")).alias("is_test")
+    return known.select("customer_id", "churned", is_test, *features)
 
 
 def train(inputs: DataFrame) -> PipelineModel | None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from trunkline.functions.identifiers import padded_id
 from trunkline.functions.measures import or_zero, ratio
@@ -15,9 +16,9 @@ PERCENTILE_ACCURACY = 1000
 
 def with_surrogate_ids(measurements: DataFrame) -> DataFrame:
     """Number the distinct measurements from 1 by customer, date and id, and make an id of that number."""
-    ordering = Ordering.of(measurements, ["customer_id", "measurement_date", "quality_id"])
-    distinct = without_repeats(measurements, "quality_id", "customer_id", "measurement_date")
-    numbered = row_numbers(distinct, ordering, "row_num")
+    ordering = Ordering.of(measurements, ["customer_id", "measurement_date", "quality_id"], drop_copies=True)
+    keys = measurements.select("quality_id", "customer_id", "measurement_date")
+    numbered = row_numbers(keys, ordering, "row_num")
     return numbered.withColumn("surrogate_id", padded_id("QUA", F.col("row_num"), 8))
 
 
@@ -34,7 +35,9 @@ def weekly_by_city(measurements: DataFrame, customers: DataFrame) -> DataFrame:
     }
     week = F.trunc("measurement_date", "week").alias("week_start")
     customer_weeks = (
-        without_repeats(measurements, "quality_id", "customer_id", week, "network_availability", *means.values())
+        without_repeats(
+            measurements, "quality_id", "customer_id", week, "network_availability", *means.values()
+        )
         .groupBy("customer_id", "week_start")
         .agg(
             F.count("*").alias("rows"),
@@ -48,7 +51,7 @@ def weekly_by_city(measurements: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(
             F.sum("rows").alias("measurements"),
             F.count("*").alias("customers"),
-            *(ratio(F.sum(f"sum_{x}"), F.sum(f"count_{x}")).alias(name) for name, x in means.items()),
+            *(_pooled_mean(reading).alias(name) for name, reading in means.items()),
             F.min("availability").alias("min_availability"),
         )
     )
@@ -70,7 +73,11 @@ def before_tickets(tickets: DataFrame, measurements: DataFrame, days: int = 28)
     calendar = (
         union_all([measured, asked])
         .groupBy("customer_id", "day")
-        .agg(F.bool_or("has_ticket").alias("has_ticket"), F.count("quality_id").alias("rows"), *_sums_and_counts(*readings))
+        .agg(
+            F.bool_or("has_ticket").alias("has_ticket"),
+            F.count("quality_id").alias("rows"),
+            *_sums_and_counts(*readings),
+        )
     )
     so_far = Window.partitionBy("customer_id").orderBy("day_no")
     recent = so_far.rangeBetween(1 - days, 0)
@@ -78,30 +85,40 @@ def before_tickets(tickets: DataFrame, measurements: DataFrame, days: int = 28)
         _customer_day("day"),
         "has_ticket",
         F.sum("rows").over(recent).alias("measurements"),
-        *(ratio(F.sum(f"sum_{x}").over(recent), F.sum(f"count_{x}").over(recent)).alias(f"avg_{x}") for x in readings),
+        *(_pooled_mean(reading, over=recent).alias(f"avg_{reading}") for reading in readings),
         F.max(F.when(F.col("rows") > 0, F.col("day"))).over(so_far).alias("last_measurement_date"),
     )
     keyed = tickets.select("ticket_id", "customer_id", "created_date", _customer_day("created_date"))
-    answered = lookup(keyed, quality.where("has_ticket").drop("has_ticket"), "customer_day", "left")
+    ticket_days = quality.where("has_ticket").drop("has_ticket")
+    answered = lookup(keyed, ticket_days, "customer_day", "left", spread_by="ticket_id")
     return answered.drop("customer_day").withColumn("measurements", or_zero("measurements"))
 
 
 def latency_percentiles(measurements: DataFrame, customers: DataFrame) -> DataFrame:
-    """Estimated median and tail latency for each state and month, from mergeable summaries of bounded size."""
+    """Estimated median and tail latency by state and month, from mergeable summaries of bounded size."""
     month = F.trunc("measurement_date", "month").alias("measurement_month")
     timed = measurements.where(F.col("latency_ms").isNotNull())
-    placed = lookup(timed, customers.select("customer_id", "state"), "customer_id", "left")
+    states = customers.select("customer_id", "state")
+    placed = lookup(timed, states, "customer_id", "left", spread_by="quality_id")
     percents = (50, 95, 99)
     estimates = F.percentile_approx("latency", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
-    groups = without_repeats(placed, "quality_id", "state", month, F.col("latency_ms").cast("double").alias("latency"))
-    return groups.groupBy("state", "measurement_month").agg(
+    latency = F.col("latency_ms").cast("double").alias("latency")
+    distinct = without_repeats(placed, "quality_id", "state", month, latency)
+    return distinct.groupBy("state", "measurement_month").agg(
         F.count("*").alias("measurements"),
         *(estimates[index].alias(f"p{percent}_latency_ms") for index, percent in enumerate(percents)),
     )
 
 
 def _sums_and_counts(*readings: str) -> list[Column]:
-    return [part for x in readings for part in (F.sum(x).alias(f"sum_{x}"), F.count(x).alias(f"count_{x}"))]
+    sums = [F.sum(reading).alias(f"sum_{reading}") for reading in readings]
+    return sums + [F.count(reading).alias(f"count_{reading}") for reading in readings]
+
+
+def _pooled_mean(reading: str, over: WindowSpec | None = None) -> Column:
+    """A reading's mean from the ``_sums_and_counts`` of finer groups, as an aggregate or over a window."""
+    total, count = F.sum(f"sum_{reading}"), F.sum(f"count_{reading}")
+    return ratio(total, count) if over is None else ratio(total.over(over), count.over(over))
 
 
 def _customer_day(day: str) -> Column:

@@ -17,19 +17,20 @@ from trunkline.operators.rows import union_all
 class TableChecks:
     """What can be wrong with the rows of one table.
 
-    ``faults`` are conditions on a row; one that is null does not fail it. The check ``reference`` fails
-    the rows whose customer is missing from the table ``refers_to``.
+    ``faults`` are conditions on a row; one that is null does not fail it. The check named by
+    ``orphan_check`` fails the rows whose customer is missing from the table ``refers_to``.
     """
 
     row_id: str
     faults: Mapping[str, Column]
     may_repeat: bool = False
-    reference: str = "unknown_customer"
+    orphan_check: str = "unknown_customer"
     refers_to: str = "customers"
 
     @property
     def names(self) -> list[str]:
-        return [*self.faults, self.reference, *(["repeated_row"] if self.may_repeat else [])]
+        """The names of all the table's checks."""
+        return [*self.faults, self.orphan_check, *(["repeated_row"] if self.may_repeat else [])]
 
 
 def customer_table_checks() -> dict[str, TableChecks]:
@@ -39,21 +40,28 @@ def customer_table_checks() -> dict[str, TableChecks]:
         "customers": TableChecks(
             "customer_id",
             {"credit_range": ~F.col("credit_score").between(300, 850)},
-            reference="no_account",
+            orphan_check="no_account",
             refers_to="accounts",
         ),
         "accounts": TableChecks(
             "account_id", {"negative_value": (F.col("monthly_charge") < 0) | (F.col("tenure_months") < 0)}
         ),
-        "usage_data": TableChecks("usage_id", {"bad_month": ~is_month(F.col("usage_month"))}, may_repeat=True),
+        "usage_data": TableChecks(
+            "usage_id", {"bad_month": ~is_month(F.col("usage_month"))}, may_repeat=True
+        ),
         "support_tickets": TableChecks(
-            "ticket_id", {"resolution_mismatch": (days_open < 0) | (days_open != F.col("resolution_time_days"))}
+            "ticket_id",
+            {"resolution_mismatch": (days_open < 0) | (days_open != F.col("resolution_time_days"))},
         ),
         "billing_payments": TableChecks(
-            "payment_id", {"late_mismatch": F.col("late_payment") != (F.col("days_late") > 0)}, may_repeat=True
+            "payment_id",
+            {"late_mismatch": F.col("late_payment") != (F.col("days_late") > 0)},
+            may_repeat=True,
         ),
         "network_quality": TableChecks(
-            "quality_id", {"availability_range": ~F.col("network_availability").between(0, 100)}, may_repeat=True
+            "quality_id",
+            {"availability_range": ~F.col("network_availability").between(0, 100)},
+            may_repeat=True,
         ),
         "churn_labels": TableChecks(
             "customer_id", {"date_mismatch": has_left() != F.col("churn_date").isNotNull()}
@@ -79,7 +87,7 @@ def check_summary(
     sizes = (
         tables[name]
         .agg(F.count("*").alias("checked_rows"))
-        .select(F.lit(name).alias("table_name"), F.explode(F.lit(table.names)).alias("check_name"), "checked_rows")
+        .withColumns({"table_name": F.lit(name), "check_name": F.explode(F.lit(table.names))})
         for name, table in checks.items()
     )
     return (
@@ -92,16 +100,19 @@ def check_summary(
 def _failures(rows: DataFrame, referred: DataFrame, table: TableChecks) -> DataFrame:
     flags = (fault.alias(name) for name, fault in table.faults.items())
     flagged = rows.select(F.col(table.row_id).alias("row_id"), "customer_id", *flags)
-    counted = flagged.groupBy(flagged.columns).count() if table.may_repeat else flagged.withColumn("count", F.lit(1))
+    if table.may_repeat:
+        counted = flagged.groupBy(flagged.columns).agg(F.count("*").alias("copies"))
+    else:
+        counted = flagged.withColumn("copies", F.lit(1).cast("bigint"))
 
     known = referred.select("customer_id").distinct().withColumn("known", F.lit(True))
-    copies = F.col("count").cast("bigint")
+    copies = F.col("copies")
     failed = {name: F.when(F.col(name), copies) for name in table.faults}
-    failed[table.reference] = F.when(F.col("known").isNull(), copies)
+    failed[table.orphan_check] = F.when(F.col("known").isNull(), copies)
     failed["repeated_row"] = copies - 1
-    outcomes = (F.struct(F.lit(name).alias("check_name"), failed[name].alias("failed_rows")) for name in table.names)
     return (
-        lookup(counted, known, "customer_id", "left", skewed_like=rows)
-        .select("row_id", F.inline(F.array(*outcomes)))
+        lookup(counted, known, "customer_id", "left", spread_by="row_id", skewed_like=rows)
+        .select("row_id", *(failed[name].alias(name) for name in table.names))
+        .unpivot("row_id", table.names, "check_name", "failed_rows")
         .where(F.col("failed_rows") > 0)
     )

@@ -74,11 +74,14 @@ def reasons_by_month(labels: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def cohort_retention(
-    customers: DataFrame, labels: DataFrame, start: date = CHURN_PERIOD_START, months: int = CHURN_PERIOD_MONTHS
+    customers: DataFrame,
+    labels: DataFrame,
+    start: date = CHURN_PERIOD_START,
+    months: int = CHURN_PERIOD_MONTHS,
 ) -> DataFrame:
     """The share of each registration quarter's customers that remains at each month's end.
 
-    Cohorts hold those who registered before ``start``. A leaver without a date can't be placed and is left out.
+    Cohorts hold those who registered before ``start``. Leavers without a date are left out.
     """
     members = (
         customers.where(F.col("registration_date") < date_literal(start))
@@ -101,8 +104,10 @@ def cohort_retention(
 
 def survival_curves(labelled_accounts: DataFrame, by: str) -> DataFrame:
     """The Kaplan-Meier chance of staying beyond each month of tenure, for each value of ``by``."""
-    tenures = labelled_accounts.where(F.col("tenure_months") >= 0).groupBy(by, "tenure_months").agg(*head_counts())
+    known = labelled_accounts.where(F.col("tenure_months") >= 0)
+    tenures = known.groupBy(by, "tenure_months").agg(*head_counts())
     curve = Window.partitionBy(by)
     at_risk = F.sum("customers").over(curve.orderBy(F.desc("tenure_months")))
     survival = F.product(1 - ratio("churned", "at_risk")).over(curve.orderBy("tenure_months"))
-    return tenures.select(by, "tenure_months", at_risk.alias("at_risk"), "churned").withColumn("survival", survival)
+    steps = tenures.select(by, "tenure_months", at_risk.alias("at_risk"), "churned")
+    return steps.withColumn("survival", survival)

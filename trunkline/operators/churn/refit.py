@@ -17,14 +17,19 @@ def refit_weights(labelled_accounts: DataFrame, scorecard: Scorecard = CHURN_SCO
     Accounts that meet the same rules are alike to the model. One pass counts them for each combination of
     rules, a few dozen at most, and the exact optimum follows from those counts.
     """
-    terms = {"base": F.lit(True)} | {rule.name: F.expr(rule.condition).eqNullSafe(True) for rule in scorecard.rules}
-    cells = labelled_accounts.groupBy(*(holds.alias(term) for term, holds in terms.items())).agg(*head_counts())
+    terms = ["base", *(rule.name for rule in scorecard.rules)]
+    rules_met = (F.expr(rule.condition).eqNullSafe(True).alias(rule.name) for rule in scorecard.rules)
+    cells = labelled_accounts.groupBy(F.lit(True).alias("base"), *rules_met).agg(*head_counts())
     table = np.array(sorted(cells.collect()), dtype=float).reshape(-1, len(terms) + 2)
     design, accounts, leavers = table[:, :-2], table[:, -2], table[:, -1]
 
     fitted = zip(terms, accounts @ design, np.exp(_ridge_logistic(design, accounts, leavers)), strict=True)
     lines = (
-        F.struct(F.lit(term).alias("term"), F.lit(int(count)).cast("bigint").alias("customers"), F.lit(float(odds)).alias("odds_ratio"))
+        F.struct(
+            F.lit(term).alias("term"),
+            F.lit(int(count)).cast("bigint").alias("customers"),
+            F.lit(float(odds)).alias("odds_ratio"),
+        )
         for term, count, odds in fitted
     )
     return labelled_accounts.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*lines)))

@@ -45,7 +45,9 @@ def revenue_at_risk(losses: DataFrame, high_risk_score: int = HIGH_RISK_SCORE) -
 def call_list(losses: DataFrame, customers: DataFrame, per_state: int) -> DataFrame:
     """The customers with the greatest positive ``expected_losses`` in each state, ranked."""
     candidates = losses.where(F.col("expected_loss") > 0).join(customers, "customer_id")
-    ranked = top_per_group(candidates, ["state"], [F.desc("expected_loss"), "customer_id"], per_state, "call_rank")
+    ranked = top_per_group(
+        candidates, ["state"], [F.desc("expected_loss"), "customer_id"], per_state, "call_rank"
+    )
     return ranked.select("state", "call_rank", "customer_id", SCORE, "expected_loss")
 
 

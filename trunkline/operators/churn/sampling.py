@@ -25,15 +25,19 @@ def sample_customers(tables: Mapping[str, DataFrame], percent: int, salt: int) -
     Each table applies the draw itself while it is scanned; the join only removes unknown customers.
     """
     drawn = {name: rows.where(Draws("customer_id").chance(salt, percent)) for name, rows in tables.items()}
-    known = drawn["customers"].select("customer_id")
-    return {
-        name: rows if name == "customers" else lookup(rows, known, "customer_id", "left_semi").select(rows.columns)
-        for name, rows in drawn.items()
-    }
+    customers = drawn.pop("customers")
+
+    def of_known_customers(rows: DataFrame) -> DataFrame:
+        row_id, known = rows.columns[0], customers.select("customer_id")
+        return lookup(rows, known, "customer_id", "left_semi", spread_by=row_id).select(rows.columns)
+
+    return {"customers": customers} | {name: of_known_customers(rows) for name, rows in drawn.items()}
 
 
 def rows_per_customer(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count each customer's rows in each table, in one aggregation and without joins."""
-    tagged = union_all(rows.select("customer_id", F.lit(name).alias("table")) for name, rows in tables.items())
+    tagged = union_all(
+        rows.select("customer_id", F.lit(name).alias("table")) for name, rows in tables.items()
+    )
     counts = (F.count_if(F.col("table") == name).alias(column) for name, column in _COUNT_COLUMNS.items())
     return tagged.groupBy("customer_id").agg(*counts)

@@ -45,7 +45,8 @@ def _standardised_point(profiles: DataFrame) -> Column:
     logs = [F.log1p(average) for average in _AVERAGES]
     moments = profiles.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)).first()
     scaled = (
-        (x - centre) / spread if varies else F.lit(0.0) for x, (centre, spread, varies) in zip(logs, moments, strict=True)
+        (x - centre) / spread if varies else F.lit(0.0)
+        for x, (centre, spread, varies) in zip(logs, moments, strict=True)
     )
     return array_to_vector(F.array(*scaled))
 

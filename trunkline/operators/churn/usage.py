@@ -19,14 +19,13 @@ def drop_alerts(usage: DataFrame, baseline_months: int = 3) -> DataFrame:
         .groupBy("customer_id", "usage_month")
         .agg(F.sum("data_usage_gb").alias("total"))
     )
-    before = (
-        Window.partitionBy("customer_id").orderBy("month_no").rangeBetween(-baseline_months, -1)
-    )
+    before = Window.partitionBy("customer_id").orderBy("month_no").rangeBetween(-baseline_months, -1)
     total, earlier = F.col("total"), F.col("earlier")
     return (
         totals.withColumn("month_no", month_number(F.col("usage_month")))
         .withColumns({"earlier": F.sum(total).over(before), "months": F.count("*").over(before)})
-        .where((F.col("months") == baseline_months) & (earlier > 0) & (total * (2 * baseline_months) < earlier))
+        .where((F.col("months") == baseline_months) & (earlier > 0))
+        .where(total * (2 * baseline_months) < earlier)
         .select(
             "customer_id",
             "usage_month",

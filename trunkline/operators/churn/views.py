@@ -55,6 +55,11 @@ def inputs_of(view: str) -> list[str]:
     return [name for _, name, _, _ in Formatter().parse(VIEWS[view]) if name]
 
 
+def base_tables() -> list[str]:
+    """The tables that any of the views reads."""
+    return sorted({name for view in VIEWS for name in inputs_of(view) if name not in VIEWS})
+
+
 def view_sql(view: str, qualified: Callable[[str], str]) -> str:
     """A view's query, with each input under the SQL name that ``qualified`` gives it."""
     return VIEWS[view].format_map({name: qualified(name) for name in inputs_of(view)})

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.functions.arrays import names_where
-from trunkline.functions.gateway import Policy, blocking_gateway, has_monitoring, is_blocked
-
-SKIP, KEEP, RESTRICT = "SKIP", "KEEP", "RESTRICT"
+from trunkline.functions.gateway import KEEP, RESTRICT, Policy, blocking_gateway, has_monitoring, is_blocked
 
 
 def decisions(endpoints: DataFrame, policy: Policy) -> DataFrame:
@@ -23,7 +21,7 @@ def decisions(endpoints: DataFrame, policy: Policy) -> DataFrame:
         policy.is_foundation().alias("is_foundation"),
         policy.is_approved().alias("approved"),
         F.col("ai_gateway").isNotNull().alias("has_gateway"),
-        F.when(policy.is_unapproved(), RESTRICT).when(policy.is_approved(), KEEP).otherwise(SKIP).alias("action"),
+        policy.action().alias("action"),
         F.when(policy.is_unapproved(), 0).cast("bigint").alias("new_calls_per_minute"),
         error.isNull().alias("ok"),
         error.alias("error"),

@@ -1,6 +1,6 @@
 """Replaying the call log against per-minute limits, and measuring the rates that limits should allow.
 
-Calls are ordered with ``running_sum``, so neither a busy endpoint nor one huge burst lands in one task.
+Calls are ordered with ``operators.ordered``, so neither a busy endpoint nor one huge burst lands in one task.
 """
 
 from datetime import timedelta
@@ -8,8 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.functions.gateway import Policy, calls_per_minute
-from trunkline.functions.measures import or_zero
+from trunkline.functions.gateway import PER_USER, Policy, calls_per_minute, limiting_gateway
+from trunkline.functions.measures import exact, or_zero
 from trunkline.functions.times import interval, minute_start
 from trunkline.operators.lookup import lookup
 from trunkline.operators.ordered import Ordering, row_numbers, running_sum
@@ -26,39 +26,30 @@ def admit_calls(calls: DataFrame, endpoints: DataFrame, policy: Policy) -> DataF
     Unapproved models have the limit 0. An endpoint without a limit, or an unknown one, admits everything.
     """
     limit = F.when(policy.is_unapproved(), 0).otherwise(calls_per_minute(F.col("ai_gateway")))
-    limits = endpoints.select("endpoint_id", limit.alias("call_limit"))
-    timed = _with_minute(calls)
-    distinct = without_repeats(timed, "request_id", *_MINUTE, "request_time")
-    numbered = row_numbers(distinct, Ordering.of(timed, _ARRIVAL, group_by=_MINUTE), "call_no")
+    limits = endpoints.where(limit.isNotNull()).select("endpoint_id", limit.alias("call_limit"))
+    numbered = row_numbers(_with_minute(calls).select(*_MINUTE, *_ARRIVAL), _by_arrival(calls), "call_no")
+    limited = lookup(numbered, limits, "endpoint_id", "left", spread_by="request_id", skewed_like=calls)
     allowed = F.col("call_limit").isNull() | (F.col("call_no") <= F.col("call_limit"))
-    return lookup(numbered, limits, "endpoint_id", "left", skewed_like=calls).select(
-        "request_id", *_MINUTE, "call_no", "call_limit", allowed.alias("allowed")
-    )
+    return limited.select("request_id", *_MINUTE, "call_no", "call_limit", allowed.alias("allowed"))
 
 
 def admit_tokens(calls: DataFrame, endpoints: DataFrame, policy: Policy, budget: int) -> DataFrame:
     """The calls and tokens that a budget per minute admits and refuses, for each foundation endpoint.
 
     A call is admitted while the minute's admitted tokens are below the budget, so the last one may
-    overshoot. Tokens are never negative, which makes the admitted calls a prefix of the minute.
+    overshoot. Tokens are never negative, which makes the admitted calls the first ones of the minute.
     """
     budgets = endpoints.where(policy.is_foundation()).select(
         "endpoint_id", F.when(policy.is_approved(), budget).otherwise(0).alias("budget")
     )
     sent, received = (F.greatest(name, F.lit(0)).cast("bigint") for name in ("input_tokens", "output_tokens"))
-    timed = _with_minute(calls)
-    budgeted = without_repeats(
-        lookup(timed, budgets, "endpoint_id"),
-        "request_id",
-        *_MINUTE,
-        "request_time",
-        "budget",
-        (sent + received).alias("tokens"),
+    budgeted = _with_minute(lookup(calls, budgets, "endpoint_id", spread_by="request_id")).select(
+        *_MINUTE, *_ARRIVAL, "budget", (sent + received).alias("tokens")
     )
     tokens = F.col("tokens")
     admitted = F.col("spent") - tokens < F.col("budget")
     return (
-        running_sum(budgeted, Ordering.of(timed, _ARRIVAL, group_by=_MINUTE), tokens, "spent")
+        running_sum(budgeted, _by_arrival(calls), tokens, "spent")
         .groupBy(*_MINUTE)
         .agg(
             F.count_if(admitted).alias("admitted_calls"),
@@ -69,15 +60,37 @@ def admit_tokens(calls: DataFrame, endpoints: DataFrame, policy: Policy, budget:
     )
 
 
+def throttled_users(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """The minutes in which a requester made more calls than the endpoint's current limit per user admits."""
+    limit = calls_per_minute(F.col("ai_gateway"), PER_USER)
+    limits = endpoints.where(limit.isNotNull()).select("endpoint_id", limit.alias("user_limit"))
+    limited = _with_minute(lookup(calls, limits, "endpoint_id", spread_by="request_id"))
+    user_minute = ("endpoint_id", "requester", "minute_start", "user_limit")
+    return (
+        without_repeats(limited, "request_id", *user_minute)
+        .groupBy(*user_minute)
+        .agg(F.count("*").alias("calls"))
+        .withColumn("refused_calls", F.col("calls") - F.greatest("user_limit", F.lit(0)))
+        .where(F.col("refused_calls") > 0)
+    )
+
+
 def call_rates(calls: DataFrame, endpoints: DataFrame, policy: Policy) -> DataFrame:
     """Typical and peak calls per minute of every approved endpoint; all 0 for one that nobody calls."""
     approved = endpoints.where(policy.is_approved()).select("endpoint_id", "name")
-    to_approved = lookup(calls, approved.select("endpoint_id"), "endpoint_id", "left_semi")
-    distinct = without_repeats(to_approved, "request_id", "endpoint_id", "request_time")
-
-    minutes = _with_minute(distinct).groupBy(*_MINUTE).agg(F.count("*").alias("load"))
-    histogram = minutes.groupBy("endpoint_id", "load").agg(F.count("*").alias("minutes"))
-    by_clock = (
+    to_approved = lookup(calls, approved, "endpoint_id", "left_semi", spread_by="request_id")
+    timeline = Ordering.of(
+        _window_edges(calls), ["moment", "change", "request_id"], ["endpoint_id"], drop_copies=True
+    )
+    histogram = (
+        running_sum(_window_edges(to_approved), timeline, F.col("change"), "in_window")
+        .where(F.col("change") > 0)
+        .groupBy("endpoint_id", minute_start(F.col("moment")))
+        .agg(F.count("*").alias("load"), F.max("in_window").alias("in_window"))
+        .groupBy("endpoint_id", "load")
+        .agg(F.count("*").alias("minutes"), F.max("in_window").alias("in_window"))
+    )
+    rates = (
         with_cumulative_counts(histogram, ["endpoint_id"], "load", "minutes")
         .groupBy("endpoint_id")
         .agg(
@@ -85,27 +98,35 @@ def call_rates(calls: DataFrame, endpoints: DataFrame, policy: Policy) -> DataFr
             F.sum("minutes").alias("active_minutes"),
             nearest_rank("load", 95).alias("p95_minute_calls"),
             F.max("load").alias("peak_minute_calls"),
+            F.max("in_window").alias("peak_sliding_calls"),
         )
     )
-    ordering = Ordering.of(calls, ["request_time"], group_by=["endpoint_id"])
-    sliding = _sliding_peaks(distinct, ordering, timedelta(minutes=1))
-    return approved.join(by_clock, "endpoint_id", "left").join(sliding, "endpoint_id", "left").fillna(0)
+    return approved.join(rates, "endpoint_id", "left").fillna(0)
+
+
+def proposed_gateways(
+    calls: DataFrame, endpoints: DataFrame, policy: Policy, headroom: float, least_calls: int
+) -> DataFrame:
+    """Settings for each approved endpoint without a gateway: usage tracking and a limit above its peak."""
+    peak = F.col("peak_sliding_calls")
+    limit = F.greatest(F.ceil(peak * exact(headroom)), F.lit(least_calls))
+    rates = call_rates(calls, endpoints.where(F.col("ai_gateway").isNull()), policy)
+    gateway = limiting_gateway(limit, usage_tracking=True)
+    return rates.select("endpoint_id", "name", peak, gateway.alias("ai_gateway"))
 
 
-def _sliding_peaks(calls: DataFrame, ordering: Ordering, width: timedelta) -> DataFrame:
-    """Sweep each endpoint's timeline: a call adds 1 when it is made and takes it back ``width`` later."""
+def _window_edges(calls: DataFrame) -> DataFrame:
+    """A call adds 1 to the sliding window when it is made and takes that back a minute later."""
     made = F.col("request_time")
     edges = F.array(
-        F.struct(made, F.lit(1).alias("change")),
-        F.struct((made + interval(width)).alias("request_time"), F.lit(-1).alias("change")),
+        F.struct(made.alias("moment"), F.lit(1).alias("change")),
+        F.struct((made + interval(timedelta(minutes=1))).alias("moment"), F.lit(-1).alias("change")),
     )
-    changes = (
-        calls.select("endpoint_id", F.inline(edges))
-        .groupBy("endpoint_id", "request_time")
-        .agg(F.sum("change").alias("change"))
-    )
-    in_window = running_sum(changes, ordering, F.col("change"), "in_window")
-    return in_window.groupBy("endpoint_id").agg(F.max("in_window").alias("peak_sliding_calls"))
+    return calls.select("endpoint_id", "request_id", F.inline(edges))
+
+
+def _by_arrival(calls: DataFrame) -> Ordering:
+    return Ordering.of(_with_minute(calls), _ARRIVAL, group_by=_MINUTE, drop_copies=True)
 
 
 def _with_minute(calls: DataFrame) -> DataFrame:

@@ -15,15 +15,18 @@ _SKETCH_BITS = 14
 def restriction_impact(calls: DataFrame, endpoints: DataFrame, policy: Policy) -> DataFrame:
     """For each workspace and requester with calls to unapproved models, how much of their traffic that is."""
     places = endpoints.select("endpoint_id", "workspace_id", policy.is_unapproved().alias("blocked"))
+    tokens = call_tokens().alias("tokens")
     per_endpoint = (
-        without_repeats(calls, "request_id", "endpoint_id", "requester", "request_time", call_tokens().alias("tokens"))
+        without_repeats(calls, "request_id", "endpoint_id", "requester", "request_time", tokens)
         .groupBy("endpoint_id", "requester")
-        .agg(F.count("*").alias("made"), F.sum("tokens").alias("tokens"), F.max("request_time").alias("latest"))
+        .agg(
+            F.count("*").alias("made"), F.sum("tokens").alias("tokens"), F.max("request_time").alias("latest")
+        )
     )
     blocked = F.col("blocked")
     blocked_calls = F.sum(F.when(blocked, F.col("made")))
     return (
-        lookup(per_endpoint, places, "endpoint_id", skewed_like=calls)
+        lookup(per_endpoint, places, "endpoint_id", spread_by="requester", skewed_like=calls)
         .groupBy("workspace_id", "requester")
         .agg(
             F.sum("made").alias("calls"),
@@ -44,15 +47,12 @@ def distinct_requesters(calls: DataFrame, endpoints: DataFrame, policy: Policy)
     once and never shuffled by requester.
     """
     models = endpoints.where(policy.is_foundation()).select("endpoint_id", "name")
-    requester = F.col("requester")
-    hashed = calls.select(
-        "endpoint_id",
-        F.col("request_time").cast("date").alias("day"),
-        F.when(requester.isNotNull(), F.xxhash64(requester)).alias("requester"),
-    )
-    daily = lookup(hashed, models, "endpoint_id").groupBy("name", "day")
+    # Hashed first, because a sketch would overlook the requester whose name is empty.
+    requester = F.when(F.col("requester").isNotNull(), F.xxhash64("requester"))
     return (
-        daily.agg(F.hll_sketch_agg(requester, _SKETCH_BITS).alias("sketch"))
+        lookup(calls, models, "endpoint_id", spread_by="request_time")
+        .groupBy("name", F.col("request_time").cast("date").alias("day"))
+        .agg(F.hll_sketch_agg(requester, _SKETCH_BITS).alias("sketch"))
         .withColumn("call_date", F.explode(F.array("day", F.lit(None))))
         .groupBy("name", "call_date")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("requesters"))

@@ -13,20 +13,39 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", skewed_like: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: str,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Return exactly ``facts.join(dimension, key, how)`` without sending a hot key to one task.
 
-    A dimension within the session's broadcast threshold is broadcast. Beyond it, the rows of hot keys
-    are salted over many tasks and only those keys' dimension rows are copied to each. Finding the hot
-    keys reads the key column once; if ``facts`` is costly to compute, name the table it comes from as
-    ``skewed_like``.
+    A dimension within the session's broadcast threshold is broadcast. A larger one takes a ``salted_join``.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"a lookup is one of {_JOIN_TYPES}, not {how!r}")
+    _check_join_type(how)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    return salted_join(facts, dimension, key, how, spread_by=spread_by, skewed_like=skewed_like)
 
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: str,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that deals the facts of each hot key out to many tasks, by their column ``spread_by``.
+
+    Only the hot keys' dimension rows are copied to each of those tasks. Finding the hot keys reads the key
+    column once; if ``facts`` is costly to compute, name the table that it comes from as ``skewed_like``.
+    """
+    _check_join_type(how)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = hot_key_shares(facts if skewed_like is None else skewed_like, key, 0.5 / tasks)
     if not shares:
@@ -34,8 +53,9 @@ def lookup(
 
     ways = math.ceil(4 * tasks * max(shares.values()))
     is_hot = F.col(key).isin([value for value in shares if value is not None])
-    # The input partition is the salt: it parts even exact copies, and a task that runs again repeats it.
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % ways).otherwise(0)
+    # The input partition parts even exact copies. Unlike a random salt, it is the same when a task reruns.
+    dealt = (F.pmod(F.hash(spread_by), F.lit(ways)) + F.spark_partition_id()) % ways
+    salt = F.when(is_hot | F.col(key).isNull(), dealt).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     return (
         facts.withColumn("_salt", salt)
@@ -44,6 +64,15 @@ def lookup(
     )
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key is not in ``wanted``, if those keys are few enough to broadcast.
+
+    This only saves work ahead of a shuffle, and the caller must still join. Works on a stream too.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def hot_key_shares(rows: DataFrame, key: str, least_share: float) -> dict[object, float]:
     """Estimate the share of the rows held by each key that has ``least_share`` or more.
 
@@ -54,3 +83,8 @@ def hot_key_shares(rows: DataFrame, key: str, least_share: float) -> dict[object
     largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(MAX_HOT_KEYS + 1).collect()
     shares = {row[key]: row["rows"] / largest[0]["rows"] for row in largest[1:]}
     return {value: share for value, share in shares.items() if share >= least_share}
+
+
+def _check_join_type(how: str) -> None:
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"a lookup is one of {_JOIN_TYPES}, not {how!r}")

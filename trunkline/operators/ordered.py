@@ -1,36 +1,48 @@
 """Row numbers and running aggregates over groups of any size, up to a whole table.
 
-A window function sorts each group in one task. Here the sort order is cut into blocks of about equal
-size instead, wherever the groups begin and end. Each block runs the window by itself and then takes in
-what the blocks before it hold of the same group, which is at most two small rows per block.
+A window function sorts each group in one task. Here the sort order is cut into blocks of about equal size
+instead. Cuts fall between groups where they can, so only a large group is split. Each block runs the window
+by itself, and each piece of a split group then takes in a *carry*: what the pieces before it hold.
 
-The cut points are fixed before the work starts, so a row's block depends on nothing but the row. The
-result is exact for any cut points, and a task that is run again repeats itself.
+The cuts are fixed before the work starts, so a row's block depends on nothing but the row. The result is
+exact for any cuts, and a task that is run again repeats itself.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.window import WindowSpec
+
+from trunkline.functions.measures import or_zero
 
 ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 50_000
 _SAMPLES_PER_BLOCK = 200
 _MAX_SAMPLES = 1_000_000
+_BLOCK = "_block"
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """``PARTITION BY group_by ORDER BY order_by``, ascending, and the points at which to cut it."""
+    """``PARTITION BY group_by ORDER BY order_by``, ascending, and the points at which to cut it.
+
+    ``cuts`` are sort keys as JSON, and ``split_groups`` the hashes of the groups that have a cut inside.
+    ``has_crowded_key`` says that the rows of a single sort key may fill a block.
+    """
 
     group_by: tuple[str, ...]
     order_by: tuple[str, ...]
-    blocks: int
-    cuts: Column
-    cut_group_hashes: tuple[int, ...]
+    drop_copies: bool
+    key_type: StructType
+    cuts: tuple[str, ...]
+    split_groups: frozenset[int]
+    has_crowded_key: bool
 
     @classmethod
     def of(
@@ -38,47 +50,56 @@ class Ordering:
         rows: DataFrame,
         order_by: Sequence[str],
         group_by: Sequence[str] = (),
+        *,
+        drop_copies: bool = False,
         rows_per_block: int = ROWS_PER_BLOCK,
     ) -> "Ordering":
-        """Choose even cut points from a bounded sample of the sort columns of ``rows``.
+        """Choose even cuts from a bounded sample of the sort columns of ``rows``.
 
-        This reads ``rows``, so pass the cheapest frame that is distributed like the one to be ordered,
-        such as the table before joins and before repeats are removed.
+        This reads ``rows``, so pass the cheapest frame that is distributed like the one to be ordered, such
+        as the table before any join. With ``drop_copies``, rows that agree in all sort columns count once,
+        which saves the shuffle that removing them beforehand would take.
         """
         keys = rows.select(*group_by, *order_by)
         total = keys.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         blocks = min(MAX_BLOCKS, max(cores, math.ceil(total / rows_per_block)))
         samples = min(total, _MAX_SAMPLES, blocks * _SAMPLES_PER_BLOCK)
-
-        sample = F.col("sample")
-        at_even_steps = F.transform(
-            F.sequence(F.lit(1), F.lit(blocks)),
-            lambda step: F.get(sample, F.floor(step / blocks * F.size(sample)).cast("int")),
-        )
-        chosen = (
-            keys.sample(samples / max(total, 1), seed=0)
-            .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
-            .select(F.array_compact(at_even_steps).alias("cuts"))
-            .select(
-                F.size("cuts").alias("size"),
-                F.to_json("cuts", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("text"),
-                F.transform("cuts", lambda cut: _group_hash([cut[name] for name in group_by])).alias("groups"),
-            )
-            .first()
+        sample = _sorted_sample(keys, group_by, samples / max(total, 1))
+
+        # A cut moves to the start of its group if that lies less than a quarter of a block before it.
+        step = max(1, math.ceil(len(sample) / blocks))
+        cuts, split_groups, has_crowded_key = [], set(), False
+        for position in range(step, len(sample), step):
+            earlier = position - math.ceil(step / 4)
+            if sample["_group"][earlier] == sample["_group"][position]:
+                cuts.append(sample["_key"][position].as_py())
+                split_groups.add(sample["_group"][position].as_py())
+                has_crowded_key |= sample["_key"][earlier] == sample["_key"][position]
+            else:
+                cuts.append(sample["_group_start"][position].as_py())
+        return cls(
+            tuple(group_by),
+            tuple(order_by),
+            drop_copies,
+            keys.schema,
+            tuple(cuts),
+            frozenset(split_groups),
+            has_crowded_key,
         )
-        cuts = F.sort_array(F.from_json(F.lit(chosen.text), ArrayType(keys.schema)))
-        return cls(tuple(group_by), tuple(order_by), chosen.size + 1, cuts, tuple(sorted(set(chosen.groups))))
 
-    def with_block(self, rows: DataFrame) -> DataFrame:
-        """Add ``_block``, the number of cut points at or before the row, by binary search."""
-        key = F.struct(*self.group_by, *self.order_by)
-        block = F.col("_block")
-        rows = rows.withColumn("_block", F.lit(0))
-        for power in reversed(range(max(self.blocks - 1, 1).bit_length())):
-            reached = F.get(self.cuts, block + (2**power - 1)) <= key
-            rows = rows.withColumn("_block", block + F.when(reached, 2**power).otherwise(0))
-        return rows
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows into one partition per block.
+
+        A row's block is the number of cuts at or before it. A binary search finds it one bit at a time.
+        """
+        key, block = F.struct(*self.group_by, *self.order_by), F.col(_BLOCK)
+        rows = rows.withColumn(_BLOCK, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.key_type)), block)
+            rows = rows.withColumn(_BLOCK, 2 * block + F.when(midpoint <= key, 1).otherwise(0))
+        return rows.repartitionById(len(self.cuts) + 1, _BLOCK)
 
 
 def row_numbers(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
@@ -88,46 +109,66 @@ def row_numbers(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
 
 def running_sum(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over the group's rows up to and including each row; null counts as 0."""
-    zero = F.lit(0)
-    return _running(
-        rows, ordering, F.coalesce(value, zero), name, F.sum, lambda own, carry: own + F.coalesce(carry, zero)
-    )
-
+    return _running(rows, ordering, F.asc, F.sum, or_zero(value), name, lambda a, b: a + or_zero(b))
 
-def running_min(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
-    """Add the least non-null ``value`` among the group's rows up to and including each row."""
-    return _running(rows, ordering, value, name, F.min, F.least)
 
-
-def _group_hash(group: Sequence[str | Column]) -> Column:
-    return F.xxhash64(F.lit(0), *group)
+def following_min(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
+    """Add the least non-null ``value`` among each row and the rows of its group that follow it."""
+    return _running(rows, ordering, F.desc, F.min, value, name, F.least)
 
 
 def _running(
     rows: DataFrame,
     ordering: Ordering,
+    direction: Callable[[str], Column],
+    aggregate: Callable[[Column], Column],
     value: Column,
     name: str,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+    add_carry: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    piece = [*ordering.group_by, "_block"]
-
-    # Only a group with a cut point inside it spans blocks, so there are at most 2 * MAX_BLOCKS carries.
-    in_cut_group = _group_hash(ordering.group_by).isin(list(ordering.cut_group_hashes))
-    earlier = Window.partitionBy(*ordering.group_by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    piece = [*ordering.group_by, _BLOCK]
+    in_piece = Window.partitionBy(*piece).orderBy(*map(direction, ordering.order_by))
+    placed = _placed(rows, ordering, in_piece)
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_pieces = placed.withColumn(name, aggregate(value).over(so_far))
+    if not ordering.split_groups:
+        return within_pieces.drop(_BLOCK)
+
+    pieces = Window.partitionBy(*ordering.group_by).orderBy(direction(_BLOCK))
+    carry = aggregate(F.col("_total")).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
+    # Every piece of a split group borders on a cut, so there are at most 2 * MAX_BLOCKS carries.
     carries = (
-        ordering.with_block(rows.where(in_cut_group))
+        placed.where(_group_hash(ordering.group_by).isin(sorted(ordering.split_groups)))
         .groupBy(*piece)
         .agg(aggregate(value).alias("_total"))
-        .select(F.struct(*piece).alias("_piece"), aggregate(F.col("_total")).over(earlier).alias("_carry"))
+        .select(F.struct(*piece).alias("_piece"), carry.alias("_carry"))
     )
-
-    so_far = Window.partitionBy(*piece).orderBy(*ordering.order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ordering.with_block(rows)
-        .repartitionById(ordering.blocks, "_block")
-        .withColumn("_own", aggregate(value).over(so_far))
-        .join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"), "left")
-        .select(*rows.columns, combine(F.col("_own"), F.col("_carry")).alias(name))
+    carried = within_pieces.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"), "left")
+    return carried.select(*rows.columns, add_carry(F.col(name), F.col("_carry")).alias(name))
+
+
+def _placed(rows: DataFrame, ordering: Ordering, in_piece: WindowSpec) -> DataFrame:
+    """The rows in their blocks, without copies if those are to be dropped."""
+    if not ordering.drop_copies:
+        return ordering.in_blocks(rows)
+    if ordering.has_crowded_key:
+        # No cut can part copies, so that many of them have to be folded before they meet in one block.
+        return ordering.in_blocks(rows.distinct())
+    is_original = F.row_number().over(in_piece) == F.rank().over(in_piece)
+    return ordering.in_blocks(rows).withColumn("_original", is_original).where("_original").drop("_original")
+
+
+def _sorted_sample(keys: DataFrame, group_by: Sequence[str], fraction: float) -> pa.Table:
+    """Sampled sort keys with their group's hash and its start, a key whose order columns are null."""
+    sample = keys.sample(fraction, seed=0).withColumns(
+        {
+            "_key": F.to_json(F.struct(*keys.columns), _EXACT_JSON),
+            "_group_start": F.to_json(F.struct(*group_by), _EXACT_JSON),
+            "_group": _group_hash(group_by),
+        }
     )
+    return sample.toArrow().sort_by([(name, "ascending") for name in keys.columns], null_placement="at_start")
+
+
+def _group_hash(group_by: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *group_by)

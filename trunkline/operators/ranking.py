@@ -32,12 +32,8 @@ def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str
     """Prepare a histogram, one row per group and distinct value, for ``nearest_rank``. Nulls don't count."""
     counted = F.sum(F.when(F.col(value).isNotNull(), F.col(count)))
     group = Window.partitionBy(*keys).orderBy(value)
-    return histogram.withColumns(
-        {
-            "_at_or_below": counted.over(group),
-            "_observations": counted.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return histogram.withColumns({"_at_or_below": counted.over(group), "_observations": counted.over(whole)})
 
 
 def nearest_rank(value: str, percent: int) -> Column:

@@ -3,12 +3,19 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TOTAL = "TOTAL"
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins against it vanish from the plan."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+
 def without_repeats(rows: DataFrame, row_id: str, *columns: str | Column) -> DataFrame:
     """Keep the id and the given columns, once per row.
 
@@ -41,6 +48,20 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str = "table_name")
     )
 
 
+def row_and_key_counts(spark: SparkSession, tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """One row per ``table_name`` with its ``row_count`` and its distinct ``keys``, from one aggregation."""
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    tagged = (
+        rows.select(F.lit(name).alias("table_name"), key, F.lit(True).alias("is_row"))
+        for name, rows in tables.items()
+    )
+    return (
+        union_all([names, *tagged])
+        .groupBy("table_name")
+        .agg(F.count("is_row").alias("row_count"), F.count_distinct(key).alias("keys"))
+    )
+
+
 def with_total_row(counts: DataFrame, *other_totals: Column) -> DataFrame:
     """Add a row named ``TOTAL`` to per-table row counts, without counting the tables again."""
     totals = counts.rollup("table_name").agg(F.sum("row_count").alias("row_count"), *other_totals)

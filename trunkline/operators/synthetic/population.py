@@ -38,6 +38,7 @@ class Population:
 
     @classmethod
     def of(cls, numbered: DataFrame) -> "Population":
+        """The population of a frame with one row per ``customer_id`` and its ``number``."""
         customers = numbered.select("customer_id", "number")
         return cls(customers, Ordering.of(customers, ["customer_id"], rows_per_block=_CUSTOMERS_PER_TASK))
 
@@ -52,6 +53,9 @@ class Population:
         never sorted or shuffled.
         """
         rows, step = F.col("rows"), F.col("step")
-        totals = running_sum(self.customers.withColumn("rows", rows_per_customer), self.ordering, rows, "last_no")
-        steps = totals.withColumn("step", F.explode(F.sequence(F.lit(0), rows - 1, F.lit(1))))
-        return steps.select("customer_id", "number", step, (F.col("last_no") - rows + step + 1).alias("row_no"))
+        row_no = F.col("last_no") - rows + step + 1
+        return (
+            running_sum(self.customers.withColumn("rows", rows_per_customer), self.ordering, rows, "last_no")
+            .withColumn("step", F.explode(F.sequence(F.lit(0), rows - 1, F.lit(1))))
+            .select("customer_id", "number", step, row_no.alias("row_no"))
+        )

@@ -2,7 +2,9 @@
 
 A job takes a session and a data folder and returns a DataFrame; anything else is a keyword with a
 default. A job that stores tables puts them under ``output``, or else in a new folder under
-``spark.checkpoint.dir``. The ``sql`` folder states, in DuckDB's SQL, what the job of each file's name returns.
+``spark.checkpoint.dir``.
+
+The ``sql`` folder states, in DuckDB's SQL, what the job of each file's name returns.
 """
 
 from datetime import datetime

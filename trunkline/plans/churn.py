@@ -88,7 +88,8 @@ def customer_activity_features(
 ) -> DataFrame:
     """Each labelled customer's usage, support, billing and network history before the cutoff."""
     labels, *history = read_tables(spark, data_dir, "churn_labels", *ACTIVITY_TABLES)
-    features = activity.activity_features(labels.select("customer_id", "churned"), Activity.before(*history, cutoff))
+    earlier = Activity.before(*history, cutoff)
+    features = activity.activity_features(labels.select("customer_id", "churned"), earlier)
     return features.drop(*activity.MODEL_FEATURES)
 
 

@@ -1,10 +1,10 @@
-"""Jobs that analyse, check and anonymise calls. A call is the most recently ingested ledger row of a job."""
+"""Jobs that analyse, check and anonymise calls. A call is a job's most recently ingested ledger row."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.operators.calls import conversation, privacy, quality, words
 from trunkline.operators.calls.transcripts import latest_calls
-from trunkline.plans.ingest import LEDGER
+from trunkline.schemas import LEDGER
 from trunkline.session import cached
 from trunkline.sources.inputs import read_table
 from trunkline.sources.tables import store
@@ -62,9 +62,20 @@ def transcript_pii_masking(spark: SparkSession, data_dir: str, *, output: str |
 
 def transcript_name_redaction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the transcripts with spoken personal names and street addresses redacted."""
+    return _store_redacted(_texts(spark, data_dir), "redacted_transcripts", output)
+
+
+def transcript_anonymisation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Store the transcripts with contact details masked and with names and addresses redacted as well."""
+    masked = privacy.mask_contact_details(_texts(spark, data_dir))
+    texts = masked.withColumnRenamed("masked_text", "transcript_text")
+    return _store_redacted(texts, "anonymised_transcripts", output)
+
+
+def _store_redacted(texts: DataFrame, name: str, output: str | None) -> DataFrame:
     # Cached, not stored: this step holds the names in the clear, and three others read it.
-    with cached(privacy.redact_cued(_texts(spark, data_dir))) as cued:
-        return store(privacy.redact_learned(cued), "redacted_transcripts", output)
+    with cached(privacy.redact_cued(texts)) as cued:
+        return store(privacy.redact_learned(cued), name, output)
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:

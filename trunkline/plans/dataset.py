@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.draws import Draws
 from trunkline.operators.churn import network, quality, rates, sampling, views
-from trunkline.operators.rows import row_counts, union_all, with_total_row
+from trunkline.operators.rows import row_and_key_counts, row_counts, with_total_row
 from trunkline.operators.synthetic import choices, tables
 from trunkline.operators.synthetic.population import Population, numbered_customers, with_customer_number
 from trunkline.operators.synthetic.shares import label_shares
@@ -15,8 +15,8 @@ from trunkline.operators.synthetic.tables import DEFAULT_NAMES, NameLists
 from trunkline.schemas import CUSTOMER_TABLES
 from trunkline.session import run_together
 from trunkline.sources.catalog import Schema
-from trunkline.sources.inputs import read_customer_tables, read_table, read_tables, table_path
-from trunkline.sources.tables import store
+from trunkline.sources.inputs import read_customer_tables, read_table, read_tables, table_paths
+from trunkline.sources.tables import store, store_all
 from trunkline.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -35,15 +35,8 @@ def build_dataset(schema: Schema, customers: int, names: NameLists = DEFAULT_NAM
 
     churn = rates.overall_rate(stored["churn_labels"]).first()
     log.info("%s holds %d customers: %d churned, %d active, churn rate %s%%", schema.name, *churn)
-    sizes = union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        for name, rows in stored.items()
-    )
-    return with_total_row(sizes, F.max("customers").alias("customer_count"))
+    sizes = row_and_key_counts(schema.spark, stored, "customer_id")
+    return with_total_row(sizes, F.max("keys").alias("customer_count"))
 
 
 def publish_views(schema: Schema) -> None:
@@ -65,11 +58,14 @@ def churn_dataset_build(
     return build_dataset(Schema(spark, schema, output_folder(spark, output)), count)
 
 
-def churn_views_publish(spark: SparkSession, data_dir: str, *, schema: str = "trunkline_customers") -> DataFrame:
-    """Publish the analysis views over the data folder's tables, without copying them, and count their rows."""
+def churn_views_publish(
+    spark: SparkSession, data_dir: str, *, schema: str = "trunkline_customers"
+) -> DataFrame:
+    """Publish the analysis views over the data folder's tables, which stay in place, and count their rows."""
     target = Schema(spark, schema, output_folder(spark, None))
-    for name in sorted({name for view in views.VIEWS for name in views.inputs_of(view)} - set(views.VIEWS)):
-        target.register(name, table_path(data_dir, name), read_table(spark, data_dir, name).schema)
+    for name in views.base_tables():
+        (path,) = table_paths(spark, data_dir, name)
+        target.register(name, path, read_table(spark, data_dir, name).schema)
     publish_views(target)
     return row_counts({view: target.read(view) for view in views.VIEWS}, "view_name")
 
@@ -124,7 +120,11 @@ def generate_churn_labels(spark: SparkSession, data_dir: str, *, output: str | N
 
 def generated_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the generated shares of genders, plans and contracts with the intended ones."""
-    checked = {"gender": choices.GENDERS, "plan_type": choices.PLAN_TYPES, "contract_type": choices.CONTRACT_TYPES}
+    checked = {
+        "gender": choices.GENDERS,
+        "plan_type": choices.PLAN_TYPES,
+        "contract_type": choices.CONTRACT_TYPES,
+    }
     return label_shares(_fresh_numbers(spark, data_dir), Draws("number"), checked)
 
 
@@ -137,12 +137,13 @@ def consistent_customer_sample(
     spark: SparkSession, data_dir: str, *, percent: int = 60, salt: int = 40, output: str | None = None
 ) -> DataFrame:
     """Store all seven tables for a repeatable sample of the customers, and count each one's rows."""
-    folder = output_folder(spark, output)
     sampled = sampling.sample_customers(read_customer_tables(spark, data_dir), percent, salt)
-    return sampling.rows_per_customer(run_together(spark, lambda name, rows: store(rows, name, folder), sampled))
+    return sampling.rows_per_customer(store_all(spark, sampled, output))
 
 
-def customer_data_quality_checks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def customer_data_quality_checks(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Check the customer tables for broken references, repeats and bad values, and store the failing ids."""
     customer_tables, checks = read_customer_tables(spark, data_dir), quality.customer_table_checks()
     failures = store(quality.failing_rows(customer_tables, checks), "failed_checks", output)

@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from trunkline.functions.gateway import DEFAULT_POLICY, Policy
 from trunkline.operators.endpoints import inventory, limits, requesters
 from trunkline.schemas import SCHEMAS
-from trunkline.session import run_together
 from trunkline.sources.inputs import read_table, read_tables
-from trunkline.sources.tables import KeyedTable, store, unique_label
+from trunkline.sources.tables import KeyedTable, store_all, unique_label
 from trunkline.sources.workspace import output_folder
 
 
 def stored_inventory(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored copy of the endpoint inventory that the policy updates."""
     schema = SCHEMAS["serving_endpoints"] + ", replaced boolean"
-    return KeyedTable(spark, f"{folder}/serving_endpoints", schema, ["endpoint_id"])
+    return KeyedTable(spark, f"{folder}/endpoint_inventory", schema, ["endpoint_id"])
 
 
 def apply_policy(table: KeyedTable, policy: Policy) -> None:
@@ -23,7 +22,9 @@ def apply_policy(table: KeyedTable, policy: Policy) -> None:
     table.upsert(inventory.restricted(table.read(), policy).where("replaced"), unique_label("policy"))
 
 
-def endpoint_policy_decisions(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def endpoint_policy_decisions(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """A dry run: whether the policy skips, keeps or restricts each endpoint."""
     return inventory.decisions(read_table(spark, data_dir, "serving_endpoints"), policy)
 
@@ -31,15 +32,13 @@ def endpoint_policy_decisions(spark: SparkSession, data_dir: str, *, policy: Pol
 def endpoint_restriction_run(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, output: str | None = None
 ) -> DataFrame:
-    """Store the inventory with unapproved models blocked and a log of actions; count outcomes by workspace."""
+    """Store the inventory with unapproved models blocked and an action log; count outcomes by workspace."""
     endpoints = read_table(spark, data_dir, "serving_endpoints")
-    folder = output_folder(spark, output)
     results = {
         "serving_endpoints": inventory.restricted(endpoints, policy),
         "endpoint_actions": inventory.decisions(endpoints, policy),
     }
-    stored = run_together(spark, lambda name, rows: store(rows, name, folder), results)
-    return inventory.outcome_counts(stored["endpoint_actions"])
+    return inventory.outcome_counts(store_all(spark, results, output)["endpoint_actions"])
 
 
 def endpoint_gateway_update(
@@ -47,14 +46,15 @@ def endpoint_gateway_update(
 ) -> DataFrame:
     """Apply the policy to the stored inventory, which starts as a copy of the data folder's."""
     table = stored_inventory(spark, output_folder(spark, output))
-    if not table.loads():
-        table.replace(read_table(spark, data_dir, "serving_endpoints").withColumn("replaced", F.lit(False)))
+    table.start_from(read_table(spark, data_dir, "serving_endpoints").withColumn("replaced", F.lit(False)))
     apply_policy(table, policy)
     return table.read().select("endpoint_id", "name", "ai_gateway", "replaced")
 
 
-def gateway_compliance_audit(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Open unapproved models, blocked or unmonitored approved ones, and settings a restriction would erase."""
+def gateway_compliance_audit(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Open unapproved models, blocked or unmonitored approved ones, and settings that blocking erases."""
     return inventory.audit(read_table(spark, data_dir, "serving_endpoints"), policy)
 
 
@@ -70,17 +70,38 @@ def token_limit_decisions(
     return limits.admit_tokens(*_calls_and_endpoints(spark, data_dir), policy, budget)
 
 
-def endpoint_limit_sizing(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def user_limit_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which a user exceeds an endpoint's limit per user, and how many calls that refuses."""
+    return limits.throttled_users(*_calls_and_endpoints(spark, data_dir))
+
+
+def endpoint_limit_sizing(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Typical and peak call rates of the approved endpoints, to choose limits for them."""
     return limits.call_rates(*_calls_and_endpoints(spark, data_dir), policy)
 
 
+def approved_gateway_proposals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    headroom: float = 1.5,
+    least_calls: int = 10,
+) -> DataFrame:
+    """Gateway settings for the approved endpoints that have none, with a limit that their traffic fits."""
+    return limits.proposed_gateways(*_calls_and_endpoints(spark, data_dir), policy, headroom, least_calls)
+
+
 def restriction_impact(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The users who would be refused once unapproved models are blocked, and how often."""
     return requesters.restriction_impact(*_calls_and_endpoints(spark, data_dir), policy)
 
 
-def distinct_requesters_approx(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def distinct_requesters_approx(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The estimated number of users of each foundation model, per day and overall."""
     return requesters.distinct_requesters(*_calls_and_endpoints(spark, data_dir), policy)
 

@@ -1,6 +1,7 @@
-"""The transcription ingest: from pending recordings and the service's answers to the ledger and its tables."""
+"""The transcription ingest: from pending recordings and their jobs' results to the ledger and its tables."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -12,18 +13,25 @@ from trunkline.operators.calls import discovery, jobs, results, transcripts
 from trunkline.operators.calls.discovery import DEFAULT_LOCATION, AudioLocation
 from trunkline.operators.lookup import lookup
 from trunkline.plans import AS_OF
-from trunkline.schemas import SCHEMAS
-from trunkline.session import cached
+from trunkline.schemas import LEDGER, SCHEMAS
+from trunkline.session import cached, run_together
 from trunkline.sources.catalog import Schema
+from trunkline.sources.files import download
 from trunkline.sources.inputs import read_optional_table, read_tables
-from trunkline.sources.tables import unique_label
+from trunkline.sources.tables import Table, unique_label
 from trunkline.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-LEDGER = "raw_transcriptions"
-_REJECTED = "job_name string, transcript_uri string, reason string, body string, rejected_at timestamp_ntz"
-_DERIVED = {"call_transcripts": transcripts.CALL_TRANSCRIPTS, "speaker_utterances": transcripts.SPEAKER_UTTERANCES}
+APPENDED_COLUMNS = ("job_name", "file_key", "file_name", "transcript_text", "transcription_timestamp")
+
+# The ingest's tables and their columns. The ledger declares none, since a load may bring new ones.
+_TABLES = {
+    LEDGER: None,
+    "rejected_documents": f"{results.REJECTED}, rejected_at timestamp_ntz",
+    "call_transcripts": transcripts.CALL_TRANSCRIPTS,
+    "speaker_utterances": transcripts.SPEAKER_UTTERANCES,
+}
 
 
 @dataclass(frozen=True)
@@ -32,17 +40,26 @@ class Ingest:
 
     It keeps no state but the schema's tables, and each write is all or nothing. A run that was stopped at
     any point is finished by simply running it again, and nothing is lost or doubled.
+
+    Result documents are taken from the listing's ``body``, unless ``read_document`` downloads them.
     """
 
     schema: Schema
     location: AudioLocation = DEFAULT_LOCATION
     max_wait: timedelta = jobs.MAX_WAIT
+    read_document: Callable[[str], str] | None = None
 
     def adopt(self, ledger: DataFrame) -> None:
         """Start the schema's ledger as a copy of an existing one, unless it has been started."""
-        table = self.schema.table(LEDGER)
-        if not table.loads():
-            table.replace(ledger, "adopted")
+        self._table(LEDGER).start_from(ledger)
+
+    def ledger(self) -> DataFrame:
+        """The ledger's rows; there are none before the first run."""
+        return self.schema.table(LEDGER, SCHEMAS[LEDGER]).read()
+
+    def pending_files(self, objects: DataFrame) -> DataFrame:
+        """The recordings in the listing that the ledger doesn't hold yet."""
+        return discovery.absent_from(discovery.audio_files(objects, self.location), self.ledger())
 
     def run(
         self,
@@ -60,37 +77,39 @@ class Ingest:
         completed = self._completed_pending_jobs(objects, events)
         if submitted_before:
             completed = completed.where(F.col("submit_time") < timestamp_literal(submitted_before))
-        with cached(results.fetch_transcripts(completed, objects)) as fetched:
+        with cached(completed), cached(self._fetch(completed, objects)) as fetched:
             self._set_aside(results.rejected_rows(fetched), run_time)
-            appended = self.schema.table(LEDGER).append(results.ledger_rows(fetched, run_time), unique_label("run"))
-        self.schema.register_loads(LEDGER)
+            appended = self._table(LEDGER).append(results.ledger_rows(fetched, run_time), unique_label("run"))
         self._refresh_call_tables(run_time, rebuild)
+        run_together(self.schema.spark, self.schema.register_loads, _TABLES)
         return appended
 
     def statistics(self) -> DataFrame:
         """The call statistics, taken from the stored utterances."""
-        return transcripts.summary_statistics(self.schema.table("speaker_utterances", _DERIVED["speaker_utterances"]).read())
+        return transcripts.summary_statistics(self._table("speaker_utterances").read())
+
+    def _table(self, name: str) -> Table:
+        return self.schema.table(name, _TABLES[name])
 
     def _completed_pending_jobs(self, objects: DataFrame, events: DataFrame) -> DataFrame:
-        ledger = self.schema.table(LEDGER, SCHEMAS[LEDGER]).read()
-        pending = discovery.not_in_ledger(discovery.audio_files(objects, self.location), ledger)
         completed = jobs.settle(events, self.max_wait).where(F.col("outcome") == jobs.COMPLETED)
-        submits = events.where(jobs.is_submit())
-        return lookup(completed, pending.select("file_key"), "file_key", "left_semi", skewed_like=submits)
+        pending, submits = self.pending_files(objects).select("file_key"), events.where(jobs.is_submit())
+        return lookup(completed, pending, "file_key", "left_semi", spread_by="job_name", skewed_like=submits)
+
+    def _fetch(self, completed: DataFrame, objects: DataFrame) -> DataFrame:
+        if self.read_document:
+            return results.fetch_transcripts(completed, download(completed, self.read_document))
+        return results.fetch_transcripts(completed, results.stored_bodies(objects, completed))
 
     def _set_aside(self, rejected: DataFrame, run_time: datetime) -> None:
-        table = self.schema.table("rejected_documents", _REJECTED)
+        table = self._table("rejected_documents")
         unseen = rejected.join(table.read(), ["job_name", "reason"], "left_anti")
         table.append(unseen.withColumn("rejected_at", timestamp_literal(run_time)), unique_label("run"))
-        self.schema.register_loads("rejected_documents", _REJECTED)
 
     def _refresh_call_tables(self, run_time: datetime, rebuild: bool) -> None:
-        ledger = self.schema.table(LEDGER, SCHEMAS[LEDGER])
-        calls, utterances = (self.schema.table(name, columns) for name, columns in _DERIVED.items())
+        ledger, calls = self.schema.table(LEDGER, SCHEMAS[LEDGER]), self._table("call_transcripts")
         calls.follow(ledger, lambda rows: transcripts.call_transcripts(rows, run_time), rebuild)
-        utterances.follow(calls, lambda rows: transcripts.in_storage_order(transcripts.utterances(rows)), rebuild)
-        for name, columns in _DERIVED.items():
-            self.schema.register_loads(name, columns)
+        self._table("speaker_utterances").follow(calls, transcripts.ordered_utterances, rebuild)
 
 
 def transcription_ingest_run(
@@ -106,9 +125,10 @@ def transcription_ingest_run(
     """One incremental run on a copy of the data folder's ledger; returns the transcripts it appended."""
     ingest = Ingest(Schema(spark, schema, output_folder(spark, output)), location)
     ingest.adopt(read_optional_table(spark, data_dir, LEDGER))
-    appended = ingest.run(*read_tables(spark, data_dir, "bucket_objects", "job_events"), run_time, rebuild=rebuild)
+    objects, events = read_tables(spark, data_dir, "bucket_objects", "job_events")
+    appended = ingest.run(objects, events, run_time, rebuild=rebuild)
     log.info("call statistics of %s: %s", schema, ingest.statistics().first().asDict())
-    return appended.select("job_name", "file_key", "file_name", "transcript_text", "transcription_timestamp")
+    return appended.select(*APPENDED_COLUMNS)
 
 
 def transcription_first_run(

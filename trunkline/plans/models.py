@@ -11,6 +11,7 @@ from trunkline.operators.calls import sentiment
 from trunkline.operators.churn import model, rates, refit, segments
 from trunkline.operators.churn.activity import ACTIVITY_TABLES, Activity
 from trunkline.operators.churn.rates import CHURN_PERIOD_START
+from trunkline.schemas import LEDGER
 from trunkline.session import cached
 from trunkline.sources.inputs import read_table, read_tables
 from trunkline.sources.tables import Table, store, unique_label
@@ -41,6 +42,16 @@ def churn_model_train_score(
     return scores
 
 
+def churn_model_score(
+    spark: SparkSession, data_dir: str, *, models: str, cutoff: date = CHURN_PERIOD_START
+) -> DataFrame:
+    """Score every customer, labelled or not, with the churn model that was saved under ``models``."""
+    customers, accounts, *history = read_tables(spark, data_dir, "customers", "accounts", *ACTIVITY_TABLES)
+    everyone = customers.select("customer_id", F.lit(None).cast("int").alias("churned"))
+    inputs = model.model_inputs(everyone, customers, accounts, Activity.before(*history, cutoff))
+    return model.score(load_model(spark, models, "churn_model"), inputs).drop("churned", "is_test")
+
+
 def scorecard_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each scorecard rule as an odds ratio, re-estimated from observed churn."""
     return refit.refit_weights(rates.labelled(*read_tables(spark, data_dir, "accounts", "churn_labels")))
@@ -60,14 +71,21 @@ def customer_usage_segments(
 def call_sentiment_model(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Train and save a sentiment model, report its accuracy on held-out calls and label every call."""
     folder = output_folder(spark, output)
-    with cached(sentiment.calls_with_text(read_table(spark, data_dir, "raw_transcriptions"))) as calls:
+    with cached(sentiment.calls_with_text(read_table(spark, data_dir, LEDGER))) as calls:
         fitted = sentiment.train(calls)
-        labelled = sentiment.predict(fitted, calls).select("job_name", "is_test", "sentiment_label", "predicted_sentiment")
+        labelled = sentiment.predict(fitted, calls).drop("transcript_text")
         predictions = store(labelled, "call_sentiment", folder)
     _save(fitted, sentiment.held_out_quality(predictions), folder, "sentiment_model")
     return predictions
 
 
+def call_sentiment_label(spark: SparkSession, data_dir: str, *, models: str) -> DataFrame:
+    """Label every call with the sentiment model that was saved under ``models``."""
+    calls = sentiment.calls_with_text(read_table(spark, data_dir, LEDGER))
+    labelled = sentiment.predict(load_model(spark, models, "sentiment_model"), calls)
+    return labelled.select("job_name", "predicted_sentiment")
+
+
 def _save(fitted: PipelineModel | None, quality: DataFrame, folder: str, name: str) -> None:
     """Save the model beside its earlier versions. The report, written last, is what makes it current."""
     path = fitted and f"{folder}/{name}/{unique_label('version')}"

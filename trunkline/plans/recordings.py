@@ -1,32 +1,40 @@
-"""Jobs that find recordings, hand them to the speech service and keep track of its jobs."""
+"""Jobs that find the recordings to transcribe and keep track of the speech service's jobs."""
 
 import logging
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkline.operators.calls import discovery, jobs, service
-from trunkline.operators.calls.discovery import DEFAULT_LOCATION, DEFAULT_SETTINGS, AudioLocation, RequestSettings
-from trunkline.operators.calls.jobs import MAX_WAIT
-from trunkline.operators.calls.service import Pacing, SpeechService
+from trunkline.operators.calls import discovery, jobs
+from trunkline.operators.calls.discovery import (
+    DEFAULT_LOCATION,
+    DEFAULT_SETTINGS,
+    AudioLocation,
+    RequestSettings,
+)
+from trunkline.operators.calls.jobs import ALLOWED_ATTEMPTS, MAX_WAIT
 from trunkline.plans import AS_OF
+from trunkline.schemas import LEDGER
 from trunkline.sources.files import list_tree
 from trunkline.sources.inputs import read_optional_table, read_table
-from trunkline.sources.tables import Table, store, unique_label
-from trunkline.sources.workspace import output_folder
+from trunkline.sources.tables import store
 
 log = logging.getLogger(__name__)
 
 
+def read_listing(spark: SparkSession, data_dir: str, location: AudioLocation, tree: str | None) -> DataFrame:
+    """The object store's listing: that of a real folder ``tree`` if there is one, else the data folder's."""
+    if tree:
+        return list_tree(spark, tree, location.bucket, location.prefix)
+    return read_table(spark, data_dir, "bucket_objects")
+
+
 def audio_file_discovery(
     spark: SparkSession, data_dir: str, *, location: AudioLocation = DEFAULT_LOCATION, tree: str | None = None
 ) -> DataFrame:
     """All recordings under the prefix, from the store's listing or from a real folder ``tree``."""
-    if tree:
-        return discovery.audio_files(list_tree(spark, tree, location.bucket, location.prefix), location)
-    return discovery.audio_files(read_table(spark, data_dir, "bucket_objects"), location)
+    return discovery.audio_files(read_listing(spark, data_dir, location, tree), location)
 
 
 def unprocessed_audio_files(
@@ -34,7 +42,15 @@ def unprocessed_audio_files(
 ) -> DataFrame:
     """The work list: recordings that the ledger doesn't hold yet, which is all of them without a ledger."""
     files = audio_file_discovery(spark, data_dir, location=location, tree=tree)
-    return discovery.not_in_ledger(files, _ledger(spark, data_dir))
+    return discovery.absent_from(files, _ledger(spark, data_dir))
+
+
+def unsubmitted_audio_files(
+    spark: SparkSession, data_dir: str, *, location: AudioLocation = DEFAULT_LOCATION, tree: str | None = None
+) -> DataFrame:
+    """The work list that never pays twice: unprocessed recordings for which no job was ever accepted."""
+    files = unprocessed_audio_files(spark, data_dir, location=location, tree=tree)
+    return jobs.never_accepted(files, read_optional_table(spark, data_dir, "job_events"))
 
 
 def transcription_job_requests(
@@ -54,16 +70,23 @@ def recording_ledger_reconciliation(
     spark: SparkSession, data_dir: str, *, location: AudioLocation = DEFAULT_LOCATION
 ) -> DataFrame:
     """The object store against the ledger: recordings that are pending, transcribed, changed or gone."""
-    return discovery.reconcile(audio_file_discovery(spark, data_dir, location=location), _ledger(spark, data_dir))
+    files = audio_file_discovery(spark, data_dir, location=location)
+    return discovery.reconcile(files, _ledger(spark, data_dir))
 
 
-def transcription_job_outcomes(spark: SparkSession, data_dir: str, *, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+def transcription_job_outcomes(
+    spark: SparkSession, data_dir: str, *, max_wait: timedelta = MAX_WAIT
+) -> DataFrame:
     """Every submitted job, settled as completed, failed, timed out or refused."""
     return jobs.settle(read_table(spark, data_dir, "job_events"), max_wait)
 
 
 def transcription_retry_list(
-    spark: SparkSession, data_dir: str, *, allowed_attempts: int = 3, max_wait: timedelta = MAX_WAIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    allowed_attempts: int = ALLOWED_ATTEMPTS,
+    max_wait: timedelta = MAX_WAIT,
 ) -> DataFrame:
     """The recordings whose every attempt failed, and whether each may be tried again."""
     events = read_table(spark, data_dir, "job_events")
@@ -74,41 +97,19 @@ def transcription_job_monitor(
     spark: SparkSession, data_dir: str, *, least_completed_share: float = 0.8, max_wait: timedelta = MAX_WAIT
 ) -> DataFrame:
     """The service's outcomes and waiting times by day, with an alert when too few jobs complete."""
-    return jobs.daily_health(transcription_job_outcomes(spark, data_dir, max_wait=max_wait), least_completed_share)
+    settled = transcription_job_outcomes(spark, data_dir, max_wait=max_wait)
+    return jobs.daily_health(settled, least_completed_share)
 
 
 def transcription_job_cleanup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Which completed jobs still take up the service's quota, and which deletions succeeded or failed."""
     events = read_table(spark, data_dir, "job_events")
     states = store(jobs.cleanup_states(events, _ledger(spark, data_dir)), "job_cleanup", output)
-    totals = (F.count_if(F.col("cleanup_state") == state) for state in ("deleted", "delete_failed", "to_delete"))
-    log.info("%d jobs are deleted, %d could not be, %d are still to delete", *states.agg(*totals).first())
+    state = F.col("cleanup_state")
+    totals = states.agg(*(F.count_if(state == name) for name in ("deleted", "delete_failed", "to_delete")))
+    log.info("%d jobs are deleted, %d could not be, %d are still to delete", *totals.first())
     return states
 
 
-def submit_requests(
-    requests: DataFrame, connect: Callable[[], SpeechService], pacing: Pacing, output: str | None = None
-) -> DataFrame:
-    """Have the service work through ``transcription_job_requests`` and return each job's outcome.
-
-    Every answer is appended to the table ``job_events`` under ``output``, which the ingest can read.
-    """
-    answers = service.transcribe(discovery.with_distinct_job_names(requests), connect, pacing)
-    return jobs.settle(_log_answers(answers, "submit", output), pacing.max_wait)
-
-
-def delete_ingested_jobs(
-    states: DataFrame, connect: Callable[[], SpeechService], pacing: Pacing, output: str | None = None
-) -> DataFrame:
-    """Delete the jobs of ``transcription_job_cleanup`` whose result is in the ledger; log and return the answers."""
-    deletable = states.where(F.col("in_ledger") & (F.col("cleanup_state") != "deleted"))
-    return _log_answers(service.delete_jobs(deletable, connect, pacing), "delete", output)
-
-
-def _log_answers(answers: DataFrame, purpose: str, output: str | None) -> DataFrame:
-    spark = answers.sparkSession
-    return Table(spark, f"{output_folder(spark, output)}/job_events").append(answers, unique_label(purpose))
-
-
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_optional_table(spark, data_dir, "raw_transcriptions")
+    return read_optional_table(spark, data_dir, LEDGER)

@@ -1,4 +1,4 @@
-"""A recovery drill: shows, on a copy of the ledger and on the real storage, that the ingest survives a stop."""
+"""A recovery drill: shows on the real storage, with a copy of the ledger, that the ingest survives a stop."""
 
 from contextlib import suppress
 from datetime import datetime
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from trunkline.operators.calls.discovery import DEFAULT_LOCATION, AudioLocation
 from trunkline.operators.rows import union_all
 from trunkline.plans import AS_OF
-from trunkline.plans.ingest import LEDGER, Ingest
-from trunkline.schemas import SCHEMAS
+from trunkline.plans.ingest import Ingest
+from trunkline.schemas import LEDGER, SCHEMAS
 from trunkline.sources.catalog import Schema
 from trunkline.sources.inputs import read_optional_table, read_tables
 from trunkline.sources.tables import SUCCESS_MARKER_OPTION, Load, Table
@@ -22,7 +22,7 @@ class RunStopped(Exception):
 
 
 class _StoppingLedger(Table):
-    """Ends the run at the worst moment: the new ledger files are in place, but the load is not committed."""
+    """Ends the run at the worst moment: the new ledger files are in place, but not yet committed."""
 
     def _write(self, rows: DataFrame, load: Load) -> None:
         rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(self.path_of(load))
@@ -62,5 +62,7 @@ def transcription_scheduled_restart(
     restarted.run(*inputs, run_time)
 
     ledger = restarted.schema.table(LEDGER, SCHEMAS[LEDGER])
-    by_run = union_all(ledger.read_loads([load]).withColumn("run", F.lit(run)) for run, load in enumerate(ledger.loads()))
+    by_run = union_all(
+        ledger.read_loads([load]).withColumn("run", F.lit(run)) for run, load in enumerate(ledger.loads())
+    )
     return by_run.groupBy("job_name").agg(F.count("*").alias("ledger_rows"), F.min("run").alias("first_run"))

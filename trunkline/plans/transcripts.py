@@ -10,7 +10,7 @@ from trunkline.functions.times import timestamp_literal
 from trunkline.operators.calls import results, transcripts
 from trunkline.operators.calls.discovery import DEFAULT_SETTINGS
 from trunkline.plans import AS_OF
-from trunkline.plans.ingest import LEDGER
+from trunkline.schemas import LEDGER
 from trunkline.sources.files import read_landed_files
 from trunkline.sources.inputs import read_table
 from trunkline.sources.tables import KeyedTable, Table, store, unique_label
@@ -24,17 +24,21 @@ def transcript_documents_parse(
 ) -> DataFrame:
     """Parse every result document into its transcript and counts, and quarantine the unusable ones."""
     folder = output_folder(spark, output)
-    parsed = store(results.parse_results(read_table(spark, data_dir, "bucket_objects"), bucket), "parsed_documents", folder)
-    rejected = parsed.where(F.col("parse_status") != PARSED_OK).select("file_key", "parse_status", "rejected_body")
-    store(rejected.toDF("file_key", "reason", "body"), "quarantined_documents", folder)
+    objects = read_table(spark, data_dir, "bucket_objects")
+    parsed = store(results.parse_results(objects, bucket), "parsed_documents", folder)
+    rejected = parsed.where(F.col("parse_status") != PARSED_OK).select(
+        "file_key", F.col("parse_status").alias("reason"), F.col("rejected_body").alias("body")
+    )
+    store(rejected, "quarantined_documents", folder)
     return parsed.drop("rejected_body")
 
 
-def load_result_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Read a tree of result files, one document each, and store the paths of the invalid ones."""
+def load_result_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Read a folder tree of result files, one document each, and store the paths of the invalid ones."""
     folder = output_folder(spark, output)
-    files = store(results.parse_landed_files(read_landed_files(spark, root)), "result_files", folder)
-    store(files.where(~F.col("is_valid")).select("path", "landed_date", "content_bytes"), "invalid_files", folder)
+    files = store(results.parse_landed_files(read_landed_files(spark, data_dir)), "result_files", folder)
+    invalid = files.where(~F.col("is_valid")).select("path", "landed_date", "content_bytes")
+    store(invalid, "invalid_files", folder)
     return files.drop("path")
 
 
@@ -42,7 +46,8 @@ def call_transcripts_build(
     spark: SparkSession, data_dir: str, *, run_time: datetime = AS_OF, output: str | None = None
 ) -> DataFrame:
     """Rebuild the call table from the ledger, with the speaker segments taken out of each document."""
-    return store(transcripts.call_transcripts(read_table(spark, data_dir, LEDGER), run_time), "call_transcripts", output)
+    calls = transcripts.call_transcripts(read_table(spark, data_dir, LEDGER), run_time)
+    return store(calls, "call_transcripts", output)
 
 
 def speaker_utterances_build(
@@ -51,12 +56,12 @@ def speaker_utterances_build(
     """Rebuild the call table and from it the utterance table, one row per speaker segment, in call order."""
     folder = output_folder(spark, output)
     calls = call_transcripts_build(spark, data_dir, run_time=run_time, output=folder)
-    return store(transcripts.in_storage_order(transcripts.utterances(calls)), "speaker_utterances", folder)
+    return store(transcripts.ordered_utterances(calls), "speaker_utterances", folder)
 
 
 def call_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, speaker labels, mean utterance length, audio minutes and the latest transcription."""
-    calls = transcripts.call_transcripts(read_table(spark, data_dir, LEDGER), AS_OF)
+    calls = transcripts.call_transcripts(read_table(spark, data_dir, LEDGER), AS_OF, with_items=False)
     return transcripts.summary_statistics(transcripts.utterances(calls))
 
 
@@ -73,8 +78,7 @@ def ledger_append_new_column(
     The old rows are not rewritten. Each run time appends once.
     """
     ledger = Table(spark, f"{output_folder(spark, output)}/{LEDGER}")
-    if not ledger.loads():
-        ledger.replace(read_table(spark, data_dir, LEDGER), "adopted")
+    ledger.start_from(read_table(spark, data_dir, LEDGER))
     batch = results.language_tagged_rows(read_table(spark, data_dir, "bucket_objects"), bucket, run_time)
     ledger.append(batch, f"backfill-{run_time:%Y%m%dT%H%M%S}")
     return ledger.read().select(

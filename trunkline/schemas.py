@@ -46,6 +46,9 @@ SCHEMAS = {
         logged_at timestamp_ntz, input_tokens int, output_tokens int""",
 }
 
+# The table to which every ingest run appends its transcripts.
+LEDGER = "raw_transcriptions"
+
 CUSTOMER_TABLES = (
     "customers",
     "accounts",

@@ -1,18 +1,28 @@
-"""Folder trees as sources: listing recordings and reading landed result documents."""
+"""Files as sources: listing recordings, and reading result documents from a tree or by address."""
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from http.client import HTTPException
 from itertools import batched, count
+from urllib.parse import quote
+from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.sources.tables import Table
 from trunkline.sources.workspace import new_folder
 
+# The code travels with the task, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _ENTRY = "file_key string, is_folder boolean, size_bytes bigint, last_modified timestamp_ntz"
 _ENTRIES_PER_BATCH = 10_000
+_DOCUMENTS_PER_BATCH = 64
+_TIMEOUT_SECONDS = 60
 
 
 def list_tree(spark: SparkSession, root: str, bucket: str, prefix: str = "") -> DataFrame:
@@ -67,3 +77,35 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.file_size").alias("content_bytes"),
         F.col("value").alias("content"),
     )
+
+
+def read_uri(uri: str) -> str:
+    """The UTF-8 text at a web address, or at the unescaped address of any store that pyarrow can open."""
+    if uri.startswith(("https://", "http://")):
+        with urlopen(uri, timeout=_TIMEOUT_SECONDS) as response:
+            return response.read().decode()
+    files, path = fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    with files.open_input_stream(path) as file:
+        return file.read().decode()
+
+
+def download(jobs: DataFrame, read: Callable[[str], str] = read_uri) -> DataFrame:
+    """Fetch the ``body`` at each distinct ``transcript_uri`` on the executors; it is null if that fails."""
+
+    def body_at(uri: str) -> str | None:
+        try:
+            return read(uri)
+        except (OSError, ValueError, HTTPException):
+            return None
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = (uri for batch in batches for uri in batch["transcript_uri"].to_pylist())
+        for uris in batched(wanted, _DOCUMENTS_PER_BATCH):
+            bodies = pa.array([body_at(uri) for uri in uris], pa.string())
+            yield pa.record_batch({"transcript_uri": list(uris), "body": bodies})
+
+    # Addresses are so small that Spark would leave a few tasks to do all the waiting.
+    tasks = jobs.sparkSession.sparkContext.defaultParallelism
+    addresses = jobs.where(F.col("transcript_uri") != "").select("transcript_uri").distinct()
+    spread = addresses.repartition(tasks, "transcript_uri")
+    return spread.mapInArrow(fetch, "transcript_uri string, body string")

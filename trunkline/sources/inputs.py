@@ -1,21 +1,29 @@
-"""Input tables: a data folder holds each as ``NAME.parquet``, one file or a folder of files."""
+"""Input tables, read with their declared schemas.
+
+A data folder holds each table as ``NAME.parquet``, one file or a folder of files. The output folder of an
+earlier job serves as a data folder too, so that jobs can be chained.
+"""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from trunkline.operators.rows import no_rows
 from trunkline.schemas import CUSTOMER_TABLES, SCHEMAS
+from trunkline.sources.folders import Folder
+from trunkline.sources.tables import Table
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the data folder keeps the named table."""
-    return f"{data_dir}/{name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where the data folder keeps the rows of the named table."""
+    plain = [f"{data_dir}/{name}.parquet"]
+    if Folder(spark, data_dir).holds(f"{name}.parquet"):
+        return plain
+    return Table(spark, f"{data_dir}/{name}").paths() or plain
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -36,9 +44,3 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return no_rows(spark, SCHEMAS[name])
-
-
-def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so that joins against it vanish from the plan."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)

@@ -3,12 +3,15 @@
 Each write, a *load*, goes to a new numbered subfolder and counts only once Spark has put its
 ``_SUCCESS`` marker there. Nothing is overwritten, renamed or deleted, so this is safe on object
 stores too. A table takes one writer at a time.
+
+Plain Parquet has no atomic replace, append or upsert, and this is the least that restartable jobs need
+on top of it. Where a table format with transactions is at hand, these two classes are what it replaces.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trunkline.operators.ranking import latest_per_key
+from trunkline.operators.rows import no_rows
+from trunkline.session import run_together
 from trunkline.sources.folders import Folder
-from trunkline.sources.inputs import no_rows
 from trunkline.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -37,10 +41,12 @@ class Load:
 
     @property
     def name(self) -> str:
+        """The name of the load's folder."""
         return f"{self.number:010d}-{'full' if self.full else 'part'}-{self.label}"
 
     @classmethod
     def named(cls, name: str) -> "Load":
+        """The load that a folder of this name holds."""
         if not (match := _LOAD_NAME.fullmatch(name)):
             raise ValueError(f"{name!r} does not name a load of a table")
         return cls(int(match[1]), match[2] == "full", match[3])
@@ -71,6 +77,10 @@ class Table:
         """The folder that holds a load's files."""
         return f"{self._folder.uri}/{load.name}"
 
+    def paths(self) -> list[str]:
+        """The folders of the loads that make up the table now; none if it has never been written."""
+        return [self.path_of(load) for load in self.loads()]
+
     def read(self) -> DataFrame:
         """The table's rows as of this call; later loads don't change the returned frame."""
         return self.read_loads(self.loads())
@@ -90,6 +100,11 @@ class Table:
         """Make ``rows`` the table's whole content and return them as stored."""
         return self._load(rows, True, label)
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's content unless it has been written before."""
+        if not self.loads():
+            self.replace(rows, "initial")
+
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` once per label, and return the rows stored under it.
 
@@ -98,11 +113,17 @@ class Table:
         earlier = self._labelled(label)
         return self.read_loads(earlier[-1:]) if earlier else self._load(rows, False, label)
 
+    def compact(self) -> DataFrame:
+        """Store the current rows as one full load, so that reading is a plain scan of one folder again."""
+        return self.replace(self.read(), "compacted")
+
     def has_load(self, label: str) -> bool:
         """Whether a load of that label has ever finished."""
         return bool(self._labelled(label))
 
-    def follow(self, source: "Table", derive: Callable[[DataFrame], DataFrame], rebuild: bool = False) -> None:
+    def follow(
+        self, source: "Table", derive: Callable[[DataFrame], DataFrame], rebuild: bool = False
+    ) -> None:
         """Bring a table that is derived row by row from ``source`` up to date.
 
         Only the source's new loads are read, unless it was replaced or ``rebuild`` is set. A load's
@@ -139,10 +160,11 @@ class KeyedTable(Table):
     """A table with one row per key, in which an upsert writes only the rows that change.
 
     Changes are resolved on reading: the row that is greatest in ``newest_by`` wins, and among equals
-    the one written last. Run ``compact`` now and then to fold them into a plain table.
+    the one written last. The table compacts itself once ``MAX_OPEN_LOADS`` have piled up.
     """
 
     DELETED = "is_deleted"
+    MAX_OPEN_LOADS = 100
     _LOAD_NO = "load_no"
 
     def __init__(
@@ -158,6 +180,8 @@ class KeyedTable(Table):
 
         ``changes`` holds one row per key. A row whose optional ``is_deleted`` is true removes its key.
         """
+        if len(self.loads()) >= self.MAX_OPEN_LOADS:
+            self.compact()
         return self.append(changes, label)
 
     def read(self) -> DataFrame:
@@ -175,10 +199,6 @@ class KeyedTable(Table):
             rows = rows.join(changed, same_key, "left_anti").unionByName(alive)
         return rows.select(*self._columns)
 
-    def compact(self) -> DataFrame:
-        """Store the current rows as one full load, so that reading is a plain scan again."""
-        return self.replace(self.read())
-
     def _write(self, rows: DataFrame, load: Load) -> None:
         super()._write(rows.withColumn(self._LOAD_NO, F.lit(load.number).cast("bigint")), load)
 
@@ -194,3 +214,11 @@ def store(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
     path = f"{output_folder(spark, output)}/{name}"
     log.info("writing %s", path)
     return Table(spark, path).replace(rows)
+
+
+def store_all(
+    spark: SparkSession, tables: Mapping[str, DataFrame], output: str | None = None
+) -> dict[str, DataFrame]:
+    """``store`` several tables in one output folder at the same time."""
+    folder = output_folder(spark, output)
+    return run_together(spark, lambda name, rows: store(rows, name, folder), tables)

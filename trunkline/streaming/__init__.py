@@ -2,7 +2,7 @@
 
 Each comes in two forms. A builder such as ``usage_summary`` takes streaming DataFrames from any source
 and returns a ``StreamJob`` to start. A function such as ``stream_usage_summary_upsert`` takes a data
-folder, replays its table through that job in several batches and returns the final table.
+folder, runs its table through that job in several batches and returns the final table.
 
 The ``sql`` folder states, in DuckDB's SQL, what the job of each file's name returns.
 """

@@ -2,18 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions.gateway import DEFAULT_POLICY, Policy, call_tokens
 from trunkline.functions.times import epoch_micros, interval, minute_number, minute_start
-from trunkline.operators.lookup import lookup
-from trunkline.operators.ranking import first_per_key
+from trunkline.operators.lookup import lookup, prefiltered
 from trunkline.operators.rows import union_all
+from trunkline.session import cached
 from trunkline.sources.inputs import read_table
 from trunkline.sources.tables import KeyedTable, Table
 from trunkline.sources.workspace import output_folder
-from trunkline.streaming.feeds import Replay, replay
+from trunkline.streaming.feeds import OrderedReplay, backfill, table_feed
 from trunkline.streaming.runner import StreamJob
 
 ALLOWED_DELAY = timedelta(minutes=10)
@@ -21,14 +21,15 @@ SPELL_GAP = timedelta(minutes=5)
 
 _MINUTES = "minute bigint, endpoint_id bigint, minute_start timestamp_ntz, calls bigint, tokens bigint"
 _SPELLS = """
-    last_minute bigint, endpoint_id bigint, requester string, first_call timestamp_ntz, last_call timestamp_ntz,
-    calls bigint"""
+    last_minute bigint, endpoint_id bigint, requester string, first_call timestamp_ntz,
+    last_call timestamp_ntz, calls bigint"""
 _CALLER = ["endpoint_id", "requester"]
 _SPELL_KEY = ["last_minute", *_CALLER, "first_call"]
+_UNUSED_BY_ALERTS = ("logged_at", "input_tokens", "output_tokens")
 
 
 def minute_counts(calls: DataFrame, folder: str, allowed_delay: timedelta = ALLOWED_DELAY) -> StreamJob:
-    """Count calls and tokens into the table ``calls_per_minute``; calls logged too late go to ``late_calls``.
+    """Count calls and tokens into the table ``calls_per_minute``; those logged late go to ``late_calls``.
 
     The log has to arrive in the order of ``logged_at``, give or take the allowed delay. A repeat shares its
     original's ``logged_at``, so ids can be forgotten once the log has moved on, and the state stays bounded.
@@ -42,25 +43,14 @@ def minute_counts(calls: DataFrame, folder: str, allowed_delay: timedelta = ALLO
         .dropDuplicates(["request_id", "log_time"])
         .drop("log_time")
     )
-    made = F.col("request_time")
-    is_late = F.col("logged_at") > made + interval(allowed_delay)
-
-    def add_to_minutes(batch: DataFrame, label: str) -> DataFrame:
-        late_calls.append(batch.where(is_late), label)
-        fresh = batch.where(~is_late).select(
-            minute_number(made).alias("minute"),
-            "endpoint_id",
-            minute_start(made).alias("minute_start"),
-            F.lit(1).alias("calls"),
-            call_tokens().alias("tokens"),
-            F.lit(True).alias("fresh"),
-        )
-        recent = minutes.read().where(F.col("minute") >= fresh.agg(F.min("minute")).first()[0])
-        totals = union_all([fresh, recent]).groupBy("minute", "endpoint_id", "minute_start")
-        summed = totals.agg(F.sum("calls").alias("calls"), F.sum("tokens").alias("tokens"), F.bool_or("fresh").alias("fresh"))
-        return summed.where("fresh").drop("fresh")
+    is_late = F.col("logged_at") > F.col("request_time") + interval(allowed_delay)
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            late_calls.append(batch.where(is_late), label)
+            minutes.upsert(_raised_minutes(batch.where(~is_late), minutes.read()), label)
 
-    return StreamJob(distinct, folder, minutes, (add_to_minutes,))
+    return StreamJob(distinct, folder, minutes, write_batch, [late_calls])
 
 
 def blocked_call_alerts(
@@ -81,64 +71,109 @@ def blocked_call_alerts(
     spells = KeyedTable(spark, f"{folder}/call_spells", _SPELLS, _SPELL_KEY)
     alerts = KeyedTable(spark, f"{folder}/blocked_call_alerts", _SPELLS, _SPELL_KEY)
     blocked = endpoints.where(policy.is_unapproved()).select("endpoint_id")
-    distinct = calls.select("request_id", *_CALLER, "request_time").dropDuplicates(["request_id"])
+    candidates = prefiltered(calls, blocked, "endpoint_id").select("request_id", *_CALLER, "request_time")
 
-    def add_to_spells(batch: DataFrame, label: str) -> DataFrame:
-        reach = batch.agg(minute_number(F.min("request_time") - interval(gap))).first()[0]
-        bursts = _bursts(lookup(batch, blocked, "endpoint_id", "left_semi"), gap)
-        changes = spells.upsert(_merge(bursts, spells.read().where(F.col("last_minute") >= reach), gap), label)
-        return changes.where(F.col("calls") >= least_calls)
+    def write_batch(batch: DataFrame, label: str) -> None:
+        with cached(_bursts(batch, gap)) as bursts:
+            reach = bursts.agg(minute_number(F.min("first_call") - interval(gap))).first()[0]
+            within_reach = spells.read().where(F.col("last_minute") >= reach)
+            refused = lookup(bursts, blocked, "endpoint_id", "left_semi", spread_by="first_call")
+            changes = spells.upsert(_merge(refused, within_reach, gap), label)
+        alerts.upsert(changes.where(F.col("calls") >= least_calls), label)
 
-    return StreamJob(distinct, folder, alerts, (add_to_spells,))
+    return StreamJob(candidates.dropDuplicates(["request_id"]), folder, alerts, write_batch, [spells])
 
 
 def stream_calls_per_minute(
     spark: SparkSession, data_dir: str, *, allowed_delay: timedelta = ALLOWED_DELAY, output: str | None = None
 ) -> DataFrame:
-    """Replay the call log through ``minute_counts``."""
+    """Stream the call log into a table of calls and tokens per endpoint and minute, late calls aside."""
     folder = output_folder(spark, output)
-    calls = Replay(read_table(spark, data_dir, "endpoint_calls"), f"{folder}/call_feed", "logged_at")
-    return replay(minute_counts(calls.stream(), folder, allowed_delay), calls).drop("minute")
+    replay = OrderedReplay(read_table(spark, data_dir, "endpoint_calls"), f"{folder}/call_feed", "logged_at")
+    return replay.run(minute_counts(replay.feed.stream(), folder, allowed_delay)).drop("minute")
 
 
 def stream_blocked_call_alerts(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, output: str | None = None
 ) -> DataFrame:
-    """Replay the call log through ``blocked_call_alerts``."""
+    """Stream the call log into a table of alerts, one for each spell of calls to a blocked model."""
     folder = output_folder(spark, output)
-    calls = Replay(read_table(spark, data_dir, "endpoint_calls"), f"{folder}/call_feed", "logged_at")
+    calls = table_feed(spark, data_dir, "endpoint_calls", folder, without=_UNUSED_BY_ALERTS)
     endpoints = read_table(spark, data_dir, "serving_endpoints")
-    return replay(blocked_call_alerts(calls.stream(), endpoints, folder, policy), calls).drop("last_minute")
+    return backfill(blocked_call_alerts(calls.stream(), endpoints, folder, policy), calls).drop("last_minute")
+
+
+def _raised_minutes(calls: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new totals of the minutes that the calls fall into. Only the recent stored minutes are read."""
+    made = F.col("request_time")
+    additions = calls.select(
+        minute_number(made).alias("minute"),
+        "endpoint_id",
+        made.alias("minute_start"),
+        F.lit(1).alias("calls"),
+        call_tokens().alias("tokens"),
+        F.lit(True).alias("raised"),
+    )
+    recent = stored.where(F.col("minute") >= calls.agg(minute_number(F.min(made))).first()[0])
+    return (
+        union_all([additions, recent])
+        .groupBy("minute", "endpoint_id")
+        .agg(
+            minute_start(F.min("minute_start")).alias("minute_start"),
+            F.sum("calls").alias("calls"),
+            F.sum("tokens").alias("tokens"),
+            F.bool_or("raised").alias("raised"),
+        )
+        .where("raised")
+        .drop("raised")
+    )
 
 
 def _bursts(calls: DataFrame, gap: timedelta) -> DataFrame:
-    """Calls within one slot of the gap's length belong to one spell, so even the busiest caller has few rows."""
+    """Calls in one slot of the gap's length belong to one spell, so even the busiest caller has few rows."""
     slot = F.floor(epoch_micros(F.col("request_time")) / (gap // timedelta(microseconds=1)))
     return (
         calls.groupBy(*_CALLER, slot.alias("slot"))
-        .agg(F.min("request_time").alias("first_call"), F.max("request_time").alias("last_call"), F.count("*").alias("calls"))
+        .agg(
+            F.min("request_time").alias("first_call"),
+            F.max("request_time").alias("last_call"),
+            F.count("*").alias("calls"),
+        )
         .drop("slot")
     )
 
 
 def _merge(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
-    """The changes to the stored spells: each spell that gains a burst, and the removal of those it absorbs."""
+    """The changes to the stored spells: each spell that gains a burst, and the end of those it absorbs."""
     in_order = Window.partitionBy(*_CALLER).orderBy("first_call")
     reached = F.max("last_call").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_stored = F.col("last_minute").isNotNull()
+    in_spell = Window.partitionBy(*_CALLER, "spell")
+    first, last = F.min("first_call").over(in_spell), F.max("last_call").over(in_spell)
     pieces = (
         union_all([bursts, stored])
-        .withColumn("starts", F.col("first_call") > reached + interval(gap))
+        .withColumn("starts", reached.isNull() | (F.col("first_call") > reached + interval(gap)))
         .withColumn("spell", F.count_if("starts").over(in_order))
-        .withColumn("grows", F.bool_or(~is_stored).over(Window.partitionBy(*_CALLER, "spell")))
-        .where("grows")
+        .withColumns(
+            {
+                "grows": F.bool_or(~is_stored).over(in_spell),
+                "whole": _spell(first, last, F.sum("calls").over(in_spell), deleted=False),
+            }
+        )
     )
-    merged = pieces.groupBy(*_CALLER, "spell").agg(
-        F.min("first_call").alias("first_call"),
-        F.max("last_call").alias("last_call"),
-        F.sum("calls").alias("calls"),
-        minute_number(F.max("last_call")).alias("last_minute"),
-        F.lit(False).alias(KeyedTable.DELETED),
+    # A spell is written by its first piece. A stored piece is removed unless the spell keeps its key.
+    own = _spell(F.col("first_call"), F.col("last_call"), F.col("calls"), deleted=True)
+    whole = F.col("whole")
+    moves = (own["first_call"] != whole["first_call"]) | (own["last_minute"] != whole["last_minute"])
+    changes = F.array(F.when(F.col("starts"), whole), F.when(is_stored & moves, own))
+    return pieces.where("grows").select(*_CALLER, F.inline(F.array_compact(changes)))
+
+
+def _spell(first_call: Column, last_call: Column, calls: Column, deleted: bool) -> Column:
+    return F.struct(
+        minute_number(last_call).alias("last_minute"),
+        first_call.alias("first_call"),
+        last_call.alias("last_call"),
+        calls.alias("calls"),
+        F.lit(deleted).alias(KeyedTable.DELETED),
     )
-    absorbed = pieces.where(is_stored).withColumn(KeyedTable.DELETED, F.lit(True)).select(merged.columns)
-    return first_per_key(merged.union(absorbed), _SPELL_KEY, [KeyedTable.DELETED]).drop("spell")

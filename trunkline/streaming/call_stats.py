@@ -9,10 +9,10 @@ from trunkline.functions.times import date_literal
 from trunkline.operators.calls.results import with_document
 from trunkline.operators.ranking import latest_per_key
 from trunkline.operators.rows import union_all
-from trunkline.sources.inputs import read_table
+from trunkline.schemas import LEDGER
 from trunkline.sources.tables import KeyedTable
 from trunkline.sources.workspace import output_folder
-from trunkline.streaming.feeds import Replay, replay
+from trunkline.streaming.feeds import backfill, table_feed
 from trunkline.streaming.runner import StreamJob
 
 # What a live recogniser sends: its latest guess at one segment of a call, until the final one.
@@ -34,36 +34,11 @@ def daily_call_stats(ledger_rows: DataFrame, folder: str) -> StreamJob:
     calls = KeyedTable(spark, f"{folder}/call_figures", _CALL_FIGURES, ["call_date", "job_name"])
     days = KeyedTable(spark, f"{folder}/daily_call_stats", _DAILY_FIGURES, ["call_date"])
 
-    segments, day = F.col("segments"), F.col("transcription_timestamp").cast("date")
-    seconds = documents.exact_sum(F.transform(segments, lambda segment: segment["end"] - segment["start"]))
-    figures = F.struct("ingestion_timestamp", day.alias("day"), length(segments).alias("utterances"), seconds.alias("seconds"))
-    latest = (
-        with_document(ledger_rows.where(day.isNotNull()), "transcript_json", documents.SEGMENT_SPANS)
-        .withColumn("segments", documents.sound_segments(F.col("document")))
-        .select("job_name", figures.alias("figures"))
-        .groupBy("job_name")
-        .agg(F.max("figures").alias("latest"), F.collect_set("figures.day").alias("dates"))
-    )
-
-    def sum_touched_dates(batch: DataFrame, label: str) -> DataFrame:
-        moves = batch.withColumn("call_date", F.explode("dates")).select(
-            "call_date",
-            "job_name",
-            "latest.utterances",
-            "latest.seconds",
-            (F.col("call_date") != F.col("latest.day")).alias(KeyedTable.DELETED),
-        )
-        touched = calls.upsert(moves, label).select("call_date").distinct()
-        on_those_dates = F.col("call_date").isin([date_literal(row.call_date) for row in touched.collect()])
-        totals = union_all([calls.read().where(on_those_dates), touched]).groupBy("call_date")
-        return totals.agg(
-            F.count("job_name").alias("calls"),
-            F.sum("utterances").alias("utterances"),
-            (F.sum("seconds").cast("double") / 60).alias("audio_minutes"),
-            (F.count("job_name") == 0).alias(KeyedTable.DELETED),
-        )
+    def write_batch(changed_calls: DataFrame, label: str) -> None:
+        moved = calls.upsert(_moves(changed_calls), label)
+        days.upsert(_daily_totals(calls.read(), moved.select("call_date").distinct()), label)
 
-    return StreamJob(latest, folder, days, (sum_touched_dates,), "update")
+    return StreamJob(_latest_figures(ledger_rows), folder, days, write_batch, [calls], "update")
 
 
 def live_transcripts(live_results: DataFrame, folder: str) -> StreamJob:
@@ -73,12 +48,64 @@ def live_transcripts(live_results: DataFrame, folder: str) -> StreamJob:
     order they arrive. The table itself settles that, so the stream needs no state.
     """
     segment, best = ["call_id", "segment_no"], ["is_final", "revision"]
-    table = KeyedTable(live_results.sparkSession, f"{folder}/live_segments", LIVE_RESULTS, segment, newest_by=best)
-    return StreamJob(live_results, folder, table, (lambda batch, _: latest_per_key(batch, segment, best),))
+    spark = live_results.sparkSession
+    table = KeyedTable(spark, f"{folder}/live_segments", LIVE_RESULTS, segment, newest_by=best)
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        table.upsert(latest_per_key(batch, segment, best), label)
+
+    return StreamJob(live_results, folder, table, write_batch)
 
 
 def stream_daily_call_stats(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Replay the ledger through ``daily_call_stats``."""
+    """Stream the ledger into a table of daily call statistics, in which a reloaded call counts once."""
     folder = output_folder(spark, output)
-    ledger = Replay(read_table(spark, data_dir, "raw_transcriptions"), f"{folder}/ledger_feed", "ingestion_timestamp")
-    return replay(daily_call_stats(ledger.stream(), folder), ledger)
+    ledger = table_feed(spark, data_dir, LEDGER, folder)
+    return backfill(daily_call_stats(ledger.stream(), folder), ledger)
+
+
+def _latest_figures(ledger_rows: DataFrame) -> DataFrame:
+    segments, day = F.col("segments"), F.col("transcription_timestamp").cast("date")
+    durations = F.transform(segments, lambda segment: segment["end"] - segment["start"])
+    figures = F.struct(
+        "ingestion_timestamp",
+        day.alias("day"),
+        length(segments).alias("utterances"),
+        documents.exact_sum(durations).alias("seconds"),
+    )
+    return (
+        with_document(ledger_rows.where(day.isNotNull()), "transcript_json", documents.SEGMENT_SPANS)
+        .withColumn("segments", documents.sound_segments(F.col("document")))
+        .select("job_name", figures.alias("figures"))
+        .groupBy("job_name")
+        .agg(F.max("figures").alias("latest"), F.collect_set("figures.day").alias("dates"))
+    )
+
+
+def _moves(changed_calls: DataFrame) -> DataFrame:
+    """Each call's figures under its current date, and their removal from its earlier dates."""
+    return changed_calls.withColumn("call_date", F.explode("dates")).select(
+        "call_date",
+        "job_name",
+        "latest.utterances",
+        "latest.seconds",
+        (F.col("call_date") != F.col("latest.day")).alias(KeyedTable.DELETED),
+    )
+
+
+def _daily_totals(calls: DataFrame, dates: DataFrame) -> DataFrame:
+    """The figures of the given dates; a date that has lost its last call is removed.
+
+    The calendar bounds the number of dates, and as literals they let the scan skip all other days.
+    """
+    on_those_dates = F.col("call_date").isin([date_literal(row.call_date) for row in dates.collect()])
+    return (
+        union_all([calls.where(on_those_dates), dates])
+        .groupBy("call_date")
+        .agg(
+            F.count("job_name").alias("calls"),
+            F.sum("utterances").alias("utterances"),
+            (F.sum("seconds").cast("double") / 60).alias("audio_minutes"),
+            (F.count("job_name") == 0).alias(KeyedTable.DELETED),
+        )
+    )

@@ -1,75 +1,124 @@
-"""Folders of arriving files as streams, and replaying a stored table through one, as for a backfill."""
+"""Folders of arriving files as streams, and running a stored table through a stream, as for a backfill."""
 
 import math
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trunkline.functions.arrays import count_leading
 from trunkline.functions.times import minute_number
+from trunkline.operators.rows import no_rows
 from trunkline.operators.sizing import estimated_bytes
 from trunkline.sources.folders import Folder
+from trunkline.sources.inputs import read_table, table_paths
 from trunkline.streaming.runner import StreamJob
 
-LEAST_DELIVERIES = 3
+LEAST_BATCHES = 3
+_FILES_PER_CORE = 4
+_MAX_ROWS_PER_FILE = 250_000
 _BYTES_PER_TASK = 256 * 1024**2
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 
+
+@dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files of a declared schema keep arriving, at any depth."""
+    """A folder into which Parquet files of a declared schema keep arriving."""
+
+    spark: SparkSession
+    path: str
+    schema: str | StructType
+    files_per_batch: int | None = None
+    in_subfolders: bool = False
+
+    def stream(self) -> DataFrame:
+        """The arriving rows, oldest file first."""
+        return self.spark.readStream.schema(self.schema).load(
+            self.path,
+            "parquet",
+            maxFileAge=_ANY_AGE,
+            recursiveFileLookup=self.in_subfolders,
+            **({"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}),
+        )
+
+    def read(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the feed's files or folders, read again."""
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+
+
+def table_feed(
+    spark: SparkSession, data_dir: str, name: str, folder: str, without: Sequence[str] = ()
+) -> Feed:
+    """A data folder's table, less the columns ``without``, as a feed that takes several batches.
+
+    The table is read where it lies. Only one with too few files to make several batches of is first split
+    into smaller files under ``folder``.
+    """
+    rows = read_table(spark, data_dir, name).drop(*without)
+    path, *more_paths = table_paths(spark, data_dir, name)
+    if more_paths or len(rows.inputFiles()) < LEAST_BATCHES:
+        path = f"{folder}/{name}_feed"
+        rows_per_file = min(_MAX_ROWS_PER_FILE, math.ceil(rows.count() / LEAST_BATCHES))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    files_per_batch = min(files // LEAST_BATCHES, spark.sparkContext.defaultParallelism * _FILES_PER_CORE)
+    return Feed(spark, path, rows.schema, max(1, files_per_batch))
 
-    def stream(self, **options: object) -> DataFrame:
-        """The arriving rows. Options of Spark's file source, such as ``maxBytesPerTrigger``, are passed on."""
-        return self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options).parquet(self.path)
 
+def backfill(job: StreamJob, *feeds: Feed) -> DataFrame:
+    """Run a job over everything that its feeds hold, with state sized to them, and return its table."""
+    job.catch_up(max(_tasks_for(feed.read([feed.path])) for feed in feeds))
+    return job.table.read()
 
-class Replay(Feed):
-    """A feed that delivers a stored table in several parts.
 
-    With ``arrival``, a timestamp column, the parts follow its order. Without one the rows are dealt out
-    in turn. A large table gets as many parts as it takes to give each core one task's worth per batch.
+class OrderedReplay:
+    """Delivers a table to ``feed`` in the order of a timestamp column, for a stream with a watermark.
+
+    A stored table promises no order, so it is first written out in consecutive spans of time, each about one
+    task's worth for every core.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, arrival: str | None = None, deliveries: int | None = None):
+    def __init__(self, rows: DataFrame, folder: str, arrival: str, least_spans: int = LEAST_BATCHES):
         spark, run = rows.sparkSession, uuid.uuid4().hex
-        super().__init__(spark, f"{folder}/delivered", rows.schema)
-        cores = spark.sparkContext.defaultParallelism
-        self.tasks = max(cores, math.ceil(estimated_bytes(rows) / _BYTES_PER_TASK))
-        deliveries = deliveries or max(LEAST_DELIVERIES, math.ceil(self.tasks / cores))
-
+        self.feed = Feed(spark, f"{folder}/delivered", rows.schema, in_subfolders=True)
+        self._tasks = _tasks_for(rows)
         self._waiting = Folder(spark, f"{folder}/waiting/{run}")
-        self._delivered = Folder(spark, f"{self.path}/{run}")
+        self._delivered = Folder(spark, f"{self.feed.path}/{run}")
         self._delivered.create()
-        part = _by_arrival(rows, arrival, deliveries) if arrival else F.monotonically_increasing_id() % deliveries
-        rows.withColumn("delivery", part).write.partitionBy("delivery").parquet(self._waiting.uri)
+
+        minute = minute_number(F.col(arrival))
+        spans = max(least_spans, math.ceil(self._tasks / spark.sparkContext.defaultParallelism))
+        shares = [span / spans for span in range(1, spans + 1)]
+        last_minutes = rows.agg(F.percentile_approx(minute, shares, 100 * spans)).first()[0] or [0]
+        span = count_leading(F.lit(last_minutes), lambda last: last < minute)
+        rows.withColumn("span", span).write.partitionBy("span").parquet(self._waiting.uri)
 
     def deliver(self) -> bool:
-        """Let the next part arrive, all its files at once. Returns whether there was one."""
+        """Let the next span arrive. Returns whether there was one."""
         waiting = self._waiting.names()
         if waiting:
-            self._waiting.hand_over(min(waiting, key=lambda name: (len(name), name)), self._delivered)
+            earliest = min(waiting, key=lambda name: int(name.removeprefix("span=")))
+            self._waiting.hand_over(earliest, self._delivered)
         return bool(waiting)
 
+    def run(self, job: StreamJob) -> DataFrame:
+        """Run a job over all the spans and return its table.
 
-def replay(job: StreamJob, *feeds: Replay) -> DataFrame:
-    """Run a job over all the deliveries of its feeds, one batch each, and return its table.
-
-    The job stops after every delivery and resumes from its checkpoint, as it would on a schedule.
-    """
-    while any([feed.deliver() for feed in feeds]):
-        job.catch_up(max(feed.tasks for feed in feeds))
-    return job.table.read()
+        The job stops after every span and resumes from its checkpoint, so it never sees half of one.
+        """
+        while self.deliver():
+            job.catch_up(self._tasks)
+        return job.table.read()
 
 
-def _by_arrival(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    minute = minute_number(F.col(arrival))
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    last_minutes = rows.agg(F.percentile_approx(minute, shares, 100 * deliveries)).first()[0]
-    return count_leading(F.lit(last_minutes or [0]), lambda last: last < minute)
+def _tasks_for(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(estimated_bytes(rows) / _BYTES_PER_TASK))

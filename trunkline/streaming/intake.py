@@ -12,11 +12,12 @@ from trunkline.functions.times import interval, minute_number
 from trunkline.operators.calls import discovery, jobs, results
 from trunkline.operators.calls.discovery import DEFAULT_LOCATION, AudioLocation
 from trunkline.operators.calls.jobs import MAX_WAIT
-from trunkline.operators.ranking import first_per_key
-from trunkline.sources.inputs import read_optional_table, read_table
+from trunkline.schemas import LEDGER
+from trunkline.session import cached
+from trunkline.sources.inputs import read_optional_table
 from trunkline.sources.tables import KeyedTable, Table
 from trunkline.sources.workspace import output_folder
-from trunkline.streaming.feeds import Feed, Replay, replay
+from trunkline.streaming.feeds import Feed, backfill, table_feed
 from trunkline.streaming.runner import StreamJob
 
 _OUTCOMES = """
@@ -31,9 +32,10 @@ def audio_queue(
     objects: DataFrame, ledger: DataFrame, folder: str, location: AudioLocation = DEFAULT_LOCATION
 ) -> StreamJob:
     """Append each arriving recording that the ledger lacks to the table ``audio_queue``, once."""
-    unseen = discovery.not_in_ledger(discovery.audio_files(objects, location), ledger).dropDuplicates(["file_key"])
-    queued = unseen.withColumn("media_format", media_format(F.col("file_key")))
-    return StreamJob(queued, folder, Table(objects.sparkSession, f"{folder}/audio_queue", queued.schema))
+    pending = discovery.absent_from(discovery.audio_files(objects, location), ledger)
+    queued = pending.dropDuplicates(["file_key"]).withColumn("media_format", media_format(F.col("file_key")))
+    table = Table(objects.sparkSession, f"{folder}/audio_queue", queued.schema)
+    return StreamJob(queued, folder, table, table.append)
 
 
 def job_outcomes(events: DataFrame, folder: str, max_wait: timedelta = MAX_WAIT) -> StreamJob:
@@ -44,32 +46,24 @@ def job_outcomes(events: DataFrame, folder: str, max_wait: timedelta = MAX_WAIT)
     job's events are ever gathered into a list. A job reads as timed out until its verdict arrives.
     """
     spark = events.sparkSession
-    table = KeyedTable(spark, f"{folder}/job_outcomes", _OUTCOMES, ["job_name"])
-
     # A verdict counts twice: towards its job, where ``verdict_id`` is null, and by itself, for the log.
-    scopes = F.when(jobs.is_verdict(), F.array(F.lit(None), "event_id")).when(jobs.is_submit(), F.array(F.lit(None)))
+    scopes = F.when(jobs.is_verdict(), F.array(F.lit(None), "event_id")).otherwise(F.array(F.lit(None)))
     earliest = (
-        events.withColumn("verdict_id", F.explode(scopes))
+        events.where(jobs.is_submit() | jobs.is_verdict())
+        .withColumn("verdict_id", F.explode(scopes))
         .groupBy("job_name", "verdict_id")
         .agg(F.min(jobs.as_submit()).alias("submit"), F.min(jobs.as_verdict()).alias("verdict"))
+        .withColumn("minute", minute_number(F.col("verdict.event_time")))
     )
-    submitted, decided = F.col("submit.event_time"), F.col("verdict.event_time")
-    logged = ["job_name", "verdict", minute_number(decided).alias("minute")]
-    verdicts = Table(spark, f"{folder}/verdicts", earliest.select(*logged).schema)
+    log = Table(spark, f"{folder}/job_log", earliest.schema)
+    table = KeyedTable(spark, f"{folder}/job_outcomes", _OUTCOMES, ["job_name"])
 
-    def settle(batch: DataFrame, label: str) -> DataFrame:
-        verdicts.append(batch.where(F.col("verdict_id").isNotNull()).select(*logged), label)
-        paired = batch.where(submitted.isNotNull()).drop("verdict_id")
-        premature = (decided < submitted).eqNullSafe(True)
-        span = F.min(minute_number(submitted)), F.max(minute_number(submitted + interval(max_wait)))
-        first, last = paired.where(premature).agg(*span).first()
-        if first is not None:
-            candidates = verdicts.read().where(F.col("minute").between(first, last))
-            looked_up = jobs.with_next_verdict(paired.where(premature).drop("verdict"), candidates)
-            paired = paired.where(~premature).unionByName(looked_up)
-        return jobs.outcomes(paired, max_wait).drop("completion_time", "failure_reason")
+    def write_batch(batch: DataFrame, label: str) -> None:
+        changed = log.append(batch, label).where(F.col("submit").isNotNull())
+        paired = _without_premature_verdicts(changed.select("job_name", "submit", "verdict"), log, max_wait)
+        table.upsert(jobs.outcomes(paired, max_wait).drop("completion_time", "failure_reason"), label)
 
-    return StreamJob(earliest, folder, table, (settle,), "update")
+    return StreamJob(earliest, folder, table, write_batch, [log], "update")
 
 
 def transcript_landing(events: DataFrame, objects: Feed, folder: str) -> StreamJob:
@@ -80,52 +74,74 @@ def transcript_landing(events: DataFrame, objects: Feed, folder: str) -> StreamJ
     """
     spark = events.sparkSession
     landed = Table(spark, f"{folder}/landed_transcripts", _LANDED)
-    quarantine = Table(spark, f"{folder}/quarantined_documents")
+    quarantine = Table(spark, f"{folder}/quarantined_documents", results.REJECTED)
 
     completed = jobs.is_verdict() & (F.col("status") == jobs.COMPLETED) & (F.col("transcript_uri") != "")
     completions = events.where(completed).select("job_name", "transcript_uri").distinct()
     arrivals = results.with_uri(objects.stream()).select(
-        "transcript_uri", F.col("last_modified").alias("document_time"), F.col("_metadata.file_path").alias("feed_file")
+        "transcript_uri",
+        F.col("last_modified").alias("document_time"),
+        F.col("_metadata.file_path").alias("feed_file"),
     )
     pairs = completions.join(arrivals.dropDuplicates(["transcript_uri"]), "transcript_uri")
 
-    def fetch(batch: DataFrame, _: str) -> DataFrame:
-        # At most the feed's files, of which the file source keeps a list as it is.
-        files = [unquote(row.feed_file) for row in batch.select("feed_file").distinct().collect()]
-        delivered = first_per_key(spark.read.schema(objects.schema).parquet(*files), ["bucket", "file_key"], ["last_modified"])
-        return results.fetch_transcripts(batch, delivered)
-
-    def sort_out(fetched: DataFrame, label: str) -> DataFrame:
-        quarantine.append(results.rejected_rows(fetched), label)
-        usable = fetched.where(F.col("parse_status") == PARSED_OK).withColumnRenamed("body", "transcript_json")
-        return usable.drop("feed_file", "parse_status")
+    def write_batch(batch: DataFrame, label: str) -> None:
+        with cached(batch), cached(_with_documents(batch, objects)) as fetched:
+            quarantine.append(results.rejected_rows(fetched), label)
+            usable = fetched.where(F.col("parse_status") == PARSED_OK).drop("feed_file", "parse_status")
+            landed.append(usable.withColumnRenamed("body", "transcript_json"), label)
 
-    return StreamJob(pairs, folder, landed, (fetch, sort_out))
+    return StreamJob(pairs, folder, landed, write_batch, [quarantine])
 
 
 def stream_audio_intake(
-    spark: SparkSession, data_dir: str, *, location: AudioLocation = DEFAULT_LOCATION, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location: AudioLocation = DEFAULT_LOCATION,
+    output: str | None = None,
 ) -> DataFrame:
-    """Replay the object store's listing through ``audio_queue``."""
+    """Stream the object store's listing into a queue of the recordings that are still to be transcribed."""
     folder = output_folder(spark, output)
-    listing = read_table(spark, data_dir, "bucket_objects").drop("body")
-    objects = Replay(listing, f"{folder}/object_feed", "last_modified")
-    ledger = read_optional_table(spark, data_dir, "raw_transcriptions")
-    return replay(audio_queue(objects.stream(), ledger, folder, location), objects)
+    objects = table_feed(spark, data_dir, "bucket_objects", folder, without=["body"])
+    ledger = read_optional_table(spark, data_dir, LEDGER)
+    return backfill(audio_queue(objects.stream(), ledger, folder, location), objects)
 
 
 def stream_job_outcomes(
     spark: SparkSession, data_dir: str, *, max_wait: timedelta = MAX_WAIT, output: str | None = None
 ) -> DataFrame:
-    """Replay the status log through ``job_outcomes``."""
+    """Stream the status log into a live table of job outcomes, in place of a polling loop."""
     folder = output_folder(spark, output)
-    events = Replay(read_table(spark, data_dir, "job_events"), f"{folder}/event_feed", "event_time")
-    return replay(job_outcomes(events.stream(), folder, max_wait), events)
+    events = table_feed(spark, data_dir, "job_events", folder)
+    return backfill(job_outcomes(events.stream(), folder, max_wait), events)
 
 
 def stream_transcript_landing(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Replay the status log and the object store through ``transcript_landing``."""
+    """Stream the status log and the object store, and land each completed job's transcript once."""
     folder = output_folder(spark, output)
-    events = Replay(read_table(spark, data_dir, "job_events"), f"{folder}/event_feed", "event_time")
-    objects = Replay(read_table(spark, data_dir, "bucket_objects"), f"{folder}/object_feed", "last_modified")
-    return replay(transcript_landing(events.stream(), objects, folder), events, objects).drop("transcript_json")
+    events = table_feed(spark, data_dir, "job_events", folder)
+    objects = table_feed(spark, data_dir, "bucket_objects", folder)
+    landed = backfill(transcript_landing(events.stream(), objects, folder), events, objects)
+    return landed.drop("transcript_json")
+
+
+def _without_premature_verdicts(paired: DataFrame, log: Table, max_wait: timedelta) -> DataFrame:
+    """Replace each verdict that precedes its job's submission by the next one in the log, if any."""
+    submitted = F.col("submit.event_time")
+    is_premature = (F.col("verdict.event_time") < submitted).eqNullSafe(True)
+    premature = paired.where(is_premature).drop("verdict")
+    first, last = premature.agg(
+        minute_number(F.min(submitted)), minute_number(F.max(submitted) + interval(max_wait))
+    ).first()
+    if first is None:
+        return paired
+    verdicts = log.read().where(F.col("minute").between(first, last)).select("job_name", "verdict")
+    return paired.where(~is_premature).unionByName(jobs.with_next_verdict(premature, verdicts))
+
+
+def _with_documents(pairs: DataFrame, objects: Feed) -> DataFrame:
+    # At most the feed's files, of which the file source keeps a list as it is.
+    files = [unquote(row.feed_file) for row in pairs.select("feed_file").distinct().collect()]
+    bodies = results.stored_bodies(objects.read(files), pairs).dropDuplicates(["transcript_uri"])
+    return results.fetch_transcripts(pairs, bodies)

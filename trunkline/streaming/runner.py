@@ -5,17 +5,16 @@ label it has seen. Together they let a job be stopped at any point without losin
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trunkline.session import cached, session_settings
+from trunkline.session import session_settings
 from trunkline.sources.folders import Folder
 from trunkline.sources.tables import Table
 
-_ANY_PARTITIONS = 2**31 - 1
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State lives in RocksDB, off the heap, so that it may outgrow memory. The session's own settings win.
@@ -28,22 +27,28 @@ _STATE_SETTINGS = {
 }
 # On a mounted file system the default manager starts several shell commands for every file it writes.
 _MOUNTED_FOLDER_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
+# A stream copies the session's settings as it starts, so only one at a time may change them for that.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and the table that each of its batches is appended or upserted to.
+    """A stream and the stored table that it keeps current, with its checkpoint in ``folder``.
 
-    ``steps`` turn a batch into the rows for the table. Each gets the batch's label too, under which it may
-    write side tables, and a cached input, which it may read several times.
+    ``write_batch`` gets each batch and a label, under which it writes to ``table`` and any ``side_tables``.
+    Spark commits a batch's state as its partitions are computed, so it has to compute them all.
     """
 
     rows: DataFrame
     folder: str
     table: Table
-    steps: Sequence[Callable[[DataFrame, str], DataFrame]] = ()
+    write_batch: Callable[[DataFrame, str], object]
+    side_tables: Sequence[Table] = ()
     output_mode: str = "append"
 
     def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
@@ -54,30 +59,22 @@ class StreamJob:
         spark = self.rows.sparkSession
         checkpoint = Folder(spark, f"{self.folder}/checkpoint").uri
         defaults = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if checkpoint.startswith("file:") else {})
-        settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store)
         if trigger:
             writer = writer.trigger(**trigger)
-        with session_settings(spark, settings):
-            return writer.start(checkpointLocation=checkpoint)
+        with _STARTING:
+            unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+            with session_settings(spark, unset | partitions):
+                return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, state_partitions: int | None = None) -> None:
         """Work through everything that has arrived, then stop. Meant for scheduled runs."""
         self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        """Spark commits a batch's state as its partitions are computed, so every path computes them all."""
         label = f"batch-{number}"
-        if self.table.has_load(label):
+        if any(table.has_load(label) for table in (self.table, *self.side_tables)):
+            # A repeated batch skips the writes that it finished before, but its state is still to commit.
             batch.count()
-            return
-        # This merges no partitions. It drops an aggregate's sort order, with which Spark fails to cache a batch.
-        rows = batch.coalesce(_ANY_PARTITIONS)
-        with ExitStack() as caches:
-            for step in self.steps:
-                if not caches.enter_context(cached(rows)).count():
-                    return
-                rows = step(rows, label)
-            self.table.append(rows, label)
+        self.write_batch(batch, label)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.measures import mean
 from trunkline.operators.churn.views import USAGE_MEASURES
-from trunkline.sources.inputs import read_table
 from trunkline.sources.tables import KeyedTable
 from trunkline.sources.workspace import output_folder
-from trunkline.streaming.feeds import Replay, replay
+from trunkline.streaming.feeds import backfill, table_feed
 from trunkline.streaming.runner import StreamJob
 
 
@@ -27,12 +26,15 @@ def usage_summary(usage: DataFrame, folder: str) -> StreamJob:
             *(mean(measure).alias(f"avg_{measure}") for measure in USAGE_MEASURES),
         )
     )
-    table = KeyedTable(usage.sparkSession, f"{folder}/usage_summary", summaries.schema.toDDL(), ["customer_id"])
-    return StreamJob(summaries, folder, table, output_mode="update")
+    columns = summaries.schema.toDDL()
+    table = KeyedTable(usage.sparkSession, f"{folder}/usage_summary", columns, ["customer_id"])
+    return StreamJob(summaries, folder, table, table.upsert, output_mode="update")
 
 
-def stream_usage_summary_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Replay the usage records through ``usage_summary``."""
+def stream_usage_summary_upsert(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Stream the usage records into a table that keeps each customer's usage summary current."""
     folder = output_folder(spark, output)
-    usage = Replay(read_table(spark, data_dir, "usage_data"), f"{folder}/usage_feed")
-    return replay(usage_summary(usage.stream(), folder), usage)
+    usage = table_feed(spark, data_dir, "usage_data", folder)
+    return backfill(usage_summary(usage.stream(), folder), usage)
