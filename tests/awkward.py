@@ -23,29 +23,8 @@ AMOUNTS = [
     *map(Decimal, ("-12.50", "0.00", "0.01", "5.00", "5.01", "33.33", "100.00", "100.01", "48250.00")),
 ]
 FLAGS = [None, True, False]
-TIMES = [
-    "0",
-    "0.1",
-    "1",
-    "1.0",
-    "2.1",
-    "2.3",
-    "4.1",
-    "4.3",
-    "007",
-    "10",
-    "12.50",
-    "30",
-    "n/a",
-    "",
-    "12,5",
-    "-1",
-    "1e1",
-    ".5",
-    "3.",
-    "2\n",
-    None,
-]
+GOOD_TIMES = ["0", "0.1", "1", "1.0", "2.1", "2.3", "4.1", "4.3", "007", "10", "12.50", "30"]
+BAD_TIMES = ["n/a", "", "12,5", "-1", "1e1", ".5", "3.", "2\n", None]
 CONFIDENCES = ["0.6", "0.7", "0.8", "0.9", "0.70", "0", "1.0", "n/a", "", None]
 WORDS = ["Nodéa", "nodéa", "nodea", "box", "BOX", "ja", "請求", "", None]
 # Deliberately corrupted documents.
@@ -199,7 +178,7 @@ def _document(dice: _Dice) -> str:
         return dice.choice(BROKEN_DOCUMENTS)
 
     def span(**more):
-        times = TIMES if dice.random() < 0.3 else TIMES[:12]
+        times = GOOD_TIMES + BAD_TIMES if dice.random() < 0.3 else GOOD_TIMES
         return dice.sparse(start_time=dice.choice(times), end_time=dice.choice(times), **more)
 
     def alternatives():
@@ -243,10 +222,8 @@ def _call_tables(dice: _Dice) -> dict[str, list[dict]]:
         "notes.txt",
         "q&a+1%20.flac",
     ]
-    keys = [f"call-recordings/{team}/{name}" for team in "tuvwxyz" for name in names] + [
-        "voicemail/a.mp3",
-        "call-recordings.mp3",
-    ]
+    keys = [f"call-recordings/{team}/{name}" for team in "tuvwxyz" for name in names]
+    keys += ["voicemail/a.mp3", "call-recordings.mp3"]
     job_names = [f"job {number}" for number in range(120)]
     waits = [
         timedelta(microseconds=n)
@@ -254,9 +231,8 @@ def _call_tables(dice: _Dice) -> dict[str, list[dict]]:
     ]
 
     def some_time():
-        return dice.one(
-            START, START, datetime(2024, 10, 1), datetime(2024, 10, 20), datetime(2024, 10, 25)
-        ) + dice.choice(waits)
+        day = dice.one(START, START, datetime(2024, 10, 1), datetime(2024, 10, 20), datetime(2024, 10, 25))
+        return day + dice.choice(waits)
 
     def stored(bucket, key, body=None):
         return {
@@ -267,9 +243,8 @@ def _call_tables(dice: _Dice) -> dict[str, list[dict]]:
             "body": body,
         }
 
-    objects = [stored("audio.example", key) for key in keys] + [
-        stored("backup.example", key) for key in keys[:5]
-    ]
+    objects = [stored("audio.example", key) for key in keys]
+    objects += [stored("backup.example", key) for key in keys[:5]]
     objects += [
         stored("results.example", f"{job}.json", _document(dice) if dice.random() > 0.05 else None)
         for job in job_names[:110]
@@ -368,7 +343,7 @@ def _endpoint_tables(dice: _Dice) -> dict[str, list[dict]]:
         }
         for number in range(54)
     ]
-    calls = []
+    calls, delays = [], (0, 5, 600_000_000, 600_000_001, -7_200_000_000, 10**11)
     for request_id in dice.sample(range(-50, 9000), 1200):
         made = START + timedelta(
             minutes=dice.one(0, 0, 1, 5, 10, 15, 21, 26, 40, 70),
@@ -379,9 +354,7 @@ def _endpoint_tables(dice: _Dice) -> dict[str, list[dict]]:
             "endpoint_id": dice.skewed([0, 1, 1, *range(2, 20), 999]),
             "requester": dice.skewed(["svc", "ann", "Ann", "", None, f"visitor {request_id}"]),
             "request_time": made,
-            "logged_at": made + timedelta(
-                microseconds=dice.one(0, 5, 600_000_000, 600_000_001, -7_200_000_000, 10**11)
-            ),
+            "logged_at": made + timedelta(microseconds=dice.choice(delays)),
             "input_tokens": dice.one(None, -5, 0, 100, 100, 2500, 5000, 2**31 - 1),
             "output_tokens": dice.one(None, 0, 0, 2500),
         })

@@ -17,10 +17,10 @@ JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """One session for all tests. Its time zone has summer time, which no result may depend on."""
+    """One session for all tests. It tries a task twice, and no result may depend on its time zone."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,

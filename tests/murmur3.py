@@ -26,9 +26,8 @@ def _encode(value: int | str | date) -> bytes:
 
 def _hash(data: bytes, state: int) -> int:
     whole = len(data) - len(data) % 4
-    blocks = [data[at : at + 4] for at in range(0, whole, 4)] + [
-        data[at : at + 1] for at in range(whole, len(data))
-    ]
+    blocks = [data[at : at + 4] for at in range(0, whole, 4)]
+    blocks += [data[at : at + 1] for at in range(whole, len(data))]
     for block in blocks:
         word = int.from_bytes(block, "little", signed=True)
         state ^= _rotate(word * 0xCC9E2D51 & _MASK, 15) * 0x1B873593 & _MASK

@@ -86,9 +86,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
     expected = run_sql(sql, data_dir)
-    assert frame.schema.simpleString() == from_arrow_schema(
-        expected.schema, prefer_timestamp_ntz=True
-    ).simpleString()
+    expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert frame.schema.simpleString() == expected_schema.simpleString()
     assert_same_rows(rows_of(frame), expected.to_pylist())
 
 

@@ -30,9 +30,8 @@ def test_a_result_is_shown(run, awkward, capsys):
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, run, awkward, output):
     run("endpoint_policy_decisions", awkward, "--prefix", "ow", "--approved-names", "own", "--save", output)
-    assert tuples_of(
-        spark.read.parquet(output).where("is_foundation").select("name", "action").distinct()
-    ) == [("own", "KEEP")]
+    foundation = spark.read.parquet(output).where("is_foundation")
+    assert set(tuples_of(foundation, "name", "action")) == {("own", "KEEP")}
 
 
 def test_the_run_time_is_now_unless_given(spark, run, awkward, tmp_path):
@@ -47,11 +46,6 @@ def test_the_run_time_is_now_unless_given(spark, run, awkward, tmp_path):
 def test_a_client_is_named_by_module_and_attribute(spark, run, awkward, output):
     with pytest.raises(SystemExit):
         run("delete_ingested_jobs", awkward)
-    scripted = [
-        "--service",
-        "tests.test_services:ScriptedService",
-        "--clock",
-        "tests.test_services:SkippingClock",
-    ]
-    run("delete_ingested_jobs", awkward, *scripted, "--save", output)
+    service, clock = "tests.test_services:ScriptedService", "tests.test_services:SkippingClock"
+    run("delete_ingested_jobs", awkward, "--service", service, "--clock", clock, "--save", output)
     assert tuples_of(spark.read.parquet(output).select("status").distinct()) == [("DELETED",)]

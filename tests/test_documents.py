@@ -74,9 +74,8 @@ def test_statuses(spark):
 
 def test_plain_numbers(spark):
     unusable = ["", " 1", "1\n", "-1", "+1", "1.", ".5", "1,5", "1e3", "1d", "NaN", "١", None]
-    assert evaluate(
-        spark, ["0", "007", "12.50", *unusable], documents.plain_number
-    ) == [0, 7, 12.5] + [None] * len(unusable)
+    numbers = evaluate(spark, ["0", "007", "12.50", *unusable], documents.plain_number)
+    assert numbers == [0, 7, 12.5] + [None] * len(unusable)
 
 
 def test_media_formats(spark):

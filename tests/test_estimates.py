@@ -42,9 +42,8 @@ def test_latency_percentiles_are_within_one_percent_of_their_rank(spark, folder,
     groups = defaultdict(dict)
     for row in input_rows(folder, "network_quality"):
         if row["latency_ms"] is not None:
-            groups[
-                states.get(row["customer_id"]), row["measurement_date"].replace(day=1)
-            ][row["quality_id"]] = float(row["latency_ms"])
+            group = (states.get(row["customer_id"]), row["measurement_date"].replace(day=1))
+            groups[group][row["quality_id"]] = float(row["latency_ms"])
 
     rows = tuples_of(operations.network_percentiles_approx(spark, folder))
     assert len(rows) == len(groups)

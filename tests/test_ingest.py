@@ -69,18 +69,16 @@ def test_bad_documents_are_set_aside_once_and_their_files_stay_pending(spark, sm
 
     assert tuples_of(first) == [("good", "call-recordings/good.wav", "good.wav", "Hi.", NOON)]
     assert tuples_of(second) == []
-    assert tuples_of(
-        spark.table("twice.raw_transcriptions"), "transcript_json", "ingestion_timestamp"
-    ) == [(GOOD, AS_OF)]
+    ledger = spark.table("twice.raw_transcriptions")
+    assert tuples_of(ledger, "transcript_json", "ingestion_timestamp") == [(GOOD, AS_OF)]
     assert tuples_of(spark.table("twice.rejected_documents"), "job_name", "reason", "body") == [
         ("cut", "not_json_object", BODIES["cut"]),
         ("dead", "missing", None),
         ("lost", "unreadable", None),
         ("silent", "no_transcript", BODIES["silent"]),
     ]
-    assert tuples_of(
-        spark.table("twice.speaker_utterances"), "job_name", "duration_seconds"
-    ) == [("good", 6.0)]
+    utterances = spark.table("twice.speaker_utterances")
+    assert tuples_of(utterances, "job_name", "duration_seconds") == [("good", 6.0)]
 
 
 @pytest.mark.parametrize("stop_in", TABLES)
@@ -140,12 +138,7 @@ def test_a_missing_ledger_is_empty_but_a_damaged_one_is_an_error(spark, small):
 def test_utterances_are_stored_in_call_order(spark, test_data, output):
     built = transcripts.speaker_utterances_build(spark, str(test_data / "sf0.01"), output=output)
     on_disk = built.orderBy("_metadata.file_name", "_metadata.row_index")
-    keys = [
-        (row.job_name.encode(), row.start)
-        for row in on_disk.select(
-            "job_name", F.coalesce("start_time_seconds", F.lit(-1)).alias("start")
-        ).collect()
-    ]
+    keys = on_disk.select("job_name", F.coalesce("start_time_seconds", F.lit(-1))).collect()
     assert keys == sorted(keys)
 
 

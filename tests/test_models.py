@@ -30,10 +30,8 @@ def test_the_churn_model_ranks_held_out_customers(spark, test_data, output, scal
     assert area_under_roc(test) >= least_area
     assert training.churn_probability.mean() == pytest.approx(training.churned.mean(), abs=0.01)
     report = stored(result, output, "churn_model_report").first()
-    assert (report.test_rows, report.area_under_roc) == (
-        len(test),
-        pytest.approx(area_under_roc(test), abs=0.002),
-    )
+    assert report.test_rows == len(test)
+    assert report.area_under_roc == pytest.approx(area_under_roc(test), abs=0.002)
 
     reloaded = models.load_model(spark, output, "churn_model")
     assert_same_rows(
@@ -107,9 +105,8 @@ def test_refitted_weights_zero_the_gradient(spark, test_data, awkward, data, sou
     weights = np.log([row["odds_ratio"] for row in fitted])
     gradient, counts = weights.copy(), np.zeros(8)
     for account in (row for row in input_rows(folder, "accounts") if row["customer_id"] in left):
-        contract, tenure = account["contract_type"], np.nan if account["tenure_months"] is None else account[
-            "tenure_months"
-        ]
+        contract = account["contract_type"]
+        tenure = np.nan if account["tenure_months"] is None else account["tenure_months"]
         terms = np.array(
             [
                 1,
@@ -184,11 +181,8 @@ def test_as_many_segments_as_there_are_distinct_points_up_to_five(spark, data, m
         }
         for n, value in enumerate(minutes)
     ]
-    found = set(
-        tuples_of(
-            models.customer_usage_segments(spark, data.fill(usage_data=usage)), "avg_voice_minutes", "segment"
-        )
-    )
+    segmented = models.customer_usage_segments(spark, data.fill(usage_data=usage))
+    found = set(tuples_of(segmented, "avg_voice_minutes", "segment"))
     assert len(found) == len(set(minutes))
     assert {segment for _, segment in found} == set(range(min(5, len(found))))
 
@@ -207,9 +201,8 @@ def test_the_sentiment_model_labels_held_out_calls(spark, test_data, output):
 
     # A made-up later call.
     later = spark.sql("SELECT 'Awful, I am fed up and want to cancel.' AS transcript_text")
-    assert sentiment.predict(
-        models.load_model(spark, output, "sentiment_model"), later
-    ).first().predicted_sentiment == "negative"
+    reloaded = models.load_model(spark, output, "sentiment_model")
+    assert sentiment.predict(reloaded, later).first().predicted_sentiment == "negative"
 
 
 @pytest.mark.parametrize(

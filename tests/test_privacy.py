@@ -165,9 +165,8 @@ def test_no_introduced_name_or_address_survives_in_the_sample_calls(spark, test_
         (job, text and re.sub(r"\d+ \S+ Lane", "[ADDRESS]", re.sub(personal, "[NAME]", text)))
         for job, text in latest_texts(folder).items()
     ]
-    assert tuples_of(
-        conversations.transcript_name_redaction(spark, folder), "job_name", "redacted_text"
-    ) == expected
+    result = conversations.transcript_name_redaction(spark, folder)
+    assert tuples_of(result, "job_name", "redacted_text") == expected
 
 
 def test_anonymising_masks_and_redacts(spark, data):

@@ -1,6 +1,7 @@
 """The operators that deal with skew return what the plain Spark forms return, and really split hot keys."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from trunkline.operators.lookup import hot_key_shares, lookup, prefiltered
 from trunkline.operators.ordered import Ordering, following_min, row_numbers, running_sum
 from trunkline.operators.ranking import latest_per_key, nearest_rank, with_cumulative_counts
 from trunkline.session import session_settings
+from trunkline.sources.tables import store
 
 ROWS = 60_000
 
@@ -128,6 +130,22 @@ def test_a_lookup_refuses_joins_that_salting_would_change(facts):
         lookup(facts, facts, "key", "full", spread_by="id")
 
 
+def test_tasks_that_fail_halfway_and_run_again_change_nothing(spark, facts, no_broadcast):
+    def fail_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionAbortedError
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_the_first_attempt, rows.schema)
+
+    dimension = spark.range(700).toDF("key")
+    joined = lookup(flaky(facts), dimension, "key", spread_by="id", skewed_like=facts)
+    numbered = store(flaky(row_numbers(flaky(joined), Ordering.of(facts, ["id"], ["key"]), "n")), "numbered")
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    assert tuples_of(numbered, "id", "n") == tuples_of(facts.join(dimension, "key").select("id", plain))
+
+
 def test_hot_keys(facts):
     assert hot_key_shares(facts, "key", 0.1) == pytest.approx({0: 1 / 3, None: 1 / 6}, abs=0.06)
     assert hot_key_shares(facts.limit(0), "key", 0.1) == {}
@@ -146,9 +164,8 @@ def test_the_latest_row_is_picked_before_the_shuffle(facts):
 )
 def test_nearest_rank(spark, percent, expected):
     histogram = spark.sql("VALUES (0, 10, 5), (0, 20, 4), (0, 30, 1), (0, NULL, 99) AS t(key, value, n)")
-    assert with_cumulative_counts(
-        histogram, ["key"], "value", "n"
-    ).agg(nearest_rank("value", percent)).first()[0] == expected
+    cumulative = with_cumulative_counts(histogram, ["key"], "value", "n")
+    assert tuples_of(cumulative.agg(nearest_rank("value", percent))) == [(expected,)]
 
 
 def test_binary_search_for_every_length_and_position(spark):

@@ -107,12 +107,10 @@ def test_every_kind_of_answer_is_logged_and_settled(submit):
     ]
     assert [event["event_type"] for event in log_of("refused")] == ["submit"]
     assert [event["event_type"] for event in log_of("unreachable")] == ["retry", "retry", "retry", "submit"]
-    assert [
-        (b["event_time"] - a["event_time"]).seconds for a, b in pairwise(log_of("unreachable"))
-    ] == [2, 4, 8]
-    assert timedelta(minutes=29) < log_of("stuck")[-1]["event_time"] - outcomes["stuck"][
-        "submit_time"
-    ] < timedelta(minutes=30)
+    tried_at = [event["event_time"] for event in log_of("unreachable")]
+    assert [(later - earlier).seconds for earlier, later in pairwise(tried_at)] == [2, 4, 8]
+    waited = log_of("stuck")[-1]["event_time"] - outcomes["stuck"]["submit_time"]
+    assert timedelta(minutes=29) < waited < timedelta(minutes=30)
     assert len({event["event_id"] for event in events}) == len(events)
 
 

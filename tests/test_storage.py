@@ -213,9 +213,8 @@ def test_landed_files_are_read_whole_and_broken_ones_recorded(spark, tmp_path, o
         (date(2024, 10, 2), 30, False, None, None),
         (date(2024, 10, 3), 2, True, None, None),
     ]
-    assert [
-        Path(path).name for (path,) in tuples_of(stored(read, output, "invalid_files"), "path")
-    ] == ["cut.json"]
+    invalid = tuples_of(stored(read, output, "invalid_files"), "path")
+    assert [Path(path).name for (path,) in invalid] == ["cut.json"]
 
 
 def test_each_address_is_downloaded_once_and_a_failure_stops_nothing(spark, tmp_path):

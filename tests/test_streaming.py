@@ -15,6 +15,7 @@ from trunkline.sources.tables import Table
 from trunkline.specs import expected_sql
 from trunkline.streaming import call_log, call_stats, intake, usage
 from trunkline.streaming.feeds import Feed, OrderedReplay
+from trunkline.streaming.repeats import fold_copies
 
 SQL = expected_sql()
 NOON = datetime(2024, 10, 30, 12)
@@ -101,6 +102,13 @@ def test_disorder_a_stop_after_every_write_and_a_full_redelivery(spark, awkward,
     assert_matches_sql(job.table.read().drop(*helpers), SQL[name], awkward)
 
 
+def test_a_flood_of_copies_is_folded_before_the_shuffle(spark):
+    flooded = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS id", "'a' AS text")
+    folded = tuples_of(fold_copies(flooded))
+    assert set(folded) == set(tuples_of(flooded))
+    assert folded.count((None, "a")) < 10
+
+
 def test_late_events_correct_an_outcome(spark, tmp_path, output):
     def event(minutes, event_type, status):
         return {
@@ -166,9 +174,8 @@ def test_final_segments_replace_partial_ones_in_any_order(spark, tmp_path, outpu
     # Made-up output of a recogniser.
     feed = empty_feed(spark, tmp_path / "feed", call_stats.LIVE_RESULTS)
     job = call_stats.live_transcripts(feed.stream(), output)
-    assert tuples_of(
-        run_batch(job, feed, heard(1, 2, "good mor"), heard(1, 1, "good")), "text"
-    ) == [("good mor",)]
+    partial = run_batch(job, feed, heard(1, 2, "good mor"), heard(1, 1, "good"))
+    assert tuples_of(partial, "text") == [("good mor",)]
     run_batch(job, feed, heard(1, 3, "good morning", is_final=True), heard(2, 1, "hel"))
     job.table.compact()
     table = run_batch(job, feed, heard(1, 4, "a straggler"), heard(2, 2, "hello"))
@@ -195,11 +202,8 @@ def test_the_minute_counts_forget_old_request_ids(spark, awkward, output):
     try:
         while replay.deliver():
             query.processAllAvailable()
-        assert sum(
-            progress.stateOperators[0].numRowsRemoved
-            for progress in query.recentProgress
-            if progress.stateOperators
-        ) > 0
+        states = [state for progress in query.recentProgress for state in progress.stateOperators]
+        assert sum(state.numRowsRemoved for state in states) > 0
     finally:
         query.stop()
 

@@ -19,6 +19,7 @@ from trunkline.operators.synthetic.tables import NameLists
 from trunkline.plans import churn, dataset
 from trunkline.schemas import CUSTOMER_TABLES
 from trunkline.sources.catalog import Schema
+from trunkline.sources.inputs import read_table
 
 
 def numbered(folder):
@@ -144,6 +145,8 @@ def test_tickets(spark, folder):
 
 
 def test_payments(spark, folder):
+    methods = ["Credit Card"] * 40 + ["Bank Transfer"] * 30 + ["Electronic Check"] * 30
+
     def payments(customer_id, number):
         for step in range(7 + absolute_hash(number, 51) % 18):
             paid = day(absolute_hash(number, 50) % 300 + 30 * step)
@@ -157,9 +160,7 @@ def test_payments(spark, folder):
                 "payment_status": "Failed" if failed else "Success",
                 "late_payment": late,
                 "days_late": late * (1 + draw(4) % 30),
-                "payment_method": (
-                    ["Credit Card"] * 4 + ["Bank Transfer"] * 3 + ["Electronic Check"] * 3
-                )[draw(5) % 100 // 10],
+                "payment_method": methods[draw(5) % 100],
             }
 
     expected = with_ids(
@@ -211,15 +212,16 @@ def test_churn_labels(spark, folder):
 
 
 @pytest.mark.parametrize("table", CUSTOMER_TABLES)
-def test_no_customers_give_no_rows(spark, data, table):
-    assert getattr(dataset, f"generate_{table}")(spark, data.path).count() == 0
+def test_no_customers_give_no_rows_of_the_declared_types(spark, data, table):
+    generated = getattr(dataset, f"generate_{table}")(spark, data.path)
+    assert generated.count() == 0
+    assert generated.drop("churn_probability_score").dtypes == read_table(spark, data.path, table).dtypes
 
 
 def test_name_lists_are_parameters(spark, awkward):
     names = NameLists(states=Weighted(4, {"North": 100, "Nowhere": 0}))
-    assert tuples_of(
-        dataset.generate_customers(spark, awkward, names=names).select("state").distinct()
-    ) == [("North",)]
+    customers = dataset.generate_customers(spark, awkward, names=names)
+    assert set(tuples_of(customers, "state")) == {("North",)}
 
 
 def test_weights_must_be_percentages():
@@ -239,9 +241,8 @@ def test_long_ids_are_not_cut(spark):
 def test_the_least_hash_value_draws_without_overflow(spark):
     key = -1_923_787_498
     assert absolute_hash(key, 1) == 2**31
-    assert tuples_of(
-        spark.range(key, key + 1).select(Draws(F.col("id").cast("int")).below(1, 100))
-    ) == [(48,)]
+    draw = Draws(F.col("id").cast("int")).below(1, 100)
+    assert tuples_of(spark.range(key, key + 1).select(draw)) == [(48,)]
 
 
 def test_observed_shares_are_exact_and_near_the_intended_ones(spark, test_data):
@@ -273,9 +274,8 @@ def test_observed_shares_are_exact_and_near_the_intended_ones(spark, test_data):
 
 
 def test_shares_of_no_customers(spark, data):
-    assert tuples_of(
-        dataset.generated_share_check(spark, data.path), "customers", "observed_share"
-    ) == [(0, None)] * 10
+    shares = dataset.generated_share_check(spark, data.path)
+    assert tuples_of(shares, "customers", "observed_share") == [(0, None)] * 10
 
 
 def expected_sizes(count):

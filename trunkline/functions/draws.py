@@ -4,6 +4,7 @@ A draw is a hash of the row's keys and a salt. It is the same however the rows a
 however often a task runs, and draws with different salts are independent.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -71,8 +72,8 @@ class Weighted:
 
     def pick(self, draws: Draws) -> Column:
         """Each row's label."""
-        slots = F.concat(*(F.array_repeat(F.lit(label), weight) for label, weight in self.weights.items()))
-        return F.get(slots, draws.below(self.salt, 100))
+        slots = [label for label, weight in self.weights.items() for _ in range(weight)]
+        return F.get(F.from_json(F.lit(json.dumps(slots)), "array<string>"), draws.below(self.salt, 100))
 
     def shares(self) -> dict[str, Fraction]:
         """The share of the rows that each label is meant to get."""

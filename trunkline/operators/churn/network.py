@@ -117,7 +117,7 @@ def _sums_and_counts(*readings: str) -> list[Column]:
 
 def _pooled_mean(reading: str, over: WindowSpec | None = None) -> Column:
     """A reading's mean from the ``_sums_and_counts`` of finer groups, as an aggregate or over a window."""
-    total, count = F.sum(f"sum_{reading}"), F.sum(f"count_{reading}")
+    total, count = F.sum(F.col(f"sum_{reading}").cast("double")), F.sum(f"count_{reading}")
     return ratio(total, count) if over is None else ratio(total.over(over), count.over(over))
 
 

@@ -22,6 +22,7 @@ from trunkline.functions.measures import or_zero
 
 ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 50_000
+_SMALL_BLOCK_ROWS = 50_000
 _SAMPLES_PER_BLOCK = 200
 _MAX_SAMPLES = 1_000_000
 _BLOCK = "_block"
@@ -62,8 +63,7 @@ class Ordering:
         """
         keys = rows.select(*group_by, *order_by)
         total = keys.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        blocks = min(MAX_BLOCKS, max(cores, math.ceil(total / rows_per_block)))
+        blocks = _block_count(total, rows_per_block, rows.sparkSession.sparkContext.defaultParallelism)
         samples = min(total, _MAX_SAMPLES, blocks * _SAMPLES_PER_BLOCK)
         sample = _sorted_sample(keys, group_by, samples / max(total, 1))
 
@@ -88,18 +88,15 @@ class Ordering:
             has_crowded_key,
         )
 
-    def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Shuffle the rows into one partition per block.
-
-        A row's block is the number of cuts at or before it. A binary search finds it one bit at a time.
-        """
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block, the number of cuts at or before it. A binary search finds it bit by bit."""
         key, block = F.struct(*self.group_by, *self.order_by), F.col(_BLOCK)
         rows = rows.withColumn(_BLOCK, F.lit(0))
         for bit in reversed(range(len(self.cuts).bit_length())):
             midpoints = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
             midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.key_type)), block)
             rows = rows.withColumn(_BLOCK, 2 * block + F.when(midpoint <= key, 1).otherwise(0))
-        return rows.repartitionById(len(self.cuts) + 1, _BLOCK)
+        return rows
 
 
 def row_numbers(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
@@ -128,7 +125,14 @@ def _running(
 ) -> DataFrame:
     piece = [*ordering.group_by, _BLOCK]
     in_piece = Window.partitionBy(*piece).orderBy(*map(direction, ordering.order_by))
-    placed = _placed(rows, ordering, in_piece)
+
+    # No cut can part copies, so a crowd of them has to be folded before it meets in one block.
+    folds_first = ordering.drop_copies and ordering.has_crowded_key
+    counted = ordering.with_block(rows.distinct() if folds_first else rows)
+    placed = counted.repartitionById(len(ordering.cuts) + 1, _BLOCK)
+    if ordering.drop_copies and not folds_first:
+        counted = placed = _first_of_equals(placed, in_piece)
+
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within_pieces = placed.withColumn(name, aggregate(value).over(so_far))
     if not ordering.split_groups:
@@ -138,7 +142,7 @@ def _running(
     carry = aggregate(F.col("_total")).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
     # Every piece of a split group borders on a cut, so there are at most 2 * MAX_BLOCKS carries.
     carries = (
-        placed.where(_group_hash(ordering.group_by).isin(sorted(ordering.split_groups)))
+        counted.where(_group_hash(ordering.group_by).isin(sorted(ordering.split_groups)))
         .groupBy(*piece)
         .agg(aggregate(value).alias("_total"))
         .select(F.struct(*piece).alias("_piece"), carry.alias("_carry"))
@@ -147,15 +151,15 @@ def _running(
     return carried.select(*rows.columns, add_carry(F.col(name), F.col("_carry")).alias(name))
 
 
-def _placed(rows: DataFrame, ordering: Ordering, in_piece: WindowSpec) -> DataFrame:
-    """The rows in their blocks, without copies if those are to be dropped."""
-    if not ordering.drop_copies:
-        return ordering.in_blocks(rows)
-    if ordering.has_crowded_key:
-        # No cut can part copies, so that many of them have to be folded before they meet in one block.
-        return ordering.in_blocks(rows.distinct())
-    is_original = F.row_number().over(in_piece) == F.rank().over(in_piece)
-    return ordering.in_blocks(rows).withColumn("_original", is_original).where("_original").drop("_original")
+def _first_of_equals(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
+def _block_count(rows: int, rows_per_block: int, cores: int) -> int:
+    """Given enough rows each core gets up to four blocks, so that even one split group keeps all busy."""
+    for_balance = min(4 * cores, rows // _SMALL_BLOCK_ROWS)
+    return min(MAX_BLOCKS, max(cores, for_balance, math.ceil(rows / rows_per_block)))
 
 
 def _sorted_sample(keys: DataFrame, group_by: Sequence[str], fraction: float) -> pa.Table:

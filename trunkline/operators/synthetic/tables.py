@@ -4,6 +4,7 @@ Every value is a draw, so a table is the same on every run and every cluster. Th
 is its salt; salts and ranges define the dataset.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -158,28 +159,26 @@ def churn_labels(account_rows: DataFrame, scorecard: Scorecard = CHURN_SCORECARD
     return _table(
         with_customer_number(account_rows).withColumn("churn_probability_score", scorecard.score()),
         SCHEMAS["churn_labels"] + ", churn_probability_score decimal(21,2)",
-        churned=left,
+        churned=left.cast("int"),
         churn_date=F.when(left, _CUSTOMER.day_before(71, LABEL_DAY, days=180)),
         churn_reason=F.when(left, choices.CHURN_REASONS.pick(_CUSTOMER)),
     )
 
 
-def whole_dataset(numbered: DataFrame, names: NameLists = DEFAULT_NAMES) -> dict[str, DataFrame]:
-    """All seven tables by name. None reads or joins another, so they can be written at the same time."""
+def generators(numbered: DataFrame, names: NameLists = DEFAULT_NAMES) -> dict[str, Callable[[], DataFrame]]:
+    """What generates each of the seven tables. None reads or joins another, so all can run at once."""
     population = Population.of(numbered)
-    account_rows = accounts(numbered)
     return {
-        "customers": customers(numbered, names),
-        "accounts": account_rows,
-        "usage_data": usage_data(population),
-        "support_tickets": support_tickets(population),
-        "billing_payments": billing_payments(population),
-        "network_quality": network_quality(population),
-        "churn_labels": churn_labels(account_rows),
+        "customers": lambda: customers(numbered, names),
+        "accounts": lambda: accounts(numbered),
+        "usage_data": lambda: usage_data(population),
+        "support_tickets": lambda: support_tickets(population),
+        "billing_payments": lambda: billing_payments(population),
+        "network_quality": lambda: network_quality(population),
+        "churn_labels": lambda: churn_labels(accounts(numbered)),
     }
 
 
 def _table(rows: DataFrame, schema: str, **drawn: Column) -> DataFrame:
     """Select the schema's columns with their declared types; those not drawn come from ``rows``."""
-    fields = StructType.fromDDL(schema)
-    return rows.select(*(drawn.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in fields))
+    return rows.withColumns(drawn).to(StructType.fromDDL(schema))

@@ -29,8 +29,8 @@ def build_dataset(schema: Schema, customers: int, names: NameLists = DEFAULT_NAM
     Running it again, also after a stop halfway, leaves the same tables.
     """
     schema.drop(tables=CUSTOMER_TABLES, views=reversed(views.VIEWS))
-    generated = tables.whole_dataset(numbered_customers(schema.spark, customers), names)
-    stored = run_together(schema.spark, schema.replace_table, generated)
+    generators = tables.generators(numbered_customers(schema.spark, customers), names)
+    stored = run_together(schema.spark, lambda name, make: schema.replace_table(name, make()), generators)
     publish_views(schema)
 
     churn = rates.overall_rate(stored["churn_labels"]).first()

@@ -150,6 +150,8 @@ class Table:
         if not _LOAD_NAME.fullmatch(load.name):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-', unlike {label!r}")
         self._write(rows, load)
+        if not self._finished(load):
+            raise OSError(f"the output committer left no _SUCCESS marker in {self.path_of(load)}")
         return self.spark.read.schema(rows.schema).parquet(self.path_of(load))
 
     def _write(self, rows: DataFrame, load: Load) -> None:

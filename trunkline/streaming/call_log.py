@@ -14,6 +14,7 @@ from trunkline.sources.inputs import read_table
 from trunkline.sources.tables import KeyedTable, Table
 from trunkline.sources.workspace import output_folder
 from trunkline.streaming.feeds import OrderedReplay, backfill, table_feed
+from trunkline.streaming.repeats import fold_copies
 from trunkline.streaming.runner import StreamJob
 
 ALLOWED_DELAY = timedelta(minutes=10)
@@ -38,7 +39,8 @@ def minute_counts(calls: DataFrame, folder: str, allowed_delay: timedelta = ALLO
     minutes = KeyedTable(spark, f"{folder}/calls_per_minute", _MINUTES, ["minute", "endpoint_id"])
     late_calls = Table(spark, f"{folder}/late_calls", calls.schema)
     distinct = (
-        calls.withColumn("log_time", F.timestamp_micros(epoch_micros(F.col("logged_at"))))
+        fold_copies(calls)
+        .withColumn("log_time", F.timestamp_micros(epoch_micros(F.col("logged_at"))))
         .withWatermark("log_time", f"{int(allowed_delay.total_seconds()) + 1} seconds")
         .dropDuplicates(["request_id", "log_time"])
         .drop("log_time")
@@ -72,6 +74,7 @@ def blocked_call_alerts(
     alerts = KeyedTable(spark, f"{folder}/blocked_call_alerts", _SPELLS, _SPELL_KEY)
     blocked = endpoints.where(policy.is_unapproved()).select("endpoint_id")
     candidates = prefiltered(calls, blocked, "endpoint_id").select("request_id", *_CALLER, "request_time")
+    distinct = fold_copies(candidates).dropDuplicates(["request_id"])
 
     def write_batch(batch: DataFrame, label: str) -> None:
         with cached(_bursts(batch, gap)) as bursts:
@@ -81,7 +84,7 @@ def blocked_call_alerts(
             changes = spells.upsert(_merge(refused, within_reach, gap), label)
         alerts.upsert(changes.where(F.col("calls") >= least_calls), label)
 
-    return StreamJob(candidates.dropDuplicates(["request_id"]), folder, alerts, write_batch, [spells])
+    return StreamJob(distinct, folder, alerts, write_batch, [spells])
 
 
 def stream_calls_per_minute(

@@ -17,9 +17,10 @@ from trunkline.sources.folders import Folder
 from trunkline.sources.inputs import read_table, table_paths
 from trunkline.streaming.runner import StreamJob
 
-LEAST_BATCHES = 3
+# How many batches a small table is streamed in. A large one takes more.
+BATCHES = 3
 _FILES_PER_CORE = 4
-_MAX_ROWS_PER_FILE = 250_000
+_WORTH_A_CORE_BYTES = 1024**2
 _BYTES_PER_TASK = 256 * 1024**2
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -63,14 +64,15 @@ def table_feed(
     """
     rows = read_table(spark, data_dir, name).drop(*without)
     path, *more_paths = table_paths(spark, data_dir, name)
-    if more_paths or len(rows.inputFiles()) < LEAST_BATCHES:
+    cores = spark.sparkContext.defaultParallelism
+    if more_paths or len(rows.inputFiles()) < BATCHES:
         path = f"{folder}/{name}_feed"
-        rows_per_file = min(_MAX_ROWS_PER_FILE, math.ceil(rows.count() / LEAST_BATCHES))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
+        parts = BATCHES * min(cores, max(1, estimated_bytes(rows) // _WORTH_A_CORE_BYTES))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(path, mode="append")
 
     files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    files_per_batch = min(files // LEAST_BATCHES, spark.sparkContext.defaultParallelism * _FILES_PER_CORE)
-    return Feed(spark, path, rows.schema, max(1, files_per_batch))
+    files_per_batch = min(math.ceil(files / BATCHES), cores * _FILES_PER_CORE)
+    return Feed(spark, path, rows.schema, files_per_batch)
 
 
 def backfill(job: StreamJob, *feeds: Feed) -> DataFrame:
@@ -86,7 +88,7 @@ class OrderedReplay:
     task's worth for every core.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, arrival: str, least_spans: int = LEAST_BATCHES):
+    def __init__(self, rows: DataFrame, folder: str, arrival: str, least_spans: int = BATCHES):
         spark, run = rows.sparkSession, uuid.uuid4().hex
         self.feed = Feed(spark, f"{folder}/delivered", rows.schema, in_subfolders=True)
         self._tasks = _tasks_for(rows)

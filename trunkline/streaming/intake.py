@@ -18,6 +18,7 @@ from trunkline.sources.inputs import read_optional_table
 from trunkline.sources.tables import KeyedTable, Table
 from trunkline.sources.workspace import output_folder
 from trunkline.streaming.feeds import Feed, backfill, table_feed
+from trunkline.streaming.repeats import fold_copies
 from trunkline.streaming.runner import StreamJob
 
 _OUTCOMES = """
@@ -77,7 +78,7 @@ def transcript_landing(events: DataFrame, objects: Feed, folder: str) -> StreamJ
     quarantine = Table(spark, f"{folder}/quarantined_documents", results.REJECTED)
 
     completed = jobs.is_verdict() & (F.col("status") == jobs.COMPLETED) & (F.col("transcript_uri") != "")
-    completions = events.where(completed).select("job_name", "transcript_uri").distinct()
+    completions = fold_copies(events.where(completed).select("job_name", "transcript_uri")).distinct()
     arrivals = results.with_uri(objects.stream()).select(
         "transcript_uri",
         F.col("last_modified").alias("document_time"),

@@ -8,6 +8,7 @@ from trunkline.operators.churn.views import USAGE_MEASURES
 from trunkline.sources.tables import KeyedTable
 from trunkline.sources.workspace import output_folder
 from trunkline.streaming.feeds import backfill, table_feed
+from trunkline.streaming.repeats import fold_copies
 from trunkline.streaming.runner import StreamJob
 
 
@@ -18,7 +19,8 @@ def usage_summary(usage: DataFrame, folder: str) -> StreamJob:
     record's id, because a repeat may come at any later time.
     """
     summaries = (
-        usage.dropDuplicates(["usage_id"])
+        fold_copies(usage.select("usage_id", "customer_id", "usage_month", *USAGE_MEASURES))
+        .dropDuplicates(["usage_id"])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("records"),
