@@ -1,7 +1,6 @@
 """The jobs that call outside services, against scripted ones and on a clock that never sleeps."""
 
 import json
-import sys
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -10,7 +9,6 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
-from pyspark import cloudpickle
 
 from tests.support import ledger_of, rows_of, stored, tuples_of
 from trunkline.operators.calls.service import SpeechPacing
@@ -18,9 +16,10 @@ from trunkline.operators.endpoints.inventory import outcome_counts
 from trunkline.operators.remote import Clock, Pacing
 from trunkline.plans import conversations, services
 from trunkline.plans.ingest import Ingest
+from trunkline.session import ship_with_tasks
 from trunkline.sources.tables import Table
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 NOON = datetime(2024, 10, 30, 12)
 

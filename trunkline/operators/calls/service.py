@@ -3,22 +3,20 @@
 Every answer becomes a row in the format of ``job_events``. See ``operators.remote`` for pacing and errors.
 """
 
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any, Protocol
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.operators.calls.jobs import COMPLETED, DELETED, ERROR, FAILED, MAX_WAIT, SUBMITTED
 from trunkline.operators.remote import Pacing, Record, Throttle, describe, in_lanes
 from trunkline.schemas import SCHEMAS
+from trunkline.session import ship_with_tasks
 
-# The code travels with the task, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 class SpeechService(Protocol):

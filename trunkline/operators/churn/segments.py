@@ -1,5 +1,7 @@
 """Grouping customers by how they use voice, messages and data."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,7 @@ from trunkline.session import cached, run_together
 
 MEASURES = ("voice_minutes", "sms_count", "data_usage_gb")
 _AVERAGES = tuple(f"avg_{measure}" for measure in MEASURES)
+_CELL_WIDTH = 0.05
 _STARTS = 3
 _ATTEMPTS = 5
 
@@ -24,15 +27,20 @@ def usage_profiles(usage: DataFrame) -> DataFrame:
 def with_segments(profiles: DataFrame, count: int) -> DataFrame:
     """Add each customer's ``segment``, found by k-means on the standardised logarithms of the profile.
 
+    The iterations run over a fine grid of weighted cells, whose number hardly grows with the customers.
     ``profiles`` is read several times, so it should be cached or stored.
     """
-    point = _standardised_point(profiles).alias("features")
-    # Equal profiles become one weighted point, so that a crowd of idle customers can't take every start.
-    with cached(profiles.groupBy(*_AVERAGES).count().select(point, "count")) as points:
+    coordinates = _standardised(profiles)
+    cells = [F.floor(coordinate / _CELL_WIDTH) for coordinate in coordinates]
+    # With too few cells to fill the segments, every distinct profile is a point of its own.
+    groups = cells if len(profiles.select(*cells).distinct().take(count)) == count else _AVERAGES
+    with cached(_weighted_points(profiles, coordinates, groups)) as points:
         count = min(count, points.count())
         if count < 2:
             return profiles.withColumn("segment", F.lit(0))
-        return _best_clustering(points, count).transform(profiles.select("*", point)).drop("features")
+        model = _best_clustering(points, count)
+    located = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
+    return model.transform(located).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
@@ -41,14 +49,22 @@ def segment_centres(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *centre)
 
 
-def _standardised_point(profiles: DataFrame) -> Column:
+def _standardised(profiles: DataFrame) -> list[Column]:
     logs = [F.log1p(average) for average in _AVERAGES]
     moments = profiles.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)).first()
-    scaled = (
-        (x - centre) / spread if varies else F.lit(0.0)
-        for x, (centre, spread, varies) in zip(logs, moments, strict=True)
-    )
-    return array_to_vector(F.array(*scaled))
+    return [
+        (log - centre) / spread if varies else F.lit(0.0)
+        for log, (centre, spread, varies) in zip(logs, moments, strict=True)
+    ]
+
+
+def _weighted_points(
+    profiles: DataFrame, coordinates: Sequence[Column], groups: Sequence[str | Column]
+) -> DataFrame:
+    """Each group's mean point and size. As one point, a crowd of idle customers can't take every start."""
+    point = array_to_vector(F.array(*map(F.avg, coordinates)))
+    grouped = profiles.groupBy(*groups).agg(point.alias("features"), F.count("*").alias("count"))
+    return grouped.select("features", "count")
 
 
 def _best_clustering(points: DataFrame, count: int) -> KMeansModel:

@@ -3,19 +3,17 @@
 See ``operators.remote`` for pacing and errors.
 """
 
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.functions.gateway import RESTRICT, Policy, blocking_gateway
 from trunkline.operators.remote import Pacing, Record, Throttle, in_lanes
+from trunkline.session import ship_with_tasks
 
-# The code travels with the task, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 ADMIN_ANSWERS = """
     endpoint_id bigint, workspace_id bigint, name string, action string, has_gateway boolean, ok boolean,

@@ -8,7 +8,6 @@ and any other exception if the request was refused for good. Neither stops the o
 """
 
 import math
-import sys
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -17,16 +16,14 @@ from itertools import batched
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trunkline.session import cached
+from trunkline.session import cached, ship_with_tasks
 
-# The code travels with the task, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 Record = Mapping[str, Any]
 _ANSWERS_PER_BATCH = 1000

@@ -1 +1,2 @@
-SELECT * FROM ${audio_files}
+SELECT *
+FROM ${audio_files}

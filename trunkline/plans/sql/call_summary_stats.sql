@@ -1,2 +1,6 @@
-WITH calls AS (SELECT job_name, transcription_timestamp, doc FROM ${ledger})
-SELECT * FROM ${call_statistics}
+WITH calls AS (
+    SELECT job_name, transcription_timestamp, doc
+    FROM ${ledger}
+)
+SELECT *
+FROM ${call_statistics}

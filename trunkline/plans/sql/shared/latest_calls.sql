@@ -1 +1,4 @@
-SELECT * FROM ${ledger} QUALIFY row_number() OVER (PARTITION BY job_name ORDER BY ingestion_timestamp DESC) = 1
+-- The most recently ingested ledger row of each job.
+SELECT *
+FROM ${ledger}
+QUALIFY row_number() OVER (PARTITION BY job_name ORDER BY ingestion_timestamp DESC) = 1

@@ -1 +1,2 @@
-SELECT * FROM ${job_outcomes}
+SELECT *
+FROM ${job_outcomes}

@@ -1 +1,2 @@
-SELECT * FROM ${pending_files}
+SELECT *
+FROM ${pending_files}

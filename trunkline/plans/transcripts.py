@@ -36,7 +36,9 @@ def transcript_documents_parse(
 def load_result_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Read a folder tree of result files, one document each, and store the paths of the invalid ones."""
     folder = output_folder(spark, output)
-    files = store(results.parse_landed_files(read_landed_files(spark, data_dir)), "result_files", folder)
+    parsed = results.parse_landed_files(read_landed_files(spark, data_dir))
+    # A task reads only a few dozen of the small files, far too little for an output file of its own.
+    files = store(parsed.hint("rebalance"), "result_files", folder)
     invalid = files.where(~F.col("is_valid")).select("path", "landed_date", "content_bytes")
     store(invalid, "invalid_files", folder)
     return files.drop("path")

@@ -1,13 +1,16 @@
 """Creating a Spark session and working within one."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
+    # Only for a JVM that Python starts itself. Spark's 1 GB is too little for a local session that writes.
+    "spark.driver.memory": "4g",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -64,3 +67,8 @@ def run_together[Item, Result](
             for name, item in items.items()
         }
     return {name: future.result() for name, future in running.items()}
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Have a module's code travel with the tasks that use it, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,6 +1,5 @@
 """Files as sources: listing recordings, and reading result documents from a tree or by address."""
 
-import sys
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
 from itertools import batched, count
@@ -9,15 +8,14 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkline.session import ship_with_tasks
 from trunkline.sources.tables import Table
 from trunkline.sources.workspace import new_folder
 
-# The code travels with the task, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _ENTRY = "file_key string, is_folder boolean, size_bytes bigint, last_modified timestamp_ntz"
 _ENTRIES_PER_BATCH = 10_000
