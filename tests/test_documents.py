@@ -2,13 +2,15 @@
 
 import json
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ledger_of, tuples_of
 from trunkline.functions import documents, recordings
-from trunkline.plans import conversations
+from trunkline.plans import conversations, transcripts
+from trunkline.streaming import call_stats
 
 WHOLE = (
     '{"jobName": "j\\u00e9", "results": {"transcripts": [{"transcript": "a \\"b\\""}], '
@@ -55,6 +57,36 @@ def test_only_whole_json_objects_are_valid(spark):
     assert [text for text, ours in zip(texts, valid, strict=True) if ours != is_object(text)] == []
 
 
+def test_no_document_fails_a_job(spark, data):
+    def with_segments(end_time, confidence):
+        span = {"start_time": "0", "end_time": end_time}
+        word = span | {"type": "pronunciation", "alternatives": [{"content": "a", "confidence": confidence}]}
+        return json.dumps({"results": {"items": [word] * 50, "speaker_labels": {"segments": [span] * 50}}})
+
+    texts = [
+        "[" * 100_000,
+        '{"a":' * 5000 + "1" + "}" * 5000,
+        '{"a": ' + "9" * 5000 + "}",
+        '{"a": 1e99999999999}',
+    ]
+    texts += ['{"results": {"language_code": "\\ud800"}}', "\ufeff{}", "{\0}", '{"results": 1, "results": 2}']
+    texts += [with_segments("9" * digits, "9" * digits) for digits in (9, 12, 17, 19, 400)] * 30
+    stamps = [datetime(2024, 10, 1)] * len(texts)
+    folder = data.fill(raw_transcriptions=ledger_of(transcript_json=texts, transcription_timestamp=stamps))
+
+    languages = tuples_of(conversations.calls_by_language(spark, folder))
+    assert sum(calls for _, calls, _, _ in languages) == len(texts)
+    for job in (
+        transcripts.call_summary_stats,
+        conversations.custom_vocabulary_candidates,
+        conversations.speaker_talk_time,
+        conversations.utterance_text,
+        conversations.transcript_quality_checks,
+        call_stats.stream_daily_call_stats,
+    ):
+        job(spark, folder).toArrow()
+
+
 def test_statuses(spark):
     expected = {
         None: "unreadable",

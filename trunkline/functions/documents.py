@@ -21,6 +21,7 @@ ITEMS = f"items: array<struct<type: string, start_time: string, end_time: string
 UNTIMED_ITEMS = f"items: array<struct<type: string, {_ALTERNATIVES}>>"
 ITEM_TYPES = "items: array<struct<type: string>>"
 
+# For times and confidences that are compared exactly. Add them up with try_sum: a garbled one may be huge.
 EXACT = "decimal(37,18)"
 PARSED_OK = "ok"
 

@@ -26,7 +26,7 @@ def talk_time(segments: DataFrame) -> DataFrame:
     """How long each speaker of each call talks, and their share. Overlapping segments count in full."""
     duration = F.col("end") - F.col("start")
     speakers = segments.groupBy("job_name", "speaker_label").agg(
-        F.count("*").alias("segments"), F.sum(duration).alias("total"), F.max(duration).alias("longest")
+        F.count("*").alias("segments"), F.try_sum(duration).alias("total"), F.max(duration).alias("longest")
     )
     return speakers.select(
         "job_name",
@@ -34,7 +34,7 @@ def talk_time(segments: DataFrame) -> DataFrame:
         "segments",
         _seconds("total", "talk_seconds"),
         _seconds("longest", "longest_seconds"),
-        ratio("total", F.sum("total").over(Window.partitionBy("job_name"))).alias("talk_share"),
+        ratio("total", F.try_sum("total").over(Window.partitionBy("job_name"))).alias("talk_share"),
     )
 
 

@@ -70,7 +70,7 @@ def language_summary(ledger: DataFrame) -> DataFrame:
     return calls.groupBy("language_code").agg(
         F.count("*").alias("calls"),
         F.sum("words").alias("words"),
-        ratio(F.sum("confidence"), F.sum("rated")).alias("avg_confidence"),
+        ratio(F.try_sum("confidence"), F.sum("rated")).alias("avg_confidence"),
     )
 
 
@@ -84,7 +84,7 @@ def vocabulary_candidates(ledger: DataFrame, least_calls: int, below_confidence:
         .where(F.col("content") != "")
         .withColumn("confidence", documents.plain_number(F.col("confidence"), documents.EXACT))
         .groupBy("job_name", F.lower("content").alias("term"))
-        .agg(F.count("confidence").alias("rated"), F.sum("confidence").alias("confidence"))
+        .agg(F.count("confidence").alias("rated"), F.try_sum("confidence").alias("confidence"))
     )
     terms = (
         per_call.where(F.col("rated") > 0)
@@ -92,7 +92,7 @@ def vocabulary_candidates(ledger: DataFrame, least_calls: int, below_confidence:
         .agg(
             F.sum("rated").alias("occurrences"),
             F.count("*").alias("calls"),
-            F.sum("confidence").alias("confidence"),
+            F.try_sum("confidence").alias("confidence"),
         )
     )
     unsure = F.col("confidence") < F.col("occurrences") * exact(below_confidence)

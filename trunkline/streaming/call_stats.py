@@ -105,7 +105,7 @@ def _daily_totals(calls: DataFrame, dates: DataFrame) -> DataFrame:
         .agg(
             F.count("job_name").alias("calls"),
             F.sum("utterances").alias("utterances"),
-            (F.sum("seconds").cast("double") / 60).alias("audio_minutes"),
+            (F.try_sum("seconds").cast("double") / 60).alias("audio_minutes"),
             (F.count("job_name") == 0).alias(KeyedTable.DELETED),
         )
     )

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.session import session_settings
@@ -16,14 +16,14 @@ from trunkline.sources.folders import Folder
 from trunkline.sources.tables import Table
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# State lives in RocksDB, off the heap, so that it may outgrow memory. The session's own settings win.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+# Unless the session names a state store, state lives in RocksDB, off the heap, where it may outgrow memory.
+_ROCKSDB_SETTINGS = {
+    _PROVIDER: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 # On a mounted file system the default manager starts several shell commands for every file it writes.
 _MOUNTED_FOLDER_SETTINGS = {
@@ -58,15 +58,12 @@ class StreamJob:
         """
         spark = self.rows.sparkSession
         checkpoint = Folder(spark, f"{self.folder}/checkpoint").uri
-        defaults = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if checkpoint.startswith("file:") else {})
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _STARTING:
-            unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-            with session_settings(spark, unset | partitions):
-                return writer.start(checkpointLocation=checkpoint)
+        with _STARTING, session_settings(spark, _default_settings(spark, checkpoint) | partitions):
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, state_partitions: int | None = None) -> None:
         """Work through everything that has arrived, then stop. Meant for scheduled runs."""
@@ -78,3 +75,13 @@ class StreamJob:
             # A repeated batch skips the writes that it finished before, but its state is still to commit.
             batch.count()
         self.write_batch(batch, label)
+
+
+def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The recommended streaming settings that the session leaves open."""
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if spark.conf.get(_PROVIDER, None) is None:
+        settings |= _ROCKSDB_SETTINGS
+    if checkpoint.startswith("file:"):
+        settings |= _MOUNTED_FOLDER_SETTINGS
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
