@@ -102,6 +102,13 @@ def test_disorder_a_stop_after_every_write_and_a_full_redelivery(spark, awkward,
     assert_matches_sql(job.table.read().drop(*helpers), SQL[name], awkward)
 
 
+def test_a_job_refuses_tables_that_its_checkpoint_knows_nothing_of(spark, tmp_path, output):
+    job = usage.usage_summary(empty_feed(spark, tmp_path / "feed", SCHEMAS["usage_data"]).stream(), output)
+    job.table.upsert(job.table.read(), "batch-0")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.catch_up()
+
+
 def test_a_flood_of_copies_is_folded_before_the_shuffle(spark):
     flooded = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS id", "'a' AS text")
     folded = tuples_of(fold_copies(flooded))

@@ -75,6 +75,7 @@ class _Lane:
         self._next_sweep = self._clock.now() + pacing.poll_interval
 
     def transcribe(self, requests: Iterable[Record]) -> Iterator[Record]:
+        """Submit while there is room for more running jobs, and poll whenever it is time to."""
         room = max(1, self._pacing.running_jobs // self._pacing.lanes)
         for request in requests:
             if self._clock.now() >= self._next_sweep:
@@ -86,6 +87,7 @@ class _Lane:
             yield from self._sweep()
 
     def delete(self, jobs: Iterable[Record]) -> Iterator[Record]:
+        """Delete one job after another."""
         for job_name in (job["job_name"] for job in jobs):
             for attempt in self._requests.attempts(self._service.delete, job_name):
                 kind = "delete" if attempt.is_last else "retry"

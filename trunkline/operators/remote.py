@@ -30,12 +30,14 @@ _ANSWERS_PER_BATCH = 1000
 
 
 class Clock:
-    """The time in UTC, and waiting."""
+    """Telling the time and waiting. A test can put one in its place that never sleeps."""
 
     def now(self) -> datetime:
+        """The time in UTC, without a zone."""
         return datetime.now(UTC).replace(tzinfo=None)
 
     def wait_until(self, moment: datetime) -> None:
+        """Sleep until the moment, unless it has passed."""
         time.sleep(max(0.0, (moment - self.now()).total_seconds()))
 
 

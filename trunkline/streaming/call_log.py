@@ -20,6 +20,7 @@ from trunkline.streaming.runner import StreamJob
 ALLOWED_DELAY = timedelta(minutes=10)
 SPELL_GAP = timedelta(minutes=5)
 
+# The leading minute numbers are part of the keys, so that a batch can skip old rows while reading.
 _MINUTES = "minute bigint, endpoint_id bigint, minute_start timestamp_ntz, calls bigint, tokens bigint"
 _SPELLS = """
     last_minute bigint, endpoint_id bigint, requester string, first_call timestamp_ntz,
@@ -80,6 +81,7 @@ def blocked_call_alerts(
         with cached(_bursts(batch, gap)) as bursts:
             reach = bursts.agg(minute_number(F.min("first_call") - interval(gap))).first()[0]
             within_reach = spells.read().where(F.col("last_minute") >= reach)
+            # The prefilter does nothing for a list too large to broadcast. Bursts are far fewer than calls.
             refused = lookup(bursts, blocked, "endpoint_id", "left_semi", spread_by="first_call")
             changes = spells.upsert(_merge(refused, within_reach, gap), label)
         alerts.upsert(changes.where(F.col("calls") >= least_calls), label)

@@ -57,7 +57,7 @@ class StreamJob:
         The number of state partitions, by default that of shuffle partitions, is fixed by the first start.
         """
         spark = self.rows.sparkSession
-        checkpoint = Folder(spark, f"{self.folder}/checkpoint").uri
+        checkpoint = self._checkpoint()
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store)
         if trigger:
@@ -69,12 +69,25 @@ class StreamJob:
         """Work through everything that has arrived, then stop. Meant for scheduled runs."""
         self.start(state_partitions, availableNow=True).awaitTermination()
 
+    def _checkpoint(self) -> str:
+        """A new checkpoint counts batches from 0 again, and old tables would take those for repeats."""
+        checkpoint = Folder(self.rows.sparkSession, f"{self.folder}/checkpoint")
+        if not checkpoint.names() and self._has_written(0):
+            raise FileNotFoundError(f"{checkpoint.uri} is gone; restore it or start over in a new folder")
+        return checkpoint.uri
+
+    def _has_written(self, number: int) -> bool:
+        return any(table.has_load(_label(number)) for table in (self.table, *self.side_tables))
+
     def _store(self, batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        if any(table.has_load(label) for table in (self.table, *self.side_tables)):
+        if self._has_written(number):
             # A repeated batch skips the writes that it finished before, but its state is still to commit.
             batch.count()
-        self.write_batch(batch, label)
+        self.write_batch(batch, _label(number))
+
+
+def _label(number: int) -> str:
+    return f"batch-{number}"
 
 
 def _default_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
