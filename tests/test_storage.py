@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import physical_plan, stored, tuples_of
 from trunkline.plans import recordings, transcripts
-from trunkline.session import session_settings
+from trunkline.session import cached, session_settings
 from trunkline.sources.catalog import Schema
 from trunkline.sources.files import download
 from trunkline.sources.tables import KeyedTable, Table
@@ -173,6 +173,12 @@ def test_settings_are_put_back(spark):
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
+def test_a_small_cached_frame_is_stored_as_one_file_and_then_released(spark, output):
+    with cached(spark.range(1000).groupBy(F.col("id") % 100).count().toDF("key", "rows")) as counts:
+        assert len(Table(spark, output).replace(counts).inputFiles()) == 1
+    assert not counts.storageLevel.useMemory
+
+
 def test_a_real_tree_lists_empty_hidden_and_deep_recordings(spark, tmp_path):
     audio = {"a.mp3": 3, ".ogg": 1, "_x/empty.wav": 0, "a/b/c/d/q&a 1%20é.m4a": 2, "dir.mp3/a.mp3": 1}
     others = ["call-recordings/a.MP3", "call-recordings/notes.txt", "call-recordings.mp3", "voicemail/a.mp3"]

@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Otherwise a small cached frame keeps all the shuffle partitions, and each becomes a task and a file.
+_COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. No job's result depends on them."""
@@ -50,8 +55,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     Within the block the optimizer knows the frame's true size. What a lost executor held is computed again.
     """
+    with _CACHING, session_settings(rows.sparkSession, _COALESCE_CACHES):
+        rows.persist()
     try:
-        rows.persist().count()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
