@@ -135,6 +135,15 @@ def test_the_catalog_shows_every_finished_load(spark, tmp_path):
     ]
 
 
+def test_a_schema_name_may_include_its_catalog(spark, output):
+    schema = Schema(spark, "spark_catalog.three_parts", output)
+    for label in ("one", "two"):
+        schema.table("log").append(spark.range(1), label)
+        schema.register_loads("log")
+    assert [table.name for table in spark.catalog.listTables("three_parts")] == ["log"]
+    assert tuples_of(spark.table("three_parts.log")) == [(0, 1), (0, 2)]
+
+
 def test_dropping_a_table_keeps_its_files(spark):
     schema = Schema(spark, "in_the_warehouse")
     rows = schema.replace_table("numbers", spark.range(3))

@@ -109,6 +109,17 @@ def test_a_job_refuses_tables_that_its_checkpoint_knows_nothing_of(spark, tmp_pa
         job.catch_up()
 
 
+def test_a_job_that_was_stopped_in_its_very_first_write_starts_again(spark, awkward, tmp_path, output):
+    feed = empty_feed(spark, tmp_path / "feed", SCHEMAS["usage_data"])
+    job = usage.usage_summary(feed.stream(), output)
+    job.catch_up()
+    (offsets,) = Path(output).rglob("offsets")
+    (offsets / ".0.unfinished.tmp").touch()
+
+    summary = run_batch(job, feed, *input_rows(awkward, "usage_data"))
+    assert_matches_sql(summary, SQL["stream_usage_summary_upsert"], awkward)
+
+
 def test_a_flood_of_copies_is_folded_before_the_shuffle(spark):
     flooded = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS id", "'a' AS text")
     folded = tuples_of(fold_copies(flooded))

@@ -62,17 +62,24 @@ class Schema:
         )
 
     def register_loads(self, name: str, columns: str | None = None) -> None:
-        """Register a table that is appended to, with one ``load_no`` partition for each finished load."""
-        table = self.table(name)
+        """Register a table that is appended to, with one ``load_no`` partition for each finished load.
+
+        It is put together under another name first, so that nobody reads it with loads missing.
+        """
+        table, draft = self.table(name), f"{name}_draft"
         loads = table.loads()
         columns = columns or table.read_loads(loads).schema.toDDL()
-        self.drop(tables=[name])
+        partitions = (
+            f"PARTITION (load_no = {load.number}) LOCATION {_text(table.path_of(load))}" for load in loads
+        )
+        self.drop(tables=[draft])
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet "
+            f"CREATE TABLE {self.qualified(draft)} ({columns}) USING parquet "
             f"PARTITIONED BY (load_no bigint) LOCATION {_text(f'{self.location}/{name}')}"
         )
-        partitions = (f"PARTITION (load_no = {x.number}) LOCATION {_text(table.path_of(x))}" for x in loads)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD {' '.join(partitions)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(draft)} ADD {' '.join(partitions)}")
+        self.drop(tables=[name])
+        self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {_identifier(name)}")
 
     def replace_view(self, name: str, query: str) -> None:
         """Create or replace a view. It runs its query on every read, so it shows later changes."""

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.session import session_settings
 from trunkline.sources.folders import Folder
-from trunkline.sources.tables import Table
+from trunkline.sources.tables import Table, unique_label
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -70,11 +70,19 @@ class StreamJob:
         self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _checkpoint(self) -> str:
-        """A new checkpoint counts batches from 0 again, and old tables would take those for repeats."""
-        checkpoint = Folder(self.rows.sparkSession, f"{self.folder}/checkpoint")
-        if not checkpoint.names() and self._has_written(0):
-            raise FileNotFoundError(f"{checkpoint.uri} is gone; restore it or start over in a new folder")
-        return checkpoint.uri
+        """The checkpoint that has recorded a batch, or else a new one.
+
+        A start that was stopped in its very first write leaves a checkpoint that Spark refuses for good.
+        """
+        spark = self.rows.sparkSession
+        starts = Folder(spark, f"{self.folder}/checkpoint")
+        for name in starts.names():
+            if Folder(spark, f"{starts.uri}/{name}/offsets").names():
+                return f"{starts.uri}/{name}"
+        # A new checkpoint counts batches from 0 again, and written tables would take those for repeats.
+        if self._has_written(0):
+            raise FileNotFoundError(f"{starts.uri} is gone; restore it or start over in a new folder")
+        return f"{starts.uri}/{unique_label('start')}"
 
     def _has_written(self, number: int) -> bool:
         return any(table.has_load(_label(number)) for table in (self.table, *self.side_tables))
