@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of, tuples_of
 from trunkline.functions.arrays import count_leading
-from trunkline.operators.lookup import hot_key_shares, lookup, prefiltered
+from trunkline.operators.lookup import hot_key_fan_outs, lookup, prefiltered
 from trunkline.operators.ordered import Ordering, following_min, row_numbers, running_sum
 from trunkline.operators.ranking import latest_per_key, nearest_rank, with_cumulative_counts
 from trunkline.session import session_settings
@@ -146,9 +146,15 @@ def test_tasks_that_fail_halfway_and_run_again_change_nothing(spark, facts, no_b
     assert tuples_of(numbered, "id", "n") == tuples_of(facts.join(dimension, "key").select("id", plain))
 
 
-def test_hot_keys(facts):
-    assert hot_key_shares(facts, "key", 0.1) == pytest.approx({0: 1 / 3, None: 1 / 6}, abs=0.06)
-    assert hot_key_shares(facts.limit(0), "key", 0.1) == {}
+def test_each_hot_key_gets_its_own_fan_out(facts):
+    fan_outs = hot_key_fan_outs(facts, F.coalesce("key", F.lit(-1)), tasks=12)
+    assert fan_outs == pytest.approx({0: 16, -1: 8}, abs=3)
+    assert hot_key_fan_outs(facts.limit(0), F.xxhash64("key"), tasks=12) == {}
+
+
+def test_a_key_is_split_only_into_parts_worth_a_task(spark, facts):
+    assert hot_key_fan_outs(spark.range(1000), F.xxhash64("id"), tasks=20_000) == {}
+    assert sum(hot_key_fan_outs(facts, F.xxhash64("key"), tasks=20_000).values()) <= ROWS / 500
 
 
 def test_the_latest_row_is_picked_before_the_shuffle(facts):

@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.operators.sizing import fits_broadcast
 
 MAX_HOT_KEYS = 1000
+ROWS_WORTH_A_TASK = 500
 _PROBE_FRACTION = 0.01
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -42,24 +43,24 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals the facts of each hot key out to many tasks, by their column ``spread_by``.
 
-    Only the hot keys' dimension rows are copied to each of those tasks. Finding the hot keys reads the key
-    column once; if ``facts`` is costly to compute, name the table that it comes from as ``skewed_like``.
+    Only the hot keys' dimension rows are copied, each as often as its own key needs. Finding the hot keys reads
+    the key column once; if ``facts`` is costly to compute, name the table that it comes from as ``skewed_like``.
     """
     _check_join_type(how)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = hot_key_shares(facts if skewed_like is None else skewed_like, key, 0.5 / tasks)
-    if not shares:
+    common_type = facts.select(key).union(dimension.select(key)).schema[key].dataType
+    hashed = F.xxhash64(F.col(key).cast(common_type.simpleString()))
+    fan_outs = hot_key_fan_outs(facts if skewed_like is None else skewed_like, hashed, tasks)
+    if not fan_outs:
         return facts.join(dimension, key, how)
 
-    ways = math.ceil(4 * tasks * max(shares.values()))
-    is_hot = F.col(key).isin([value for value in shares if value is not None])
+    by_hash = F.map_from_arrays(F.lit(list(fan_outs)).cast("array<bigint>"), F.lit(list(fan_outs.values())))
+    ways = F.when(hashed.isin(list(fan_outs)), by_hash[hashed]).otherwise(1)
     # The input partition parts even exact copies. Unlike a random salt, it is the same when a task reruns.
-    dealt = (F.pmod(F.hash(spread_by), F.lit(ways)) + F.spark_partition_id()) % ways
-    salt = F.when(is_hot | F.col(key).isNull(), dealt).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
+    salt = (F.pmod(F.hash(spread_by), ways) + F.spark_partition_id()) % ways
     return (
         facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
+        .join(dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))), [key, "_salt"], how)
         .drop("_salt")
     )
 
@@ -73,16 +74,24 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 
-def hot_key_shares(rows: DataFrame, key: str, least_share: float) -> dict[object, float]:
-    """Estimate the share of the rows held by each key that has ``least_share`` or more.
+def hot_key_fan_outs(rows: DataFrame, hashed_key: Column, tasks: int) -> dict[int, int]:
+    """Into how many parts to split the rows of each hot key, by the key's hash.
 
-    At most ``MAX_HOT_KEYS`` are returned. Any further key holds under a thousandth of the rows.
+    A key is hot if it would fill half of one of the ``tasks``. Its parts fill about a quarter of a task, but
+    hold ``ROWS_WORTH_A_TASK`` at least, so a key that was merely sampled by chance is never split. At most
+    ``MAX_HOT_KEYS`` are returned. Any further key holds under a thousandth of the rows.
     """
-    probe = rows.select(key).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(MAX_HOT_KEYS + 1).collect()
-    shares = {row[key]: row["rows"] / largest[0]["rows"] for row in largest[1:]}
-    return {value: share for value, share in shares.items() if share >= least_share}
+    probe = rows.select(hashed_key.alias("hashed")).sample(_PROBE_FRACTION, seed=0)
+    counts = probe.rollup("hashed").agg((F.count("*") / _PROBE_FRACTION).alias("rows"))
+    total_first = counts.orderBy(F.col("hashed").isNotNull(), F.desc("rows"))
+    largest = total_first.limit(MAX_HOT_KEYS + 1).collect()
+    fan_outs = {}
+    for hashed, key_rows in largest[1:]:
+        tasks_filled = tasks * key_rows / largest[0]["rows"]
+        ways = min(math.ceil(4 * tasks_filled), int(key_rows // ROWS_WORTH_A_TASK))
+        if tasks_filled >= 0.5 and ways > 1:
+            fan_outs[hashed] = ways
+    return fan_outs
 
 
 def _check_join_type(how: str) -> None:
