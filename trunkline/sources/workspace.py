@@ -3,10 +3,15 @@
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from trunkline.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Otherwise shuffle files stay on the executors' disks until a garbage collection happens to free them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -32,3 +37,16 @@ def new_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job stores its tables: the folder that the caller chose, or else a new one."""
     return output or new_folder(spark)
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Write a frame to a new table in the shared folder and return that table.
+
+    This cuts the lineage in a way that survives the loss of any executor. The optimizer learns the true size
+    of the rows, and the shuffle files that made them are freed at once.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
