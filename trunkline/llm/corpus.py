@@ -4,8 +4,14 @@ A document is known by its ``doc_id`` and the checksum of its text. An id that t
 therefore never mixes up their results.
 """
 
+import pickle
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trunkline.operators.sizing import use_all_cores
 from trunkline.sources.inputs import table_paths
@@ -50,14 +56,25 @@ def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return distinct.join(chosen.select(DOCUMENT_KEY), DOCUMENT_KEY, "left_semi").select("row.*")
 
 
-def bounded_sample(rows: DataFrame, key: str, size: Column, max_rows: int, max_size: int) -> DataFrame:
-    """A repeatable random sample of whole rows, at most ``max_rows`` of them with ``max_size`` in all.
+def bounded_sample(sizes: DataFrame, key: str, max_rows: int, max_size: int) -> DataFrame:
+    """A repeatable random choice of at most ``max_rows`` keys whose ``size`` adds up to at most ``max_size``.
 
-    Only keys and sizes are ranked, so the other columns of rows outside the sample are never shuffled. Rows
-    without a key, with a key that repeats, or of over a tenth of ``max_size`` are not drawn.
+    The result is marked for broadcast, so that joining it picks the sampled rows without shuffling any others.
+    Null keys, keys that repeat and rows of over a tenth of ``max_size`` are not drawn.
     """
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(size).alias("size"), F.count("*").alias("n"))
+    counted = sizes.groupBy(key).agg(F.max("size").alias("size"), F.count(key).alias("rows"))
     order = [F.xxhash64(key), F.col(key)]
-    drawn = sizes.where((F.col("n") == 1) & (F.col("size") <= max_size // 10)).orderBy(*order).limit(max_rows)
-    within = drawn.withColumn("so_far", F.sum("size").over(Window.orderBy(*order))).where(F.col("so_far") <= max_size)
-    return rows.join(F.broadcast(within.select(key)), key, "left_semi")
+    drawn = counted.where((F.col("rows") == 1) & (F.col("size") <= max_size // 10)).orderBy(order).limit(max_rows)
+    so_far = drawn.withColumn("so_far", F.sum("size").over(Window.orderBy(order)))
+    return F.broadcast(so_far.where(F.col("so_far") <= max_size).select(key))
+
+
+def map_with_model[Model](
+    rows: DataFrame,
+    model: Model,
+    apply: Callable[[Model, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """``mapInArrow`` with a broadcast model of bounded size. Its class travels with it, like all task code."""
+    shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    return rows.mapInArrow(lambda batches: apply(pickle.loads(shared.value), batches), schema)

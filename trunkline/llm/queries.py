@@ -5,7 +5,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkline.llm import exact_dedup, mixing, packing, quality, simhash
+from trunkline.llm import (
+    exact_dedup,
+    html_extraction,
+    licences,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
 from trunkline.llm.corpus import read_corpus_table
 
 
@@ -51,3 +62,37 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_file: str | N
     """Where each piece of each document lies in sequences of 2048 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return packing.pack_documents(docs, tokenizer_file or default_tokenizer_file(), keep_ids=False)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word windows that an earlier document has."""
+    cleaned = substring_dedup.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most restrictive licence that each document states, and all those that it states."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scanned = licences.scan_licences(docs, licences.train_licences(docs))
+    stated = F.array_join(F.array_distinct(F.col("findings")["licence"]), ",")
+    return scanned.withColumn("all_licences", stated).drop("findings")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return html_extraction.extract_main_text(pages, html_extraction.train_labeller(pages))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of the ``held_out`` fifth."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
