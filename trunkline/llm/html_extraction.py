@@ -31,7 +31,8 @@ from trunkline.operators.sizing import use_all_cores
 _WORD_BUCKETS = 64
 _MIN_PAGES_PER_STEP = 5
 _NEVER_ARTICLE = frozenset({"aside", "dialog", "footer", "form", "nav"})
-_BOILERPLATE_NAMES = frozenset(f".{name}" for kind in PARTS.keys() - {"article"} for name in PARTS[kind][1].split())
+_KIND_OF_NAME = {f".{name}": f"~{kind}" for kind, (_, names) in PARTS.items() for name in names.split()}
+_BOILERPLATE_NAMES = frozenset(name for name, kind in _KIND_OF_NAME.items() if kind != "~article")
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,8 @@ def _labels_from_markup(blocks: Sequence[Block]) -> np.ndarray:
 
 
 def _path_steps(block: Block) -> frozenset[str]:
-    return block.path | {"<" + block.element.tag}
+    """The path, its innermost tag, and the kinds of its names, which let a rare name learn from its synonyms."""
+    return block.path | {"<" + block.element.tag, *filter(None, map(_KIND_OF_NAME.get, block.path))}
 
 
 def _vectors(pages: Sequence[Sequence[Block]], steps: Mapping[str, int]) -> np.ndarray:

@@ -159,6 +159,10 @@ LOOKALIKES = (
     "The Apache web server was down for an hour.",
     "You need a driving license to rent a car.",
     "The restaurant is licensed to sell wine.",
+    "The pilot's license was renewed.",
+    "Her hunting licence ran out.",
+    "A license plate fell off.",
+    "The bank lost its license.",
     "The prisoner was released under the terms of an amnesty.",
     "The general public is invited to the opening.",
     "All seats are reserved, and all rights of way remain open.",

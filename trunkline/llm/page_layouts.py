@@ -23,9 +23,10 @@ PARTS = {
     "advert": ("aside", "ad ad-slot ads adsbygoogle advert advertisement banner promo sponsor sponsored"),
     "form": ("form", "form login newsletter search signup subscribe"),
     "sharing": ("nav footer aside", "share share-bar sharing social toolbar"),
-    "comments": ("", "comment-list comments discussion feedback reactions replies responses reviews thread"),
+    "comments": ("", "comment comments comments discussion feedback reactions replies responses reviews thread"),
 }
 _WRAPPERS = "container wrapper wrap page row col inner layout grid box block site has-sidebar".split()
+_NAME_ENDINGS = "area bar block body box container content inner item list section text wrap wrapper".split()
 _STOCK_PHRASES = (
     "Home",
     "About us",
@@ -129,7 +130,7 @@ class _Composer:
         def teaser() -> str:
             return self._element(self._pick(["div", "article"]), self._element("a", self._words(9)) + self._line())
 
-        content = self._links(9) if self._happens(0.5) else self._repeat(1, 3, self._pick([teaser, self._line]))
+        content = self._links(9) if self._happens(0.5) else self._repeat(1, 4, self._pick([teaser, self._line]))
         return self._part("sidebar", self._maybe(0.6, self._heading) + content)
 
     def _notice(self) -> str:
@@ -155,6 +156,8 @@ class _Composer:
             return self._element(tag, text + self._button() * answerable, name)
 
         thread = self._repeat(1, 5, comment)
+        if (self._by_name or self._by_element) and self._happens(0.3):
+            thread = self._repeat(1, 6, lambda: self._element(body, self._text()))
         return self._part("comments", self._maybe(0.7, self._heading) + thread + self._maybe(0.3, self._form))
 
     def _part(self, kind: str, content: str) -> str:
@@ -186,7 +189,7 @@ class _Composer:
         return content
 
     def _name(self, kind: str) -> str:
-        return self._pick(PARTS[kind][1].split())
+        return self._pick(PARTS[kind][1].split()) + self._maybe(0.3, lambda: "-" + self._pick(_NAME_ENDINGS))
 
     def _cryptic(self) -> str:
         """Nothing, or a generated class name such as build tools leave."""
