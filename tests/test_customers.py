@@ -4,10 +4,13 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
-from tests.support import assert_matches_sql, rows_of, stored, tuples_of
+from tests.support import assert_matches_sql, rows_of, stored, tuples_of, write_rows
 from trunkline.operators.churn.views import VIEWS
 from trunkline.plans import churn, dataset
+from trunkline.schemas import SCHEMAS
 from trunkline.sources.catalog import Schema
+from trunkline.sources.inputs import read_table
+from trunkline.sources.tables import Table
 from trunkline.specs import expected_sql
 
 SQL = expected_sql()
@@ -68,6 +71,34 @@ def test_published_views_equal_the_jobs_and_show_later_changes(spark, awkward, o
     assert schema.read("high_risk_customers").count() == 0
 
 
+def test_published_views_follow_appends_replacements_and_new_files(spark, awkward, tmp_path):
+    customers, everyone = Table(spark, f"{tmp_path}/customers"), read_table(spark, awkward, "customers")
+    for number in (1, 2):
+        customers.append(everyone.where(f"pmod(hash(customer_id), 3) = {number}"), f"part-{number}")
+    for name in ("accounts", "churn_labels", "support_tickets"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{awkward}/{name}.parquet")
+    write_rows(tmp_path / "usage_data.parquet" / "a.parquet", SCHEMAS["usage_data"], [{"customer_id": "A"}])
+    dataset.churn_views_publish(spark, str(tmp_path), schema="live")
+
+    def shown(view):
+        return tuples_of(spark.table(f"live.{view}"), "customer_id")
+
+    at_first = shown("customer_360")
+    Table(spark, f"{tmp_path}/customers").append(everyone.where("pmod(hash(customer_id), 3) = 0"), "part-0")
+    assert at_first != shown("customer_360") == tuples_of(churn.customer_360(spark, awkward), "customer_id")
+    customers.replace(everyone.where(everyone.customer_id == at_first[0][0]))
+    assert shown("customer_360") == at_first[:1]
+
+    write_rows(tmp_path / "usage_data.parquet" / "b.parquet", SCHEMAS["usage_data"], [{"customer_id": "B"}])
+    assert shown("latest_usage") == [("A",), ("B",)]
+
+
+def test_a_built_dataset_stores_its_churn_summary(spark, output):
+    dataset.churn_dataset_build(spark, "", schema="summarised", customers=40, output=output)
+    churned = spark.table("summarised.churn_labels").where("churned = 1").count()
+    assert tuples_of(spark.table("summarised.churn_summary")) == [(40, churned, 40 - churned, 2.5 * churned)]
+
+
 def test_each_failing_row_is_stored_with_its_table_and_check(spark, data, output):
     payment = {
         "payment_id": "P1",

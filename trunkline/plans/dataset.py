@@ -15,7 +15,7 @@ from trunkline.operators.synthetic.tables import DEFAULT_NAMES, NameLists
 from trunkline.schemas import CUSTOMER_TABLES
 from trunkline.session import run_together
 from trunkline.sources.catalog import Schema
-from trunkline.sources.inputs import read_customer_tables, read_table, read_tables, table_paths
+from trunkline.sources.inputs import publish_table, read_customer_tables, read_table, read_tables
 from trunkline.sources.tables import store, store_all
 from trunkline.sources.workspace import output_folder
 
@@ -25,15 +25,16 @@ log = logging.getLogger(__name__)
 def build_dataset(schema: Schema, customers: int, names: NameLists = DEFAULT_NAMES) -> DataFrame:
     """Replace the schema's seven tables and four views with a dataset of that many customers.
 
-    Returns the rows and distinct customers of each stored table, with a total, and logs the churn rate.
-    Running it again, also after a stop halfway, leaves the same tables.
+    Returns the rows and distinct customers of each stored table, with a total. The total, churned and active
+    customers and the churn rate go to the table ``churn_summary``. Running it again, also after a stop halfway,
+    leaves the same tables.
     """
-    schema.drop(tables=CUSTOMER_TABLES, views=reversed(views.VIEWS))
+    schema.drop(tables=[*CUSTOMER_TABLES, "churn_summary"], views=reversed(views.VIEWS))
     generators = tables.generators(numbered_customers(schema.spark, customers), names)
     stored = run_together(schema.spark, lambda name, make: schema.replace_table(name, make()), generators)
     publish_views(schema)
 
-    churn = rates.overall_rate(stored["churn_labels"]).first()
+    churn = schema.replace_table("churn_summary", rates.overall_rate(stored["churn_labels"])).first()
     log.info("%s holds %d customers: %d churned, %d active, churn rate %s%%", schema.name, *churn)
     sizes = row_and_key_counts(schema.spark, stored, "customer_id")
     return with_total_row(sizes, F.max("keys").alias("customer_count"))
@@ -62,10 +63,9 @@ def churn_views_publish(
     spark: SparkSession, data_dir: str, *, schema: str = "trunkline_customers"
 ) -> DataFrame:
     """Publish the analysis views over the data folder's tables, which stay in place, and count their rows."""
-    target = Schema(spark, schema, output_folder(spark, None))
+    target = Schema(spark, schema)
     for name in views.base_tables():
-        (path,) = table_paths(spark, data_dir, name)
-        target.register(name, path, read_table(spark, data_dir, name).schema)
+        publish_table(target.entry(name), data_dir, name)
     publish_views(target)
     return row_counts({view: target.read(view) for view in views.VIEWS}, "view_name")
 

@@ -1,95 +1,66 @@
-"""Making stored tables and views visible to SQL users under one catalog schema.
-
-Tables are registered as external, so dropping or replacing one never deletes a file.
-"""
+"""Making stored tables and views visible to SQL users under one catalog schema."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trunkline.sources.folders import Folder
+from trunkline.sources.entries import Entry, sql_name, sql_text
+from trunkline.sources.folders import Folder, OwnFolders
 from trunkline.sources.tables import Table
 
 
-def _identifier(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Schema:
     """A catalog schema, created if missing, and the folder that holds its tables.
 
-    ``name`` may include a catalog. Without a ``location`` the catalog's own choice is used.
+    ``name`` may include a catalog. Without a ``location`` the catalog's own choice is used. The object stands for
+    one run: its tables can expire the loads that were written through it, and no others.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
         location = location and Folder(spark, location).uri
-        place = f" LOCATION {_text(location)}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)}{place}")
+        place = f" LOCATION {sql_text(location)}" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(name)}{place}")
         self.location: str = location or spark.catalog.getDatabase(name).locationUri
+        self._own = OwnFolders()
 
     def qualified(self, name: str) -> str:
         """The quoted SQL name of a table or view of this schema."""
-        return _identifier(f"{self.name}.{name}")
+        return sql_name(f"{self.name}.{name}")
+
+    def entry(self, name: str) -> Entry:
+        """The catalog entry of a name; it need not exist yet."""
+        return Entry(self.spark, f"{self.name}.{name}")
 
     def table(self, name: str, columns: str | None = None) -> Table:
         """The stored table behind a name; it need not exist yet."""
-        return Table(self.spark, f"{self.location}/{name}", columns)
+        return Table(self.spark, f"{self.location}/{name}", columns, self._own)
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view through the catalog."""
         return self.spark.table(self.qualified(name))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the table's whole content, register it and return the stored rows."""
+        """Store ``rows`` as the table's whole content, publish it and return the stored rows."""
         table = self.table(name)
         stored = table.replace(rows)
-        self.register(name, table.path_of(table.loads()[-1]), stored.schema)
+        table.publish(self.entry(name), stored.schema)
         return stored
 
-    def register(self, name: str, path: str, columns: StructType) -> None:
-        """Register existing Parquet data as a table, in place of any earlier one of that name."""
-        self.drop(tables=[name])
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({columns.toDDL()}) USING parquet "
-            f"LOCATION {_text(Folder(self.spark, path).uri)}"
-        )
-
     def register_loads(self, name: str, columns: str | None = None) -> None:
-        """Register a table that is appended to, with one ``load_no`` partition for each finished load.
-
-        It is put together under another name first, so that nobody reads it with loads missing.
-        """
-        table, draft = self.table(name), f"{name}_draft"
-        loads = table.loads()
-        columns = columns or table.read_loads(loads).schema.toDDL()
-        partitions = (
-            f"PARTITION (load_no = {load.number}) LOCATION {_text(table.path_of(load))}" for load in loads
-        )
-        self.drop(tables=[draft])
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(draft)} ({columns}) USING parquet "
-            f"PARTITIONED BY (load_no bigint) LOCATION {_text(f'{self.location}/{name}')}"
-        )
-        self.spark.sql(f"ALTER TABLE {self.qualified(draft)} ADD {' '.join(partitions)}")
-        self.drop(tables=[name])
-        self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {_identifier(name)}")
+        """Publish a table that is appended to, with one ``load_no`` partition for each finished load."""
+        table = self.table(name)
+        table.publish(self.entry(name), StructType.fromDDL(columns) if columns else table.read().schema, numbered=True)
 
     def replace_view(self, name: str, query: str) -> None:
         """Create or replace a view. It runs its query on every read, so it shows later changes."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
     def drop(self, tables: Iterable[str] = (), views: Iterable[str] = ()) -> None:
-        """Take views and tables out of the catalog. A managed table is refused: its files would go too."""
+        """Take views and tables out of the catalog, where they are in it. Their files stay."""
         for view in views:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(view)}")
-        for table in filter(self.spark.catalog.tableExists, map(self.qualified, tables)):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table; drop it yourself or use another schema")
-            self.spark.sql(f"DROP TABLE {table}")
+        for table in tables:
+            self.entry(table).drop()

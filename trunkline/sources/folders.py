@@ -1,5 +1,7 @@
 """The few file-system calls that jobs need, on any store that the session's Hadoop settings can reach."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = partial(getattr, spark._jvm)
+        self._to_path = self._jvm("org.apache.hadoop.fs.Path")
         self._root = self._to_path(str(path))
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._files.makeQualified(self._root).toString()
@@ -16,9 +19,21 @@ class Folder:
         """The names in the folder, sorted, without hidden ones. A missing folder has none."""
         if not self._files.exists(self._root):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
+        # Joined in the JVM, since a call for each entry would take far longer than the listing itself.
+        paths = self._jvm("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._root))
+        joined = self._jvm("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._files.getFileStatus(self._root).isFile()
+
+    def version(self) -> str:
+        """A text that changes when the file at this path is replaced."""
+        status = self._files.getFileStatus(self._root)
+        return f"{self.uri} {status.getLen()} {status.getModificationTime()}"
+
     def holds(self, relative_path: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._files.exists(self._to_path(self._root, relative_path))
@@ -27,7 +42,28 @@ class Folder:
         """Make the folder and its parents, if missing."""
         self._files.mkdirs(self._root)
 
-    def hand_over(self, name: str, target: "Folder") -> None:
-        """Move an entry into another folder of the same file system."""
-        if not self._files.rename(self._to_path(self._root, name), self._to_path(target.uri, name)):
-            raise OSError(f"could not move {self.uri}/{name} to {target.uri}")
+
+class OwnFolders:
+    """The folders that one run has made. They are the only ones that the library ever deletes."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, Folder] = {}
+
+    def claim(self, folder: Folder) -> None:
+        """Note a folder that the run is about to make. One that exists already is somebody else's."""
+        if not folder.holds("."):
+            self._made[folder.uri] = folder
+
+    def delete(self, uri: str) -> bool:
+        """Delete a folder if this run made it, and return whether it did."""
+        if (folder := self._made.get(uri)) is None:
+            return False
+        if not folder._files.delete(folder._root, True) and folder.holds("."):
+            raise OSError(f"could not delete {uri}")
+        del self._made[uri]
+        return True
+
+    def delete_all(self) -> None:
+        """Delete every folder that this run has made."""
+        for uri in list(self._made):
+            self.delete(uri)

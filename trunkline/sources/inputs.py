@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.operators.rows import no_rows
 from trunkline.schemas import CUSTOMER_TABLES, SCHEMAS
+from trunkline.sources.entries import Entry
 from trunkline.sources.folders import Folder
 from trunkline.sources.tables import Table
 
@@ -21,6 +22,15 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return Table(spark, f"{data_dir}/{name}").paths() or plain
 
 
+def publish_table(entry: Entry, data_dir: str, name: str) -> None:
+    """Show a table in the catalog where it lies, in such a way that its later changes show too."""
+    spark, columns = entry.spark, read_table(entry.spark, data_dir, name).schema
+    if Folder(spark, data_dir).holds(f"{name}.parquet"):
+        entry.show_path(Folder(spark, f"{data_dir}/{name}.parquet").uri, columns)
+    else:
+        Table(spark, f"{data_dir}/{name}").publish(entry, columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table."""
     return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))

@@ -1,8 +1,8 @@
 """Parquet tables that stay readable when a job is stopped in the middle of a write.
 
 Each write, a *load*, goes to a new numbered subfolder and counts only once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten, renamed or deleted, so this is safe on object
-stores too. A table takes one writer at a time.
+``_SUCCESS`` marker there. Nothing is overwritten or renamed, so this is safe on object stores too, and
+nothing is deleted unless a run expires loads of its own. A table takes one writer at a time.
 
 Plain Parquet has no atomic replace, append or upsert, and this is the least that restartable jobs need
 on top of it. Where a table format with transactions is at hand, these two classes are what it replaces.
@@ -11,8 +11,10 @@ on top of it. Where a table format with transactions is at hand, these two class
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from pyspark.sql.types import StructType
 from trunkline.operators.ranking import latest_per_key
 from trunkline.operators.rows import no_rows
 from trunkline.session import run_together
-from trunkline.sources.folders import Folder
+from trunkline.sources.entries import Entry
+from trunkline.sources.folders import Folder, OwnFolders
 from trunkline.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -29,6 +32,7 @@ log = logging.getLogger(__name__)
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LOAD_NAME = re.compile(r"(\d{10})-(full|part)-([\w.-]+)")
 _UP_TO = "up-to-"
+_PUBLISHED_AS = "as-"
 
 
 @dataclass(frozen=True)
@@ -59,10 +63,24 @@ class Table:
     union of its loads' columns, so an append may bring new columns or lack old ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType | None = None, own: OwnFolders | None = None
+    ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._own = own
+        self._listing: list[Load] | None = None
+        self._known_finished: set[Load] = set()
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the length of a ``with`` block, list the folder once and then rely on being its only writer."""
+        self._listing = self._started()
+        try:
+            yield
+        finally:
+            self._listing = None
 
     def loads(self) -> list[Load]:
         """The finished loads that make up the table now, oldest first."""
@@ -81,9 +99,12 @@ class Table:
         """The folders of the loads that make up the table now; none if it has never been written."""
         return [self.path_of(load) for load in self.loads()]
 
-    def read(self) -> DataFrame:
-        """The table's rows as of this call; later loads don't change the returned frame."""
-        return self.read_loads(self.loads())
+    def read(self, without: str | None = None) -> DataFrame:
+        """The table's rows as of this call; later loads don't change the returned frame.
+
+        A step that may be repeated names its own label as ``without``, and so sees what it saw the first time.
+        """
+        return self._rows([load for load in self.loads() if load.label != without])
 
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows that the given loads wrote."""
@@ -136,23 +157,70 @@ class Table:
             write = self.replace if fresh == theirs else self.append
             write(derive(source.read_loads(fresh)), f"{_UP_TO}{fresh[-1].number}")
 
+    def publish(self, entry: Entry, columns: StructType, numbered: bool = False) -> None:
+        """Show the table in the catalog. From now on every load updates the entry, whichever job writes it.
+
+        With ``numbered``, and whenever there are several loads, the entry has the further column ``load_no``.
+        """
+        Folder(self.spark, f"{self._folder.uri}/_published/{_PUBLISHED_AS}{quote(entry.name, safe='')}").create()
+        paths = {load.number: self.path_of(load) for load in self.loads()}
+        entry.show_loads(self._folder.uri, paths, columns, numbered or len(paths) > 1)
+
+    def stored_paths(self) -> list[str]:
+        """The folders of all loads that are still in storage, superseded and unfinished ones included."""
+        return [self.path_of(load) for load in self._started()]
+
+    def expire(self, current_too: bool = False) -> list[str]:
+        """Delete the superseded and unfinished loads that this run wrote, and return those that it may not.
+
+        The oldest go first, so a stop never brings an old version back. An expired load's label is forgotten, so
+        this is not for tables whose appends may still be repeated, such as those of a running stream.
+        """
+        kept = [] if current_too else self.paths()
+        self._known_finished.clear()
+        unneeded = [path for path in self.stored_paths() if path not in kept]
+        left = [path for path in unneeded if not (self._own and self._own.delete(path))]
+        if left:
+            log.warning("%d unneeded loads of %s were written by other runs and stay", len(left), self._folder.uri)
+        return left
+
+    def _rows(self, loads: Sequence[Load]) -> DataFrame:
+        return self.read_loads(loads)
+
     def _started(self) -> list[Load]:
-        return [Load.named(name) for name in self._folder.names()]
+        return [Load.named(name) for name in self._folder.names()] if self._listing is None else self._listing
 
     def _labelled(self, label: str) -> list[Load]:
         return [load for load in self._started() if load.label == label and self._finished(load)]
 
     def _finished(self, load: Load) -> bool:
-        return self._folder.holds(f"{load.name}/_SUCCESS")
+        if load not in self._known_finished and self._folder.holds(f"{load.name}/_SUCCESS"):
+            self._known_finished.add(load)
+        return load in self._known_finished
 
     def _load(self, rows: DataFrame, full: bool, label: str) -> DataFrame:
         load = Load(1 + max((load.number for load in self._started()), default=0), full, label)
         if not _LOAD_NAME.fullmatch(load.name):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-', unlike {label!r}")
+        if self._listing is not None:
+            self._listing.append(load)
+        if self._own:
+            self._own.claim(Folder(self.spark, self.path_of(load)))
         self._write(rows, load)
         if not self._finished(load):
             raise OSError(f"the output committer left no _SUCCESS marker in {self.path_of(load)}")
-        return self.spark.read.schema(rows.schema).parquet(self.path_of(load))
+        stored = self.spark.read.schema(rows.schema).parquet(self.path_of(load))
+        self._update_entries(stored.schema, full)
+        return stored
+
+    def _update_entries(self, columns: StructType, full: bool) -> None:
+        for name in Folder(self.spark, f"{self._folder.uri}/_published").names():
+            entry = Entry(self.spark, unquote(name.removeprefix(_PUBLISHED_AS)))
+            if entry.source() == self._folder.uri:
+                shown = entry.columns()
+                earlier = [] if full else [field for field in shown if field.name != "load_no"]
+                merged = {field.name: field for field in (*earlier, *columns)}
+                self.publish(entry, StructType(list(merged.values())), numbered="load_no" in shown.names)
 
     def _write(self, rows: DataFrame, load: Load) -> None:
         rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(self.path_of(load))
@@ -186,9 +254,8 @@ class KeyedTable(Table):
             self.compact()
         return self.append(changes, label)
 
-    def read(self) -> DataFrame:
+    def _rows(self, loads: Sequence[Load]) -> DataFrame:
         """The current row of each key. Rows that no upsert has touched skip the ranking."""
-        loads = self.loads()
         rows = self.read_loads([load for load in loads if load.full])
         if upserts := [load for load in loads if not load.full]:
             changes = self.read_loads(upserts)

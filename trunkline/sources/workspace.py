@@ -1,16 +1,23 @@
 """Folders for results and intermediate tables that every executor can reach."""
 
+import math
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trunkline.session import session_settings
+from trunkline.session import cached, session_settings
+from trunkline.sources.folders import Folder, OwnFolders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Otherwise shuffle files stay on the executors' disks until a garbage collection happens to free them.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SCRATCH: ContextVar[OwnFolders | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +54,37 @@ def materialized(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark)
+    if scratch := _SCRATCH.get():
+        scratch.claim(Folder(spark, path))
     with session_settings(spark, _FREE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def leaves_only_its_result[**Arguments](step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a step return its result ``materialized``, and delete the tables that it materialized on the way."""
+
+    @wraps(step)
+    def tidy_step(*arguments: Arguments.args, **keywords: Arguments.kwargs) -> DataFrame:
+        scratch = OwnFolders()
+        outer = _SCRATCH.set(scratch)
+        try:
+            rows = step(*arguments, **keywords)
+        finally:
+            _SCRATCH.reset(outer)
+        result = materialized(rows)
+        scratch.delete_all()
+        return result
+
+    return tidy_step
+
+
+def waves(work: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
+    """Split work by ``key`` into one or more parts of about ``size`` rows, each of which reads only its own files."""
+    spark = work.sparkSession
+    path = new_folder(spark)
+    with cached(work):
+        wave = F.pmod(F.xxhash64(key), F.lit(max(1, math.ceil(work.count() / size))))
+        work.withColumn("wave", wave).repartition("wave").write.partitionBy("wave").parquet(path)
+    for name in Folder(spark, path).names() or [""]:
+        yield spark.read.schema(work.schema).parquet(f"{path}/{name}")
