@@ -1,7 +1,9 @@
 """Stored tables, the catalog, the shared folder and folder trees."""
 
 import os
-from datetime import UTC, date, datetime
+from collections import Counter
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,9 +16,9 @@ from tests.support import physical_plan, stored, tuples_of
 from trunkline.plans import recordings, transcripts
 from trunkline.session import cached, session_settings
 from trunkline.sources.catalog import Schema
-from trunkline.sources.files import download
+from trunkline.sources.files import DOWNLOAD_PACING, download
 from trunkline.sources.tables import KeyedTable, Table
-from trunkline.sources.workspace import new_folder, shared_folder
+from trunkline.sources.workspace import leaves_only_its_result, materialized, new_folder, shared_folder
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -243,4 +245,59 @@ def test_each_address_is_downloaded_once_and_a_failure_stops_nothing(spark, tmp_
         "no address": None,
     }
     jobs = spark.createDataFrame([(uri,) for uri in [*bodies, *bodies, "", None]], "transcript_uri string")
-    assert tuples_of(download(jobs)) == list(bodies.items())
+    fetched = tuples_of(download(jobs))
+    assert [(uri, body) for uri, body, _ in fetched] == list(bodies.items())
+    assert all((body is None) == (error is not None) for _, body, error in fetched)
+
+
+def test_a_download_is_retried_only_after_a_passing_error(spark):
+    tries = Counter()
+
+    def read(uri):
+        tries[uri] += 1
+        if uri == "denied":
+            raise PermissionError(f"try {tries[uri]}")
+        if uri == "down" or tries[uri] < 3:
+            raise TimeoutError(f"try {tries[uri]}")
+        return "text"
+
+    jobs = spark.createDataFrame([("denied",), ("down",), ("slow",)], "transcript_uri string")
+    assert tuples_of(download(jobs, read, replace(DOWNLOAD_PACING, first_backoff=timedelta(0)))) == [
+        ("denied", None, "PermissionError: try 1"),
+        ("down", None, "TimeoutError: try 4"),
+        ("slow", "text", None),
+    ]
+
+
+def test_hidden_empty_and_binary_files_each_give_a_row(spark, tmp_path, output):
+    day = tmp_path / "100% a tree" / "2024-10-01"
+    day.mkdir(parents=True)
+    # The last one is deliberately not UTF-8.
+    for name, content in {"_b.json": b"{}", ".c.json": b"{}", "empty.json": b"", "binary.gz": b"\xff"}.items():
+        (day / name).write_bytes(content)
+
+    read = transcripts.load_result_files(spark, str(day.parent), output=output)
+    assert tuples_of(read, "content_bytes", "is_valid") == [(0, False), (1, False), (2, True), (2, True)]
+    invalid = tuples_of(stored(read, output, "invalid_files"), "path")
+    assert [Path(path).name for (path,) in invalid] == ["binary.gz", "empty.json"]
+
+
+def test_a_materialized_frame_reads_only_its_table_in_the_shared_folder(spark):
+    rows = materialized(spark.range(10).groupBy((F.col("id") % 2).alias("odd")).count())
+    assert tuples_of(rows) == [(0, 5), (1, 5)]
+    assert "Exchange" not in physical_plan(rows)
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
+
+
+def test_a_step_frees_its_own_tables_but_neither_its_input_nor_its_result(spark):
+    made = []
+
+    @leaves_only_its_result
+    def plus_two(rows):
+        made.append(materialized(rows.selectExpr("id + 1 AS id")))
+        return made[-1].selectExpr("id + 1 AS id")
+
+    given = materialized(spark.range(1))
+    result = leaves_only_its_result(lambda: plus_two(plus_two(given)))()
+    assert (tuples_of(given), tuples_of(result)) == ([(0,)], [(4,)])
+    assert not any(Path(file.removeprefix("file:")).exists() for table in made for file in table.inputFiles())

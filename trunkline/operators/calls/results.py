@@ -13,7 +13,7 @@ from trunkline.operators.lookup import prefiltered, salted_join
 from trunkline.operators.sizing import use_all_cores
 
 MISSING = "missing"
-REJECTED = "job_name string, transcript_uri string, reason string, body string"
+REJECTED = "job_name string, transcript_uri string, reason string, body string, error string"
 
 
 def with_document(rows: DataFrame, text: str, *parts: str) -> DataFrame:
@@ -69,9 +69,10 @@ def ledger_rows(fetched: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def rejected_rows(fetched: DataFrame) -> DataFrame:
-    """The jobs whose fetched document is missing or unusable, with the reason and the text."""
+    """The jobs whose fetched document is missing or unusable, with the reason, the text and any download error."""
+    error = F.col("error") if "error" in fetched.columns else F.lit(None).cast("string")
     return fetched.where(F.col("parse_status") != PARSED_OK).select(
-        "job_name", "transcript_uri", F.col("parse_status").alias("reason"), "body"
+        "job_name", "transcript_uri", F.col("parse_status").alias("reason"), "body", error.alias("error")
     )
 
 

@@ -1,8 +1,11 @@
 """Files as sources: listing recordings, and reading result documents from a tree or by address."""
 
-from collections.abc import Callable, Iterator
+import math
+import os
+from collections.abc import Callable, Iterator, Sequence
 from http.client import HTTPException
 from itertools import batched, count
+from urllib.error import HTTPError, URLError
 from urllib.parse import quote
 from urllib.request import urlopen
 
@@ -11,6 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkline.operators.remote import Pacing, Throttle
 from trunkline.session import ship_with_tasks
 from trunkline.sources.tables import Table
 from trunkline.sources.workspace import new_folder
@@ -21,6 +25,12 @@ _ENTRY = "file_key string, is_folder boolean, size_bytes bigint, last_modified t
 _ENTRIES_PER_BATCH = 10_000
 _DOCUMENTS_PER_BATCH = 64
 _TIMEOUT_SECONDS = 60
+_OPEN_COST_BYTES = 64 * 1024
+_BYTES_PER_TASK = 256 * 1024**2
+# The HTTP statuses for a timeout, for throttling and for a server that is down.
+_PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+
+DOWNLOAD_PACING = Pacing(requests_per_second=math.inf)
 
 
 def list_tree(spark: SparkSession, root: str, bucket: str, prefix: str = "") -> DataFrame:
@@ -28,14 +38,13 @@ def list_tree(spark: SparkSession, root: str, bucket: str, prefix: str = "") ->
 
     Executors list one level of folders at a time and never open a file. Spark's file sources are no
     use here: they hold the whole listing in one process and skip empty files and names that start
-    with a dot or an underscore. ``root`` is an absolute path or any URI that pyarrow can open.
+    with a dot or an underscore. ``root`` is an absolute path or any unescaped URI that pyarrow can open.
     """
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = fs.FileSystem.from_uri(root)
+        files, base = _open_store(root)
         for folder in (key for batch in batches for key in batch["file_key"].to_pylist()):
-            found = files.get_file_info(fs.FileSelector(f"{base.rstrip('/')}/{folder}"))
-            for entries in batched(found, _ENTRIES_PER_BATCH):
+            for entries in _pages(files, f"{base.rstrip('/')}/{folder}"):
                 yield pa.record_batch(
                     {
                         "file_key": [folder + entry.base_name for entry in entries],
@@ -65,45 +74,88 @@ def list_tree(spark: SparkSession, root: str, bucket: str, prefix: str = "") ->
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Read each file below ``root`` whole, as ``path``, ``landed_date``, ``content_bytes`` and ``content``.
 
-    The date is that of the file's folder, named ``2024-10-31`` or ``anything=2024-10-31``.
+    The date is that of the file's folder, named ``2024-10-31`` or ``anything=2024-10-31``. Every file gives a row,
+    also an empty or hidden one, and the content is null if it is not UTF-8. Executors list the tree and then
+    share the paths out among themselves, so no process holds the listing.
     """
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    return files.select(
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _open_store(root)
+        for keys in batched((key for batch in batches for key in batch["file_key"].to_pylist()), _DOCUMENTS_PER_BATCH):
+            contents = [_read_bytes(files, f"{base.rstrip('/')}/{key}") for key in keys]
+            yield pa.record_batch({"file_key": list(keys), "content": contents})
+
+    listing = list_tree(spark, root, bucket="")
+    cost = listing.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
+    keys = listing.select("file_key").repartition(tasks, "file_key")
+    path = F.concat(F.lit(f"{root.rstrip('/')}/"), "file_key")
+    return keys.mapInArrow(read_files, "file_key string, content binary").select(
         path.alias("path"),
         F.regexp_extract(path, r"[/=](\d{4}-\d\d-\d\d)/[^/]*$", 1).try_cast("date").alias("landed_date"),
-        F.col("_metadata.file_size").alias("content_bytes"),
-        F.col("value").alias("content"),
+        F.length("content").cast("bigint").alias("content_bytes"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
 def read_uri(uri: str) -> str:
-    """The UTF-8 text at a web address, or at the unescaped address of any store that pyarrow can open."""
-    if uri.startswith(("https://", "http://")):
+    """The UTF-8 text at a web address, or at the unescaped address of any store that pyarrow can open.
+
+    Raises ``ConnectionError`` or ``TimeoutError`` where trying again may help.
+    """
+    if not uri.startswith(("https://", "http://")):
+        return _read_bytes(*_open_store(uri)).decode()
+    try:
         with urlopen(uri, timeout=_TIMEOUT_SECONDS) as response:
             return response.read().decode()
-    files, path = fs.FileSystem.from_uri(quote(uri, safe=":/@"))
-    with files.open_input_stream(path) as file:
-        return file.read().decode()
+    except (URLError, HTTPException) as error:
+        if isinstance(error, HTTPError) and error.code not in _PASSING_STATUSES:
+            raise
+        raise ConnectionError(str(error)) from error
 
 
-def download(jobs: DataFrame, read: Callable[[str], str] = read_uri) -> DataFrame:
-    """Fetch the ``body`` at each distinct ``transcript_uri`` on the executors; it is null if that fails."""
+def download(jobs: DataFrame, read: Callable[[str], str] = read_uri, pacing: Pacing = DOWNLOAD_PACING) -> DataFrame:
+    """Fetch the ``body`` at each distinct ``transcript_uri`` on the executors, or else say why not in ``error``.
 
-    def body_at(uri: str) -> str | None:
-        try:
-            return read(uri)
-        except (OSError, ValueError, HTTPException):
-            return None
+    Passing errors are tried again, as often and with the pauses that ``pacing`` says.
+    """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        throttle = Throttle(pacing.clock(), pacing, pacing.requests_per_second)
         wanted = (uri for batch in batches for uri in batch["transcript_uri"].to_pylist())
         for uris in batched(wanted, _DOCUMENTS_PER_BATCH):
-            bodies = pa.array([body_at(uri) for uri in uris], pa.string())
-            yield pa.record_batch({"transcript_uri": list(uris), "body": bodies})
+            outcomes = [list(throttle.attempts(read, uri))[-1] for uri in uris]
+            yield pa.record_batch(
+                {
+                    "transcript_uri": list(uris),
+                    "body": pa.array([outcome.result for outcome in outcomes], pa.string()),
+                    "error": pa.array([outcome.error for outcome in outcomes], pa.string()),
+                }
+            )
 
     # Addresses are so small that Spark would leave a few tasks to do all the waiting.
     tasks = jobs.sparkSession.sparkContext.defaultParallelism
     addresses = jobs.where(F.col("transcript_uri") != "").select("transcript_uri").distinct()
     spread = addresses.repartition(tasks, "transcript_uri")
-    return spread.mapInArrow(fetch, "transcript_uri string, body string")
+    return spread.mapInArrow(fetch, "transcript_uri string, body string, error string")
+
+
+def _open_store(address: str) -> tuple[fs.FileSystem, str]:
+    if address.startswith("/"):
+        return fs.LocalFileSystem(), address
+    return fs.FileSystem.from_uri(quote(address, safe=":/@"))
+
+
+def _read_bytes(files: fs.FileSystem, path: str) -> bytes:
+    with files.open_input_stream(path, compression=None) as file:
+        return file.read()
+
+
+def _pages(files: fs.FileSystem, folder: str) -> Iterator[Sequence[fs.FileInfo]]:
+    """A folder's entries in pages. A mounted folder is streamed; for other stores pyarrow returns all at once."""
+    if isinstance(files, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for page in batched(entries, _ENTRIES_PER_BATCH):
+                yield files.get_file_info([entry.path for entry in page])
+    else:
+        yield from batched(files.get_file_info(fs.FileSelector(folder)), _ENTRIES_PER_BATCH)
