@@ -8,7 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, stored, tuples_of
+from tests.support import assert_matches_sql, assert_same_rows, input_rows, physical_plan, rows_of, stored, tuples_of
+from trunkline.operators.calls import jobs
+from trunkline.operators.calls.transcripts import ordered_utterances
 from trunkline.plans import AS_OF, conversations, ingest, recordings, recovery, transcripts
 from trunkline.plans.ingest import Ingest
 from trunkline.sources.catalog import Schema
@@ -110,7 +112,7 @@ def test_a_run_stopped_at_any_write_is_finished_by_the_next(
 
 def test_the_drill_leaves_a_torn_load_and_tables_equal_to_a_rebuild(spark, awkward, output):
     recovery.transcription_scheduled_restart(spark, awkward, schema="drilled", output=output)
-    torn = [load for load in Path(output, "raw_transcriptions").iterdir() if not (load / "_SUCCESS").exists()]
+    torn = [load for load in Path(output, "raw_transcriptions").glob("0*") if not (load / "_SUCCESS").exists()]
     assert len(torn) == 1
     assert spark.read.parquet(str(torn[0])).count() > 0
 
@@ -142,6 +144,26 @@ def test_utterances_are_stored_in_call_order(spark, test_data, output):
     assert keys == sorted(keys)
 
 
+def test_calls_are_shuffled_before_they_are_unfolded_into_utterances(spark, awkward, output):
+    calls = transcripts.call_transcripts_build(spark, awkward, schema="named_calls", output=output)
+    above, _, below = physical_plan(ordered_utterances(calls)).partition("Generate")
+    assert ("Exchange" in above, "Exchange rangepartitioning" in below) == (False, True)
+    assert spark.table("named_calls.call_transcripts").count() == calls.count() > 0
+
+
+def test_only_the_jobs_of_pending_recordings_are_settled(spark, small, output, monkeypatch):
+    settle, settled = jobs.settle_submits, []
+
+    def watched(submits, *arguments):
+        settled.append(tuples_of(submits, "job_name"))
+        return settle(submits, *arguments)
+
+    monkeypatch.setattr(jobs, "settle_submits", watched)
+    for _ in range(2):
+        ingest.transcription_first_run(spark, small, output=output)
+    assert set(settled[0]) - set(settled[1]) == {("good",)}
+
+
 def test_a_new_column_is_appended_without_losing_old_ones(spark, awkward, output):
     transcripts.ledger_append_new_column(spark, awkward, output=output)
     again = transcripts.ledger_append_new_column(spark, awkward, output=output)

@@ -47,7 +47,16 @@ def as_verdict() -> Column:
 
 def settle(events: DataFrame, max_wait: timedelta = MAX_WAIT) -> DataFrame:
     """The outcome of each job's first submission. A name that was never submitted is no job."""
-    submits = events.where(is_submit()).groupBy("job_name").agg(F.min(as_submit()).alias("submit"))
+    return settle_submits(first_submits(events), events, max_wait)
+
+
+def first_submits(events: DataFrame) -> DataFrame:
+    """Each ``job_name`` with its first ``submit``."""
+    return events.where(is_submit()).groupBy("job_name").agg(F.min(as_submit()).alias("submit"))
+
+
+def settle_submits(submits: DataFrame, events: DataFrame, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+    """The outcomes of some of the ``first_submits``, which are read twice."""
     verdicts = events.where(is_verdict()).select("job_name", as_verdict().alias("verdict"))
     return outcomes(with_next_verdict(submits, verdicts), max_wait)
 

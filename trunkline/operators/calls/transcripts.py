@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trunkline.functions import documents
 from trunkline.functions.times import timestamp_literal
 from trunkline.operators.calls.results import with_document
+from trunkline.operators.lookup import hot_key_fan_outs
 from trunkline.operators.ranking import latest_per_key
 from trunkline.operators.rows import with_entries
 
@@ -65,9 +66,16 @@ def utterances(calls: DataFrame) -> DataFrame:
 
 
 def ordered_utterances(calls: DataFrame) -> DataFrame:
-    """``utterances`` by job and start. The input partition breaks ties, so that even copies are split up."""
-    tagged = utterances(calls).withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy("job_name", "start_time_seconds", "_origin").drop("_origin")
+    """``utterances`` by job and start. ``calls`` is read several times, so it should be cached or stored.
+
+    The calls are put in order before they are unfolded, so a call's text is shuffled once and not once for each
+    segment. A job with so many copies that it would fill a task is cut into runs that are each in order.
+    """
+    tasks, name = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("job_name")
+    run = F.when(name.isin(list(hot_key_fan_outs(calls, name, tasks))), F.spark_partition_id())
+    spans = F.transform("speaker_segments", lambda segment: segment.dropFields("items"))
+    in_order = calls.withColumns({"speaker_segments": spans, "_run": run}).repartitionByRange("job_name", "_run")
+    return utterances(in_order).sortWithinPartitions("job_name", "start_time_seconds")
 
 
 def summary_statistics(spoken: DataFrame) -> DataFrame:

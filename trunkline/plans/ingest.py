@@ -74,10 +74,11 @@ class Ingest:
         ``call_transcripts`` and ``speaker_utterances`` then take in the new rows, or with ``rebuild``
         are replaced from the whole ledger. Recordings without a usable result stay pending.
         """
-        completed = self._completed_pending_jobs(objects, events)
-        if submitted_before:
-            completed = completed.where(F.col("submit_time") < timestamp_literal(submitted_before))
-        with cached(completed), cached(self._fetch(completed, objects)) as fetched:
+        with (
+            cached(self._pending_submits(objects, events, submitted_before)) as submits,
+            cached(self._completed(submits, events)) as completed,
+            cached(self._fetch(completed, objects)) as fetched,
+        ):
             self._set_aside(results.rejected_rows(fetched), run_time)
             appended = self._table(LEDGER).append(results.ledger_rows(fetched, run_time), unique_label("run"))
         self._refresh_call_tables(run_time, rebuild)
@@ -91,10 +92,16 @@ class Ingest:
     def _table(self, name: str) -> Table:
         return self.schema.table(name, _TABLES[name])
 
-    def _completed_pending_jobs(self, objects: DataFrame, events: DataFrame) -> DataFrame:
-        completed = jobs.settle(events, self.max_wait).where(F.col("outcome") == jobs.COMPLETED)
-        pending, submits = self.pending_files(objects).select("file_key"), events.where(jobs.is_submit())
-        return lookup(completed, pending, "file_key", "left_semi", spread_by="job_name", skewed_like=submits)
+    def _pending_submits(self, objects: DataFrame, events: DataFrame, before: datetime | None) -> DataFrame:
+        """The first submissions of the jobs for pending recordings. No other job needs to be settled."""
+        submits = jobs.first_submits(events).withColumn("file_key", F.col("submit.file_key"))
+        if before:
+            submits = submits.where(F.col("submit.event_time") < timestamp_literal(before))
+        pending, sent = self.pending_files(objects).select("file_key"), events.where(jobs.is_submit())
+        return lookup(submits, pending, "file_key", "left_semi", spread_by="job_name", skewed_like=sent)
+
+    def _completed(self, submits: DataFrame, events: DataFrame) -> DataFrame:
+        return jobs.settle_submits(submits, events, self.max_wait).where(F.col("outcome") == jobs.COMPLETED)
 
     def _fetch(self, completed: DataFrame, objects: DataFrame) -> DataFrame:
         if self.read_document:

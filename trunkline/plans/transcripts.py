@@ -11,7 +11,10 @@ from trunkline.operators.calls import results, transcripts
 from trunkline.operators.calls.discovery import DEFAULT_SETTINGS
 from trunkline.plans import AS_OF
 from trunkline.schemas import LEDGER
+from trunkline.session import cached
+from trunkline.sources.catalog import Schema
 from trunkline.sources.files import read_landed_files
+from trunkline.sources.folders import Folder
 from trunkline.sources.inputs import read_table
 from trunkline.sources.tables import KeyedTable, Table, store, unique_label
 from trunkline.sources.workspace import output_folder
@@ -36,29 +39,33 @@ def transcript_documents_parse(
 def load_result_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Read a folder tree of result files, one document each, and store the paths of the invalid ones."""
     folder = output_folder(spark, output)
-    parsed = results.parse_landed_files(read_landed_files(spark, data_dir))
-    # A task reads only a few dozen of the small files, far too little for an output file of its own.
-    files = store(parsed.hint("rebalance"), "result_files", folder)
+    parsed = results.parse_landed_files(read_landed_files(spark, Folder(spark, data_dir).uri))
+    files = store(parsed, "result_files", folder)
     invalid = files.where(~F.col("is_valid")).select("path", "landed_date", "content_bytes")
     store(invalid, "invalid_files", folder)
     return files.drop("path")
 
 
 def call_transcripts_build(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = AS_OF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schema: str = "trunkline_calls",
+    run_time: datetime = AS_OF,
+    output: str | None = None,
 ) -> DataFrame:
-    """Rebuild the call table from the ledger, with the speaker segments taken out of each document."""
+    """Rebuild the schema's call table from the ledger, with the speaker segments taken out of each document."""
     calls = transcripts.call_transcripts(read_table(spark, data_dir, LEDGER), run_time)
-    return store(calls, "call_transcripts", output)
+    return Schema(spark, schema, output_folder(spark, output)).replace_table("call_transcripts", calls)
 
 
 def speaker_utterances_build(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = AS_OF, output: str | None = None
+    spark: SparkSession, data_dir: str, *, schema: str = "trunkline_calls", output: str | None = None
 ) -> DataFrame:
-    """Rebuild the call table and from it the utterance table, one row per speaker segment, in call order."""
-    folder = output_folder(spark, output)
-    calls = call_transcripts_build(spark, data_dir, run_time=run_time, output=folder)
-    return store(transcripts.ordered_utterances(calls), "speaker_utterances", folder)
+    """Rebuild the schema's utterance table from the ledger, one row per speaker segment, in call order."""
+    target = Schema(spark, schema, output_folder(spark, output))
+    with cached(transcripts.call_transcripts(read_table(spark, data_dir, LEDGER), AS_OF, with_items=False)) as calls:
+        return target.replace_table("speaker_utterances", transcripts.ordered_utterances(calls))
 
 
 def call_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
