@@ -159,6 +159,20 @@ def test_usage_segments_are_tight_and_settled(spark, test_data, awkward, output,
     assert dict(sizes) == found.segment.value_counts().to_dict()
 
 
+def test_segments_settle_inside_a_tight_crowd_beside_idle_customers(spark, data):
+    measures = np.random.default_rng(0).lognormal(np.log([900, 300, 40]), 0.05, (3000, 3)).round().astype(int)
+    measures[:1000] = 0
+    usage = [
+        {"usage_id": str(n), "customer_id": str(n), "voice_minutes": voice, "sms_count": sms, "data_usage_gb": gb}
+        for n, (voice, sms, gb) in enumerate(measures.tolist())
+    ]
+    found = pd.DataFrame(rows_of(models.customer_usage_segments(spark, data.fill(usage_data=usage))))
+    logs = np.log1p(found.iloc[:, 1:4])
+    points = (logs - logs.mean()) / logs.std(ddof=0)
+    distances = ((points.to_numpy()[:, None] - points.groupby(found.segment).mean().to_numpy()) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) == found.segment).mean() >= 0.98
+
+
 @pytest.mark.parametrize(
     "minutes",
     [

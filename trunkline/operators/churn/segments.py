@@ -13,7 +13,8 @@ from trunkline.session import cached, run_together
 
 MEASURES = ("voice_minutes", "sms_count", "data_usage_gb")
 _AVERAGES = tuple(f"avg_{measure}" for measure in MEASURES)
-_CELL_WIDTH = 0.05
+# No tolerance ends the iterations early, since any would be too coarse for a tight enough crowd.
+_STEPS = {"maxIter": 60, "tol": 0.0}
 _STARTS = 3
 _ATTEMPTS = 5
 
@@ -27,14 +28,11 @@ def usage_profiles(usage: DataFrame) -> DataFrame:
 def with_segments(profiles: DataFrame, count: int) -> DataFrame:
     """Add each customer's ``segment``, found by k-means on the standardised logarithms of the profile.
 
-    The iterations run over a fine grid of weighted cells, whose number hardly grows with the customers.
-    ``profiles`` is read several times, so it should be cached or stored.
+    The iterations run over all customers, with equal profiles as one weighted point. ``profiles`` is read
+    several times, so it should be cached or stored.
     """
     coordinates = _standardised(profiles)
-    cells = [F.floor(coordinate / _CELL_WIDTH) for coordinate in coordinates]
-    # With too few cells to fill the segments, every distinct profile is a point of its own.
-    groups = cells if len(profiles.select(*cells).distinct().take(count)) == count else _AVERAGES
-    with cached(_weighted_points(profiles, coordinates, groups)) as points:
+    with cached(_weighted_points(profiles, coordinates)) as points:
         count = min(count, points.count())
         if count < 2:
             return profiles.withColumn("segment", F.lit(0))
@@ -58,13 +56,10 @@ def _standardised(profiles: DataFrame) -> list[Column]:
     ]
 
 
-def _weighted_points(
-    profiles: DataFrame, coordinates: Sequence[Column], groups: Sequence[str | Column]
-) -> DataFrame:
-    """Each group's mean point and size. As one point, a crowd of idle customers can't take every start."""
-    point = array_to_vector(F.array(*map(F.avg, coordinates)))
-    grouped = profiles.groupBy(*groups).agg(point.alias("features"), F.count("*").alias("count"))
-    return grouped.select("features", "count")
+def _weighted_points(profiles: DataFrame, coordinates: Sequence[Column]) -> DataFrame:
+    """Each distinct point and its customers. As one point, a crowd of idle customers can't take every start."""
+    points = profiles.groupBy(F.array(*coordinates).alias("point")).count()
+    return points.select(array_to_vector("point").alias("features"), "count")
 
 
 def _best_clustering(points: DataFrame, count: int) -> KMeansModel:
@@ -83,7 +78,7 @@ def _best_clustering(points: DataFrame, count: int) -> KMeansModel:
         mode = "random" if attempt else "k-means||"
         seeds = range(attempt * _STARTS, (attempt + 1) * _STARTS)
         settings = {"k": count, "initMode": mode, "weightCol": "count", "predictionCol": "segment"}
-        starts = {str(seed): KMeans(seed=seed, maxIter=100, tol=1e-3, **settings) for seed in seeds}
+        starts = {str(seed): KMeans(seed=seed, **_STEPS, **settings) for seed in seeds}
         fitted += run_together(points.sparkSession, fit, starts).values()
         (used, _), best = min(fitted, key=lambda ranked: ranked[0])
         if -used == count:
