@@ -6,6 +6,7 @@ import time
 import pytest
 
 from tests.support import input_rows, ledger_of, stored, tuples_of
+from trunkline.functions.cues import Cues
 from trunkline.plans import conversations
 
 
@@ -87,6 +88,10 @@ def test_long_texts_are_handled_whole_and_quickly(spark, data, job):
         "A-" * 150_000,
         "A'" * 150_000,
         "請" * 300_000,
+        "請 " * 150_000,
+        "1 " + "aa " * 100_000,
+        "Via " * 75_000,
+        "로" * 300_000,
     ]
     texts = [f"{filler} . My name is Orla, write to o@p.example" for filler in fillers]
     began = time.monotonic()
@@ -155,6 +160,73 @@ def test_names_are_learned_across_calls_and_languages(spark, data):
     ]
 
 
+def test_lower_case_other_scripts_and_long_names(spark, data):
+    cases = {
+        "Hi, I'm Sarah Connor, I live on Baker Street.": "Hi, I'm [NAME], I live on [ADDRESS].",
+        "my name is john smith, 12 elm street. yes, smith": "my name is [NAME], [ADDRESS]. yes, [NAME]",
+        "Меня зовут Иван Петров, улица Ленина 5.": "Меня зовут [NAME], [ADDRESS].",
+        "我叫王小明，住在中山路25号。请找王小明。": "我叫[NAME]，住在[ADDRESS]。请找[NAME]。",
+        "제 이름은 김민수입니다.": "제 이름은 [NAME]입니다.",
+        "Abito in Via Roma 12.": "Abito in [ADDRESS].",
+        "My name is Ana Maria Luisa Garcia Lopez.": "My name is [NAME].",
+        "It is 1234567 Great Old North West Mill Road.": "It is [ADDRESS].",
+    }
+    assert [text for text, _, _ in redacted(spark, data, list(cases))] == list(cases.values())
+
+
+def test_no_number_of_uncued_mentions_exposes_a_name(spark, data):
+    texts = ["My name is Orla.", *["Ask Orla."] * 20]
+    assert {text for text, _, _ in redacted(spark, data, texts)} == {"My name is [NAME].", "Ask [NAME]."}
+
+
+def test_a_language_is_added_through_the_cues(spark, data):
+    folder = data.fill(raw_transcriptions=ledger_of(transcript_text=["Nimeni on Aino Virta."]))
+    result = conversations.transcript_name_redaction(spark, folder, cues=Cues(introductions=("nimeni on",), hints=()))
+    assert tuples_of(result, "redacted_text") == [("Nimeni on [NAME].",)]
+
+
+def test_misses_and_false_alarms_on_sentences_written_apart_from_the_patterns(spark, data):
+    # Made up for the test. Braces mark what is personal; several sentences give no cue at all.
+    marked = [
+        "Good morning, my name's {Tobiah Wrenfield} and my router is dead.",
+        "uh yeah my name is {priya raman} and i moved to {48 birch hill road} last week",
+        "You are speaking with {Maeve}, how can I help?",
+        "Could you tell Mr. {Okonkwo-Bell} that the engineer comes on Monday?",
+        "Please send it to {7b Larkspur Close}, not to the office.",
+        "The account belongs to my sister, {Hedda Lunt}.",
+        "Guten Tag, mein Name ist {Jorinde von Ahlen}, ich wohne im {Amselweg 14}.",
+        "Frau {Öztürk} hat die Rechnung schon bezahlt.",
+        "Bonjour, je suis {Maëlle Kervadec}, j'habite au {21 chemin du Moulin}.",
+        "Buenas, soy {Iker Zubiaurre} y vivo en la {avenida de la Paz 230}.",
+        "Olá, me chamo {Tiago dos Reis}, moro na {rua Aurora, 77}.",
+        "Goedemiddag, ik heet {Femke}, {Lindelaan 3}.",
+        "Dzień dobry, nazywam się {Zofia Wrona}, {ulica Polna 8}.",
+        "Γεια σας, με λένε {Νίκο Παππά}.",
+        "مرحبا، اسمي {ليلى حداد}",
+        "नमस्ते, मेरा नाम {अनिल वर्मा} है।",
+        "私の名前は{佐藤健}です。",
+        "주소는 {세종대로 110}입니다.",
+        "Merhaba, ben {Deniz Aksoy}.",
+        "My name is not on the bill, and this is the third time.",
+        "I'm sorry, I am calling about the 2 boxes down the road.",
+        "The Fibre Plus plan costs 30 a month from January.",
+        "Send it via email within 5 days, any way you like.",
+        "Der Techniker kommt am Montag um 9 Uhr.",
+        "La factura de marzo subió 12 euros.",
+        "我的网络在家里很慢。",
+    ]
+    found = [text for text, _, _ in redacted(spark, data, [re.sub("[{}]", "", text) for text in marked])]
+    pairs = list(zip(marked, found, strict=True))
+    missed = [
+        any(got.count(word) > re.sub("{.*?}", "", text).count(word) for word in span.split())
+        for text, got in pairs
+        for span in re.findall("{(.*?)}", text)
+    ]
+    lost = [part not in got for text, got in pairs for part in re.split("{.*?}", text)]
+    assert sum(missed) <= 0.1 * len(missed)
+    assert sum(lost) <= 0.02 * len(lost)
+
+
 def test_no_introduced_name_or_address_survives_in_the_sample_calls(spark, test_data):
     folder = str(test_data / "sf0.01")
     personal = (

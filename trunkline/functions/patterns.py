@@ -1,75 +1,96 @@
 """Regular expressions, in Java's syntax, for personal data in spoken text.
 
 Repeats are possessive or bounded and matches start only at the edge of a word, so the time taken grows
-linearly with the text.
+linearly with the text. No name or address is too long to match.
 """
 
+import re
+from collections.abc import Sequence
+
+from trunkline.functions.cues import Cues
+
 _MAILBOX = "[A-Za-z0-9._%+-]"
 EMAIL = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 CARD = r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])"
 PHONE = r"(?<![0-9])[0-9]{3}[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
 
-# Phrases that come just before a personal name, in English, Spanish, German, French, Italian and Portuguese.
-INTRODUCTIONS = (
-    "my name is", "this is", "it's under", "in the name of", "speaking with", "speaking to",
-    "me llamo", "mi nombre es", "le atiende", "le habla", "a nombre de",
-    "ich heiße", "mein name ist", "hier spricht", "auf den namen",
-    "je m'appelle", "mon nom est", "mi chiamo", "meu nome é",
-)
-# Titles in the same languages. Abbreviated ones may be followed by a full stop.
-TITLES = (
-    "miss", "señor", "señora", "herr", "herrn", "frau",
-    "monsieur", "madame", "signor", "signora", "senhor", "senhora",
-)
-SHORT_TITLES = ("mr", "mrs", "ms", "dr", "sr", "sra")
-# Phrases that come just after a personal name.
-SIGN_OFFS = ("speaking", "am apparat", "al habla", "à l'appareil")
-JAPANESE_SIGN_OFFS = ("と ?申します", "と ?言います")
-
-# Words for a street: after its name, before it, and joined to its end.
-STREET_WORDS_AFTER = (
-    "Street", "Road", "Lane", "Avenue", "Drive", "Boulevard",
-    "Way", "Court", "Place", "Close", "Terrace", "Square",
-)
-STREET_WORDS_BEFORE = (
-    "calle", "avenida", "paseo", "plaza", "camino",
-    "rue", "avenue", "chemin", "piazza", "rua",
-)
-STREET_ENDINGS = ("straße", "strasse", "weg", "allee", "gasse", "platz")
-
 # Scripts without case or spaces don't count as part of a word, so a Latin name inside them stands alone.
 _CASED = r"\p{Lu}\p{Ll}\p{M}"
-WORD_START = rf"(?<![{_CASED}\p{{N}}\[@_-])"
-WORD_END = rf"(?![{_CASED}\p{{N}}@_]|-[{_CASED}])"
-# A match may start after any apostrophe, as in d'Orla, so the parts of a compound word have to be bounded.
-CAPITALISED = rf"\p{{Lu}}[{_CASED}]*+(?:(?:-|['’](?=\p{{Lu}}))[{_CASED}]++){{0,7}}+"
-_PROPER_NAME = rf"{CAPITALISED}(?: (?:(?:de la|del|de|van der|van|von|da|di) )?(?!I\b){CAPITALISED}){{0,3}}"
-_JAPANESE_NAME = r"[\p{IsHan}\p{IsKatakana}ー・]{1,12}(?: [\p{IsHan}\p{IsKatakana}ー・]{1,12})?"
-_HOUSE_NUMBER = r"[0-9]{1,5}[a-zA-Z]?"
-
-
-def _any_of(phrases: tuple[str, ...]) -> str:
-    return "(?iu:" + "|".join(phrase.replace("'", "['’]") for phrase in phrases) + ")"
-
-
-# Group 1 is the cue before the name, if there is one, and group 2 the name.
-CUED_NAMES = (
-    rf"({WORD_START}(?:{_any_of(TITLES)}|{_any_of(SHORT_TITLES)}\.?) )({_PROPER_NAME})",
-    rf"({WORD_START}{_any_of(INTRODUCTIONS)} )(?!{_any_of(TITLES + SHORT_TITLES)}{WORD_END})({_PROPER_NAME})",
-    rf"((?:^|[,.!?] ))({_PROPER_NAME})(?= {_any_of(SIGN_OFFS)}{WORD_END})",
-    rf"(名前 ?は ?)({_JAPANESE_NAME}|{_PROPER_NAME})",
-    rf"()({_JAPANESE_NAME}|{WORD_START}{_PROPER_NAME})(?= ?{_any_of(JAPANESE_SIGN_OFFS)})",
-)
-
-_STREET_FIRST = rf"{_any_of(STREET_WORDS_BEFORE)} (?:(?:de la|del|de|du|des) )?{_PROPER_NAME}"
-_STREET_LAST = rf"(?:{CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_WORDS_AFTER)})"
-ADDRESS = "|".join(
-    [
-        rf"{WORD_START}{_HOUSE_NUMBER},? {_STREET_LAST}{WORD_END}",
-        rf"{WORD_START}{_HOUSE_NUMBER},? {_STREET_FIRST}",
-        rf"{WORD_START}{_STREET_FIRST},? (?:número )?{_HOUSE_NUMBER}{WORD_END}",
-        rf"{WORD_START}{CAPITALISED}(?<={_any_of(STREET_ENDINGS)}) {_HOUSE_NUMBER}{WORD_END}",
-        rf"{WORD_START}{CAPITALISED} (?=\p{{Lu}}){_any_of(STREET_ENDINGS)} {_HOUSE_NUMBER}{WORD_END}",
-        r"\p{IsHan}{1,16} ?[0-9０-９]{1,2} ?丁目(?: ?[0-9０-９]{1,3} ?(?:番地?|号|-)?){0,2}",
+_WORD_START = rf"(?<![{_CASED}\p{{N}}\[@_-])"
+_WORD_END = rf"(?![{_CASED}\p{{N}}@_]|-[{_CASED}])"
+_NOT_AFTER_APOSTROPHE = rf"(?<![{_CASED}]['’])"
+_CAPITALISED = rf"\p{{Lu}}[{_CASED}]*+(?:(?:-|['’](?=\p{{Lu}}))[{_CASED}]++)*+"
+_PARTICLE = "(?:de la|del|della|des|de|du|van der|van|von|da|dos|di|bin|al)"
+_PROPER_NAME = rf"{_CAPITALISED}(?: (?:{_PARTICLE} )?(?!I\b){_CAPITALISED})*+"
+_IDEOGRAPH = r"[\p{IsHan}\p{IsKatakana}ー・]"
+_HOUSE_NUMBER = r"[0-9]++[a-zA-Z]?"
+
+# A word that is taken out if it is known as a name. The pattern cannot fail once it has started.
+WORD = rf"{_WORD_START}(?:{_CAPITALISED}|\p{{Ll}}(?:-?[{_CASED}])*+)[{_CASED}\p{{N}}@_]*+"
+
+
+def sure_names(cues: Cues) -> list[str]:
+    """Patterns for what can only be a personal name. Group 1 is the cue before it, if any, and group 2 the name."""
+    joined_letter = rf"(?!{_joined(cues.name_endings)})(?:{_IDEOGRAPH}|\p{{IsHangul}})"
+    first_of_run = rf"(?<!{_IDEOGRAPH})(?<!{_IDEOGRAPH} ){_IDEOGRAPH}(?: ?{_IDEOGRAPH})*+"
+    first_of_words = rf"{_WORD_START}{_NOT_AFTER_APOSTROPHE}(?<![{_CASED}] ){_PROPER_NAME}"
+    return [
+        rf"({_WORD_START}(?:{_any_of(cues.titles)}|{_any_of(cues.short_titles)}\.?) )({_PROPER_NAME})",
+        rf"{_cue(cues.introductions, cues)}({_PROPER_NAME}|{_plain_word(cues)}(?: {_plain_word(cues)})*+)",
+        rf"{_cue(cues.identifications, cues)}({_PROPER_NAME})",
+        rf"({_joined(cues.joined_introductions)} ?)({joined_letter}(?: ?{joined_letter})*+|{_PROPER_NAME})",
+        rf"()({first_of_run}|{first_of_words})(?= ?{_joined(cues.joined_sign_offs)})",
+    ]
+
+
+def likely_names(cues: Cues) -> list[str]:
+    """Patterns, with the same groups, for what may also be the name of a company or a place."""
+    return [
+        rf"{_cue(cues.hints, cues)}({_PROPER_NAME})",
+        rf"((?:^|[,.!?] ))({_PROPER_NAME})(?= {_any_of(cues.sign_offs)}{_WORD_END})",
+    ]
+
+
+def addresses(cues: Cues) -> str:
+    """The pattern for a street, with its house number if it has one."""
+    street, doubtful = (f"{_any_of(words)}{_WORD_END}" for words in (cues.streets_after, cues.doubtful_streets_after))
+    capitalised_street = rf"(?=\p{{Lu}})(?:{street}|{doubtful})"
+    street_first = rf"{_any_of(cues.streets_before)} (?:{_PARTICLE} )?{_PROPER_NAME}"
+    ending = _any_of(cues.street_endings)
+    at_a_word = [
+        rf"{_HOUSE_NUMBER},? (?:{_CAPITALISED} (?!{capitalised_street}))*+{_CAPITALISED} {capitalised_street}",
+        rf"{_HOUSE_NUMBER},? (?:{_plain_word(cues)} (?!{street}))*+{_plain_word(cues)} {street}",
+        rf"{_HOUSE_NUMBER},? {street_first}",
+        rf"(?<!{_any_of(cues.streets_before)} ){street_first},? (?:número )?{_HOUSE_NUMBER}{_WORD_END}",
+        rf"{_CAPITALISED}(?: (?=\p{{Lu}}){street}|(?:(?<={ending})| (?=\p{{Lu}}){ending}) {_HOUSE_NUMBER}{_WORD_END})",
     ]
-)
+    digits, joined_ending = "[0-9０-９]++", _joined(cues.joined_street_endings)
+    # In Chinese, an address starts after the word for "at" or "is".
+    place = r"(?<![\p{IsHan}&&[^在是]])[\p{IsHan}&&[^在是]]++"
+    return "|".join(
+        [
+            rf"{_WORD_START}{_NOT_AFTER_APOSTROPHE}(?:{'|'.join(at_a_word)})",
+            rf"{place}(?: ?{digits} ?丁目(?: ?{digits} ?(?:番地?|号|-)?)*+|(?<={joined_ending}) ?{digits} ?[号號])",
+            rf"(?<!\p{{IsHangul}})\p{{IsHangul}}++(?<={joined_ending}) {digits}(?:번지|(?![시분일월원년개]))",
+        ]
+    )
+
+
+def _any_of(phrases: Sequence[str]) -> str:
+    escaped = (re.escape(phrase).replace("'", "['’]") for phrase in sorted(phrases, key=len, reverse=True))
+    return f"(?iu:{'|'.join(escaped) or '(?!)'})"
+
+
+def _joined(phrases: Sequence[str]) -> str:
+    """A recogniser may put a space anywhere in a script that is written without."""
+    return f"(?:{'|'.join(' ?'.join(map(re.escape, phrase)) for phrase in phrases) or '(?!)'})"
+
+
+def _cue(phrases: Sequence[str], cues: Cues) -> str:
+    return rf"((?<![\p{{L}}\p{{N}}]){_any_of(phrases)} )(?!{_any_of(cues.titles + cues.short_titles)}\.? \[)"
+
+
+def _plain_word(cues: Cues) -> str:
+    """A word in lower case or in a script without case, other than the common ones."""
+    letter = r"[\p{Ll}\p{Lo}\p{M}]"
+    return rf"(?!{_any_of(cues.common_words)}(?!{letter})){letter}(?:['’-]?{letter})*+"

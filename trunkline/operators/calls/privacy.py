@@ -1,10 +1,13 @@
 """Taking personal data out of transcripts before they are shared."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.functions import patterns
-from trunkline.functions.arrays import length
+from trunkline.functions.arrays import computed_once, length
+from trunkline.functions.cues import DEFAULT_CUES, Cues
 from trunkline.functions.measures import or_zero
 from trunkline.operators.lookup import lookup
 
@@ -26,63 +29,85 @@ def mask_contact_details(calls: DataFrame) -> DataFrame:
     return masked
 
 
-def redact_cued(calls: DataFrame) -> DataFrame:
+def redact_cued(calls: DataFrame, cues: Cues = DEFAULT_CUES) -> DataFrame:
     """Redact street addresses, and the names that a cue such as "my name is" gives away.
 
-    Returns ``redacted_text``, the count ``addresses`` and ``cued_names``, the list of names found.
+    Returns ``redacted_text``, the count ``addresses`` and the lists ``sure_names`` and ``likely_names``.
     """
     text = calls.withColumnRenamed("transcript_text", "redacted_text")
-    text = _replace_and_count(text, "redacted_text", patterns.ADDRESS, "[ADDRESS]", "addresses")
-    text = text.withColumn("cued_names", F.array().cast("array<string>"))
-    for pattern in patterns.CUED_NAMES:
-        found, before = F.col("found"), F.col("redacted_text")
-        replaced = F.regexp_replace(before, pattern, f"$1{_NAME_TAG}")
-        after = F.when(length(found) > 0, replaced).otherwise(before)
-        text = text.withColumn("found", F.regexp_extract_all(before, F.lit(pattern), 2))
-        text = text.withColumns({"cued_names": F.concat("cued_names", found), "redacted_text": after})
+    text = _replace_and_count(text, "redacted_text", patterns.addresses(cues), "[ADDRESS]", "addresses")
+    for names, cued in (("sure_names", patterns.sure_names(cues)), ("likely_names", patterns.likely_names(cues))):
+        text = text.withColumn(names, F.array().cast("array<string>"))
+        for pattern in cued:
+            found, before = F.col("found"), F.col("redacted_text")
+            replaced = F.regexp_replace(before, pattern, f"$1{_NAME_TAG}")
+            after = F.when(length(found) > 0, replaced).otherwise(before)
+            text = text.withColumn("found", F.regexp_extract_all(before, F.lit(pattern), 2))
+            text = text.withColumns({names: F.concat(names, found), "redacted_text": after})
     return text.drop("found")
 
 
-def redact_learned(cued: DataFrame) -> DataFrame:
+def redact_learned(cued: DataFrame, cues: Cues = DEFAULT_CUES) -> DataFrame:
     """Go on from ``redact_cued`` to the names that are spoken without a cue, in whatever language.
 
-    A word of a cued name is redacted throughout its own call. It is redacted in all other calls too
-    if, over the whole corpus, at least half of the calls that mention it give it a cue. That carries
-    names into languages without known cues and leaves products and towns alone.
+    A word of a cued name is redacted throughout its own call. A capitalised word of a sure name is redacted in
+    all other calls too, which carries names into languages without known cues. Nothing counts against a name,
+    so adding calls can never expose one.
     """
-    capitalised = F.lit(patterns.WORD_START + patterns.CAPITALISED + patterns.WORD_END)
-    in_names = F.array_distinct(F.regexp_extract_all(F.array_join("cued_names", " "), capitalised, 0))
-    in_text = F.array_distinct(F.regexp_extract_all("redacted_text", capitalised, 0))
-    calls = cued.withColumns({"in_names": in_names, "in_text": in_text})
-
-    vouched = calls.select("job_name", F.explode("in_names").alias("word"))
-    bare = calls.select("job_name", F.explode(F.array_except("in_text", "in_names")).alias("word"))
-    votes = vouched.withColumn("vote", F.lit(1)).unionByName(bare.withColumn("vote", F.lit(-1)))
-    known = votes.groupBy("word").agg(F.sum("vote").alias("votes")).where(F.col("votes") >= 0)
+    text = F.col("redacted_text")
+
+    def words_of(phrase: Column) -> Column:
+        return F.regexp_extract_all(phrase, F.lit(patterns.WORD), 0)
+
+    def name_words(names: Column) -> Column:
+        words = F.array_distinct(words_of(F.array_join(names, " ")))
+        return F.filter(words, lambda word: ~F.lower(word).isin(*cues.common_words))
+
+    capitalised = F.filter(F.array_distinct(words_of(text)), lambda word: word.rlike(r"^\p{Lu}"))
+    spoken = cued.select("job_name", F.explode(capitalised).alias("word"))
+    known = cued.select(F.explode(name_words(F.col("sure_names"))).alias("word")).distinct()
     # A call's list of words is no longer than its text.
     learned = (
-        lookup(bare, known, "word", "left_semi", spread_by="job_name")
+        lookup(spoken, known, "word", "left_semi", spread_by="job_name")
         .groupBy("job_name")
         .agg(F.collect_list("word").alias("learned"))
     )
 
-    words = F.concat(F.array_intersect("in_text", "in_names"), F.coalesce("learned", F.array()))
-    any_word = F.concat(
-        F.lit(f"{patterns.WORD_START}(?:"), F.array_join(words, "|"), F.lit(f"){patterns.WORD_END}")
-    )
-    pattern, text = F.col("pattern"), F.col("redacted_text")
+    own_names = F.concat("sure_names", "likely_names")
+    hidden = F.concat(name_words(own_names), F.coalesce("learned", F.array()))
+    redacted = _without_caseless(computed_once(hidden, lambda words: _without_words(text, words)), own_names)
     return (
-        calls.join(learned, "job_name", "left")
-        .withColumn("pattern", F.when(length(words) > 0, any_word))
+        cued.join(learned, "job_name", "left")
+        .withColumn("final", redacted)
         .select(
             "job_name",
-            F.coalesce(F.regexp_replace(text, pattern, F.lit(_NAME_TAG)), text).alias("redacted_text"),
-            (length(F.col("cued_names")) + or_zero(F.regexp_count(text, pattern))).alias("names"),
-            *cued.drop("job_name", "redacted_text", "cued_names").columns,
+            F.col("final").alias("redacted_text"),
+            (length(own_names) + _tags(F.col("final")) - _tags(text)).alias("names"),
+            *cued.drop("job_name", "redacted_text", "sure_names", "likely_names").columns,
         )
     )
 
 
+def _without_words(text: Column, hidden: Column) -> Column:
+    """One fixed pattern cuts the text into words and the gaps before them, so nothing is compiled per row."""
+
+    def joined(gap: Column, word: Column) -> Column:
+        return F.concat_ws("", gap, F.when(F.array_contains(hidden, word), _NAME_TAG).otherwise(word))
+
+    pieces = F.zip_with(F.split(text, patterns.WORD), F.regexp_extract_all(text, F.lit(patterns.WORD), 0), joined)
+    return F.when(length(hidden) > 0, F.array_join(pieces, "")).otherwise(text)
+
+
+def _without_caseless(text: Column, names: Column) -> Column:
+    """A name in a script without case may not stand apart as a word, so it goes wherever it occurs."""
+    caseless = F.filter(F.array_distinct(F.coalesce(names, F.array())), lambda name: name.rlike(r"^\p{Lo}."))
+    return F.aggregate(caseless, text, lambda rest, name: F.replace(rest, name, F.lit(_NAME_TAG)))
+
+
+def _tags(text: Column) -> Column:
+    return or_zero(F.regexp_count(text, F.lit(re.escape(_NAME_TAG))))
+
+
 def _replace_and_count(rows: DataFrame, text: str, pattern: str, tag: str, count: str) -> DataFrame:
     """Counting comes first, so that a text without a match is searched only once."""
     replaced = F.when(F.col(count) > 0, F.regexp_replace(text, pattern, tag)).otherwise(F.col(text))

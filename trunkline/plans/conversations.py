@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trunkline.functions.cues import DEFAULT_CUES, Cues
 from trunkline.operators.calls import conversation, privacy, quality, words
 from trunkline.operators.calls.transcripts import latest_calls
 from trunkline.schemas import LEDGER
@@ -60,22 +61,26 @@ def transcript_pii_masking(spark: SparkSession, data_dir: str, *, output: str |
     return store(privacy.mask_contact_details(_texts(spark, data_dir)), "masked_transcripts", output)
 
 
-def transcript_name_redaction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def transcript_name_redaction(
+    spark: SparkSession, data_dir: str, *, cues: Cues = DEFAULT_CUES, output: str | None = None
+) -> DataFrame:
     """Store the transcripts with spoken personal names and street addresses redacted."""
-    return _store_redacted(_texts(spark, data_dir), "redacted_transcripts", output)
+    return _store_redacted(_texts(spark, data_dir), cues, "redacted_transcripts", output)
 
 
-def transcript_anonymisation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def transcript_anonymisation(
+    spark: SparkSession, data_dir: str, *, cues: Cues = DEFAULT_CUES, output: str | None = None
+) -> DataFrame:
     """Store the transcripts with contact details masked and with names and addresses redacted as well."""
     masked = privacy.mask_contact_details(_texts(spark, data_dir))
     texts = masked.withColumnRenamed("masked_text", "transcript_text")
-    return _store_redacted(texts, "anonymised_transcripts", output)
+    return _store_redacted(texts, cues, "anonymised_transcripts", output)
 
 
-def _store_redacted(texts: DataFrame, name: str, output: str | None) -> DataFrame:
+def _store_redacted(texts: DataFrame, cues: Cues, name: str, output: str | None) -> DataFrame:
     # Cached, not stored: this step holds the names in the clear, and three others read it.
-    with cached(privacy.redact_cued(texts)) as cued:
-        return store(privacy.redact_learned(cued), name, output)
+    with cached(privacy.redact_cued(texts, cues)) as cued:
+        return store(privacy.redact_learned(cued, cues), name, output)
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
