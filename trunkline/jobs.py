@@ -16,13 +16,14 @@ from trunkline.plans import (
     operations,
     recordings,
     recovery,
+    retention,
     services,
     transcripts,
 )
 from trunkline.streaming import call_log, call_stats, intake, usage
 
 _CUSTOMERS = (dataset, churn, operations, models)
-_CALLS = (recordings, ingest, recovery, transcripts, conversations)
+_CALLS = (recordings, ingest, recovery, transcripts, retention, conversations)
 _STREAMS = (intake, call_stats, call_log, usage)
 
 

@@ -30,6 +30,14 @@ class RequestSettings:
     max_speaker_labels: int = 10
 
 
+@dataclass(frozen=True)
+class ServiceSettings(RequestSettings):
+    """Adds the settings that only the service itself is told, and that reports on requests leave out."""
+
+    channel_identification: bool = False
+    show_alternatives: bool = False
+
+
 DEFAULT_LOCATION = AudioLocation()
 DEFAULT_SETTINGS = RequestSettings()
 
@@ -78,6 +86,14 @@ def with_distinct_job_names(requests: DataFrame) -> DataFrame:
     return requests.withColumn("job_name", F.concat_ws("_", "job_name", suffix))
 
 
+def jobs_without_recordings(ledger: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
+    """The ``job_name`` of each job whose ledger rows name a file, but none that the bucket still lists."""
+    named = ledger.where(F.col("file_key").isNotNull()).select("job_name", "file_key").distinct()
+    listed = objects.where(F.col("bucket") == bucket).select("file_key", F.lit(True).alias("listed"))
+    found = lookup(named, listed, "file_key", "left", spread_by="job_name", skewed_like=ledger)
+    return found.groupBy("job_name").agg(F.count("listed").alias("listed")).where("listed = 0").select("job_name")
+
+
 def reconcile(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Whether each recording is pending, transcribed, changed since it was, or gone from the store."""
     recorded = (
