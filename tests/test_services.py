@@ -18,6 +18,7 @@ from trunkline.plans import conversations, services
 from trunkline.plans.ingest import Ingest
 from trunkline.session import ship_with_tasks
 from trunkline.sources.tables import Table
+from trunkline.sources.workspace import waves
 
 ship_with_tasks(__name__)
 
@@ -41,9 +42,11 @@ class ScriptedService:
         self.asked = Counter()
 
     def submit(self, request):
-        self.delete(request["job_name"])
+        assert (request["channel_identification"], request["show_alternatives"]) == (False, False)
+        self.delete(request)
 
-    def delete(self, job_name):
+    def delete(self, job):
+        job_name = job["job_name"]
         self.asked[job_name] += 1
         if "refused" in job_name:
             raise ValueError("no")
@@ -71,10 +74,10 @@ def recordings(names):
 
 @pytest.fixture
 def submit(spark, data, output):
-    def run(names, pacing=PACING):
+    def run(names, pacing=PACING, **options):
         folder = data.fill(bucket_objects=recordings(names))
         outcomes = services.transcribe_recordings(
-            spark, folder, service=ScriptedService, pacing=pacing, output=output
+            spark, folder, service=ScriptedService, pacing=pacing, output=output, **options
         )
         by_name = {
             row["file_key"].removeprefix("call-recordings/").removesuffix(".wav"): row
@@ -158,12 +161,29 @@ def test_a_stopped_run_sends_only_the_waves_that_it_had_not_logged(submit, monke
     assert sum(event["event_type"] == "submit" for event in events) == 30
 
 
+def test_a_later_run_sends_again_only_the_files_whose_jobs_failed(spark, submit, output):
+    names = ["fine", "stuck", "noisy", "refused"]
+    for minutes in (0, 1):
+        submit(names, run_time=NOON + timedelta(minutes=minutes))
+    assert submissions(spark, output) == {"fine": 1, "stuck": 1, "noisy": 2, "refused": 2}
+
+    submit(names, run_time=NOON + timedelta(days=1), resubmit_after=("TIMEOUT",))
+    assert submissions(spark, output) == {"fine": 1, "stuck": 2, "noisy": 2, "refused": 2}
+
+
+def test_each_wave_reads_only_its_own_files(spark):
+    parts = list(waves(spark.range(100), "id", 25))
+    files = [file for part in parts for file in part.inputFiles()]
+    assert len(files) == len(set(files)) == 4
+    assert sorted(row for part in parts for row in tuples_of(part)) == tuples_of(spark.range(100))
+
+
 def test_a_pace_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         Pacing(requests_per_second=0)
 
 
-def test_only_jobs_that_are_safe_in_the_ledger_are_deleted(spark, data):
+def test_only_jobs_that_are_safe_in_the_ledger_are_deleted_and_only_once(spark, data, output):
     answers = [(job, "poll", "COMPLETED") for job in ("kept", "done", "throttled", "refused")]
     answers += [("done", "delete", "DELETED"), ("throttled", "delete", "ERROR")]
     folder = data.fill(
@@ -173,9 +193,9 @@ def test_only_jobs_that_are_safe_in_the_ledger_are_deleted(spark, data):
         ],
         raw_transcriptions=ledger_of(job_name=["done", "throttled", "refused"]),
     )
-    logged = services.delete_ingested_jobs(spark, folder, service=ScriptedService, pacing=PACING)
-    deletes = logged.where("event_type = 'delete'")
-    assert tuples_of(deletes, "job_name", "status") == [("refused", "ERROR"), ("throttled", "DELETED")]
+    for expected in ([("refused", "ERROR"), ("throttled", "DELETED")], [("refused", "ERROR")]):
+        logged = services.delete_ingested_jobs(spark, folder, service=ScriptedService, pacing=PACING, output=output)
+        assert tuples_of(logged.where("event_type = 'delete'"), "job_name", "status") == expected
 
 
 def scripted_document(uri):
@@ -216,10 +236,11 @@ def submissions(spark, output):
 
 def test_recordings_go_the_whole_way_once(spark, scheduled_run, output):
     assert tuples_of(scheduled_run(0), "file_name", "transcript_text") == [("fine.wav", "Hi.")]
-    assert tuples_of(spark.table("whole_way.rejected_documents"), "reason") == [("unreadable",)]
+    ((reason, error),) = tuples_of(spark.table("whole_way.rejected_documents"), "reason", "error")
+    assert (reason, error.partition(":")[0]) == ("unreadable", "FileNotFoundError")
 
     assert tuples_of(scheduled_run(1)) == []
-    assert submissions(spark, output) == {"fine": 1, "noisy": 1, "lost": 2}
+    assert submissions(spark, output) == {"fine": 1, "noisy": 1, "lost": 1}
     assert tuples_of(spark.table("whole_way.speaker_utterances"), "duration_seconds") == [(6.0,)]
     assert tuples_of(conversations.speaker_talk_time(spark, output), "talk_seconds") == [(6.0,)]
 
@@ -286,3 +307,10 @@ def test_only_unapproved_foundation_endpoints_are_changed_on_the_platform(spark,
         "0": blocking | dict.fromkeys(["usage_tracking", "inference_table", "guardrails"]),
         "1": {},
     }
+
+    (tmp_path / "0.json").write_text("untouched")
+    again = services.enforce_endpoint_policy(
+        spark, folder, admin=partial(FolderAdmin, tmp_path), pacing=replace(pacing, tries=2), output=output
+    )
+    assert tuples_of(again, "endpoint_id", "tries") == [(0, 1), (1, 1), (2, 1), (5, 2)]
+    assert (tmp_path / "0.json").read_text() == "untouched"

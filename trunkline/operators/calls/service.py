@@ -28,8 +28,8 @@ class SpeechService(Protocol):
     def poll(self, job_name: str) -> Record:
         """The job's ``status`` and any ``transcript_uri``, ``completion_time`` or ``failure_reason``."""
 
-    def delete(self, job_name: str) -> None:
-        """Free the job's share of the quota. This must succeed if the job is gone already."""
+    def delete(self, job: Record) -> None:
+        """Free the quota that a row's ``job_name`` takes. This must succeed if the job is gone already."""
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def transcribe(requests: DataFrame, connect: Callable[[], SpeechService], pacing
 
 def delete_jobs(jobs: DataFrame, connect: Callable[[], SpeechService], pacing: SpeechPacing) -> DataFrame:
     """Delete each ``job_name`` at the service and return all the answers, which should be stored likewise."""
-    return _as_events(jobs.select("job_name"), pacing, lambda rows: _Lane(connect(), pacing).delete(rows))
+    return _as_events(jobs, pacing, lambda rows: _Lane(connect(), pacing).delete(rows))
 
 
 def _as_events(
@@ -88,10 +88,10 @@ class _Lane:
 
     def delete(self, jobs: Iterable[Record]) -> Iterator[Record]:
         """Delete one job after another."""
-        for job_name in (job["job_name"] for job in jobs):
-            for attempt in self._requests.attempts(self._service.delete, job_name):
+        for job in jobs:
+            for attempt in self._requests.attempts(self._service.delete, job):
                 kind = "delete" if attempt.is_last else "retry"
-                yield self._answer(job_name, kind, ERROR if attempt.error else DELETED, error=attempt.error)
+                yield self._answer(job["job_name"], kind, ERROR if attempt.error else DELETED, error=attempt.error)
 
     def _submit(self, request: Record) -> Iterator[Record]:
         job_name, file_key = request["job_name"], request["file_key"]

@@ -4,7 +4,7 @@ Each takes a function that opens a client. It runs on the executors, which is wh
 answer is logged to a table under ``output``, wave by wave.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,10 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.gateway import DEFAULT_POLICY, Policy
 from trunkline.operators.calls import discovery, jobs
-from trunkline.operators.calls.discovery import (
-    DEFAULT_LOCATION,
-    DEFAULT_SETTINGS,
-    AudioLocation,
-    RequestSettings,
-)
+from trunkline.operators.calls.discovery import DEFAULT_LOCATION, AudioLocation, ServiceSettings
 from trunkline.operators.calls.service import SpeechPacing, SpeechService, delete_jobs, transcribe
-from trunkline.operators.endpoints.admin import EndpointAdmin, enforce
-from trunkline.operators.remote import Pacing, waves
+from trunkline.operators.endpoints.admin import ADMIN_ANSWERS, EndpointAdmin, enforce
+from trunkline.operators.remote import Pacing
 from trunkline.operators.rows import union_all
 from trunkline.plans import AS_OF
 from trunkline.plans.ingest import APPENDED_COLUMNS, Ingest
@@ -29,26 +24,39 @@ from trunkline.schemas import LEDGER, SCHEMAS
 from trunkline.sources.catalog import Schema
 from trunkline.sources.files import read_uri
 from trunkline.sources.inputs import read_optional_table, read_table
-from trunkline.sources.tables import Table, unique_label
-from trunkline.sources.workspace import output_folder
+from trunkline.sources.tables import KeyedTable, Table, unique_label
+from trunkline.sources.workspace import output_folder, waves
 
+SERVICE_SETTINGS = ServiceSettings()
+RESUBMIT_AFTER = (jobs.REFUSED, jobs.FAILED)
 SPEECH_PACING = SpeechPacing()
 ADMIN_PACING = Pacing(requests_per_second=10.0)
 
 
 def submit_requests(
-    requests: DataFrame, events: Table, service: Callable[[], SpeechService], pacing: SpeechPacing
+    requests: DataFrame,
+    events: Table,
+    service: Callable[[], SpeechService],
+    pacing: SpeechPacing,
+    resubmit_after: Collection[str] = RESUBMIT_AFTER,
 ) -> None:
     """Have the service work through ``job_requests`` and append its answers to ``events``.
 
-    Jobs that the log already knows are skipped, so a stopped run carries on where it was.
+    A file is sent again only if all its jobs in the log have one of the outcomes ``resubmit_after``, whatever
+    their run time. So a stopped run carries on where it was, and by default nothing is paid for twice.
     """
-    known = events.read().select("job_name").distinct()
-    unsent = discovery.with_distinct_job_names(requests).join(known, "job_name", "left_anti")
+    settled = jobs.settle(events.read(), pacing.max_wait)
+    unpaid = discovery.absent_from(requests, settled.where(~F.col("outcome").isin(*resubmit_after)))
+    unsent = discovery.with_distinct_job_names(unpaid).join(settled, "job_name", "left_anti")
     for wave in waves(unsent, "job_name", pacing.wave_size):
         events.append(transcribe(wave, service, pacing), unique_label("submit"))
 
 
+def event_log(spark: SparkSession, folder: str) -> Table:
+    """The table of the speech service's answers to the jobs that share an output folder."""
+    return Table(spark, f"{folder}/job_events", SCHEMAS["job_events"])
+
+
 def transcribe_recordings(
     spark: SparkSession,
     data_dir: str,
@@ -56,16 +64,17 @@ def transcribe_recordings(
     service: Callable[[], SpeechService],
     pacing: SpeechPacing = SPEECH_PACING,
     location: AudioLocation = DEFAULT_LOCATION,
-    settings: RequestSettings = DEFAULT_SETTINGS,
+    settings: ServiceSettings = SERVICE_SETTINGS,
+    resubmit_after: tuple[str, ...] = RESUBMIT_AFTER,
     run_time: datetime = AS_OF,
     output: str | None = None,
 ) -> DataFrame:
     """Submit every untranscribed recording to the speech service, poll it, and return each job's outcome."""
-    events = _event_log(spark, output_folder(spark, output))
+    events = event_log(spark, output_folder(spark, output))
     requests = transcription_job_requests(
         spark, data_dir, location=location, settings=settings, run_time=run_time
     )
-    submit_requests(requests, events, service, pacing)
+    submit_requests(requests, events, service, pacing, resubmit_after)
     return jobs.settle(events.read(), pacing.max_wait)
 
 
@@ -78,7 +87,8 @@ def transcribe_and_ingest(
     pacing: SpeechPacing = SPEECH_PACING,
     location: AudioLocation = DEFAULT_LOCATION,
     tree: str | None = None,
-    settings: RequestSettings = DEFAULT_SETTINGS,
+    settings: ServiceSettings = SERVICE_SETTINGS,
+    resubmit_after: tuple[str, ...] = RESUBMIT_AFTER,
     allowed_attempts: int = jobs.ALLOWED_ATTEMPTS,
     schema: str = "trunkline_speech",
     run_time: datetime = AS_OF,
@@ -92,7 +102,7 @@ def transcribe_and_ingest(
     folder = output_folder(spark, output)
     ingest = Ingest(Schema(spark, schema, folder), location, pacing.max_wait, read_document)
     ingest.adopt(read_optional_table(spark, data_dir, LEDGER))
-    objects, events = read_listing(spark, data_dir, location, tree), _event_log(spark, folder)
+    objects, events = read_listing(spark, data_dir, location, tree), event_log(spark, folder)
 
     appended, pending = [], ingest.pending_files(objects)
     if events.loads():
@@ -100,7 +110,8 @@ def transcribe_and_ingest(
         failing = jobs.retry_list(events.read(), ingest.ledger(), allowed_attempts, pacing.max_wait)
         pending = discovery.absent_from(ingest.pending_files(objects), failing.where(~F.col("retry")))
 
-    submit_requests(discovery.job_requests(pending, location, run_time, settings), events, service, pacing)
+    requests = discovery.job_requests(pending, location, run_time, settings)
+    submit_requests(requests, events, service, pacing, resubmit_after)
     appended.append(ingest.run(objects, events.read(), run_time))
     return union_all(appended).select(*APPENDED_COLUMNS)
 
@@ -113,16 +124,17 @@ def delete_ingested_jobs(
     pacing: SpeechPacing = SPEECH_PACING,
     output: str | None = None,
 ) -> DataFrame:
-    """Free the service's quota of the completed jobs whose result is in the ledger; return its answers."""
-    states = jobs.cleanup_states(
-        read_table(spark, data_dir, "job_events"), read_optional_table(spark, data_dir, LEDGER)
-    )
+    """Free the service's quota of the completed jobs whose result is in the ledger; return its answers.
+
+    The log under ``output`` counts beside the data folder's, so a later run repeats no deletion that succeeded.
+    """
+    events = event_log(spark, output_folder(spark, output))
+    known, earlier = read_optional_table(spark, data_dir, "job_events").unionByName(events.read()), events.loads()
+    states = jobs.cleanup_states(known, read_optional_table(spark, data_dir, LEDGER))
     deletable = states.where(F.col("in_ledger") & (F.col("cleanup_state") != "deleted"))
-    events = _event_log(spark, output_folder(spark, output))
-    return union_all(
+    for wave in waves(deletable, "job_name", pacing.wave_size):
         events.append(delete_jobs(wave, service, pacing), unique_label("delete"))
-        for wave in waves(deletable, "job_name", pacing.wave_size)
-    )
+    return events.read_loads(events.loads()[len(earlier) :])
 
 
 def enforce_endpoint_policy(
@@ -134,13 +146,14 @@ def enforce_endpoint_policy(
     policy: Policy = DEFAULT_POLICY,
     output: str | None = None,
 ) -> DataFrame:
-    """Block the unapproved foundation endpoints on the platform itself, and return how each request went."""
-    answers = Table(spark, f"{output_folder(spark, output)}/admin_answers")
-    return union_all(
-        answers.append(enforce(wave, policy, admin, pacing), unique_label("policy"))
-        for wave in waves(read_table(spark, data_dir, "serving_endpoints"), "endpoint_id", pacing.wave_size)
-    )
+    """Block the unapproved foundation endpoints on the platform itself, and return how each request went.
 
-
-def _event_log(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/job_events", SCHEMAS["job_events"])
+    A later run with the same ``output`` asks only about the endpoints whose action has not succeeded yet.
+    """
+    answers = KeyedTable(spark, f"{output_folder(spark, output)}/admin_answers", ADMIN_ANSWERS, ["endpoint_id"])
+    endpoints = read_table(spark, data_dir, "serving_endpoints").where(policy.is_foundation())
+    planned = endpoints.withColumn("action", policy.action())
+    unsettled = planned.join(answers.read().where("ok"), ["endpoint_id", "action"], "left_anti").drop("action")
+    for wave in waves(unsettled, "endpoint_id", pacing.wave_size):
+        answers.upsert(enforce(wave, policy, admin, pacing), unique_label("policy"))
+    return answers.read()

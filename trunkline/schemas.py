@@ -44,6 +44,12 @@ SCHEMAS = {
     "endpoint_calls": """
         request_id bigint, endpoint_id bigint, requester string, request_time timestamp_ntz,
         logged_at timestamp_ntz, input_tokens int, output_tokens int""",
+    "live_results": """
+        result_id bigint, call_id bigint, segment_no bigint, revision int, is_final boolean, speaker_label string,
+        start_seconds double, end_seconds double, text string, emitted_at timestamp_ntz""",
+    "service_replies": """
+        file_key string, request_type string, request_no bigint, status string, transcript_uri string,
+        failure_reason string""",
 }
 
 # The table to which every ingest run appends its transcripts.
