@@ -67,7 +67,7 @@ class _Dice(Random):
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     dice = _Dice(seed)
-    return _customer_tables(dice) | _call_tables(dice) | _endpoint_tables(dice)
+    return _customer_tables(dice) | _call_tables(dice) | _endpoint_tables(dice) | _live_tables(dice)
 
 
 def _customer_tables(dice: _Dice) -> dict[str, list[dict]]:
@@ -359,3 +359,22 @@ def _endpoint_tables(dice: _Dice) -> dict[str, list[dict]]:
             "output_tokens": dice.one(None, 0, 0, 2500),
         })
     return {"serving_endpoints": endpoints, "endpoint_calls": dice.repeated(calls)}
+
+
+def _live_tables(dice: _Dice) -> dict[str, list[dict]]:
+    results = [
+        {
+            "result_id": result_id,
+            "call_id": dice.skewed(range(12)),
+            "segment_no": dice.one(1, 2, 3, 7),
+            "revision": dice.one(1, 2, 3),
+            "is_final": dice.one(False, False, False, True),
+            "speaker_label": dice.one("spk_0", "spk_1", None),
+            "start_seconds": dice.one(0.0, 2.5, None),
+            "end_seconds": dice.one(1.0, 4.5, None),
+            "text": dice.choice(WORDS),
+            "emitted_at": START + timedelta(minutes=dice.one(0, 20, 70)),
+        }
+        for result_id in dice.sample(range(1000), 200)
+    ]
+    return {"live_results": dice.repeated(results)}

@@ -2,19 +2,20 @@
 
 import os
 from datetime import date, datetime, timedelta
-from itertools import batched
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, input_rows, stored, tuples_of, write_rows
+from trunkline.jobs import all_jobs
 from trunkline.schemas import SCHEMAS
+from trunkline.sources.folders import Folder
 from trunkline.sources.inputs import read_table
 from trunkline.sources.tables import Table
 from trunkline.specs import expected_sql
 from trunkline.streaming import call_log, call_stats, intake, usage
-from trunkline.streaming.feeds import Feed, OrderedReplay
+from trunkline.streaming.feeds import Feed
 from trunkline.streaming.repeats import fold_copies
 
 SQL = expected_sql()
@@ -27,13 +28,13 @@ BUILDERS = {
     ),
     "stream_job_outcomes": lambda feed, _, folder: intake.job_outcomes(feed("job_events").stream(), folder),
     "stream_transcript_landing": lambda feed, _, folder: intake.transcript_landing(
-        feed("job_events").stream(), feed("bucket_objects"), folder
+        feed("job_events").stream(), feed("bucket_objects").stream(), folder
     ),
     "stream_daily_call_stats": lambda feed, _, folder: call_stats.daily_call_stats(
         feed("raw_transcriptions").stream(), folder
     ),
     "stream_calls_per_minute": lambda feed, _, folder: call_log.minute_counts(
-        feed("endpoint_calls", "logged_at").stream(), folder
+        feed("endpoint_calls").stream(), folder
     ),
     "stream_blocked_call_alerts": lambda feed, fixed, folder: call_log.blocked_call_alerts(
         feed("endpoint_calls").stream(), fixed("serving_endpoints"), folder
@@ -64,12 +65,9 @@ def run_batch(job, feed, *rows):
 def test_disorder_a_stop_after_every_write_and_a_full_redelivery(spark, awkward, tmp_path, monkeypatch, name):
     folder, deliveries = tmp_path / "a folder with 100% spaces", {}
 
-    def open_feed(table, arrival=None):
+    def open_feed(table):
         feed, rows = empty_feed(spark, folder / table, SCHEMAS[table]), input_rows(awkward, table)
-        if arrival:
-            deliveries[feed] = list(batched(sorted(rows, key=lambda row: row[arrival]), len(rows) // 4 + 1))
-        else:
-            deliveries[feed] = [rows[part::4] for part in range(4)]
+        deliveries[feed] = [rows[part::4] for part in range(4)]
         return feed
 
     job = BUILDERS[name](open_feed, lambda table: read_table(spark, awkward, table), str(folder))
@@ -77,7 +75,7 @@ def test_disorder_a_stop_after_every_write_and_a_full_redelivery(spark, awkward,
 
     def load_then_stop(table, rows, full, label):
         written = load(table, rows, full, label)
-        if label == "batch-2":
+        if label.partition(".")[0] == "batch-2":
             stops.append(table)
             raise InterruptedError
         return written
@@ -86,7 +84,7 @@ def test_disorder_a_stop_after_every_write_and_a_full_redelivery(spark, awkward,
     for part in range(4):
         for feed, parts in deliveries.items():
             put(feed, parts[part])
-        for _ in range(3):
+        for _ in range(4):
             try:
                 job.catch_up(state_partitions=2)
                 break
@@ -182,7 +180,7 @@ def test_a_reloaded_call_leaves_its_earlier_day(spark, tmp_path, output):
 def test_final_segments_replace_partial_ones_in_any_order(spark, tmp_path, output):
     def heard(segment_no, revision, text, is_final=False):
         return {
-            "call_id": "c",
+            "call_id": 1,
             "segment_no": segment_no,
             "revision": revision,
             "is_final": is_final,
@@ -190,7 +188,7 @@ def test_final_segments_replace_partial_ones_in_any_order(spark, tmp_path, outpu
         }
 
     # Made-up output of a recogniser.
-    feed = empty_feed(spark, tmp_path / "feed", call_stats.LIVE_RESULTS)
+    feed = empty_feed(spark, tmp_path / "feed", SCHEMAS["live_results"])
     job = call_stats.live_transcripts(feed.stream(), output)
     partial = run_batch(job, feed, heard(1, 2, "good mor"), heard(1, 1, "good"))
     assert tuples_of(partial, "text") == [("good mor",)]
@@ -214,20 +212,84 @@ def test_counted_and_late_calls_add_up(spark, awkward, output):
     assert sum(calls for (calls,) in tuples_of(minutes, "calls")) + len(late) == len(calls)
 
 
-def test_the_minute_counts_forget_old_request_ids(spark, awkward, output):
-    replay = OrderedReplay(read_table(spark, awkward, "endpoint_calls"), f"{output}/feed", "logged_at", 5)
-    query = call_log.minute_counts(replay.feed.stream(), output).start(state_partitions=2)
-    try:
-        while replay.deliver():
-            query.processAllAvailable()
-        states = [state for progress in query.recentProgress for state in progress.stateOperators]
-        assert sum(state.numRowsRemoved for state in states) > 0
-    finally:
-        query.stop()
+def test_a_file_far_out_of_order_loses_no_call_and_reads_only_the_ids_near_it(spark, tmp_path, output, monkeypatch):
+    def call(request_id, hours, delay=0):
+        made = NOON + timedelta(hours=hours)
+        logged = made + timedelta(minutes=delay)
+        return {"request_id": request_id, "endpoint_id": 1, "request_time": made, "logged_at": logged}
+
+    feed = empty_feed(spark, tmp_path / "feed", SCHEMAS["endpoint_calls"])
+    job = call_log.minute_counts(feed.stream(), output)
+    run_batch(job, feed, call(1, 0))
+    run_batch(job, feed, call(2, 50))
+
+    seen, late_calls = job.side_tables
+    names, read_loads, listed, compared = Folder.names, seen.read_loads, [], []
+    with monkeypatch.context() as patch:
+        patch.setattr(seen, "read_loads", lambda loads: compared.extend(loads) or read_loads(loads))
+        patch.setattr(Folder, "names", lambda folder: listed.append(Path(folder.uri).name) or names(folder))
+        put(feed, [call(1, 0), call(3, 0), call(4, 0, delay=11)])
+        job.catch_up()
+    assert tuples_of(job.table.read(), "minute_start", "calls") == [(NOON, 2), (NOON + timedelta(hours=50), 1)]
+    assert tuples_of(late_calls.read(), "request_id") == [(4,)]
+    assert [load.number for load in compared] == [1]
+    assert [listed.count(table) for table in ("calls_per_minute", "seen_requests", "late_calls")] == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_audio_intake", "bucket_objects"),
+        ("stream_transcript_landing", "job_events"),
+        ("stream_calls_per_minute", "endpoint_calls"),
+        ("stream_usage_summary_upsert", "usage_data"),
+    ],
+)
+def test_a_stream_resumes_while_its_folder_grows_from_one_file_to_five(spark, awkward, tmp_path, output, name, table):
+    for other in SCHEMAS.keys() - {table}:
+        (tmp_path / f"{other}.parquet").symlink_to(f"{awkward}/{other}.parquet")
+    feed, rows = empty_feed(spark, tmp_path / f"{table}.parquet", SCHEMAS[table]), input_rows(awkward, table)
+    for parts in ([0], [1, 2, 3, 4]):
+        for part in parts:
+            put(feed, rows[part::5])
+        result = all_jobs()[name](spark, str(tmp_path), output=output)
+    assert_matches_sql(result, SQL[name], awkward)
+    assert f"{table}_feed" not in os.listdir(output)
+
+
+def test_each_load_of_a_stored_table_is_copied_once(spark, awkward, tmp_path, output):
+    source, rows = Table(spark, f"{tmp_path}/usage_data"), read_table(spark, awkward, "usage_data")
+    for half in (0, 1, 1):
+        source.append(rows.where(f"pmod(hash(usage_id), 2) = {half}"), f"half-{half}")
+        summary = usage.stream_usage_summary_upsert(spark, str(tmp_path), output=output)
+    assert_matches_sql(summary, SQL["stream_usage_summary_upsert"], awkward)
+    assert stored(summary, output, "usage_data_feed").count() == rows.count()
+
+
+def test_only_the_spells_of_a_batchs_own_callers_are_merged(spark, data, tmp_path, output, monkeypatch):
+    def calls(start, *requesters):
+        made = {"endpoint_id": 1, "request_time": NOON}
+        return (made | {"request_id": n, "requester": name} for n, name in enumerate(requesters, start))
+
+    folder = data.fill(serving_endpoints=[{"endpoint_id": 1, "workspace_id": 1, "name": "hosted-other"}])
+    feed = empty_feed(spark, tmp_path / "feed", SCHEMAS["endpoint_calls"])
+    job = call_log.blocked_call_alerts(feed.stream(), read_table(spark, folder, "serving_endpoints"), output)
+    run_batch(job, feed, *calls(0, "ann", "bo", None, None))
+
+    merge, merged = call_log._merge, []
+
+    def watched(bursts, spells, gap):
+        merged.extend(tuples_of(spells, "requester"))
+        return merge(bursts, spells, gap)
+
+    monkeypatch.setattr(call_log, "_merge", watched)
+    assert tuples_of(run_batch(job, feed, *calls(10, None)), "requester", "calls") == [(None, 3)]
+    assert merged == [(None,)]
 
 
-def test_a_table_of_one_file_takes_several_batches(spark, awkward, output):
-    usage.stream_usage_summary_upsert(spark, awkward, output=output)
+def test_a_table_of_one_file_takes_several_batches_and_a_rerun_none(spark, awkward, output):
+    for _ in range(2):
+        usage.stream_usage_summary_upsert(spark, awkward, output=output)
     assert [load.label for load in Table(spark, f"{output}/usage_summary").loads()] == [
         "batch-0",
         "batch-1",

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from tests.support import ledger_of, tuples_of
 from trunkline.plans import conversations, endpoints, operations
+from trunkline.streaming import call_stats
 
 NOON = datetime(2024, 10, 30, 12)
 APPROVED = {"endpoint_id": 1, "workspace_id": 1, "name": "hosted-birch-4"}
@@ -90,3 +91,24 @@ def test_a_turn_interrupts_only_if_it_starts_before_the_last_one_ends(spark, dat
         (2, "b", 1, 8.0, 12.0, True),
         (3, "a", 1, 12.0, 13.0, False),
     ]
+
+
+def test_a_time_beyond_every_decimal_counts_like_any_other(spark, data):
+    huge = "1" + "0" * 20
+    call = call_with(("a", "0", "0.3"), ("b", "2.3", huge), ("a", "2" + "0" * 20, "3" + "0" * 20))
+    folder = data.fill(raw_transcriptions=[call[0] | {"transcription_timestamp": NOON}])
+    talk = conversations.speaker_talk_time(spark, folder)
+    assert tuples_of(talk, "speaker_label", "segments", "talk_seconds") == [("a", 2, 1e20), ("b", 1, 1e20)]
+    assert tuples_of(conversations.call_silences(spark, folder), "duration_seconds") == [(2.0,), (1e20,)]
+    assert conversations.speaker_turns(spark, folder).count() == conversations.utterance_text(spark, folder).count() == 3
+    assert ("bad_time",) not in tuples_of(conversations.transcript_quality_checks(spark, folder), "check_name")
+    daily = call_stats.stream_daily_call_stats(spark, folder)
+    assert tuples_of(daily, "utterances", "audio_minutes") == [(3, 2e20 / 60)]
+
+
+def test_confidences_whose_sum_overflows_do_not_read_as_zero(spark, data):
+    word = {"type": "pronunciation", "alternatives": [{"content": "a", "confidence": "8" + "0" * 18}]}
+    folder = data.fill(raw_transcriptions=ledger_of(transcript_json=[json.dumps({"results": {"items": [word] * 2}})] * 3))
+    assert tuples_of(conversations.calls_by_language(spark, folder), "words", "avg_confidence") == [(6, 8e18)]
+    assert ("low_confidence",) not in tuples_of(conversations.transcript_quality_checks(spark, folder), "check_name")
+    assert tuples_of(conversations.custom_vocabulary_candidates(spark, folder)) == []

@@ -4,9 +4,12 @@ Every leaf of a document is text. The constants name the parts of its ``results`
 parts it needs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trunkline.functions import numbers
 from trunkline.functions.arrays import computed_once
 
 _SPAN = "speaker_label: string, start_time: string, end_time: string"
@@ -21,10 +24,9 @@ ITEMS = f"items: array<struct<type: string, start_time: string, end_time: string
 UNTIMED_ITEMS = f"items: array<struct<type: string, {_ALTERNATIVES}>>"
 ITEM_TYPES = "items: array<struct<type: string>>"
 
-# For times and confidences that are compared exactly. Add them up with try_sum: a garbled one may be huge.
-EXACT = "decimal(37,18)"
 PARSED_OK = "ok"
 
+_PLAIN_DECIMAL = r"\A[0-9]++(?:\.[0-9]++)?\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -93,38 +95,35 @@ def best_alternative(item: Column) -> Column:
     return F.get(item["alternatives"], 0)
 
 
-def plain_number(text: Column, data_type: str = "double") -> Column:
-    """A time or confidence as a number if it is digits with an optional fraction, else null."""
-    return F.when(text.rlike(r"\A[0-9]++(?:\.[0-9]++)?\z"), text.try_cast(data_type))
+def plain_number(text: Column) -> Column:
+    """A time or confidence as a double if it is digits with an optional fraction, else null."""
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double"))
 
 
-def exact_sum(numbers: Column) -> Column:
-    """The sum of an array of ``EXACT`` decimals without nulls; 0 for an empty or null array."""
-    zero = F.lit(0).cast(EXACT)
-    total = F.aggregate(numbers, zero, lambda so_far, number: (so_far + number).try_cast(EXACT))
-    return F.coalesce(total, zero)
+def exact_number(text: Column) -> Column:
+    """The same as one of ``functions.numbers``, for sums and comparisons that have to be exact."""
+    return F.when(text.rlike(_PLAIN_DECIMAL), numbers.from_digits(text))
 
 
 def word_confidences(document: Column) -> Column:
-    """The usable confidences of a document's words, as exact decimals."""
-    return F.array_compact(
-        F.transform(words(document), lambda word: plain_number(best_alternative(word)["confidence"], EXACT))
-    )
+    """The usable confidences of a document's words, as exact numbers."""
+    confidences = F.transform(words(document), lambda word: exact_number(best_alternative(word)["confidence"]))
+    return F.array_compact(confidences)
 
 
-def timed_segments(document: Column, data_type: str = EXACT) -> Column:
+def timed_segments(document: Column, read: Callable[[Column], Column] = exact_number) -> Column:
     """Every segment's ``segment_no`` from 1, ``speaker_label``, ``start`` and ``end``; bad times are null."""
     return F.transform(
         segments(document),
         lambda segment, index: F.struct(
             (index + 1).alias("segment_no"),
             segment["speaker_label"].alias("speaker_label"),
-            plain_number(segment["start_time"], data_type).alias("start"),
-            plain_number(segment["end_time"], data_type).alias("end"),
+            read(segment["start_time"]).alias("start"),
+            read(segment["end_time"]).alias("end"),
         ),
     )
 
 
-def sound_segments(document: Column, data_type: str = EXACT) -> Column:
+def sound_segments(document: Column, read: Callable[[Column], Column] = exact_number) -> Column:
     """The ``timed_segments`` that have both times and don't end before they start."""
-    return F.filter(timed_segments(document, data_type), lambda segment: segment["end"] >= segment["start"])
+    return F.filter(timed_segments(document, read), lambda segment: segment["end"] >= segment["start"])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from trunkline.functions import documents
+from trunkline.functions import documents, numbers
 from trunkline.functions.arrays import count_leading, length
 from trunkline.functions.measures import exact, ratio
 from trunkline.operators.calls.results import with_document
@@ -24,9 +24,9 @@ def call_segments(ledger: DataFrame) -> DataFrame:
 
 def talk_time(segments: DataFrame) -> DataFrame:
     """How long each speaker of each call talks, and their share. Overlapping segments count in full."""
-    duration = F.col("end") - F.col("start")
+    duration = numbers.difference(F.col("end"), F.col("start"))
     speakers = segments.groupBy("job_name", "speaker_label").agg(
-        F.count("*").alias("segments"), F.try_sum(duration).alias("total"), F.max(duration).alias("longest")
+        F.count("*").alias("segments"), numbers.group_total(duration).alias("total"), F.max(duration).alias("longest")
     )
     return speakers.select(
         "job_name",
@@ -34,7 +34,7 @@ def talk_time(segments: DataFrame) -> DataFrame:
         "segments",
         _seconds("total", "talk_seconds"),
         _seconds("longest", "longest_seconds"),
-        ratio("total", F.try_sum("total").over(Window.partitionBy("job_name"))).alias("talk_share"),
+        ratio("total.rounded", F.sum("total.rounded").over(Window.partitionBy("job_name"))).alias("talk_share"),
     )
 
 
@@ -42,8 +42,8 @@ def silences(segments: DataFrame, least_seconds: float) -> DataFrame:
     """The stretches of at least that length, between two segments of a call, in which nobody speaks."""
     earlier = _in_time_order().rowsBetween(Window.unboundedPreceding, -1)
     gaps = segments.withColumn("quiet_since", F.max("end").over(earlier))
-    gaps = gaps.withColumn("gap", F.col("start") - F.col("quiet_since"))
-    return gaps.where(F.col("gap") >= exact(least_seconds)).select(
+    gaps = gaps.withColumn("gap", numbers.difference(F.col("start"), F.col("quiet_since")))
+    return gaps.where(~numbers.is_below(F.col("gap"), exact(least_seconds))).select(
         "job_name",
         F.row_number().over(_in_time_order()).alias("silence_no"),
         _seconds("quiet_since", "start_seconds"),
@@ -122,11 +122,12 @@ def with_spoken_segments(parsed: DataFrame) -> DataFrame:
         lambda word: word["start"].isNotNull() & word["end"].isNotNull() & word["content"].isNotNull(),
     )
     backwards = F.filter(timeline, lambda word: word["end"] < word["start"])
+    sound = documents.sound_segments(document, documents.plain_number)
     # Passed through a generator, the two lists are sure to be computed once and not once per segment.
     return (
         parsed.withColumn("_timeline", F.explode(F.array(F.sort_array(usable))))
         .withColumn("_backwards", F.explode(F.array(backwards)))
-        .withColumn("spoken_segments", F.transform(documents.sound_segments(document, "double"), with_words))
+        .withColumn("spoken_segments", F.transform(sound, with_words))
         .drop("_timeline", "_backwards")
     )
 
@@ -135,5 +136,5 @@ def _in_time_order() -> WindowSpec:
     return Window.partitionBy("job_name").orderBy("start", "end", "segment_no")
 
 
-def _seconds(decimal: str, name: str) -> Column:
-    return F.col(decimal).cast("double").alias(name)
+def _seconds(number: str, name: str) -> Column:
+    return F.col(number)["rounded"].alias(name)

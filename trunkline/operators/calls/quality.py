@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.functions import documents
+from trunkline.functions import documents, numbers
 from trunkline.functions.arrays import length
 from trunkline.functions.measures import exact
 from trunkline.operators.calls.results import with_document
@@ -41,7 +41,7 @@ def _failed_checks(least_confidence: float) -> Column:
         "no_text": F.coalesce("transcript_text", F.lit("")) == "",
         "invalid_json": document.isNull(),
         "no_segments": document.isNotNull() & (length(segments) == 0),
-        "low_confidence": documents.exact_sum(confidences) < needed,
+        "low_confidence": numbers.is_below(numbers.array_total(confidences), needed),
         "bad_time": length(F.filter(segments, lambda span: span["start"].isNull() | span["end"].isNull())),
         "ends_before_start": length(F.filter(segments, lambda span: span["end"] < span["start"])),
         "no_speaker": length(F.filter(segments, lambda span: span["speaker_label"].isNull())),

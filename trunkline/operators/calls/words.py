@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.functions import documents
+from trunkline.functions import documents, numbers
 from trunkline.functions.arrays import length
 from trunkline.functions.measures import exact, ratio
 from trunkline.operators.calls.results import with_document
@@ -64,13 +64,13 @@ def language_summary(ledger: DataFrame) -> DataFrame:
         parsed.withColumn("confidences", documents.word_confidences(document)),
         document["results"]["language_code"].alias("language_code"),
         length(documents.words(document)).alias("words"),
-        documents.exact_sum(F.col("confidences")).alias("confidence"),
+        numbers.array_total(F.col("confidences")).alias("confidence"),
         length(F.col("confidences")).alias("rated"),
     )
     return calls.groupBy("language_code").agg(
         F.count("*").alias("calls"),
         F.sum("words").alias("words"),
-        ratio(F.try_sum("confidence"), F.sum("rated")).alias("avg_confidence"),
+        ratio(numbers.group_total(F.col("confidence"))["rounded"], F.sum("rated")).alias("avg_confidence"),
     )
 
 
@@ -78,13 +78,14 @@ def vocabulary_candidates(ledger: DataFrame, least_calls: int, below_confidence:
     """The terms, in lower case, that recur across calls and that the recogniser is unsure of on average."""
     parsed = with_document(ledger, "transcript_json", documents.UNTIMED_ITEMS)
     heard = F.transform(documents.words(F.col("document")), documents.best_alternative)
+    confidence = F.col("confidence")
     per_call = (
         latest_calls(parsed, heard.alias("heard"))
         .select("job_name", F.inline("heard"))
         .where(F.col("content") != "")
-        .withColumn("confidence", documents.plain_number(F.col("confidence"), documents.EXACT))
+        .withColumn("confidence", documents.exact_number(confidence))
         .groupBy("job_name", F.lower("content").alias("term"))
-        .agg(F.count("confidence").alias("rated"), F.try_sum("confidence").alias("confidence"))
+        .agg(F.count("confidence").alias("rated"), numbers.group_total(confidence).alias("confidence"))
     )
     terms = (
         per_call.where(F.col("rated") > 0)
@@ -92,10 +93,10 @@ def vocabulary_candidates(ledger: DataFrame, least_calls: int, below_confidence:
         .agg(
             F.sum("rated").alias("occurrences"),
             F.count("*").alias("calls"),
-            F.try_sum("confidence").alias("confidence"),
+            numbers.group_total(confidence).alias("confidence"),
         )
     )
-    unsure = F.col("confidence") < F.col("occurrences") * exact(below_confidence)
+    unsure = numbers.is_below(confidence, F.col("occurrences") * exact(below_confidence))
     return terms.where((F.col("calls") >= least_calls) & unsure).select(
-        "term", "occurrences", "calls", ratio("confidence", "occurrences").alias("avg_confidence")
+        "term", "occurrences", "calls", ratio("confidence.rounded", "occurrences").alias("avg_confidence")
     )

@@ -13,7 +13,7 @@ from trunkline.session import cached
 from trunkline.sources.inputs import read_table
 from trunkline.sources.tables import KeyedTable, Table
 from trunkline.sources.workspace import output_folder
-from trunkline.streaming.feeds import OrderedReplay, backfill, table_feed
+from trunkline.streaming.feeds import backfill, table_feed
 from trunkline.streaming.repeats import fold_copies
 from trunkline.streaming.runner import StreamJob
 
@@ -33,27 +33,26 @@ _UNUSED_BY_ALERTS = ("logged_at", "input_tokens", "output_tokens")
 def minute_counts(calls: DataFrame, folder: str, allowed_delay: timedelta = ALLOWED_DELAY) -> StreamJob:
     """Count calls and tokens into the table ``calls_per_minute``; those logged late go to ``late_calls``.
 
-    The log has to arrive in the order of ``logged_at``, give or take the allowed delay. A repeat shares its
-    original's ``logged_at``, so ids can be forgotten once the log has moved on, and the state stays bounded.
+    The log may arrive in any order, and no call is ever dropped. A repeat shares its original's ``logged_at``,
+    so it is recognised among the stored ids of those earlier batches whose log minutes overlap with its own.
+    For a log that arrives roughly in order, these are only the last few.
     """
     spark = calls.sparkSession
     minutes = KeyedTable(spark, f"{folder}/calls_per_minute", _MINUTES, ["minute", "endpoint_id"])
     late_calls = Table(spark, f"{folder}/late_calls", calls.schema)
-    distinct = (
-        fold_copies(calls)
-        .withColumn("log_time", F.timestamp_micros(epoch_micros(F.col("logged_at"))))
-        .withWatermark("log_time", f"{int(allowed_delay.total_seconds()) + 1} seconds")
-        .dropDuplicates(["request_id", "log_time"])
-        .drop("log_time")
-    )
+    seen = Table(spark, f"{folder}/seen_requests", "request_id bigint")
     is_late = F.col("logged_at") > F.col("request_time") + interval(allowed_delay)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            late_calls.append(batch.where(is_late), label)
-            minutes.upsert(_raised_minutes(batch.where(~is_late), minutes.read()), label)
+        logged = minute_number(F.col("logged_at"))
+        first, last = (minute or 0 for minute in batch.agg(F.min(logged), F.max(logged)).first())
+        earlier = seen.read_loads([load for load in seen.loads() if _overlaps(load.label, label, first, last)])
+        with cached(batch.dropDuplicates(["request_id"]).join(earlier, "request_id", "left_anti")) as fresh:
+            seen.append(fresh.select("request_id"), f"{label}.{first}.{last}")
+            late_calls.append(fresh.where(is_late), label)
+            minutes.upsert(_raised_minutes(fresh.where(~is_late), minutes.read()), label)
 
-    return StreamJob(distinct, folder, minutes, write_batch, [late_calls])
+    return StreamJob(calls, folder, minutes, write_batch, [seen, late_calls])
 
 
 def blocked_call_alerts(
@@ -68,7 +67,7 @@ def blocked_call_alerts(
 
     A spell ends at a pause longer than ``gap``. Spark's session windows would either drop late calls or
     emit every spell in every batch. So all spells are kept in the table ``call_spells``, and a batch
-    merges its calls into those that are recent enough to touch them, which may unite two.
+    merges its calls into those of its own callers that are recent enough to touch them, which may unite two.
     """
     spark = calls.sparkSession
     spells = KeyedTable(spark, f"{folder}/call_spells", _SPELLS, _SPELL_KEY)
@@ -80,7 +79,9 @@ def blocked_call_alerts(
     def write_batch(batch: DataFrame, label: str) -> None:
         with cached(_bursts(batch, gap)) as bursts:
             reach = bursts.agg(minute_number(F.min("first_call") - interval(gap))).first()[0]
-            within_reach = spells.read().where(F.col("last_minute") >= reach)
+            callers = bursts.select(F.struct(*_CALLER).alias("caller")).distinct()
+            recent = spells.read().where(F.col("last_minute") >= reach)
+            within_reach = recent.join(callers, F.struct(*_CALLER) == F.col("caller"), "left_semi")
             # The prefilter does nothing for a list too large to broadcast. Bursts are far fewer than calls.
             refused = lookup(bursts, blocked, "endpoint_id", "left_semi", spread_by="first_call")
             changes = spells.upsert(_merge(refused, within_reach, gap), label)
@@ -94,8 +95,8 @@ def stream_calls_per_minute(
 ) -> DataFrame:
     """Stream the call log into a table of calls and tokens per endpoint and minute, late calls aside."""
     folder = output_folder(spark, output)
-    replay = OrderedReplay(read_table(spark, data_dir, "endpoint_calls"), f"{folder}/call_feed", "logged_at")
-    return replay.run(minute_counts(replay.feed.stream(), folder, allowed_delay)).drop("minute")
+    calls = table_feed(spark, data_dir, "endpoint_calls", folder)
+    return backfill(minute_counts(calls.stream(), folder, allowed_delay), calls).drop("minute")
 
 
 def stream_blocked_call_alerts(
@@ -108,8 +109,14 @@ def stream_blocked_call_alerts(
     return backfill(blocked_call_alerts(calls.stream(), endpoints, folder, policy), calls).drop("last_minute")
 
 
+def _overlaps(stored_label: str, label: str, first: int, last: int) -> bool:
+    """Whether a load of ids, labelled ``BATCH.FIRST.LAST``, is another batch's and shares a log minute."""
+    batch, stored_first, stored_last = stored_label.split(".")
+    return batch != label and int(stored_first) <= last and first <= int(stored_last)
+
+
 def _raised_minutes(calls: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new totals of the minutes that the calls fall into. Only the recent stored minutes are read."""
+    """The new totals of the minutes that the calls fall into. Only stored minutes in their range are read."""
     made = F.col("request_time")
     additions = calls.select(
         minute_number(made).alias("minute"),
@@ -119,7 +126,8 @@ def _raised_minutes(calls: DataFrame, stored: DataFrame) -> DataFrame:
         call_tokens().alias("tokens"),
         F.lit(True).alias("raised"),
     )
-    recent = stored.where(F.col("minute") >= calls.agg(minute_number(F.min(made))).first()[0])
+    first, last = calls.agg(minute_number(F.min(made)), minute_number(F.max(made))).first()
+    recent = stored.where(F.col("minute").between(first, last))
     return (
         union_all([additions, recent])
         .groupBy("minute", "endpoint_id")

@@ -3,24 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkline.functions import documents
+from trunkline.functions import documents, numbers
 from trunkline.functions.arrays import length
 from trunkline.functions.times import date_literal
 from trunkline.operators.calls.results import with_document
 from trunkline.operators.ranking import latest_per_key
 from trunkline.operators.rows import union_all
-from trunkline.schemas import LEDGER
+from trunkline.schemas import LEDGER, SCHEMAS
 from trunkline.sources.tables import KeyedTable
 from trunkline.sources.workspace import output_folder
 from trunkline.streaming.feeds import backfill, table_feed
 from trunkline.streaming.runner import StreamJob
 
-# What a live recogniser sends: its latest guess at one segment of a call, until the final one.
-LIVE_RESULTS = """
-    call_id string, segment_no int, revision int, is_final boolean, speaker_label string,
-    start_seconds double, end_seconds double, text string, emitted_at timestamp_ntz"""
-
-_CALL_FIGURES = f"call_date date, job_name string, utterances int, seconds {documents.EXACT}"
+_CALL_FIGURES = f"call_date date, job_name string, utterances int, seconds {numbers.NUMBER}"
 _DAILY_FIGURES = "call_date date, calls bigint, utterances bigint, audio_minutes double"
 
 
@@ -45,11 +40,12 @@ def live_transcripts(live_results: DataFrame, folder: str) -> StreamJob:
     """Keep the table ``live_segments`` at the best result so far for each segment of each call.
 
     A later revision replaces an earlier one and a final result replaces any partial one, in whatever
-    order they arrive. The table itself settles that, so the stream needs no state.
+    order they arrive. Of equals the one emitted last wins, then the greater id. The table itself settles
+    that, so the stream needs no state.
     """
-    segment, best = ["call_id", "segment_no"], ["is_final", "revision"]
+    segment, best = ["call_id", "segment_no"], ["is_final", "revision", "emitted_at", "result_id"]
     spark = live_results.sparkSession
-    table = KeyedTable(spark, f"{folder}/live_segments", LIVE_RESULTS, segment, newest_by=best)
+    table = KeyedTable(spark, f"{folder}/live_segments", SCHEMAS["live_results"], segment, newest_by=best)
 
     def write_batch(batch: DataFrame, label: str) -> None:
         table.upsert(latest_per_key(batch, segment, best), label)
@@ -64,14 +60,21 @@ def stream_daily_call_stats(spark: SparkSession, data_dir: str, *, output: str |
     return backfill(daily_call_stats(ledger.stream(), folder), ledger)
 
 
+def stream_live_transcription(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Stream a live recogniser's results into a table with the best one so far for each segment of each call."""
+    folder = output_folder(spark, output)
+    heard = table_feed(spark, data_dir, "live_results", folder)
+    return backfill(live_transcripts(heard.stream(), folder), heard).drop("result_id", "revision", "emitted_at")
+
+
 def _latest_figures(ledger_rows: DataFrame) -> DataFrame:
     segments, day = F.col("segments"), F.col("transcription_timestamp").cast("date")
-    durations = F.transform(segments, lambda segment: segment["end"] - segment["start"])
+    durations = F.transform(segments, lambda segment: numbers.difference(segment["end"], segment["start"]))
     figures = F.struct(
         "ingestion_timestamp",
         day.alias("day"),
         length(segments).alias("utterances"),
-        documents.exact_sum(durations).alias("seconds"),
+        numbers.array_total(durations).alias("seconds"),
     )
     return (
         with_document(ledger_rows.where(day.isNotNull()), "transcript_json", documents.SEGMENT_SPANS)
@@ -105,7 +108,7 @@ def _daily_totals(calls: DataFrame, dates: DataFrame) -> DataFrame:
         .agg(
             F.count("job_name").alias("calls"),
             F.sum("utterances").alias("utterances"),
-            (F.try_sum("seconds").cast("double") / 60).alias("audio_minutes"),
+            (numbers.group_total(F.col("seconds"))["rounded"] / 60).alias("audio_minutes"),
             (F.count("job_name") == 0).alias(KeyedTable.DELETED),
         )
     )

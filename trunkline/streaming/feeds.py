@@ -1,20 +1,17 @@
 """Folders of arriving files as streams, and running a stored table through a stream, as for a backfill."""
 
+import hashlib
 import math
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trunkline.functions.arrays import count_leading
-from trunkline.functions.times import minute_number
-from trunkline.operators.rows import no_rows
 from trunkline.operators.sizing import estimated_bytes
 from trunkline.sources.folders import Folder
 from trunkline.sources.inputs import read_table, table_paths
+from trunkline.sources.tables import SUCCESS_MARKER_OPTION, Load, Table
 from trunkline.streaming.runner import StreamJob
 
 # How many batches a small table is streamed in. A large one takes more.
@@ -47,78 +44,52 @@ class Feed:
             **({"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}),
         )
 
-    def read(self, paths: Sequence[str]) -> DataFrame:
-        """The rows of some of the feed's files or folders, read again."""
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+    def arrived(self) -> DataFrame:
+        """The rows that have arrived so far."""
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=self.in_subfolders)
 
 
-def table_feed(
-    spark: SparkSession, data_dir: str, name: str, folder: str, without: Sequence[str] = ()
-) -> Feed:
-    """A data folder's table, less the columns ``without``, as a feed that takes several batches.
+def table_feed(spark: SparkSession, data_dir: str, name: str, folder: str, without: Sequence[str] = ()) -> Feed:
+    """A data folder's table, less the columns ``without``, as a feed that keeps its path from run to run.
 
-    The table is read where it lies. Only one with too few files to make several batches of is first split
-    into smaller files under ``folder``.
+    A folder of files is always read where it lies. A single file and a stored table cannot be, so the file, or
+    each load, is split once into smaller files under ``folder``. A later run copies only what is new.
     """
-    rows = read_table(spark, data_dir, name).drop(*without)
-    path, *more_paths = table_paths(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if more_paths or len(rows.inputFiles()) < BATCHES:
-        path = f"{folder}/{name}_feed"
-        parts = BATCHES * min(cores, max(1, estimated_bytes(rows) // _WORTH_A_CORE_BYTES))
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(path, mode="append")
+    schema, paths = read_table(spark, data_dir, name).drop(*without).schema, table_paths(spark, data_dir, name)
+    staging, plain = f"{folder}/{name}_feed", f"{data_dir}/{name}.parquet"
+    is_plain_folder = paths == [plain] and not Folder(spark, plain).is_file()
+    if is_plain_folder and not Folder(spark, staging).names():
+        feed = Feed(spark, plain, schema)
+    else:
+        # A table that was a single file when its stream began stays with its staging folder.
+        sources = [f"{plain}/{entry}" for entry in Folder(spark, plain).names()] if is_plain_folder else paths
+        _Staging(spark, staging).take_in(sources, schema)
+        feed = Feed(spark, staging, schema, in_subfolders=True)
 
-    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    files_per_batch = min(math.ceil(files / BATCHES), cores * _FILES_PER_CORE)
-    return Feed(spark, path, rows.schema, files_per_batch)
+    most_files = spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+    return replace(feed, files_per_batch=min(math.ceil(len(feed.arrived().inputFiles()) / BATCHES), most_files))
 
 
 def backfill(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Run a job over everything that its feeds hold, with state sized to them, and return its table."""
-    job.catch_up(max(_tasks_for(feed.read([feed.path])) for feed in feeds))
+    job.catch_up(max(_tasks_for(feed.arrived()) for feed in feeds))
     return job.table.read()
 
 
-class OrderedReplay:
-    """Delivers a table to ``feed`` in the order of a timestamp column, for a stream with a watermark.
+class _Staging(Table):
+    """Copies of files or loads, each in enough files to make several batches."""
 
-    A stored table promises no order, so it is first written out in consecutive spans of time, each about one
-    task's worth for every core.
-    """
+    def take_in(self, sources: Sequence[str], schema: StructType) -> None:
+        with self.listed_once():
+            for source in sources:
+                label = hashlib.sha256(Folder(self.spark, source).version().encode()).hexdigest()
+                if not self.has_load(label):
+                    self.append(self.spark.read.schema(schema).parquet(source), label)
 
-    def __init__(self, rows: DataFrame, folder: str, arrival: str, least_spans: int = BATCHES):
-        spark, run = rows.sparkSession, uuid.uuid4().hex
-        self.feed = Feed(spark, f"{folder}/delivered", rows.schema, in_subfolders=True)
-        self._tasks = _tasks_for(rows)
-        self._waiting = Folder(spark, f"{folder}/waiting/{run}")
-        self._delivered = Folder(spark, f"{self.feed.path}/{run}")
-        self._delivered.create()
-
-        minute = minute_number(F.col(arrival))
-        spans = max(least_spans, math.ceil(self._tasks / spark.sparkContext.defaultParallelism))
-        shares = [span / spans for span in range(1, spans + 1)]
-        last_minutes = rows.agg(F.percentile_approx(minute, shares, 100 * spans)).first()[0] or [0]
-        span = count_leading(F.lit(last_minutes), lambda last: last < minute)
-        rows.withColumn("span", span).write.partitionBy("span").parquet(self._waiting.uri)
-
-    def deliver(self) -> bool:
-        """Let the next span arrive. Returns whether there was one."""
-        waiting = self._waiting.names()
-        if waiting:
-            earliest = min(waiting, key=lambda name: int(name.removeprefix("span=")))
-            self._waiting.hand_over(earliest, self._delivered)
-        return bool(waiting)
-
-    def run(self, job: StreamJob) -> DataFrame:
-        """Run a job over all the spans and return its table.
-
-        The job stops after every span and resumes from its checkpoint, so it never sees half of one.
-        """
-        while self.deliver():
-            job.catch_up(self._tasks)
-        return job.table.read()
+    def _write(self, rows: DataFrame, load: Load) -> None:
+        cores = min(self.spark.sparkContext.defaultParallelism, 1 + estimated_bytes(rows) // _WORTH_A_CORE_BYTES)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (BATCHES * cores)))
+        writer.option(SUCCESS_MARKER_OPTION, True).parquet(self.path_of(load))
 
 
 def _tasks_for(rows: DataFrame) -> int:

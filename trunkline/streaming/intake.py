@@ -1,23 +1,24 @@
 """The transcription ingest as streams: queueing recordings, following jobs and landing their results."""
 
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.functions.documents import PARSED_OK
-from trunkline.functions.recordings import media_format
+from trunkline.functions.recordings import is_audio, media_format
 from trunkline.functions.times import interval, minute_number
 from trunkline.operators.calls import discovery, jobs, results
 from trunkline.operators.calls.discovery import DEFAULT_LOCATION, AudioLocation
 from trunkline.operators.calls.jobs import MAX_WAIT
+from trunkline.operators.lookup import prefiltered
+from trunkline.operators.rows import union_all
 from trunkline.schemas import LEDGER
 from trunkline.session import cached
 from trunkline.sources.inputs import read_optional_table
 from trunkline.sources.tables import KeyedTable, Table
 from trunkline.sources.workspace import output_folder
-from trunkline.streaming.feeds import Feed, backfill, table_feed
+from trunkline.streaming.feeds import backfill, table_feed
 from trunkline.streaming.repeats import fold_copies
 from trunkline.streaming.runner import StreamJob
 
@@ -27,16 +28,27 @@ _OUTCOMES = """
 _LANDED = """
     job_name string, transcript_uri string, transcript_text string, document_time timestamp_ntz,
     transcript_json string"""
+_PAIR = ["job_name", "transcript_uri"]
 
 
 def audio_queue(
     objects: DataFrame, ledger: DataFrame, folder: str, location: AudioLocation = DEFAULT_LOCATION
 ) -> StreamJob:
-    """Append each arriving recording that the ledger lacks to the table ``audio_queue``, once."""
-    pending = discovery.absent_from(discovery.audio_files(objects, location), ledger)
-    queued = pending.dropDuplicates(["file_key"]).withColumn("media_format", media_format(F.col("file_key")))
-    table = Table(objects.sparkSession, f"{folder}/audio_queue", queued.schema)
-    return StreamJob(queued, folder, table, table.append)
+    """Append each arriving recording that the ledger lacks to the table ``audio_queue``, once.
+
+    The ledger is pruned to the range of a batch's keys while it is read, and to those keys before any shuffle.
+    """
+    key = F.col("file_key")
+    arrivals = discovery.audio_files(objects, location).dropDuplicates(["file_key"])
+    described = arrivals.withColumn("media_format", media_format(key))
+    table = Table(objects.sparkSession, f"{folder}/audio_queue", described.schema)
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            nearby = ledger.select(key).where(key.between(*batch.agg(F.min(key), F.max(key)).first()))
+            table.append(discovery.absent_from(batch, prefiltered(nearby, batch, "file_key")), label)
+
+    return StreamJob(described, folder, table, write_batch)
 
 
 def job_outcomes(events: DataFrame, folder: str, max_wait: timedelta = MAX_WAIT) -> StreamJob:
@@ -67,32 +79,35 @@ def job_outcomes(events: DataFrame, folder: str, max_wait: timedelta = MAX_WAIT)
     return StreamJob(earliest, folder, table, write_batch, [log], "update")
 
 
-def transcript_landing(events: DataFrame, objects: Feed, folder: str) -> StreamJob:
+def transcript_landing(events: DataFrame, objects: DataFrame, folder: str) -> StreamJob:
     """Pair completions with their documents, whichever comes first, into the table ``landed_transcripts``.
 
-    Unusable documents go to ``quarantined_documents``. Either side may wait for ever, so the join's
-    state holds only the feed file in which a document lies, and the text is read when it is needed.
+    Unusable documents go to ``quarantined_documents``. Documents wait in the state of a join, which hands one to
+    the batch whenever its address is asked for. Completions pass beside that join and wait in the table
+    ``waiting_completions``, so any number of jobs may name one address. Recordings never enter the state.
     """
     spark = events.sparkSession
     landed = Table(spark, f"{folder}/landed_transcripts", _LANDED)
     quarantine = Table(spark, f"{folder}/quarantined_documents", results.REJECTED)
+    waiting = KeyedTable(spark, f"{folder}/waiting_completions", "job_name string, transcript_uri string", _PAIR)
 
     completed = jobs.is_verdict() & (F.col("status") == jobs.COMPLETED) & (F.col("transcript_uri") != "")
-    completions = fold_copies(events.where(completed).select("job_name", "transcript_uri")).distinct()
-    arrivals = results.with_uri(objects.stream()).select(
-        "transcript_uri",
-        F.col("last_modified").alias("document_time"),
-        F.col("_metadata.file_path").alias("feed_file"),
-    )
-    pairs = completions.join(arrivals.dropDuplicates(["transcript_uri"]), "transcript_uri")
+    completions = events.where(completed).select(_PAIR)
+    stored = results.with_uri(objects.where(F.col("body").isNotNull() | ~is_audio(F.col("file_key"))))
+    documents = stored.select("transcript_uri", F.col("last_modified").alias("document_time"), "body")
+    asked_for = fold_copies(completions.select("transcript_uri")).join(documents, "transcript_uri")
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch), cached(_with_documents(batch, objects)) as fetched:
-            quarantine.append(results.rejected_rows(fetched), label)
-            usable = fetched.where(F.col("parse_status") == PARSED_OK).drop("feed_file", "parse_status")
+        with cached(batch), cached(_with_documents(batch, waiting.read(without=label))) as fetched:
+            is_settled = F.col("parse_status") != results.MISSING
+            changes = fetched.where(is_settled != F.col("is_new")).select(*_PAIR, is_settled.alias(KeyedTable.DELETED))
+            waiting.upsert(changes, label)
+            quarantine.append(results.rejected_rows(fetched.where(is_settled)), label)
+            usable = fetched.where(F.col("parse_status") == PARSED_OK).drop("is_new", "parse_status")
             landed.append(usable.withColumnRenamed("body", "transcript_json"), label)
 
-    return StreamJob(pairs, folder, landed, write_batch, [quarantine])
+    arrivals = union_all([fold_copies(completions).distinct(), asked_for])
+    return StreamJob(arrivals, folder, landed, write_batch, [waiting, quarantine])
 
 
 def stream_audio_intake(
@@ -123,7 +138,7 @@ def stream_transcript_landing(spark: SparkSession, data_dir: str, *, output: str
     folder = output_folder(spark, output)
     events = table_feed(spark, data_dir, "job_events", folder)
     objects = table_feed(spark, data_dir, "bucket_objects", folder)
-    landed = backfill(transcript_landing(events.stream(), objects, folder), events, objects)
+    landed = backfill(transcript_landing(events.stream(), objects.stream(), folder), events, objects)
     return landed.drop("transcript_json")
 
 
@@ -141,8 +156,9 @@ def _without_premature_verdicts(paired: DataFrame, log: Table, max_wait: timedel
     return paired.where(~is_premature).unionByName(jobs.with_next_verdict(premature, verdicts))
 
 
-def _with_documents(pairs: DataFrame, objects: Feed) -> DataFrame:
-    # At most the feed's files, of which the file source keeps a list as it is.
-    files = [unquote(row.feed_file) for row in pairs.select("feed_file").distinct().collect()]
-    bodies = results.stored_bodies(objects.read(files), pairs).dropDuplicates(["transcript_uri"])
-    return results.fetch_transcripts(pairs, bodies)
+def _with_documents(batch: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The batch's completions and the waiting ones, each with its document if the batch has brought that."""
+    is_completion = F.col("job_name").isNotNull()
+    new = batch.where(is_completion).select(*_PAIR, F.lit(True).alias("is_new"))
+    bodies = batch.where(~is_completion).drop("job_name").dropDuplicates(["transcript_uri"])
+    return results.fetch_transcripts(new.unionByName(waiting.withColumn("is_new", F.lit(False))), bodies)

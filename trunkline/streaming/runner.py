@@ -5,6 +5,7 @@ label it has seen. Together they let a job be stopped at any point without losin
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from threading import Lock
 
@@ -88,10 +89,13 @@ class StreamJob:
         return any(table.has_load(_label(number)) for table in (self.table, *self.side_tables))
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        if self._has_written(number):
-            # A repeated batch skips the writes that it finished before, but its state is still to commit.
-            batch.count()
-        self.write_batch(batch, _label(number))
+        with ExitStack() as listings:
+            for table in (self.table, *self.side_tables):
+                listings.enter_context(table.listed_once())
+            if self._has_written(number):
+                # A repeated batch skips the writes that it finished before, but its state is still to commit.
+                batch.count()
+            self.write_batch(batch, _label(number))
 
 
 def _label(number: int) -> str:
