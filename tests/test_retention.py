@@ -40,8 +40,8 @@ def published(spark, folder, output):
 
 
 def texts_in_storage(output):
-    files = (pq.read_table(file) for file in Path(output).rglob("*.parquet"))
-    return {text for file in files if "transcript_text" in file.schema.names for text in file["transcript_text"].to_pylist()}
+    files = (pq.read_table(file).to_pydict() for file in Path(output).rglob("*.parquet"))
+    return {text for columns in files for text in columns.get("transcript_text", ())}
 
 
 def test_a_purge_leaves_no_stored_copy_and_a_second_changes_nothing(spark, folder, output):

@@ -100,7 +100,7 @@ def test_a_time_beyond_every_decimal_counts_like_any_other(spark, data):
     talk = conversations.speaker_talk_time(spark, folder)
     assert tuples_of(talk, "speaker_label", "segments", "talk_seconds") == [("a", 2, 1e20), ("b", 1, 1e20)]
     assert tuples_of(conversations.call_silences(spark, folder), "duration_seconds") == [(2.0,), (1e20,)]
-    assert conversations.speaker_turns(spark, folder).count() == conversations.utterance_text(spark, folder).count() == 3
+    assert [job(spark, folder).count() for job in (conversations.speaker_turns, conversations.utterance_text)] == [3, 3]
     assert ("bad_time",) not in tuples_of(conversations.transcript_quality_checks(spark, folder), "check_name")
     daily = call_stats.stream_daily_call_stats(spark, folder)
     assert tuples_of(daily, "utterances", "audio_minutes") == [(3, 2e20 / 60)]
@@ -108,7 +108,8 @@ def test_a_time_beyond_every_decimal_counts_like_any_other(spark, data):
 
 def test_confidences_whose_sum_overflows_do_not_read_as_zero(spark, data):
     word = {"type": "pronunciation", "alternatives": [{"content": "a", "confidence": "8" + "0" * 18}]}
-    folder = data.fill(raw_transcriptions=ledger_of(transcript_json=[json.dumps({"results": {"items": [word] * 2}})] * 3))
+    document = json.dumps({"results": {"items": [word] * 2}})
+    folder = data.fill(raw_transcriptions=ledger_of(transcript_json=[document] * 3))
     assert tuples_of(conversations.calls_by_language(spark, folder), "words", "avg_confidence") == [(6, 8e18)]
     assert ("low_confidence",) not in tuples_of(conversations.transcript_quality_checks(spark, folder), "check_name")
     assert tuples_of(conversations.custom_vocabulary_candidates(spark, folder)) == []

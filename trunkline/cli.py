@@ -36,9 +36,9 @@ _SPELLINGS: dict[Any, dict[str, Any]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show or save its result."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default of all the library's, and show or save its result."""
+    jobs = jobs or all_jobs()
     options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("trunkline").setLevel(logging.INFO)

@@ -29,7 +29,11 @@ _STREAMS = (intake, call_stats, call_log, usage)
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name, module by module."""
-    modules = (*_CUSTOMERS, *_CALLS, endpoints, services, *_STREAMS)
+    return jobs_in(*_CUSTOMERS, *_CALLS, endpoints, services, *_STREAMS)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that the modules define, by name."""
     return {name: job for module in modules for name, job in vars(module).items() if _is_job(job, module)}
 
 
