@@ -40,13 +40,13 @@ def odd_rows() -> list[dict]:
         "one",
         "Two WORDS",
         "two\twords",
-        "no break em\x1cfile\x85next \x00 ÀÉ İ",
+        "no\xa0break\u2003em\x1cfile\x85next \x00 ÀÉ İ",
         "請求書の金額が違います。" * 40,
         "😀 " * 150,
         "a" * 201,
         "ab " * 70,
         "x" * 9000,
-        "say <|endoftext|> twice \n <|endoftext|>it's  done   \n",
+        "say <|endoftext|> twice \n <|endoftext|>it's  done \xa0 \n",
         shared,
         shared,
         shared.replace(" ", "\n "),

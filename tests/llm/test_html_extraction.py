@@ -25,14 +25,16 @@ LAYOUTS = [
     <div class="user-comments"><p>~</p><p>~</p><p>~</p></div></div><div id="footer">~</div>""",
     """<div class="x1"><ul><li><a href="/">One</a><li><a href="/b">Two</a></ul></div>
     <div class="q7"><h1>@</h1><p>@</p><p>@</p><p>@</p><p>@</p></div>
-    <div class="z2"><h3>Replies</h3><div><b>ann</b><p>~</p></div><div><b>bo</b><p>~</p></div></div><div>&copy; 2024</div>""",
+    <div class="z2"><h3>Replies</h3><div><b>ann</b><p>~</p></div><div><b>bo</b><p>~</p></div></div>
+    <div>&copy; 2024</div>""",
     """<table><tr><td class="menu"><a href="/">Home</a><br><a href="/b">Shop</a>
     <td class="content"><h1>@</h1>@<br><br>@<br><br>@<tr><td class="copyright">~</table>""",
     """<form id="page"><nav><a href="/">Home</a></nav><div class="post"><h1>@</h1><p>@</p><blockquote>@</blockquote>
     <p>@</p><div class="share-buttons"><a href="/s">Tweet</a></div></div>
     <div class="newsletter-signup"><p>~</p><input name="mail"></div></form>""",
     """<nav><a href="/">Home</a></nav><article><h1>@</h1><p>@</p><p>@</p><aside>~</aside><p>@</p>
-    <div class="comments"><article class="comment"><p>~</p></article></div><form><label>Name</label></form></article>""",
+    <div class="comments"><article class="comment"><p>~</p></article></div>
+    <form><label>Name</label></form></article>""",
     """<nav><a href="/">Home</a><a href="/b">Help</a></nav><footer>~</footer>""",
 ]
 
@@ -98,7 +100,8 @@ def test_layouts_that_the_labeller_has_not_seen(labeller, number):
 def test_odd_pages(spark, labeller):
     lines = [f"{prose(seed, 12)}." for seed in range(5000)]
     long = "<nav><a>Home</a></nav><article>" + "".join(f"<p>{line}" for line in lines) + "<p>😀</article><footer>End"
-    pages = [{"page_id": 1, "html": long}] * 2 + [{"page_id": 2, "html": ""}, {"url": "u"}, {"page_id": 3, "html": "<p>"}]
+    pages = [{"page_id": 1, "html": long}] * 2
+    pages += [{"page_id": 2, "html": ""}, {"url": "u"}, {"page_id": 3, "html": "<p>"}]
     text = "\n".join([*lines, "😀"])
     assert tuples_of(extract_main_text(frame(spark, pages, "pages"), labeller)) == [
         (None, "u", "", 0),

@@ -40,7 +40,7 @@ def pack_lengths(spark, lengths, capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    parts = [" ", " ", "  ", "\n", "\t", " ", "　", "\x1f", "\x85", "the", "'s", "é", "請", "42", "?", "<|endoftext|>"]
+    parts = [*"    \n\t\xa0\u3000\x1f\x85é請?.,|", "the", "'s", "42", "<|endoftext|>"]
     chance, encoder, tokenizer = Random(0), Encoder(definition), Tokenizer.from_str(definition)
     for texts in (["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(1500)] for _ in range(2)):
         ids, offsets = encoder.encode(pa.array(texts))

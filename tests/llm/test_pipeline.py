@@ -16,10 +16,16 @@ def ids(rows):
     return sorted(row["doc_id"] for row in rows)
 
 
+def sizes(rows, source):
+    return [len(brute_force.words(row["text"])) for row in rows if row["source"] == source]
+
+
 @pytest.mark.parametrize("corpus", ["sample", "odd"])
 def test_every_decision_takes_effect(spark, sample, tokenizer_file, corpus):
     odd = frame(spark, odd_rows() + odd_rows()[-8:] + unruly_rows()[-1:])
-    docs = read_corpus_table(spark, sample, "documents") if corpus == "sample" else odd
+    near_copies = frame(spark, (row | {"doc_id": -row["doc_id"]} for row in odd_rows()[-2:]))
+    real = read_corpus_table(spark, sample, "documents")
+    docs = real.union(near_copies.select(real.columns)) if corpus == "sample" else odd
     outputs = [docs]
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(materialized(stage(spark, outputs[-1], sample)))
@@ -40,10 +46,7 @@ def test_every_decision_takes_effect(spark, sample, tokenizer_file, corpus):
     assert all(row == documents[row["doc_id"]] for row in mixed)
     assert not Counter(ids(mixed)) - Counter(2 * ids(distant))
     for source, target in brute_force.source_targets(distant).items():
-        offered, taken = (
-            [len(brute_force.words(row["text"])) for row in rows if row["source"] == source] for rows in (distant, mixed)
-        )
-        assert abs(sum(taken) - target) <= max(offered) / 2 + 0.5
+        assert abs(sum(sizes(mixed, source)) - target) <= max(sizes(distant, source)) / 2 + 0.5
 
     pieces = tuples_of(outputs[-1], "doc_id", "piece", "start", "length", "ids_crc32")
     assert pieces == brute_force.token_pieces(mixed, tokenizer_file, 2048)

@@ -39,7 +39,8 @@ def test_held_out_documents_of_the_sample(spark, test_data):
 
 
 def test_words_and_skip_grams_count_wherever_they_stand(spark, model):
-    texts = ["What a GRUE!", "you utter snark", "snark, said you", f"{prose(1000, 100_000)} a grue", prose(1000, 100_000)]
+    long = prose(1000, 100_000)
+    texts = ["What a GRUE!", "you utter snark", "snark, said you", f"{long} a grue", long]
     scored = score_toxicity(frame(spark, numbered(texts)), model)
     assert [predicted for _, predicted in tuples_of(scored, "doc_id", "predicted")] == [1, 1, 0, 1, 0]
     assert len(model.weights) < 50

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from trunkline.operators.sizing import use_all_cores
 from trunkline.sources.inputs import table_paths
+from trunkline.sources.workspace import materialized
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -63,8 +64,11 @@ def bounded_sample(sizes: DataFrame, key: str, max_rows: int, max_size: int) ->
     Null keys, keys that repeat and rows of over a tenth of ``max_size`` are not drawn.
     """
     counted = sizes.groupBy(key).agg(F.max("size").alias("size"), F.count(key).alias("rows"))
-    order = [F.xxhash64(key), F.col(key)]
-    drawn = counted.where((F.col("rows") == 1) & (F.col("size") <= max_size // 10)).orderBy(order).limit(max_rows)
+    eligible = materialized(counted.where((F.col("rows") == 1) & (F.col("size") <= max_size // 10)))
+    # Lots are even, so the lowest lie well within this share, and tasks need not each send their own lowest.
+    lot, share = F.xxhash64(key) / 2.0**64 + 0.5, (2 * max_rows + 100) / max(1, eligible.count())
+    order = [lot, F.col(key)]
+    drawn = eligible.where(lot <= share).orderBy(order).limit(max_rows)
     so_far = drawn.withColumn("so_far", F.sum("size").over(Window.orderBy(order)))
     return F.broadcast(so_far.where(F.col("so_far") <= max_size).select(key))
 
