@@ -1,92 +1,106 @@
 """Turning texts into token ids inside a task, with a ``tokenizers`` definition."""
 
 import json
-from itertools import batched, islice
+import os
+import string
+from array import array
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from trunkline.llm.buffers import Texts, boundaries, cut
+from trunkline.llm.buffers import Texts, cut
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1_000_000
+_LONGEST_REMEMBERED_BYTES = 40
 # The first bytes of white space in UTF-8: the ASCII controls and the space, and four lead bytes.
 _MAY_START_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x180))))
+# A byte-level BPE spells the bytes that are not visible Latin-1 characters with the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = [256 + _INVISIBLE_BYTES.index(value) if value in _INVISIBLE_BYTES else value for value in range(256)]
+_ID = attrgetter("id")
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level BPE never lets a token reach across the space before a word. Its texts are therefore cut
-    there, and each different word is encoded once. Any other kind of tokenizer gets the texts whole.
+    A byte-level BPE never lets a token reach across the space before a word, or from a letter on to
+    punctuation. Its texts are therefore cut there, and each different word is encoded once. Any other kind of
+    tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[_MAY_START_WHITE_SPACE] = False
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
-            content = added.content.encode()
-            self._starts_word[content[0]], self._token_bytes[token_id] = False, len(content)
+        # Spark already runs a task on every core, so threads of the tokenizer's own would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        settings = json.loads(definition)
+        self._by_word = _splits_at_words(settings)
+        self._known = _EncodedWords(Tokenizer.from_str(definition))
+
+        added = [token["content"].encode() for token in settings["added_tokens"]]
+        self._starts_word = ~_table([*_MAY_START_WHITE_SPACE, *(content[0] for content in added)])
+        self._is_letter = _table(list(string.ascii_letters.encode()))
+        self._may_cut = (_table(list(f"{string.punctuation} \n".encode())) & ~_table(list(b"".join(added)))).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end, and the offsets at which each text's ids begin and end."""
         if not self._by_word:
-            each = [self._ids(text) for text in texts.to_pylist()]
-            return np.concatenate(each), boundaries([len(ids) for ids in each])
+            encoded = Texts.of(pa.array(map(self._known.encode_text, texts.to_pylist()), pa.large_binary()))
+            return encoded.data.view(np.uint32), encoded.offsets // 4
 
         whole = Texts.of(texts)
-        is_cut = np.zeros(len(whole.data) + 1, bool)
-        spaces = np.flatnonzero(whole.data[:-1] == ord(" "))
-        is_cut[spaces] = self._starts_word[whole.data[spaces + 1]]
-        is_cut[whole.offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(whole)
         words = cut(whole.data, cuts).dictionary_encode()
-        encoded = Texts.of(self._encode_words(words.dictionary.to_pylist()).take(words.indices))
-        return encoded.data.view("<u4"), encoded.offsets[np.searchsorted(cuts, whole.offsets)] // 4
-
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        new = {}
-        for group in batched((word for word in words if word not in self._known), _WORDS_PER_CALL):
-            new.update(self._encode_together(group))
-        encoded = [self._known.get(word) or new[word] for word in words]
-        self._known.update(islice(new.items(), _REMEMBERED_WORDS - len(self._known)))
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_together(self, words: tuple[bytes, ...]) -> dict[bytes, bytes]:
-        """Words that begin with a cut can be encoded in one call; the first word of a text cannot."""
-        joinable, found = [], {}
-        for word in words:
-            if len(word) > 1 and word[0] == ord(" ") and self._starts_word[word[1]]:
-                joinable.append(word)
-            else:
-                found[word] = self._ids(word.decode()).tobytes()
-        ids = self._ids(b"".join(joinable).decode())
-        ends = np.searchsorted(boundaries(self._token_bytes[ids]), boundaries(list(map(len, joinable))))
-        return found | dict(zip(joinable, cut(ids.view(np.uint8), 4 * ends).to_pylist(), strict=True))
-
-    def _ids(self, text: str) -> np.ndarray:
+        different = list(map(self._known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        encoded = Texts.of(pa.array(different, pa.large_binary()).take(words.indices))
+        return encoded.data.view(np.uint32), encoded.offsets[np.searchsorted(cuts, whole.offsets)] // 4
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        data, is_cut = texts.data, np.zeros(len(texts.data) + 1, bool)
+        at = 1 + np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(self._may_cut), bool))
+        is_cut[at] = self._is_letter[data[at - 1]] | (data[at] == ord(" ")) & self._starts_word[data[at + 1]]
+        is_cut[texts.offsets] = True
+        return np.flatnonzero(is_cut)
+
+
+class _EncodedWords(dict[bytes, bytes]):
+    """Each word's ids as 32-bit numbers. Words are encoded on demand, and remembered up to a bound."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.removeprefix(" ").strip(_LATIN_LETTERS):
+            ids = self.encode_text(text)
+        else:
+            # Plain letters need no splitting, which is most of a tokenizer's work, and go straight to the merges.
+            ids = array("I", map(_ID, self._merge(word.decode("latin-1").translate(_BYTE_ALPHABET)))).tobytes()
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_BYTES:
+            self[word] = ids
+        return ids
+
+    def encode_text(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")
+        return array("I", encoding.ids).tobytes()
+
+
+def _table(members: list[int]) -> np.ndarray:
+    return np.isin(np.arange(256), members)
 
 
-def _splits_before_words(definition: dict) -> bool:
+def _splits_at_words(definition: dict) -> bool:
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and sum(len(token) == 1 for token in model["vocab"]) >= 256
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not model.get("dropout")
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(" " in token["content"] or token["content"].isalpha() for token in added)
     )
