@@ -15,6 +15,7 @@ number of supersteps therefore follows the logarithm of the capacity and not the
 lengths take part in all this; the ids are moved once, at the end.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,11 +33,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from trunkline.llm.buffers import slices
 from trunkline.llm.corpus import keyed_texts
 from trunkline.llm.tokens import Encoder
-from trunkline.operators.ordered import Ordering, running_sum
+from trunkline.operators.ordered import ROWS_PER_BLOCK, Ordering, running_sum
 from trunkline.operators.rows import no_rows, union_all
 from trunkline.sources.workspace import materialized
 
-_TEXT_BYTES_AT_ONCE = 2**21
+_TEXT_BYTES_AT_ONCE = 2**22
 # A bundle is about this share of the typical gap. Smaller bundles pack tighter and take more supersteps.
 _BUNDLE_SHARE = 0.3
 _GAP, _ITEM, _PLACED = 0, 1, 2
@@ -127,6 +128,10 @@ class _Census:
             counts[kind, size] = count
         return cls(counts[_GAP], counts[_ITEM])
 
+    @property
+    def rows(self) -> int:
+        return int(self.items.sum() + self.gaps[self.shortest :].sum())
+
     @property
     def shortest(self) -> int:
         return int(np.flatnonzero(self.items)[0])
@@ -163,27 +168,34 @@ def _superstep(state: DataFrame, census: _Census, capacity: int) -> DataFrame:
         F.lit(_GAP).alias("kind"), F.lit(capacity).cast("bigint").alias("size"), F.col("id").alias("rank")
     )
     usable = state.where((F.col("kind") == _GAP) & (F.col("size") >= census.shortest))
-    items = _bundled(state.where(F.col("kind") == _ITEM), census.bundle_size(opened))
+    tasks = max(state.sparkSession.sparkContext.defaultParallelism, math.ceil(census.rows / ROWS_PER_BLOCK))
+    items = _bundled(state.where(F.col("kind") == _ITEM), census.bundle_size(opened), tasks)
     events = materialized(union_all([items, usable, empty]).withColumn("spare", capacity - F.col("size")))
 
     is_gap, order = F.col("kind") == _GAP, ["spare", "kind", "rank"]
     swept = running_sum(events, Ordering.of(events, order), F.when(is_gap, 1).otherwise(-1), "free")
     # Gaps and items alternate within a level, and each size has at most one of each there.
-    level = Window.partitionBy(F.col("free") + F.col("kind")).orderBy(order)
-    own = F.struct("size", "rank")
-    matched = swept.withColumn("partner", F.when(is_gap, F.lead(own).over(level)).otherwise(F.lag(own).over(level)))
+    levelled = _dealt(swept.withColumn("level", F.col("free") + F.col("kind")), "level", tasks)
+    level, own = Window.partitionBy("task", "level").orderBy(order), F.struct("size", "rank")
+    matched = levelled.withColumn("partner", F.when(is_gap, F.lead(own).over(level)).otherwise(F.lag(own).over(level)))
     return matched.select(F.inline(_outcomes(capacity))).where(F.col("size").between(1, capacity - 1))
 
 
-def _bundled(waiting: DataFrame, bundle_size: int) -> DataFrame:
+def _bundled(waiting: DataFrame, bundle_size: int, tasks: int) -> DataFrame:
     """Items with their ``members``: long pieces alone, and short ones with their neighbours in rank."""
     member, is_short = F.struct("rank", "size"), 2 * F.col("size") <= bundle_size
     alone = waiting.where(~is_short).withColumn("members", F.array(member))
-    bundles = waiting.where(is_short).groupBy("kind", F.floor(F.col("rank") / bundle_size).alias("bundle"))
+    short = waiting.where(is_short).withColumn("bundle", F.floor(F.col("rank") / bundle_size))
+    bundles = _dealt(short, "bundle", tasks).groupBy("task", "bundle", "kind")
     together = bundles.agg(
         F.sum("size").alias("size"), F.min("rank").alias("rank"), F.sort_array(F.collect_list(member)).alias("members")
     )
-    return alone.unionByName(together.drop("bundle"))
+    return alone.unionByName(together.drop("task", "bundle"))
+
+
+def _dealt(rows: DataFrame, number: str, tasks: int) -> DataFrame:
+    """Deal small numbered groups out in turn, so that a superstep's tasks and files shrink with its rows."""
+    return rows.withColumn("task", F.pmod(F.col(number), F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
 
 
 def _outcomes(capacity: int) -> Column:
