@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trunkline.llm import exact_dedup, mixing, packing, quality, simhash
 from trunkline.llm.corpus import read_corpus_table
 from trunkline.llm.queries import default_tokenizer_file
-from trunkline.sources.workspace import materialized
+from trunkline.sources.workspace import leaves_only_its_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens: one row per piece, with its place and its token ids.
+    """Pack every row into sequences of 2048 tokens: one row per piece, with its place and its 16-bit token ids.
 
     A null or empty text is the end id alone, and a repeated row is packed as often as it occurs.
     """
-    return packing.pack_documents(docs, default_tokenizer_file())
+    return packing.pack_documents(docs, default_tokenizer_file(), id_bytes=2)
 
 
 STAGES = [
@@ -69,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+        docs = leaves_only_its_result(stage)(spark, docs, sf_dir)
     return docs

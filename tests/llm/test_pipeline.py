@@ -1,7 +1,9 @@
 """Each stage of the pipeline against brute force on its own input."""
 
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -50,6 +52,8 @@ def test_every_decision_takes_effect(spark, sample, tokenizer_file, corpus):
 
     pieces = tuples_of(outputs[-1], "doc_id", "piece", "start", "length", "ids_crc32")
     assert pieces == brute_force.token_pieces(mixed, tokenizer_file, 2048)
+    for stored, checksum in tuples_of(outputs[-1], "ids", "ids_crc32"):
+        assert zlib.crc32(np.frombuffer(stored, "<u2").astype("<u4")) == checksum
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

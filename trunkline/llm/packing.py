@@ -35,7 +35,7 @@ from trunkline.llm.corpus import keyed_texts
 from trunkline.llm.tokens import Encoder
 from trunkline.operators.ordered import ROWS_PER_BLOCK, Ordering, running_sum
 from trunkline.operators.rows import no_rows, union_all
-from trunkline.sources.workspace import materialized
+from trunkline.sources.workspace import leaves_only_its_result, materialized
 
 _TEXT_BYTES_AT_ONCE = 2**22
 # A bundle is about this share of the typical gap. Smaller bundles pack tighter and take more supersteps.
@@ -54,7 +54,7 @@ _PIECE = pa.schema(
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, keep_ids: bool = True
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_bytes: int | None = 4
 ) -> DataFrame:
     """One row per piece of each row of ``docs``: the columns of ``token_pieces``, ``sequence_id`` and ``offset``.
 
@@ -62,24 +62,26 @@ def pack_documents(
     so a document that a mix repeats is packed as often, and so is one without a ``doc_id``. Pieces of equal
     length are served in the order of ``doc_id``. Other columns are ignored, and no rows give no rows.
     """
-    cut = token_pieces(docs, tokenizer_file, capacity, end_id, keep_ids)
+    cut = token_pieces(docs, tokenizer_file, capacity, end_id, id_bytes)
     pieces = materialized(cut.withColumn("row", F.monotonically_increasing_id()))
     places = best_fit(pieces.select("row", "doc_id", "piece", "length"), capacity)
-    return pieces.join(materialized(places.select("row", "sequence_id", "offset")), "row").drop("row")
+    return pieces.join(places.select("row", "sequence_id", "offset"), "row").drop("row")
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, keep_ids: bool = True
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_bytes: int | None = 4
 ) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if wanted, ``ids`` as little-endian uint32.
+    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, unless ``id_bytes`` is None, ``ids``.
+
+    The ids are little-endian and take ``id_bytes`` each. The checksum is always that of their four-byte form.
 
     A document is its token ids and then ``end_id``. Only one that exceeds the capacity is cut, into full pieces
     after a first one that may be shorter. Executors get the tokenizer from here and need not see its file.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = partial(_cut_documents, definition, capacity, end_id, keep_ids)
+    cut = partial(_cut_documents, definition, capacity, end_id, id_bytes)
     pieces = keyed_texts(docs).select("doc_id", "text").mapInArrow(cut, from_arrow_schema(_PIECE))
-    return pieces if keep_ids else pieces.drop("ids")
+    return pieces if id_bytes else pieces.drop("ids")
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:
@@ -90,6 +92,7 @@ def packed_sequences(pieces: DataFrame) -> DataFrame:
     return gathered.select("sequence_id", joined.alias("ids"), F.col("parts")["offset"].alias("offsets"))
 
 
+@leaves_only_its_result
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored rows with ``doc_id``, ``piece`` and a ``length`` up to capacity.
 
@@ -222,18 +225,20 @@ def _outcomes(capacity: int) -> Column:
 
 
 def _cut_documents(
-    definition: Broadcast, capacity: int, end_id: int, keep_ids: bool, batches: Iterator[pa.RecordBatch]
+    definition: Broadcast, capacity: int, end_id: int, id_bytes: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
         encoder = encoder or Encoder(definition.value)
         ids, offsets = encoder.encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
+        stored = ids.astype(f"<u{id_bytes or 4}")
+        if not np.array_equal(stored, ids):
+            raise ValueError(f"the id {ids.max()} does not fit in {id_bytes} bytes")
         bounds = pairwise((offsets + np.arange(len(offsets))).tolist())
         pieces = []
         for doc_id, (first, last) in zip(batch["doc_id"].to_pylist(), bounds, strict=True):
             for piece, (start, stop) in enumerate(pairwise([first, *reversed(range(last, first, -capacity))])):
-                content = ids[start:stop].tobytes()
-                kept = content if keep_ids else None
-                pieces.append((doc_id, piece, start - first, stop - start, zlib.crc32(content), kept))
+                content = stored[start:stop].tobytes() if id_bytes else None
+                pieces.append((doc_id, piece, start - first, stop - start, zlib.crc32(ids[start:stop]), content))
         yield pa.record_batch(list(map(list, zip(*pieces, strict=True))), schema=_PIECE)

@@ -61,7 +61,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return packing.pack_documents(docs, tokenizer_file or default_tokenizer_file(), keep_ids=False)
+    return packing.pack_documents(docs, tokenizer_file or default_tokenizer_file(), id_bytes=None)
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
