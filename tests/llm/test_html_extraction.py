@@ -112,7 +112,7 @@ def test_odd_pages(spark, labeller):
     ]
 
 
-@pytest.mark.parametrize("rows", [[], [{"page_id": 1}, {"page_id": 2, "html": ""}]], ids=["no rows", "no text"])
+@pytest.mark.parametrize("rows", [[], [{"page_id": 1}, {"page_id": 2, "html": "\ue000"}]], ids=["no rows", "no text"])
 def test_training_with_nothing_to_go_by(spark, rows):
     pages = frame(spark, rows, "pages")
     labeller = train_labeller(pages, LabellerTraining(composed_pages=30, epochs=1))

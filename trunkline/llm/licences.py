@@ -222,7 +222,8 @@ def _examples(
 
     by_class = [[of_family(family) for _ in range(count)] for family in families.values()]
     by_class.append([of_stranger() for _ in range(3 * count)])
-    by_class.append([*chance.choices(LOOKALIKES, k=2 * count), *[""] * (8 * count)])
+    mentions = [f"{some_words(4)} {chance.choice(('license', 'licence'))} {some_words(4)}" for _ in range(count)]
+    by_class.append([*chance.choices(LOOKALIKES, k=2 * count), *mentions, *[""] * (8 * count)])
     cores = [core for own in by_class for core in own]
     classes = np.repeat(np.arange(len(by_class)), [len(own) for own in by_class])
     return pa.array(cores), pa.array(map(in_context, cores)), classes

@@ -196,7 +196,7 @@ class _Composer:
         return self._maybe(0.5, lambda: "".join(self._chance.choices("bcdfghjklmnpqrstvwxz", k=6)))
 
     def _text(self) -> str:
-        return escape(self._pick(self._paragraphs).replace(_MAIN, " "))
+        return escape(self._pick(self._paragraphs).replace(_MAIN, "?"))
 
     def _words(self, most: int) -> str:
         return " ".join(self._text().split(maxsplit=most)[: self._chance.randint(1, most)])
