@@ -98,7 +98,8 @@ def plan_mix(docs: DataFrame, recipe: MixRecipe = MixRecipe()) -> Mix:
     shards = max(MIN_SHARDS, math.ceil(blocks / recipe.shard_blocks))
     slots = _permuted_blocks(split_quotas(sources, blocks, shards, recipe.seed), recipe.seed)
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("shard", "lot"), *_DOCUMENT, "epoch")
-    draws = _tapes(documents, total_documents, recipe).join(slots, ["source_id", "block"])
+    # The optimizer cannot see that a few leaves unfold into all the blocks, and would broadcast them.
+    draws = _tapes(documents, total_documents, recipe).join(slots.hint("merge"), ["source_id", "block"])
     position = F.row_number().over(in_shard) - 1
     return Mix(
         documents.select(*_DOCUMENT, "source", "size", "source_size", "target"),
