@@ -111,8 +111,14 @@ def _bucketed(different: DataFrame, settings: SimHashSettings) -> DataFrame:
     copies comes apart as surely as unrelated fingerprints do. One with only ``radius`` such bits has
     at most ``2 ** radius`` members and stays whole.
     """
-    entries, finished = different.withColumn("bucket", F.lit(0).cast("bigint")), []
+    all_bits = F.lit(-1).cast("bigint")
+    (first_masks,) = different.sparkSession.range(1).select(_disjoint_masks(all_bits, settings.radius + 1)).first()
+    splitting, finished = different.withColumns({"bucket": all_bits, "masks": F.lit(first_masks)}), []
     while True:
+        part = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        parts = splitting.withColumn("mask", F.explode("masks"))
+        entries = materialized(parts.select("fingerprint", "node", part.alias("bucket")))
+
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), varying.alias("varying"))
         too_large = (F.col("members") > settings.tree_size) & (F.bit_count("varying") > settings.radius)
@@ -123,10 +129,7 @@ def _bucketed(different: DataFrame, settings: SimHashSettings) -> DataFrame:
 
         marked = lookup(entries, crowded, "bucket", "left", spread_by="fingerprint")
         finished.append(materialized(marked.where(F.col("masks").isNull()).drop("masks")))
-        part = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        entries = materialized(
-            marked.withColumn("mask", F.explode("masks")).select("fingerprint", "node", part.alias("bucket"))
-        )
+        splitting = marked.where(F.col("masks").isNotNull())
 
 
 def _disjoint_masks(bits: Column, count: int) -> Column:
