@@ -27,7 +27,7 @@ from trunkline.llm.corpus import DOCUMENT_KEY, keyed_texts, one_row_each
 from trunkline.operators.lookup import lookup
 from trunkline.operators.rows import union_all
 from trunkline.operators.sizing import fits_broadcast
-from trunkline.sources.workspace import materialized
+from trunkline.sources.workspace import leaves_only_its_result, materialized
 
 _FOREST = [field.name for field in fields(BkForest)]
 _HASHES_AT_ONCE = 2**16 - 1
@@ -82,13 +82,17 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 def link_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Add ``component_id`` to stored rows with a ``doc_id`` and a ``fingerprint``."""
+    linked = lookup(prints, _components_of_fingerprints(prints, settings), "fingerprint", spread_by="doc_id")
+    return linked.select(*prints.columns, "component_id")
+
+
+@leaves_only_its_result
+def _components_of_fingerprints(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     different = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(_links(_bucketed(different, settings), settings))
-    named = different.join(components, "node", "left").select(
+    return different.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    linked = lookup(prints, materialized(named), "fingerprint", spread_by="doc_id")
-    return linked.select(*prints.columns, "component_id")
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
