@@ -18,6 +18,8 @@ _CELLS, _DEFINITIONS = ("td", "th"), ("dd", "dt")
 _ENDS_ITS_LIKE = {tag: alike for alike in (("li",), ("tr",), _CELLS, _DEFINITIONS) for tag in alike}
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that describe a state or a topic, and say nothing of what the element is.
+_MODIFIERS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -70,13 +72,14 @@ class _BlockReader(HTMLParser):
         if tag not in _INLINE and tag not in _INVISIBLE:
             self._end_block()
             self._end_implied(tag)
-        if tag in _VOID:
+        # Authors may leave out html and body, so a page must look the same with them.
+        if tag in _VOID or tag in ("html", "body"):
             return
         parent, box = self._open[-1], self._box()
         path, visible = parent.path | {tag}, parent.visible and tag not in _INVISIBLE
-        for name, value in attrs if tag not in ("html", "body") else ():
+        for name, value in attrs:
             if name in ("class", "id", "role", "itemprop"):
-                path |= {"." + part.lower() for part in _NAME_PARTS.findall(value or "")}
+                path |= {"." + part.lower() for part in _NAME_PARTS.findall(_MODIFIERS.sub("", value or ""))}
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 visible = False
         self._open.append(Element(tag, path, box, box.depth + 1, visible))

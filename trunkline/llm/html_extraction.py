@@ -11,6 +11,7 @@ extraction is one pass without a shuffle.
 
 import math
 import random
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -31,8 +32,12 @@ from trunkline.operators.sizing import use_all_cores
 _WORD_BUCKETS = 64
 _MIN_PAGES_PER_STEP = 5
 _NEVER_ARTICLE = frozenset({"aside", "dialog", "footer", "form", "nav"})
-_KIND_OF_NAME = {f".{name}": f"~{kind}" for kind, (_, names) in PARTS.items() for name in names.split()}
-_BOILERPLATE_NAMES = frozenset(name for name, kind in _KIND_OF_NAME.items() if kind != "~article")
+_KIND_OF_NAME = {name: f"~{kind}" for kind, (_, names) in PARTS.items() for name in names.split()}
+_BOILERPLATE_KINDS = frozenset(_KIND_OF_NAME.values()) - {"~article"}
+# A long name also counts at the start of a compound, as in "commentlist".
+_KNOWN_NAME = re.compile(
+    r"\.(" + "|".join(name + r"\b" * (len(name) < 6) for name in sorted(_KIND_OF_NAME, key=len, reverse=True)) + ")"
+)
 
 
 @dataclass(frozen=True)
@@ -121,14 +126,15 @@ def _labels_from_markup(blocks: Sequence[Block]) -> np.ndarray:
         if block.path & _NEVER_ARTICLE or has_article and "article" not in block.path:
             return 0
         is_prose = block.element.tag in ("p", "h1", "h2") and block.element.box.tag == "article"
-        return 1 if has_article and is_prose and not block.path & _BOILERPLATE_NAMES else -1
+        return 1 if has_article and is_prose and not _path_steps(block) & _BOILERPLATE_KINDS else -1
 
     return np.array([label(block) for block in blocks], np.int8)
 
 
 def _path_steps(block: Block) -> frozenset[str]:
     """The path, its innermost tag, and the kinds of its names, which let a rare name learn from its synonyms."""
-    return block.path | {"<" + block.element.tag, *filter(None, map(_KIND_OF_NAME.get, block.path))}
+    kinds = map(_KIND_OF_NAME.get, _KNOWN_NAME.findall(" ".join(block.path)))
+    return block.path | {"<" + block.element.tag, *kinds}
 
 
 def _vectors(pages: Sequence[Sequence[Block]], steps: Mapping[str, int]) -> np.ndarray:
@@ -147,12 +153,17 @@ def _vectors(pages: Sequence[Sequence[Block]], steps: Mapping[str, int]) -> np.n
 
 
 def _shapes(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
-    """How long and how linked each block is, how it joins the one before, and how much text its siblings have."""
+    """How long and how linked each block is, how far from the one before and from the headline, and its company."""
     prose = Counter()
     for block in blocks:
         prose[block.element.box] += max(0, len(block.text) - block.link_chars)
     most, previous = max(1, *prose.values()), blocks[0]
+    is_marked_up = any(block.path & {"article", "main"} for block in blocks)
+    headline_depth, shallowest_since = math.inf, 0
     for block in blocks:
+        shallowest_since = min(shallowest_since, block.shallowest)
+        if block.element.tag == "h1":
+            headline_depth = shallowest_since = block.element.depth
         yield (
             1.0,
             min(math.log(len(block.text)), 7) / 3.5 - 1,
@@ -163,5 +174,8 @@ def _shapes(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
             block.element.box is previous.element.box,
             block.element.path == previous.element.path,
             prose[block.element.box] / most,
+            headline_depth - shallowest_since <= 1,
+            headline_depth - shallowest_since <= 2,
+            is_marked_up and not block.path & {"article", "main"},
         )
         previous = block

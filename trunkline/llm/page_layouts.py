@@ -17,15 +17,15 @@ PARTS = {
     "article": ("article article main", "article content entry main main-content post post-body prose story text"),
     "menu": ("nav", "breadcrumb breadcrumbs crumbs links main-menu menu nav navbar navigation pager pagination tags"),
     "header": ("header", "banner brand head header logo masthead site-header top topbar"),
-    "footer": ("footer", "bottom colophon copyright foot footer imprint legal site-footer"),
-    "sidebar": ("aside", "more popular rail recommended related-posts related side sidebar teaser trending widget"),
-    "notice": ("dialog aside", "alert consent cookie cookie-banner cookies gdpr modal notice overlay paywall popup"),
+    "footer": ("footer", "bottom colophon contentinfo copyright foot footer imprint legal site-footer"),
+    "sidebar": ("aside", "complementary more popular rail recommended related side sidebar teaser trending widget"),
+    "notice": ("dialog aside", "alert consent cookie cookie-banner dialog gdpr modal notice overlay paywall popup"),
     "advert": ("aside", "ad ad-slot ads adsbygoogle advert advertisement banner promo sponsor sponsored"),
     "form": ("form", "form login newsletter search signup subscribe"),
     "sharing": ("nav footer aside", "share share-bar sharing social toolbar"),
     "comments": ("", "comment comments comments discussion feedback reactions replies responses reviews thread"),
 }
-_WRAPPERS = "container wrapper wrap page row col inner layout grid box block site has-sidebar".split()
+_WRAPPERS = "container wrapper wrap page row col inner layout grid box block site".split()
 _NAME_ENDINGS = "area bar block body box container content inner item list section text wrap wrapper".split()
 _STOCK_PHRASES = (
     "Home",
@@ -61,7 +61,8 @@ class _Composer:
 
     def __init__(self, paragraphs: Sequence[str], chance: random.Random):
         self._paragraphs, self._chance, self._pick = paragraphs, chance, chance.choice
-        self._by_element, self._by_name = self._pick([(1, 0), (1, 0.5), (0.5, 1), (0, 1), (0, 1), (0, 0)])
+        self._by_element, self._by_name = self._pick([(1, 0), (1, 0.5), (0.5, 1), (0, 1), (0, 1), (0, 0), (0, 0)])
+        self._in_article = False
         self._paragraph_tag = self._pick(["p"] * 6 + ["div", "br"])
 
     def page(self) -> str:
@@ -73,12 +74,15 @@ class _Composer:
             middle = self._pick(["<main>{}</main>", '<div id="content">{}</div>']).format(middle)
         if self._happens(0.05):
             return self._pick([self._article, self._passage, lambda: _MAIN + self._text()])()
+        if not self._by_element and self._happens(0.15):
+            return f"<html><body><table><tr><td>{before}<tr><td>{middle}<tr><td>{after}</table>"
         return f"<html><body>{self._wrapped(before + self._wrapped(middle) + after)}</body></html>"
 
     def _article(self) -> str:
         headline = self._maybe(0.85, lambda: self._element(self._pick(["h1"] * 5 + ["h2"]), _MAIN + self._words(12)))
         if self._by_element and self._happens(0.15):
             headline = self._element("header", headline)
+        self._in_article = True
         inserts = [self._advert, self._advert, self._sharing, self._sidebar, self._form, self._notice]
         sections = [self._passage() for _ in range(self._pick([1, 1, 1, 2, 3, 5]))]
         nested = self._pick(["{}"] * 5 + ["<section>{}</section>", "<div>{}</div>"])
@@ -87,6 +91,7 @@ class _Composer:
         if self._happens(0.25):
             body = self._element("div", body, self._name("article") if self._by_name else self._cryptic())
         body += self._maybe(marked / 2, self._footer) + self._maybe(0.12, self._comments)
+        self._in_article = False
         return headline + self._part("article", body) if self._happens(0.08) else self._part("article", headline + body)
 
     def _passage(self) -> str:
@@ -163,7 +168,9 @@ class _Composer:
     def _part(self, kind: str, content: str) -> str:
         elements = PARTS[kind][0].split()
         has_element = bool(elements) and self._happens(self._by_element * (0.4 if kind in ("advert", "notice") else 1))
-        has_name = self._happens(self._by_name) or self._by_element and not has_element
+        # Beside an article that is marked, the other parts need not be.
+        needs_mark = self._in_article or kind == "article" or self._happens(0.5)
+        has_name = self._happens(self._by_name) or self._by_element and not has_element and needs_mark
         tag = self._pick(elements if has_element else ["div"] * 5 + ["section", "td"])
         part = self._element(tag, self._wrapped(content), self._name(kind) if has_name else self._cryptic())
         return f"<table><tr>{part}</tr></table>" if tag == "td" else part
@@ -175,7 +182,7 @@ class _Composer:
 
     def _line(self) -> str:
         text = self._pick([self._text(), self._words(25), self._label(10)])
-        return self._pick([self._element("p", text), self._element("div", text), text + "<br>"])
+        return self._pick([self._element("p", text), self._element("div", text), text + "<br>", text + "<br>"])
 
     def _heading(self) -> str:
         return self._element(self._pick(["h2", "h3", "h4"]), self._label(3))
