@@ -104,9 +104,11 @@ def fit_licences(
 ) -> LicenceModel:
     """Fit and calibrate the classifier, given paragraphs that state no licence."""
     chance, ordinary = random.Random(training.seed), [*ordinary, *LOOKALIKES]
-    cores, paragraphs, classes = _examples(ordinary, families, training.examples_per_family, chance)
-    features, counts = np.unique(hashed_grams(cores, _SHAPES)[1], return_counts=True)
+    # The corpus's own words get no weights, or a long enough paragraph of them would drown any statement in it.
+    wording, _, _ = _examples(LOOKALIKES, families, training.examples_per_family, chance)
+    features, counts = np.unique(hashed_grams(wording, _SHAPES)[1], return_counts=True)
     vocabulary = Vocabulary(features[counts >= 3])
+    _, paragraphs, classes = _examples(ordinary, families, training.examples_per_family, chance)
     rows, columns = _design(paragraphs, vocabulary)
 
     weights = np.zeros((len(families) + 2, len(vocabulary.features) + 1))
