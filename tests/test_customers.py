@@ -94,9 +94,9 @@ def test_published_views_follow_appends_replacements_and_new_files(spark, awkwar
 
 
 def test_a_built_dataset_stores_its_churn_summary(spark, output):
-    dataset.churn_dataset_build(spark, "", schema="summarised", customers=40, output=output)
+    sizes = dataset.churn_dataset_build(spark, "", schema="summarised", customers=40, output=output)
     churned = spark.table("summarised.churn_labels").where("churned = 1").count()
-    assert tuples_of(spark.table("summarised.churn_summary")) == [(40, churned, 40 - churned, 2.5 * churned)]
+    assert tuples_of(stored(sizes, output, "churn_summary")) == [(40, churned, 40 - churned, 2.5 * churned)]
 
 
 def test_each_failing_row_is_stored_with_its_table_and_check(spark, data, output):

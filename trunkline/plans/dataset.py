@@ -26,15 +26,15 @@ def build_dataset(schema: Schema, customers: int, names: NameLists = DEFAULT_NAM
     """Replace the schema's seven tables and four views with a dataset of that many customers.
 
     Returns the rows and distinct customers of each stored table, with a total. The total, churned and active
-    customers and the churn rate go to the table ``churn_summary``. Running it again, also after a stop halfway,
-    leaves the same tables.
+    customers and the churn rate are stored beside them, as ``churn_summary``. Running it again, also after a stop
+    halfway, leaves the same tables.
     """
-    schema.drop(tables=[*CUSTOMER_TABLES, "churn_summary"], views=reversed(views.VIEWS))
+    schema.drop(tables=CUSTOMER_TABLES, views=reversed(views.VIEWS))
     generators = tables.generators(numbered_customers(schema.spark, customers), names)
     stored = run_together(schema.spark, lambda name, make: schema.replace_table(name, make()), generators)
     publish_views(schema)
 
-    churn = schema.replace_table("churn_summary", rates.overall_rate(stored["churn_labels"])).first()
+    churn = schema.table("churn_summary").replace(rates.overall_rate(stored["churn_labels"])).first()
     log.info("%s holds %d customers: %d churned, %d active, churn rate %s%%", schema.name, *churn)
     sizes = row_and_key_counts(schema.spark, stored, "customer_id")
     return with_total_row(sizes, F.max("keys").alias("customer_count"))
