@@ -13,7 +13,7 @@ import numpy as np
 from trunkline.llm.buffers import boundaries
 
 _SEPARATOR = 0
-_BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+_ONE = np.uint64(1)
 
 
 class FmIndex:
@@ -26,8 +26,7 @@ class FmIndex:
         text = np.insert(symbols + 1, offsets[1:], _SEPARATOR)
         order, self._shared = _suffix_array(text)
         self._size, self._transform = len(text), WaveletTree(text[order - 1])
-        self._widened_low = _previous_smaller(self._shared)
-        self._widened_high = self._size - _previous_smaller(self._shared[::-1])[::-1]
+        self._widened_low, self._widened_high = _nearest_smaller(self._shared)
 
         self._owners, seniority = np.unique(owners, return_inverse=True)
         seniority = seniority.astype(np.min_scalar_type(len(owners)))
@@ -69,7 +68,7 @@ class WaveletTree:
     """
 
     def __init__(self, symbols: np.ndarray):
-        below = boundaries(np.bincount(symbols))
+        self._below = below = boundaries(np.bincount(symbols))
         low, high = np.array([0]), np.array([len(below) - 1])
         self._levels: list[_Level] = []
         while len(low):
@@ -82,7 +81,8 @@ class WaveletTree:
             children = np.where(inner, np.cumsum(inner) - 1, -1)
             self._levels.append(_Level(_BitVector(goes_right), splits, destinations - origins, children))
 
-            symbols = symbols[np.argsort(goes_right, kind="stable")][np.repeat(inner, sizes)]
+            parted = np.concatenate([symbols.compress(~goes_right), symbols.compress(goes_right)])
+            symbols = parted[np.repeat(inner, sizes)]
             low, high = low[inner], high[inner]
 
     @property
@@ -92,19 +92,22 @@ class WaveletTree:
 
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One backward-search step: both ends become the smaller symbols plus this one's occurrences before."""
-        new_low, new_high = np.empty_like(low), np.empty_like(high)
-        queries, nodes = np.arange(len(symbols)), np.zeros_like(low)
+        extended = self._below.take([symbols, symbols + 1])
+        # From the whole range, that is simply the symbol's own.
+        queries = np.flatnonzero(high - low < self._below[-1])
+        symbols, nodes, ends = symbols.take(queries), np.zeros_like(queries), np.stack([low, high]).take(queries, 1)
         for level in self._levels:
-            goes_right = symbols >= level.splits[nodes]
+            goes_right = symbols >= level.splits.take(nodes)
             child = nodes + goes_right * len(level.splits)
-            low, high = (level.vector.rank(goes_right, end) + level.shifts[child] for end in (low, high))
-            new_low[queries], new_high[queries] = low, high
-            nodes = level.children[child]
-            deeper = np.flatnonzero(nodes >= 0)
-            queries, symbols, nodes, low, high = (values[deeper] for values in (queries, symbols, nodes, low, high))
-            if not len(deeper):
+            ends = level.vector.rank(goes_right, ends) + level.shifts.take(child)
+            nodes = level.children.take(child)
+            if len(arrived := (nodes < 0).nonzero()[0]):
+                extended[:, queries.take(arrived)] = ends.take(arrived, 1)
+                deeper = (nodes >= 0).nonzero()[0]
+                queries, symbols, nodes, ends = (values.take(deeper, -1) for values in (queries, symbols, nodes, ends))
+            if not len(queries):
                 break
-        return new_low, new_high
+        return extended[0], extended[1]
 
 
 class _BitVector:
@@ -118,8 +121,9 @@ class _BitVector:
     def rank(self, values: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How many bits before each end have the value given beside it."""
         word = ends >> 6
-        ones = self._ones_before[word] + np.bitwise_count(self._words[word] & _BITS_BELOW[ends & 63])
-        return ends - ones + values * (2 * ones - ends)
+        below = (_ONE << (ends & 63).view(np.uint64)) - _ONE
+        ones = self._ones_before.take(word) + np.bitwise_count(self._words.take(word) & below)
+        return np.abs(ends * ~values - ones)
 
 
 @dataclass(frozen=True)
@@ -168,9 +172,18 @@ def _suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.concatenate([[-1], shared, [-1]]).astype(np.int32)
 
 
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each position but the first and last, the nearest earlier one with a smaller value."""
-    previous, seeking = np.arange(-1, len(values) - 1, dtype=np.int32), np.arange(1, len(values) - 1)
-    while len(seeking := seeking[values[previous[seeking]] >= values[seeking]]):
-        previous[seeking] = previous[previous[seeking]]
-    return previous
+def _nearest_smaller(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each position but the first and last, the nearest ones before and after it with a smaller value.
+
+    Those border its run among the positions that are at least as high, so the values are peeled off from below.
+    """
+    before, after = np.zeros((2, len(values)), np.int32)
+    places, heights = np.arange(1, len(values) - 1, dtype=np.int32), values[1:-1]
+    while len(places):
+        is_lowest = heights == heights.min()
+        edges, lowest = np.flatnonzero(np.diff(places, prepend=np.int32(-1)) > 1), np.flatnonzero(is_lowest)
+        run = np.searchsorted(edges, lowest, side="right")
+        before[places[lowest]] = places[edges[run - 1]] - 1
+        after[places[lowest]] = places[np.append(edges, len(places))[run] - 1] + 1
+        places, heights = places[~is_lowest], heights[~is_lowest]
+    return before, after

@@ -42,10 +42,10 @@ class Windows:
     """Windows of ``length`` bytes or words. The other settings shape the shards and change no result."""
 
     length: int
-    in_words: bool
     anchor_length: int
-    shard_bytes: int = 2**20
-    stretches_per_anchor: int = 1000
+    shard_bytes: int
+    stretches_per_anchor: int
+    in_words: bool
 
 
 def with_matched_spans(texts: DataFrame, windows: Windows, matcher: Matcher) -> DataFrame:

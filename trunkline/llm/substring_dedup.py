@@ -20,12 +20,14 @@ from trunkline.llm.fm_index import FmIndex
 from trunkline.llm.stretches import Windows, gaps_between, with_matched_spans
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, **sharding: int) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 50, shard_bytes: int = 2**21, stretches_per_anchor: int = 1000
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and the ``kept`` words, one space apart.
 
     A word goes if it lies in a window of ``min_words`` that a document with a smaller ``doc_id`` has too, whatever
     the white space. Windows are judged on the input, so the first occurrence always stays, and so does what a
-    document merely repeats of itself. ``sharding`` takes the shard settings of ``Windows``.
+    document merely repeats of itself. The last two arguments bound a shard and change no result.
 
     A null text has no words, and texts of any length are searched whole. Rows that share a ``doc_id`` remove
     nothing from each other. A row without a ``doc_id`` takes no part and keeps all its words. Other columns are
@@ -33,7 +35,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, **sharding: i
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    windows = Windows(min_words, in_words=True, anchor_length=max(1, 2 * min_words // 5), **sharding)
+    windows = Windows(min_words, max(1, 2 * min_words // 5), shard_bytes, stretches_per_anchor, in_words=True)
     texts = keyed_texts(docs).select(*DOCUMENT_KEY, F.col("text").cast("binary").alias("body"))
     marked = with_matched_spans(texts, windows, partial(_earlier_passages_in_shard, min_words))
     return marked.mapInArrow(_remove, "doc_id bigint, n_words bigint, n_removed bigint, kept string")

@@ -18,12 +18,14 @@ from trunkline.llm.stretches import Windows, gaps_between, with_matched_spans
 from trunkline.llm.suffix_sort import KEY_BYTES, suffix_ranks
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, **sharding: int) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**20, stretches_per_anchor: int = 1000
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes.
 
     A byte of a text's UTF-8 goes if it lies in a string of ``min_bytes`` that also starts anywhere else, even
     overlapping in the same text. No occurrence is spared, and a cut may fall inside a character. ``n_spans``
-    counts the maximal removed runs. ``sharding`` takes the shard settings of ``Windows``.
+    counts the maximal removed runs. The last two arguments bound a shard and change no result.
 
     A null text is empty, and texts of any length are searched whole. A repeated row is one more occurrence of
     its text. A row without a ``doc_id`` takes no part and comes back unchanged. Other columns are ignored, and no
@@ -31,7 +33,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, **sharding: int
     """
     if min_bytes < KEY_BYTES:
         raise ValueError(f"min_bytes must be at least {KEY_BYTES}")
-    windows = Windows(min_bytes, in_words=False, anchor_length=2 * min_bytes // 5, **sharding)
+    windows = Windows(min_bytes, 2 * min_bytes // 5, shard_bytes, stretches_per_anchor, in_words=False)
     texts = keyed_texts(docs).select(*DOCUMENT_KEY, F.col("text").cast("binary").alias("body"))
     marked = with_matched_spans(texts, windows, partial(_repeats_in_shard, min_bytes))
     return marked.mapInArrow(_remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
