@@ -27,7 +27,7 @@ from trunkline.llm.buffers import Texts, scramble, slices, unfold
 from trunkline.llm.columns import let
 from trunkline.llm.corpus import DOCUMENT_KEY
 from trunkline.operators.lookup import lookup
-from trunkline.sources.workspace import materialized
+from trunkline.sources.workspace import leaves_only_its_result, materialized
 
 _WINDOWS_AT_ONCE = 2**16
 _MATCHES = "digest binary, from_doc bigint, start bigint, stop bigint"
@@ -50,17 +50,8 @@ class Windows:
 
 def with_matched_spans(texts: DataFrame, windows: Windows, matcher: Matcher) -> DataFrame:
     """Add the sorted, possibly overlapping ``spans`` that match, null if none, to keyed rows with a ``body``."""
-    stretches = _shared_stretches(texts.where(F.col("doc_id").isNotNull()).select(*DOCUMENT_KEY, "body"), windows)
-    folded = stretches.groupBy("anchor", "body").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-    )
-    matches = _matches(materialized(folded.withColumn("digest", _digest())), windows, matcher)
-
-    places = stretches.select(*DOCUMENT_KEY, "digest", "origin")
-    matched = lookup(places, matches, "digest", spread_by="doc_id").where("doc_id >= from_doc")
-    span = F.struct(*((F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop")))
-    spans = matched.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    return texts.join(materialized(spans), DOCUMENT_KEY, "left")
+    named = texts.where(F.col("doc_id").isNotNull()).select(*DOCUMENT_KEY, "body")
+    return texts.join(_spans(named, windows, matcher), DOCUMENT_KEY, "left")
 
 
 def gaps_between(spans: pa.ListScalar, length: int) -> list[slice]:
@@ -74,12 +65,27 @@ def gaps_between(spans: pa.ListScalar, length: int) -> list[slice]:
     return list(map(slice, firsts, lasts))
 
 
+@leaves_only_its_result
+def _spans(texts: DataFrame, windows: Windows, matcher: Matcher) -> DataFrame:
+    stretches = _shared_stretches(texts, windows)
+    folded = stretches.groupBy("anchor", "body").agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    )
+    matches = _matches(materialized(folded.withColumn("digest", _digest())), windows, matcher)
+
+    places = stretches.select(*DOCUMENT_KEY, "digest", "origin")
+    matched = lookup(places, matches, "digest", spread_by="doc_id").where("doc_id >= from_doc")
+    span = F.struct(*((F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop")))
+    return matched.groupBy(DOCUMENT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("body", 256))
 
 
-def _shared_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Every stretch whose anchor occurs twice or more, with its ``body`` and its ``origin`` in its document."""
+@leaves_only_its_result
+def _wanted_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
+    """For each document, where the stretches lie whose anchors occur twice or more in the corpus."""
     anchors = materialized(
         texts.mapInArrow(
             partial(_anchor_rows, windows),
@@ -88,19 +94,25 @@ def _shared_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
     )
     occurrences = anchors.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"))
     shared = materialized(occurrences.where("occurrences > 1").select("anchor"))
-    wanted = materialized(
+    return (
         lookup(anchors, shared, "anchor", "left_semi", spread_by="doc_id")
         .groupBy(DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("origin", "anchor", "first_byte", "bytes"))).alias("wanted"))
     )
 
+
+@leaves_only_its_result
+def _shared_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
+    """Each of those stretches with its ``body``, its ``digest`` and its ``origin`` in its document."""
+
     def cut_out(body: Column) -> Column:
         return F.transform(
             "wanted", lambda each: each.withField("body", F.substring(body, each["first_byte"] + 1, each["bytes"]))
         )
 
-    stretches = texts.join(wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, F.inline_outer(let(F.col("body"), cut_out)))
-    return materialized(stretches.select(*DOCUMENT_KEY, "origin", "anchor", "body", _digest().alias("digest")))
+    marked = texts.join(_wanted_stretches(texts, windows), DOCUMENT_KEY)
+    stretches = marked.select(*DOCUMENT_KEY, F.inline_outer(let(F.col("body"), cut_out)))
+    return stretches.select(*DOCUMENT_KEY, "origin", "anchor", "body", _digest().alias("digest"))
 
 
 def _matches(different: DataFrame, windows: Windows, matcher: Matcher) -> DataFrame:
