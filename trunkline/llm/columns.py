@@ -1,7 +1,5 @@
 """Column expressions over texts and arrays."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,12 +22,3 @@ def without_white_space(text: Column) -> Column:
 def positions(count: Column) -> Column:
     """The array 0, 1, ..., ``count`` - 1, which is empty unless ``count`` is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    Spark evaluates an expression again wherever a lambda names it, once for every element of the array.
-    Binding it to a variable keeps array code linear, whichever projections the optimizer merges.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

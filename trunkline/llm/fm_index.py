@@ -156,18 +156,18 @@ def _suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Every separator counts as a symbol of its own. The shared lengths have a -1 before and after them.
     """
     is_separator = text == _SEPARATOR
-    keys, rounds = np.where(is_separator, np.cumsum(is_separator), text + len(text)), []
+    keys, doublings = np.where(is_separator, np.cumsum(is_separator), text + len(text)), []
     while True:
         order = np.argsort(keys)
         ranks = np.empty_like(order)
         ranks[order] = boundaries(np.diff(keys[order]) > 0)
         if ranks[order[-1]] == len(text) - 1:
             break
-        keys = ranks * len(text) + np.roll(ranks, -(2 ** len(rounds)))
-        rounds.append(ranks.astype(np.int32))
+        keys = ranks * len(text) + np.roll(ranks, -(2 ** len(doublings)))
+        doublings.append(ranks.astype(np.int32))
 
     shared = np.zeros(len(text) - 1, np.int64)
-    for exponent, ranks in reversed(list(enumerate(rounds))):
+    for exponent, ranks in reversed(list(enumerate(doublings))):
         shared += (ranks[order[:-1] + shared] == ranks[order[1:] + shared]) * 2**exponent
     return order, np.concatenate([[-1], shared, [-1]]).astype(np.int32)
 

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm.columns import WORD, let, positions, without_white_space, words
+from trunkline.functions.arrays import computed_once
+from trunkline.llm.columns import WORD, positions, without_white_space, words
 from trunkline.llm.corpus import DOCUMENT_KEY, keyed_rows, keyed_texts
 from trunkline.llm.distributions import binomial_at_most, binomial_upper_bound
 from trunkline.operators.lookup import lookup
@@ -113,8 +114,8 @@ def quality_signals(docs: DataFrame, stratum: str = "lang", policy: QualityPolic
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counted = keyed_texts(docs, F.col(stratum).cast("string").alias("stratum")).withColumns(
         {
-            "of_words": let(words(text), lambda found: F.array(F.size(found), _repeated_words(found))),
-            "of_lines": let(lines, lambda found: F.array(F.size(found), F.size(F.array_distinct(found)))),
+            "of_words": computed_once(words(text), lambda found: F.array(F.size(found), _repeated_words(found))),
+            "of_lines": computed_once(lines, lambda found: F.array(F.size(found), F.size(F.array_distinct(found)))),
         }
     )
     signals = {
@@ -255,4 +256,4 @@ def _with_equals(entries: Column, key: Callable[[Column], Column]) -> Column:
             lambda entry, at: (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1))),
         )
 
-    return let(F.sort_array(entries), beside_an_equal)
+    return computed_once(F.sort_array(entries), beside_an_equal)

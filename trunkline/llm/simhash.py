@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.functions.arrays import computed_once
 from trunkline.llm.bk_tree import BkForest
-from trunkline.llm.columns import let, positions, words
+from trunkline.llm.columns import positions, words
 from trunkline.llm.components import connected_components, spanning_stars
 from trunkline.llm.corpus import DOCUMENT_KEY, keyed_texts, one_row_each
 from trunkline.operators.lookup import lookup
@@ -49,8 +50,9 @@ def find_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSetting
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and ``component_id`` is the
     smallest ``doc_id`` that links lead to. Null, empty and blank texts have the fingerprint 0 and link like any
-    other; texts of any length are read whole. A repeated row is reported each time, and rows without
-    a ``doc_id`` are left out. Other columns are ignored, and no rows give no rows.
+    other; texts of any length are read whole. A repeated row is reported each time, different texts under one
+    ``doc_id`` may count as linked, and rows without an id are left out. Other columns are ignored, and no rows
+    give no rows.
     """
     return link_fingerprints(materialized(fingerprints(docs, settings.shingle_words)), settings)
 
@@ -76,7 +78,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    hashed = texts.select(*DOCUMENT_KEY, let(words(lowered), shingle_hashes).alias("hashes"))
+    hashed = texts.select(*DOCUMENT_KEY, computed_once(words(lowered), shingle_hashes).alias("hashes"))
     return hashed.mapInArrow(_vote, "doc_id bigint, checksum bigint, fingerprint bigint")
 
 

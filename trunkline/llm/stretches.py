@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.functions.arrays import computed_once
 from trunkline.llm.buffers import Texts, scramble, slices, unfold
-from trunkline.llm.columns import let
 from trunkline.llm.corpus import DOCUMENT_KEY
 from trunkline.operators.lookup import lookup
 from trunkline.sources.workspace import leaves_only_its_result, materialized
@@ -111,7 +111,7 @@ def _shared_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
         )
 
     marked = texts.join(_wanted_stretches(texts, windows), DOCUMENT_KEY)
-    stretches = marked.select(*DOCUMENT_KEY, F.inline_outer(let(F.col("body"), cut_out)))
+    stretches = marked.select(*DOCUMENT_KEY, F.inline_outer(computed_once(F.col("body"), cut_out)))
     return stretches.select(*DOCUMENT_KEY, "origin", "anchor", "body", _digest().alias("digest"))
 
 
