@@ -53,7 +53,7 @@ def test_draws_have_the_multivariate_hypergeometric_distribution(spark):
 
 def test_the_tree_deals_exact_quotas_to_even_shards_as_disjoint_blocks(spark):
     quotas, shards = {0: 7000, 1: 1, 2: 0, 3: 3010}, 100
-    sources = spark.createDataFrame(quotas.items(), "source_id int, quota bigint")
+    sources = spark.createDataFrame(quotas.items(), "group bigint, quota bigint")
     slots = tuples_of(mixing._permuted_blocks(split_quotas(sources, sum(quotas.values()), shards, seed=1), seed=1))
     every_block = [(source, block) for source, quota in quotas.items() for block in range(quota)]
     assert sorted((source, block) for _, source, block in slots) == every_block
@@ -79,10 +79,17 @@ def test_a_repeated_row_is_one_document(spark):
     assert tuples_of(usage, "doc_id", "source_size", "target") == [(1, 180, 270), (1, 180, 270), (2, 180, 270)]
 
 
-def test_too_many_sources_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    with pytest.raises(ValueError, match="at most 3 sources"):
-        plan_mix(frame(spark, odd_rows()))
+def test_thousands_of_sources_beside_a_hot_one_meet_their_targets_without_a_broadcast(spark, no_broadcast):
+    rows = [{"doc_id": n, "text": prose(n, 1 + n % 17), "source": f"sité-{n}" if n % 3 else None} for n in range(6000)]
+    with only_in_the_jvm():
+        usage = materialized(plan_mix(frame(spark, rows), MixRecipe(block_words=8)).usage())
+    assert_meets_targets(rows_of(usage), rows)
+
+
+def test_a_mix_that_asks_for_too_much_takes_every_weighted_source_to_its_limit(spark):
+    sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("unweighted", 7)], "source string, size bigint")
+    targets = mixing.source_targets(sizes, MixRecipe({"a": 0.7, "b": 0.1}, total_share=9))
+    assert tuples_of(targets, "source", "target") == [("a", 20), ("b", 2000), ("unweighted", 0)]
 
 
 @pytest.mark.parametrize("rows", [[], [{"doc_id": 1}]], ids=["no rows", "no words"])

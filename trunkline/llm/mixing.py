@@ -2,11 +2,12 @@
 
 1. Each source gets a target in words, by weight, up to a limit on how often it may be repeated.
 2. Its documents are laid end to end in a random order, once for each epoch, until the target is reached. This
-   *tape* is cut into blocks, whose number is the source's quota.
+   *tape* is cut into blocks, whose number is the source's quota. If there are more sources than a node of the
+   tree should hold, neighbours form a *group* with one quota, and their tapes are laid end to end.
 3. A binary tree over the output shards splits the quotas. Each node draws its left half's share without
    replacement, so the quotas stay exact, shards get equally many blocks, and their make-up is distributed as
    if all blocks had been shuffled at once.
-4. A leaf holds a range of each source's draws. A permutation turns these ranges into disjoint sets of blocks.
+4. A leaf holds a range of each quota's draws. A permutation turns these ranges into disjoint sets of blocks.
 5. Each shard shuffles its own documents.
 
 No step sorts a whole source or the whole mix. All chance comes from hashes of the seed, so reruns and repeated
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from trunkline.llm.columns import positions, words
 from trunkline.llm.corpus import DOCUMENT_KEY, keyed_rows, keyed_texts
 from trunkline.llm.distributions import multivariate_hypergeometric
+from trunkline.operators.lookup import lookup
+from trunkline.operators.ordered import Ordering, row_numbers
 from trunkline.sources.workspace import materialized
 
-# The table of sources is broadcast, and each node of the tree holds a quota for every source.
-MAX_SOURCES = 50_000
 MIN_SHARDS = 32
 _DOCUMENTS_PER_RANGE = 1_000_000
 _LEVELS_PER_STAGE = 6
@@ -45,6 +46,8 @@ class MixRecipe:
 
     The last document on a source's tape is cut so that the target is met to the word. With ``whole_documents``
     it is taken whole if at least half of it fits, and else not at all.
+
+    ``quotas_per_node`` bounds the work of one split. It has no bearing on what is taken.
     """
 
     weights: Sequence[float] | Mapping[str | None, float] = (5, 2, 1)
@@ -54,6 +57,7 @@ class MixRecipe:
     block_words: int = 2048
     shard_blocks: int = 16_384
     seed: int = 0
+    quotas_per_node: int = 256
 
 
 @dataclass(frozen=True)
@@ -84,22 +88,25 @@ def plan_mix(docs: DataFrame, recipe: MixRecipe = MixRecipe()) -> Mix:
 
     A null, empty or blank text has size 0 and is never drawn; texts of any length are counted whole. Null is a
     source like any other. Rows that agree in ``doc_id``, text and source are one document, and rows without a
-    ``doc_id`` are left out. Other columns are ignored, and no rows give an empty mix. More than ``MAX_SOURCES``
-    sources are refused.
+    ``doc_id`` are left out. Other columns are ignored, and no rows give an empty mix. There may be any number of
+    sources, up to one for each document.
     """
     texts = keyed_texts(docs, "source").where(F.col("doc_id").isNotNull())
     size = F.size(words(F.col("text"))).cast("bigint")
     sizes = materialized(texts.select(*DOCUMENT_KEY, "source", size.alias("size")).distinct())
     sources = materialized(source_targets(sizes, recipe))
-    named = F.broadcast(sources.withColumnRenamed("source", "name"))
-    documents = sizes.join(named, F.col("source").eqNullSafe(F.col("name")))
+    # Inside a struct, the null source joins like any other.
+    name = F.struct("source")
+    by_name = sources.withColumn("name", name).drop("source")
+    documents = lookup(sizes.withColumn("name", name), by_name, "name", spread_by="doc_id")
 
     blocks, total_documents = (total or 0 for total in sources.agg(F.sum("quota"), F.sum("documents")).first())
     shards = max(MIN_SHARDS, math.ceil(blocks / recipe.shard_blocks))
-    slots = _permuted_blocks(split_quotas(sources, blocks, shards, recipe.seed), recipe.seed)
+    groups = sources.groupBy("group").agg(F.sum("quota").alias("quota"))
+    slots = _permuted_blocks(split_quotas(groups, blocks, shards, recipe.seed), recipe.seed)
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("shard", "lot"), *_DOCUMENT, "epoch")
     # The optimizer cannot see that a few leaves unfold into all the blocks, and would broadcast them.
-    draws = _tapes(documents, total_documents, recipe).join(slots.hint("merge"), ["source_id", "block"])
+    draws = _tapes(documents, total_documents, recipe).join(slots.hint("merge"), ["group", "block"])
     position = F.row_number().over(in_shard) - 1
     return Mix(
         documents.select(*_DOCUMENT, "source", "size", "source_size", "target"),
@@ -123,38 +130,33 @@ def mix_sources(docs: DataFrame, recipe: MixRecipe = MixRecipe(whole_documents=T
 def source_targets(sizes: DataFrame, recipe: MixRecipe) -> DataFrame:
     """Each ``source`` with its ``source_id``, ``documents``, ``source_size``, ``target`` and block ``quota``.
 
-    Sources reach their limit in the order of limit per weight. Supposing that the first few have reached it
-    gives the words per weight that are left for the others, and the largest of these levels is the true one.
+    Its tape is the part of its ``group``'s tape that begins at ``first_block``.
     """
-    by_source = sizes.groupBy("source")
+    by_source = sizes.groupBy(F.col("source").isNull().alias("unnamed"), "source")
     totals = materialized(by_source.agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")))
-    if (count := totals.count()) > MAX_SOURCES:
-        raise ValueError(f"a mix has at most {MAX_SOURCES} sources, not {count}; group them first")
-
-    limit, weight = recipe.max_epochs * F.col("source_size"), F.col("weight")
-    by_limit = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source_id")
-    budget = recipe.total_share * F.sum("source_size").over(Window.partitionBy())
-    given = F.sum(limit).over(by_limit) - limit
-    weight_left = F.sum(weight).over(by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
+    numbered = row_numbers(totals, Ordering.of(totals, ["unnamed", "source"]), "number")
+    identified = numbered.select("source", "source_size", "documents", (F.col("number") - 1).alias("source_id"))
+    sources = materialized(identified.withColumn("weight", _weight(recipe.weights)))
+
+    share = _words_per_weight(sources, recipe) * F.col("weight")
+    per_group = max(1, math.ceil(sources.count() / recipe.quotas_per_node))
+    blocks_before = F.sum("quota").over(Window.partitionBy("group").orderBy("source_id")) - F.col("quota")
     return (
-        totals.withColumn("source_id", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-        .withColumn("weight", _weight(recipe.weights))
-        .withColumn("level", F.try_divide(budget - given, weight_left))
-        .withColumn("target", F.least(limit.cast("double"), level * weight))
+        sources.withColumn("target", F.least(_limit(recipe).cast("double"), share))
         .withColumn("quota", F.ceil(F.round("target") / recipe.block_words))
-        .drop("level")
+        .withColumn("group", F.floor(F.col("source_id") / per_group))
+        .withColumn("first_block", blocks_before)
     )
 
 
-def split_quotas(sources: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
-    """Deal each source's ``quota`` of draws out to the shards; the quotas add up to ``blocks``.
+def split_quotas(groups: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
+    """Deal each ``group``'s ``quota`` of draws out to the shards; the quotas add up to ``blocks``.
 
-    A row says that a ``shard`` gets the ``count`` draws from ``first`` on of the source ``source_id``.
+    A row says that a ``shard`` gets the ``count`` draws from ``first`` on of the ``group``.
     """
     zero = F.lit(0).cast("bigint")
-    whole = F.struct("source_id", "quota", zero.alias("first"), F.col("quota").alias("count"))
-    nodes = sources.agg(
+    whole = F.struct("group", "quota", zero.alias("first"), F.col("quota").alias("count"))
+    nodes = groups.agg(
         zero.alias("low"), (zero + shards).alias("high"), F.sort_array(F.collect_list(whole)).alias("shares")
     )
     for level in range((shards - 1).bit_length()):
@@ -165,6 +167,27 @@ def split_quotas(sources: DataFrame, blocks: int, shards: int, seed: int) -> Dat
     return leaves.select(F.col("low").cast("int").alias("shard"), F.inline("shares"))
 
 
+def _limit(recipe: MixRecipe) -> Column:
+    return recipe.max_epochs * F.col("source_size")
+
+
+def _words_per_weight(sources: DataFrame, recipe: MixRecipe) -> float:
+    """The level at which the targets, each stopped at its limit, use up the mix's words as far as they can.
+
+    Each step shares out again what the sources at their limit leave. This is Newton's method on a concave
+    function, so it takes few steps. Weights are summed as decimals, which gives the same sum in any order.
+    """
+    level, weight = 0.0, F.col("weight")
+    while True:
+        is_full = _limit(recipe) <= level * weight
+        words_left = recipe.total_share * F.sum("source_size") - F.sum(F.when(is_full, _limit(recipe)).otherwise(0))
+        weight_left = F.sum(F.when(~is_full, weight.cast("decimal(38,18)"))).cast("double")
+        (raised,) = sources.agg(F.try_divide(words_left, weight_left)).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
 def _children(nodes: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
     """Halve each node's range of shards, and split its shares by one multivariate-hypergeometric draw."""
     low, high = F.col("low"), F.col("high")
@@ -194,11 +217,11 @@ def _spread(nodes: DataFrame, count: int) -> DataFrame:
 
 
 def _permuted_blocks(shares: DataFrame, seed: int) -> DataFrame:
-    """The ``shard`` of every ``block`` of every source."""
+    """The ``shard`` of every ``block`` of every ``group``."""
     draws = shares.withColumn("draw", F.explode(positions(F.col("count"))))
     scaled = (F.col("first") + F.col("draw")).cast("decimal(18,0)") * _LARGE_PRIME
-    block = F.pmod(scaled + F.xxhash64(F.lit(seed), "source_id"), F.col("quota")).cast("bigint")
-    return draws.select("shard", "source_id", block.alias("block"))
+    block = F.pmod(scaled + F.xxhash64(F.lit(seed), "group"), F.col("quota")).cast("bigint")
+    return draws.select("shard", "group", block.alias("block"))
 
 
 def _tapes(documents: DataFrame, total_documents: int, recipe: MixRecipe) -> DataFrame:
@@ -226,7 +249,7 @@ def _tapes(documents: DataFrame, total_documents: int, recipe: MixRecipe) -> Dat
     return (
         entries.join(starts, part)
         .withColumn("offset", F.col("start") + within_part)
-        .withColumns({"taken": taken, "block": F.floor(F.col("offset") / recipe.block_words)})
+        .withColumns({"taken": taken, "block": F.col("first_block") + F.floor(F.col("offset") / recipe.block_words)})
         .where("taken > 0")
     )
 
