@@ -1,6 +1,7 @@
 """The streams give the same tables whatever the batches, the order of arrival, redeliveries and stops."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -236,6 +237,26 @@ def test_a_file_far_out_of_order_loses_no_call_and_reads_only_the_ids_near_it(sp
     assert [listed.count(table) for table in ("calls_per_minute", "seen_requests", "late_calls")] == [1, 1, 1]
 
 
+def test_a_resumed_job_lists_its_tables_once_for_all_its_batches(spark, tmp_path, output, monkeypatch):
+    feed = replace(empty_feed(spark, tmp_path / "feed", SCHEMAS["live_results"]), files_per_batch=1)
+    job = call_stats.live_transcripts(feed.stream(), output)
+    heard = [{"result_id": n, "call_id": 1, "segment_no": n, "revision": 1, "is_final": True} for n in range(4)]
+    run_batch(job, feed, heard[0])
+    for result in heard[1:3]:
+        put(feed, [result])
+
+    names, listed = Folder.names, []
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "names", lambda folder: listed.append(Path(folder.uri).name) or names(folder))
+        job.catch_up()
+    assert len(job.table.loads()) == 3
+    assert listed.count("live_segments") == 1
+
+    call_stats.live_transcripts(feed.stream(), output).table.compact()
+    assert tuples_of(run_batch(job, feed, heard[3]), "segment_no") == [(0,), (1,), (2,), (3,)]
+    assert [load.number for load in job.table.loads()] == [4, 5]
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [

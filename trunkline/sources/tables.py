@@ -74,11 +74,15 @@ class Table:
         self._known_finished: set[Load] = set()
 
     @contextmanager
-    def listed_once(self) -> Iterator[None]:
-        """For the length of a ``with`` block, list the folder once and then rely on being its only writer."""
-        self._listing = self._started()
+    def listed_once(self, known: list[Load] | None = None) -> Iterator[list[Load]]:
+        """For the length of a ``with`` block, list the folder once and then rely on being its only writer.
+
+        The list that is yielded follows the block's loads. A writer that has stayed the only one may pass it
+        to its next block as ``known``, which then lists nothing.
+        """
+        self._listing = self._started() if known is None else known
         try:
-            yield
+            yield self._listing
         finally:
             self._listing = None
 

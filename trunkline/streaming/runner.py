@@ -7,6 +7,7 @@ label it has seen. Together they let a job be stopped at any point without losin
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.session import session_settings
 from trunkline.sources.folders import Folder
-from trunkline.sources.tables import Table, unique_label
+from trunkline.sources.tables import Load, Table, unique_label
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -43,6 +44,9 @@ class StreamJob:
 
     ``write_batch`` gets each batch and a label, under which it writes to ``table`` and any ``side_tables``.
     Spark commits a batch's state as its partitions are computed, so it has to compute them all.
+
+    A running job is the one writer of its tables. It lists their folders in its first batch and never again,
+    so stop it before anything else writes to them.
     """
 
     rows: DataFrame
@@ -60,7 +64,7 @@ class StreamJob:
         spark = self.rows.sparkSession
         checkpoint = self._checkpoint()
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store)
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(partial(self._store, {}))
         if trigger:
             writer = writer.trigger(**trigger)
         with _STARTING, session_settings(spark, _default_settings(spark, checkpoint) | partitions):
@@ -88,10 +92,10 @@ class StreamJob:
     def _has_written(self, number: int) -> bool:
         return any(table.has_load(_label(number)) for table in (self.table, *self.side_tables))
 
-    def _store(self, batch: DataFrame, number: int) -> None:
-        with ExitStack() as listings:
+    def _store(self, listings: dict[Table, list[Load]], batch: DataFrame, number: int) -> None:
+        with ExitStack() as listed:
             for table in (self.table, *self.side_tables):
-                listings.enter_context(table.listed_once())
+                listings[table] = listed.enter_context(table.listed_once(listings.get(table)))
             if self._has_written(number):
                 # A repeated batch skips the writes that it finished before, but its state is still to commit.
                 batch.count()
