@@ -5,6 +5,7 @@ linearly with the text. No name or address is too long to match.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from trunkline.functions.cues import Cues
@@ -23,6 +24,8 @@ _CAPITALISED = rf"\p{{Lu}}[{_CASED}]*+(?:(?:-|['’](?=\p{{Lu}}))[{_CASED}]++)*+
 _PARTICLE = "(?:de la|del|della|des|de|du|van der|van|von|da|dos|di|bin|al)"
 _PROPER_NAME = rf"{_CAPITALISED}(?: (?:{_PARTICLE} )?(?!I\b){_CAPITALISED})*+"
 _IDEOGRAPH = r"[\p{IsHan}\p{IsKatakana}ー・]"
+# Finding a character's script is slow, and nothing below U+1100 is Han, Katakana or Hangul.
+_MAY_BE_EAST_ASIAN = r"(?=[^\x00-\u10FF])"
 _HOUSE_NUMBER = r"[0-9]++[a-zA-Z]?"
 
 # A word that is taken out if it is known as a name. The pattern cannot fail once it has started.
@@ -32,8 +35,8 @@ WORD = rf"{_WORD_START}(?:{_CAPITALISED}|\p{{Ll}}(?:-?[{_CASED}])*+)[{_CASED}\p{
 def sure_names(cues: Cues) -> list[str]:
     """Patterns for what can only be a personal name. Group 1 is the cue before it, if any, and group 2 the name."""
     joined_letter = rf"(?!{_joined(cues.name_endings)})(?:{_IDEOGRAPH}|\p{{IsHangul}})"
-    first_of_run = rf"(?<!{_IDEOGRAPH})(?<!{_IDEOGRAPH} ){_IDEOGRAPH}(?: ?{_IDEOGRAPH})*+"
-    first_of_words = rf"{_WORD_START}{_NOT_AFTER_APOSTROPHE}(?<![{_CASED}] ){_PROPER_NAME}"
+    first_of_run = rf"{_MAY_BE_EAST_ASIAN}(?<!{_IDEOGRAPH})(?<!{_IDEOGRAPH} ){_IDEOGRAPH}(?: ?{_IDEOGRAPH})*+"
+    first_of_words = rf"(?=\p{{Lu}}){_WORD_START}{_NOT_AFTER_APOSTROPHE}(?<![{_CASED}] ){_PROPER_NAME}"
     return [
         rf"({_WORD_START}(?:{_any_of(cues.titles)}|{_any_of(cues.short_titles)}\.?) )({_PROPER_NAME})",
         rf"{_cue(cues.introductions, cues)}({_PROPER_NAME}|{_plain_word(cues)}(?: {_plain_word(cues)})*+)",
@@ -55,35 +58,48 @@ def addresses(cues: Cues) -> str:
     """The pattern for a street, with its house number if it has one."""
     street, doubtful = (f"{_any_of(words)}{_WORD_END}" for words in (cues.streets_after, cues.doubtful_streets_after))
     capitalised_street = rf"(?=\p{{Lu}})(?:{street}|{doubtful})"
-    street_first = rf"{_any_of(cues.streets_before)} (?:{_PARTICLE} )?{_PROPER_NAME}"
-    ending = _any_of(cues.street_endings)
+    before, ending = _any_of(cues.streets_before), _any_of(cues.street_endings)
+    street_first = rf"{before} (?:{_PARTICLE} )?{_PROPER_NAME}"
+    # Looking back for a list tries it at every length, so a cheap look ahead comes first.
+    compound = rf"(?:(?= [0-9])(?<={ending})| (?=\p{{Lu}}){ending})"
     at_a_word = [
         rf"{_HOUSE_NUMBER},? (?:{_CAPITALISED} (?!{capitalised_street}))*+{_CAPITALISED} {capitalised_street}",
         rf"{_HOUSE_NUMBER},? (?:{_plain_word(cues)} (?!{street}))*+{_plain_word(cues)} {street}",
         rf"{_HOUSE_NUMBER},? {street_first}",
-        rf"(?<!{_any_of(cues.streets_before)} ){street_first},? (?:número )?{_HOUSE_NUMBER}{_WORD_END}",
-        rf"{_CAPITALISED}(?: (?=\p{{Lu}}){street}|(?:(?<={ending})| (?=\p{{Lu}}){ending}) {_HOUSE_NUMBER}{_WORD_END})",
+        rf"(?={before} )(?<!{before} ){street_first},? (?:número )?{_HOUSE_NUMBER}{_WORD_END}",
+        rf"{_CAPITALISED}(?: (?=\p{{Lu}}){street}|{compound} {_HOUSE_NUMBER}{_WORD_END})",
     ]
     digits, joined_ending = "[0-9０-９]++", _joined(cues.joined_street_endings)
     # In Chinese, an address starts after the word for "at" or "is".
     place = r"(?<![\p{IsHan}&&[^在是]])[\p{IsHan}&&[^在是]]++"
-    return "|".join(
-        [
-            rf"{_WORD_START}{_NOT_AFTER_APOSTROPHE}(?:{'|'.join(at_a_word)})",
-            rf"{place}(?: ?{digits} ?丁目(?: ?{digits} ?(?:番地?|号|-)?)*+|(?<={joined_ending}) ?{digits} ?[号號])",
-            rf"(?<!\p{{IsHangul}})\p{{IsHangul}}++(?<={joined_ending}) {digits}(?:번지|(?![시분일월원년개]))",
-        ]
-    )
+    at_a_run = [
+        rf"{place}(?: ?{digits} ?丁目(?: ?{digits} ?(?:番地?|号|-)?)*+|(?<={joined_ending}) ?{digits} ?[号號])",
+        rf"(?<!\p{{IsHangul}})\p{{IsHangul}}++(?<={joined_ending}) {digits}(?:번지|(?![시분일월원년개]))",
+    ]
+    spaced, joined = "|".join(at_a_word), "|".join(at_a_run)
+    return f"{_WORD_START}{_NOT_AFTER_APOSTROPHE}(?:{spaced})|{_MAY_BE_EAST_ASIAN}(?:{joined})"
 
 
 def _any_of(phrases: Sequence[str]) -> str:
-    escaped = (re.escape(phrase).replace("'", "['’]") for phrase in sorted(phrases, key=len, reverse=True))
-    return f"(?iu:{'|'.join(escaped) or '(?!)'})"
+    return f"(?iu:{_prefix_tree([list(map(_either_case, phrase)) for phrase in phrases])})"
 
 
 def _joined(phrases: Sequence[str]) -> str:
     """A recogniser may put a space anywhere in a script that is written without."""
-    return f"(?:{'|'.join(' ?'.join(map(re.escape, phrase)) for phrase in phrases) or '(?!)'})"
+    return _prefix_tree([[" ?" * bool(at) + re.escape(sign) for at, sign in enumerate(phrase)] for phrase in phrases])
+
+
+def _either_case(sign: str) -> str:
+    return "['’]" if sign == "'" else re.escape(sign.lower()[0])
+
+
+def _prefix_tree(phrases: Sequence[Sequence[str]]) -> str:
+    """Any of the phrases, the longest first. A shared beginning is tested once, and not once for each phrase."""
+    rests = defaultdict(list)
+    for first, *rest in filter(None, phrases):
+        rests[first].append(rest)
+    branches = [first + _prefix_tree(rest) for first, rest in rests.items()] + [""] * (not all(phrases))
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or '(?!)'})"
 
 
 def _cue(phrases: Sequence[str], cues: Cues) -> str:

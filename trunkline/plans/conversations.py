@@ -78,8 +78,10 @@ def transcript_anonymisation(
 
 
 def _store_redacted(texts: DataFrame, cues: Cues, name: str, output: str | None) -> DataFrame:
+    # Matching costs far more than moving the texts, so tasks must not be merged by their compressed size.
+    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "job_name")
     # Cached, not stored: this step holds the names in the clear, and three others read it.
-    with cached(privacy.redact_cued(texts, cues)) as cued:
+    with cached(privacy.redact_cued(spread, cues)) as cued:
         return store(privacy.redact_learned(cued, cues), name, output)
 
 
