@@ -26,6 +26,24 @@ HELD_OUT = {
     "My fishing license has expired.": "none",
 }
 
+# Made up for the test.
+IN_ONE_LINE = {
+    "Dual licensed under the MIT License or the GNU General Public License.": ["GPL", "MIT"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "Copyright 2021 Example Ltd. All rights reserved. Released under the BSD License.": ["proprietary", "BSD"],
+    "The text is licensed under CC BY 4.0 and the pictures under CC BY-NC 4.0.": ["CC-BY-NC", "CC-BY"],
+    "Available under the GNU General Public License or the GNU Lesser General Public License.": ["GPL", "LGPL"],
+    "License: MPL 1.1/GPL 2.0/LGPL 2.1": ["GPL", "LGPL", "MPL"],
+    "Licensed under the Eclipse Public License or the Apache License.": ["Apache", "unknown"],
+    "Released under the MIT License. This tool is licensed under the Frobnitz Sharing License.": ["MIT", "unknown"],
+    "Distributed under the MIT License. See LICENSE for more information.": ["MIT"],
+    "Lizenziert unter der GNU GPL. Wir gehen mit den Kindern mit.": ["GPL"],
+    "Lizenziert unter der GNU GPL mit einer Ausnahme.": ["GPL"],
+    "Licensed under the GNU General Public License. The MIT campus lies beside the river.": ["GPL"],
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+    "General Public License as published by the Free Software Foundation; either version 2.1 of the License.": ["LGPL"],
+}
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -51,6 +69,15 @@ def test_the_most_restrictive_finding_leads_however_deep_it_lies(spark, model):
     assert [(each["paragraph"], each["licence"]) for each in found["findings"]] == [(2, "CC-BY-NC"), (0, "MIT")]
 
 
+def test_every_licence_of_a_line_is_found(spark, model):
+    statements = (f"Licensed under the {family.names[0]}." for family in model.families.values())
+    unbroken = " ".join(f"{prose(seed, 500)} {statement}" for seed, statement in enumerate(statements))
+    expected = IN_ONE_LINE | {unbroken: list(model.families)}
+    scanned = scan_licences(frame(spark, numbered(expected)), model)
+    found = tuples_of(scanned.selectExpr("doc_id", "licence", "findings.licence AS stated"))
+    assert [row[1:] for row in found] == [(stated[0], stated) for stated in expected.values()]
+
+
 def test_a_template_confirms_only_its_own_family(model):
     templates, paragraph = _Templates(model), "Licensed under CC BY-NC 4.0."
     confirmed = [name for name in model.families if templates.similarity(paragraph, name) >= model.min_similarity]

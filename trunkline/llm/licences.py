@@ -5,12 +5,15 @@ A multinomial logistic regression over sparse word n-grams sorts every paragraph
 paragraphs of the corpus. Held-out examples calibrate its probabilities and the least confidence at which it may
 name a family. A comparison with that family's templates then has to confirm each finding.
 
+A paragraph may state several licences. So in every sentence that states one, each family is scored on its own,
+without the wording of the other licences.
+
 The model is a few thousand rows of weights. It is broadcast, and the scan is one pass without a shuffle.
 """
 
 import random
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,6 +33,9 @@ from trunkline.llm.ngrams import PAIR, TRIPLE, WORD, Vocabulary, hashed_grams
 UNKNOWN, NONE = "unknown", "none"
 _SHAPES = (WORD, PAIR, TRIPLE)
 _SHORTEST_EXCERPT_GRAMS = 15
+_BLANK = "xxxx"
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[^\s\d])")
+_ANNOUNCEMENT = re.compile("|".join(re.escape(text.partition("{}")[0]) for text in STATEMENTS), re.IGNORECASE)
 _MAY_BE_LICENCE = re.compile(r"licen[cs]|lizenz|copyright|rights|public domain", re.IGNORECASE)
 _FINDING = pa.struct(
     {
@@ -85,7 +91,7 @@ def train_licences(
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``licence``, ``terms``, ``probability``, ``similarity``, ``findings``.
 
-    Each line is a paragraph. ``findings`` lists those that state a licence, the most restrictive first and then
+    Each line is a paragraph. ``findings`` lists every licence that each states, the most restrictive first and then
     by place, and the other columns repeat the first. A finding that is unsure or unconfirmed is ``unknown``
     and comes last. Without findings, as for a null or empty text, the licence is ``none`` and the rest is null.
     Texts of any length are read whole. Rows that repeat or have no ``doc_id`` are scanned like the rest. Other
@@ -135,26 +141,55 @@ class _Templates:
     """Compares paragraphs with the families' names and notices, by their words and pairs of words."""
 
     def __init__(self, model: LicenceModel):
-        self._templates = [
-            (name, self._grams(text))
-            for name, family in model.families.items()
-            for text in family.names + family.notices
-        ]
-
-    def similarity(self, paragraph: str, family: str) -> float:
+        texts = {name: family.names + family.notices for name, family in model.families.items()}
+        self._templates = {name: [self._grams(text) for text in own] for name, own in texts.items()}
+        with_others = {UNKNOWN: OTHER_LICENCES} | texts
+        self._owners = {self._folded(text): name for name, own in with_others.items() for text in own}
+        everyday = f" {self._folded(' '.join(LOOKALIKES))} "
+        also_words = [text for text in self._owners if f" {text} " in everyday]
+        self._everyday = {*also_words, *map(str.capitalize, also_words)}
+        longest_first = "|".join(sorted(self._owners, key=len, reverse=True))
+        spellings = longest_first.replace(" ", r"[\W_]+").replace("license", "licen[cs]e")
+        self._wording = re.compile(rf"(?<![^\W_])({spellings})(?![^\W_])", re.IGNORECASE)
+
+    def named(self, paragraph: str) -> set[str]:
+        """The families of which the paragraph spells out a template, and unknown if it names another licence."""
+        return set(map(self._owner, self._wording.findall(paragraph))) - {None}
+
+    def alone(self, paragraph: str, family: str) -> str:
+        """The paragraph without other licences. Its own wording for the family, if it has any, takes their places."""
+        own = [wording for wording in self._wording.findall(paragraph) if self._owner(wording) == family]
+        filler = min(own, key=len, default=_BLANK)
+        return self._wording.sub(lambda found: found[0] if self._owner(found[0]) == family else filler, paragraph)
+
+    def similarity(self, paragraph: str, family: str, beside: Iterable[str] = ()) -> float:
         """How much of one of the family's templates the paragraph holds, or how much of it is an excerpt of one.
 
-        A template does not count where the paragraph holds a longer one of another family that includes it.
+        A template does not count where the paragraph holds a longer one of another family that includes it,
+        nor if it shares most of its wording with a template of a family in ``beside``.
         """
         own = self._grams(paragraph)
-        rivals = [grams for name, grams in self._templates if name != family and grams <= own]
-        fitting = (grams for name, grams in self._templates if name == family and not any(grams < r for r in rivals))
+        rivals = [grams for name, some in self._templates.items() for grams in some if name != family and grams <= own]
+        alike = [grams for name in beside for grams in self._templates.get(name, ())]
+        fitting = (
+            grams
+            for grams in self._templates[family]
+            if not any(grams < r for r in rivals) and not any(2 * len(grams & a) > len(grams) for a in alike)
+        )
         excerpt = max(len(own), _SHORTEST_EXCERPT_GRAMS)
         return max((len(grams & own) / min(len(grams), excerpt) for grams in fitting), default=0.0)
 
+    def _owner(self, wording: str) -> str | None:
+        """Whose name or notice this is. Unless in capitals, "mit" and "cc by" are everyday words."""
+        return None if wording in self._everyday else self._owners.get(self._folded(wording))
+
     @staticmethod
-    def _grams(text: str) -> frozenset:
-        words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+    def _folded(text: str) -> str:
+        return " ".join(re.findall(r"[^\W_]+", text.lower().replace("licence", "license")))
+
+    @classmethod
+    def _grams(cls, text: str) -> frozenset:
+        words = cls._folded(text).split()
         return frozenset([*words, *pairwise(words)])
 
 
@@ -165,9 +200,14 @@ def _scan(model: LicenceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         paragraphs, owners, firsts = lines.flatten(), pc.list_parent_indices(lines).to_numpy(), lines.offsets.to_numpy()
         probabilities = _probabilities(model.weights, *_design(paragraphs, vocabulary))
         findings = [[] for _ in range(len(batch))]
-        for number in np.flatnonzero(probabilities[-1] < 0.5):
-            verdict = _verdict(paragraphs[number].as_py(), probabilities[:, number], model, templates)
-            findings[owners[number]].append({"paragraph": number - firsts[owners[number]], **verdict})
+        flagged = np.flatnonzero(probabilities[-1] < 0.5)
+        texts = paragraphs.take(flagged).to_pylist()
+        for number, text, stated in zip(flagged, texts, _by_sentence(texts, model, vocabulary, templates), strict=True):
+            verdict = _verdict(text, probabilities[:, number], model, templates)
+            if verdict["licence"] != UNKNOWN or stated.keys() <= {UNKNOWN}:
+                stated[verdict["licence"]] = verdict
+            place = {"paragraph": number - firsts[owners[number]]}
+            findings[owners[number]].extend(place | finding for finding in stated.values())
         for own in findings:
             own.sort(key=lambda finding: names.index(finding["licence"]))
         yield pa.record_batch([batch["doc_id"], findings], schema=_SCANNED)
@@ -183,6 +223,44 @@ def _verdict(paragraph: str, probabilities: np.ndarray, model: LicenceModel, tem
     return {"licence": UNKNOWN, "terms": UNKNOWN, "probability": 1 - probabilities[-1], "similarity": similarity}
 
 
+def _by_sentence(
+    paragraphs: Sequence[str], model: LicenceModel, vocabulary: Vocabulary, templates: _Templates
+) -> list[dict[str, dict]]:
+    """For each paragraph, the surest finding of every licence that one of its sentences states."""
+    stated = [{} for _ in paragraphs]
+
+    def scores(texts: list[str]) -> Iterable[np.ndarray]:
+        return _probabilities(model.weights, *_design(pa.array(texts), vocabulary)).T if texts else ()
+
+    def report(owner: int, name: str, probability: float, similarity: float) -> None:
+        if name not in stated[owner] or probability > stated[owner][name]["probability"]:
+            named = {"licence": name, "terms": UNKNOWN if name == UNKNOWN else model.families[name].terms}
+            stated[owner][name] = named | {"probability": probability, "similarity": similarity}
+
+    sentences = [(owner, part) for owner, text in enumerate(paragraphs) for part in _SENTENCE_END.split(text)]
+    candidates, wordings = [], []
+    for (owner, sentence), scored in zip(sentences, scores([text for _, text in sentences]), strict=True):
+        if scored[-1] >= 0.5:
+            continue
+        named = templates.named(sentence)
+        if UNKNOWN in named or (not named and scored[-2] > model.min_probability and _ANNOUNCEMENT.search(sentence)):
+            report(owner, UNKNOWN, 1 - scored[-1], 0.0)
+        for number, name in enumerate(model.families):
+            alone = templates.alone(sentence, name)
+            similarity = templates.similarity(alone, name, beside=() if name in named else named)
+            if similarity >= model.min_similarity:
+                candidates.append((owner, number, name in named, 1 - scored[-1], similarity))
+                wordings.append(alone)
+    for (owner, number, spelt_out, any_licence, similarity), scored in zip(candidates, scores(wordings), strict=True):
+        # Other families may be stated as well, so they don't compete. Nor does unknown with a family's exact wording.
+        probability = scored[number] / (scored[number] + scored[-1] + (0 if spelt_out else scored[-2]))
+        if probability > model.min_probability:
+            report(owner, list(model.families)[number], probability, similarity)
+        else:
+            report(owner, UNKNOWN, any_licence, similarity)
+    return stated
+
+
 def _design(paragraphs: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of the ones in the sparse design matrix. Every paragraph has the last column."""
     rows, columns = vocabulary.present(*hashed_grams(paragraphs, _SHAPES))
