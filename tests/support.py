@@ -1,7 +1,7 @@
 """Building small input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,6 +105,18 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def with_read_count(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises by one whenever one of them is read. Works on a stream too."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), read
+
+
 def _sort_key(row: Mapping) -> list[str]:
     exact_first = sorted(row.items(), key=lambda item: (isinstance(item[1], float), item[0]))
     return [f"{value + 0.0:.6f}" if isinstance(value, float) else repr(value) for _, value in exact_first]

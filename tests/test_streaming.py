@@ -8,7 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, input_rows, stored, tuples_of, write_rows
+from tests.support import (
+    assert_matches_sql,
+    input_rows,
+    physical_plan,
+    rows_of,
+    stored,
+    tuples_of,
+    with_read_count,
+    write_rows,
+)
 from trunkline.jobs import all_jobs
 from trunkline.schemas import SCHEMAS
 from trunkline.sources.folders import Folder
@@ -237,6 +246,45 @@ def test_a_file_far_out_of_order_loses_no_call_and_reads_only_the_ids_near_it(sp
     assert [listed.count(table) for table in ("calls_per_minute", "seen_requests", "late_calls")] == [1, 1, 1]
 
 
+def logged_call(request_id, made=NOON, **more):
+    return {"request_id": request_id, "endpoint_id": 1, "request_time": made, "logged_at": made} | more
+
+
+def test_counting_reads_each_call_once_and_only_the_stored_ids_in_range(spark, tmp_path, output, monkeypatch):
+    feed = empty_feed(spark, tmp_path / "feed", SCHEMAS["endpoint_calls"])
+    calls, read = with_read_count(feed.stream())
+    job, cached, plans = call_log.minute_counts(calls, output), call_log.cached, []
+
+    def watched(rows, **options):
+        plans.append(physical_plan(rows))
+        return cached(rows, **options)
+
+    monkeypatch.setattr(call_log, "cached", watched)
+    run_batch(job, feed, *map(logged_call, [1, 3, 5, 7]))
+    assert tuples_of(run_batch(job, feed, *map(logged_call, [3, 4, 5])), "calls") == [(5,)]
+    assert read.value == 7
+    assert "GreaterThanOrEqual(request_id,3), LessThanOrEqual(request_id,5)" in plans[-1]
+
+
+def test_counting_with_nulls_an_empty_batch_and_repeats_that_differ(spark, tmp_path, output, no_broadcast):
+    later = NOON + timedelta(hours=50)
+    late = logged_call(5, NOON - timedelta(hours=1), logged_at=NOON, requester="ann", input_tokens=1, output_tokens=2)
+    feed = empty_feed(spark, tmp_path / "feed", SCHEMAS["endpoint_calls"])
+    job = call_log.minute_counts(feed.stream(), output)
+
+    untimed = [logged_call(2, request_time=None), logged_call(3, logged_at=None)]
+    unnamed = [logged_call(None), logged_call(None), logged_call(4, endpoint_id=None)]
+    run_batch(job, feed, logged_call(1, input_tokens=7), *untimed, *unnamed, late, late)
+    run_batch(job, feed)
+    # Only the second row of request 1 shares a log minute with its original.
+    minutes = run_batch(job, feed, logged_call(1, later), logged_call(1), logged_call(None, later))
+
+    assert tuples_of(minutes.drop("minute")) == [(None, NOON, 1, 0), (1, NOON, 2, 7), (1, later, 1, 0)]
+    seen, late_calls = job.side_tables
+    assert tuples_of(seen.read()) == [(None,), (None,), (1,), (2,), (3,), (4,), (5,)]
+    assert rows_of(late_calls.read()) == [late]
+
+
 def test_a_resumed_job_lists_its_tables_once_for_all_its_batches(spark, tmp_path, output, monkeypatch):
     feed = replace(empty_feed(spark, tmp_path / "feed", SCHEMAS["live_results"]), files_per_batch=1)
     job = call_stats.live_transcripts(feed.stream(), output)

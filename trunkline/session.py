@@ -50,15 +50,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Compute a frame and keep its rows for the length of a ``with`` block.
 
     Within the block the optimizer knows the frame's true size. What a lost executor held is computed again.
+    Unless ``eager``, the first action on the rows computes them. That saves a pass, but leaves the size unknown to it.
     """
     with _CACHING, session_settings(rows.sparkSession, _COALESCE_CACHES):
         rows.persist()
     try:
-        rows.count()
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

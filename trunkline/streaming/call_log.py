@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions.gateway import DEFAULT_POLICY, Policy, call_tokens
@@ -27,6 +27,7 @@ _SPELLS = """
     last_call timestamp_ntz, calls bigint"""
 _CALLER = ["endpoint_id", "requester"]
 _SPELL_KEY = ["last_minute", *_CALLER, "first_call"]
+_USED_BY_COUNTS = ("request_id", "endpoint_id", "request_time", "logged_at", "input_tokens", "output_tokens")
 _UNUSED_BY_ALERTS = ("logged_at", "input_tokens", "output_tokens")
 
 
@@ -35,7 +36,8 @@ def minute_counts(calls: DataFrame, folder: str, allowed_delay: timedelta = ALLO
 
     The log may arrive in any order, and no call is ever dropped. A repeat shares its original's ``logged_at``,
     so it is recognised among the stored ids of those earlier batches whose log minutes overlap with its own.
-    For a log that arrives roughly in order, these are only the last few.
+    For a log that arrives roughly in order, these are only the last few. Ids outside the range of the batch's
+    own are skipped while reading.
     """
     spark = calls.sparkSession
     minutes = KeyedTable(spark, f"{folder}/calls_per_minute", _MINUTES, ["minute", "endpoint_id"])
@@ -44,13 +46,18 @@ def minute_counts(calls: DataFrame, folder: str, allowed_delay: timedelta = ALLO
     is_late = F.col("logged_at") > F.col("request_time") + interval(allowed_delay)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        logged = minute_number(F.col("logged_at"))
-        first, last = (minute or 0 for minute in batch.agg(F.min(logged), F.max(logged)).first())
-        earlier = seen.read_loads([load for load in seen.loads() if _overlaps(load.label, label, first, last)])
-        with cached(batch.dropDuplicates(["request_id"]).join(earlier, "request_id", "left_anti")) as fresh:
-            seen.append(fresh.select("request_id"), f"{label}.{first}.{last}")
-            late_calls.append(fresh.where(is_late), label)
-            minutes.upsert(_raised_minutes(fresh.where(~is_late), minutes.read()), label)
+        with cached(_distinct_requests(batch, is_late), eager=False) as requests:
+            span = _span(requests, counted=~is_late)
+            first, last = span.first_logged or 0, span.last_logged or 0
+            earlier = seen.read_loads([load for load in seen.loads() if _overlaps(load.label, label, first, last)])
+            nearby = earlier.where(F.col("request_id").between(span.first_id, span.last_id))
+            recent = minutes.read().where(F.col("minute").between(span.first_counted, span.last_counted))
+            # Keeping the repeated ids, rather than the fresh calls, spares a second copy of the batch.
+            with cached(requests.select("request_id").join(nearby, "request_id", "left_semi"), eager=False) as repeats:
+                fresh = requests.join(repeats, "request_id", "left_anti").select(batch.columns)
+                seen.append(fresh.select("request_id"), f"{label}.{first}.{last}")
+                late_calls.append(fresh.where(is_late), label)
+                minutes.upsert(_raised_minutes(fresh.where(~is_late), recent), label)
 
     return StreamJob(calls, folder, minutes, write_batch, [seen, late_calls])
 
@@ -109,14 +116,45 @@ def stream_blocked_call_alerts(
     return backfill(blocked_call_alerts(calls.stream(), endpoints, folder, policy), calls).drop("last_minute")
 
 
+def _distinct_requests(calls: DataFrame, is_late: Column) -> DataFrame:
+    """One call per ``request_id``, with the first and the last log time among all the rows of that id.
+
+    Only late calls are stored whole, so only they carry the columns that counting doesn't use.
+    """
+    unused = calls.drop(*_USED_BY_COUNTS).columns
+    return (
+        calls.withColumns({name: F.when(is_late, F.col(name)) for name in unused})
+        .groupBy("request_id")
+        .agg(
+            F.first(F.struct(calls.drop("request_id").columns)).alias("call"),
+            F.min("logged_at").alias("first_logged"),
+            F.max("logged_at").alias("last_logged"),
+        )
+        .select("request_id", "call.*", "first_logged", "last_logged")
+    )
+
+
+def _span(requests: DataFrame, counted: Column) -> Row:
+    """The ends of the requests' ids and log minutes, and of the minutes in which the ``counted`` ones were made."""
+    made = F.when(counted, F.col("request_time"))
+    return requests.agg(
+        F.min("request_id").alias("first_id"),
+        F.max("request_id").alias("last_id"),
+        minute_number(F.min("first_logged")).alias("first_logged"),
+        minute_number(F.max("last_logged")).alias("last_logged"),
+        minute_number(F.min(made)).alias("first_counted"),
+        minute_number(F.max(made)).alias("last_counted"),
+    ).first()
+
+
 def _overlaps(stored_label: str, label: str, first: int, last: int) -> bool:
     """Whether a load of ids, labelled ``BATCH.FIRST.LAST``, is another batch's and shares a log minute."""
     batch, stored_first, stored_last = stored_label.split(".")
     return batch != label and int(stored_first) <= last and first <= int(stored_last)
 
 
-def _raised_minutes(calls: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new totals of the minutes that the calls fall into. Only stored minutes in their range are read."""
+def _raised_minutes(calls: DataFrame, recent: DataFrame) -> DataFrame:
+    """The new totals of the minutes that the calls fall into, given the stored minutes in their range."""
     made = F.col("request_time")
     additions = calls.select(
         minute_number(made).alias("minute"),
@@ -126,8 +164,6 @@ def _raised_minutes(calls: DataFrame, stored: DataFrame) -> DataFrame:
         call_tokens().alias("tokens"),
         F.lit(True).alias("raised"),
     )
-    first, last = calls.agg(minute_number(F.min(made)), minute_number(F.max(made))).first()
-    recent = stored.where(F.col("minute").between(first, last))
     return (
         union_all([additions, recent])
         .groupBy("minute", "endpoint_id")
