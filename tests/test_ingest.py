@@ -8,7 +8,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, physical_plan, rows_of, stored, tuples_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    input_rows,
+    physical_plan,
+    rows_of,
+    stored,
+    tuples_of,
+    with_read_count,
+)
 from trunkline.operators.calls import jobs
 from trunkline.operators.calls.transcripts import ordered_utterances
 from trunkline.plans import AS_OF, conversations, ingest, recordings, recovery, transcripts
@@ -164,6 +173,24 @@ def test_only_the_jobs_of_pending_recordings_are_settled(spark, small, output, m
     assert set(settled[0]) - set(settled[1]) == {("good",)}
 
 
+def test_a_run_reads_the_status_log_once(spark, small, output, no_broadcast):
+    objects, events = read_tables(spark, small, "bucket_objects", "job_events")
+    events, read = with_read_count(events)
+    appended = Ingest(Schema(spark, "read_once", output)).run(objects, events, AS_OF)
+    assert tuples_of(appended, "job_name") == [("good",)]
+    assert read.value == len(input_rows(small, "job_events"))
+
+
+def test_a_later_run_settles_new_events_among_nulls_and_repeats(spark, data, small, output):
+    submit, verdict = (event for event in input_rows(small, "job_events") if event["job_name"] == "good")
+    premature = verdict | {"event_id": 100, "status": "FAILED", "event_time": NOON - timedelta(minutes=1)}
+    with_nulls = [verdict | {name: None} for name in ("job_name", "event_type", "event_time", "status")]
+    scheduled = Ingest(Schema(spark, "odd_events", output))
+    for events, appended in [([], []), ([*with_nulls, premature, submit, submit, verdict, verdict], [("good",)])]:
+        inputs = read_tables(spark, data.fill(job_events=events), "bucket_objects", "job_events")
+        assert tuples_of(scheduled.run(*inputs, AS_OF), "job_name") == appended
+
+
 def test_a_new_column_is_appended_without_losing_old_ones(spark, awkward, output):
     transcripts.ledger_append_new_column(spark, awkward, output=output)
     again = transcripts.ledger_append_new_column(spark, awkward, output=output)

@@ -75,9 +75,11 @@ class Ingest:
         are replaced from the whole ledger. Recordings without a usable result stay pending.
         """
         with (
-            cached(self._pending_submits(objects, events, submitted_before)) as submits,
-            cached(self._completed(submits, events)) as completed,
-            cached(self._fetch(completed, objects)) as fetched,
+            # Two joins and their searches for hot keys share one scan of the log, which is mostly undecided polls.
+            cached(events.where(jobs.is_submit() | jobs.is_verdict()), eager=False) as decisive,
+            cached(self._pending_submits(objects, decisive, submitted_before)) as submits,
+            cached(self._completed(submits, decisive)) as completed,
+            cached(self._fetch(completed, objects), eager=False) as fetched,
         ):
             self._set_aside(results.rejected_rows(fetched), run_time)
             appended = self._table(LEDGER).append(results.ledger_rows(fetched, run_time), unique_label("run"))
