@@ -156,6 +156,49 @@ def test_late_events_correct_an_outcome(spark, tmp_path, output):
         assert tuples_of(run_batch(job, feed, *events), "outcome") == outcomes
 
 
+def completion(job_name, file_key, **more):
+    event = {"job_name": job_name, "event_type": "poll", "status": "COMPLETED"}
+    return event | {"transcript_uri": f"s3://results.example/{file_key}"} | more
+
+
+def result_document(file_key, body="{}"):
+    return {"bucket": "results.example", "file_key": file_key, "last_modified": NOON, "body": body}
+
+
+@pytest.fixture
+def landing_feeds(spark, tmp_path):
+    return [empty_feed(spark, tmp_path / table, SCHEMAS[table]) for table in ("job_events", "bucket_objects")]
+
+
+def test_landing_reads_each_event_and_each_waiting_completion_once(landing_feeds, output, monkeypatch):
+    log, store = landing_feeds
+    events, events_read = with_read_count(log.stream())
+    job = intake.transcript_landing(events, store.stream(), output)
+    run_batch(job, log, completion("a", "first"), completion("b", "second"))
+
+    waiting, _ = job.side_tables
+    rows, waiting_read = with_read_count(waiting.read())
+    monkeypatch.setattr(waiting, "read", lambda without: rows)
+    assert tuples_of(run_batch(job, store, result_document("first")), "job_name") == [("a",)]
+    assert (events_read.value, waiting_read.value) == (2, 2)
+
+
+def test_landing_with_nulls_repeats_and_a_shared_address(landing_feeds, output):
+    log, store = landing_feeds
+    job = intake.transcript_landing(log.stream(), store.stream(), output)
+    put(store, [result_document("shared"), result_document("shared"), result_document("blank", body=None)])
+    unaddressed = [completion("c", "shared", transcript_uri=address) for address in (None, "")]
+    unusable = [completion("d", "blank"), completion("e", "absent"), completion(None, "unnamed")]
+    run_batch(job, log, completion("a", "shared"), completion("a", "shared"), *unaddressed, *unusable)
+    run_batch(job, log)
+    landed = run_batch(job, log, completion("a", "shared"), completion("b", "shared"))
+
+    waiting, quarantine = job.side_tables
+    assert tuples_of(landed, "job_name", "transcript_text", "transcript_json") == [("a", "", "{}"), ("b", "", "{}")]
+    assert tuples_of(quarantine.read(), "job_name", "reason") == [("d", "unreadable")]
+    assert tuples_of(waiting.read(), "job_name") == [("e",)]
+
+
 def test_a_late_call_unites_two_spells(spark, data, tmp_path, output):
     def calls(*minutes):
         return (

stream_transcript_landing: read events and waiting completions once

Symptom: Every batch scanned the status log twice, for the removal of repeats and for the join, and resolved the table of waiting completions twice.
Evidence: Three batches made 6 scans of job_events and 4 of the waiting table, with 467,228 rows read, 47 stages, 58 MB of shuffle and 34 MB in the largest task.
Fix: Compute the completions once. Both branches of the stream read one shuffle of them, and a batch caches its new and waiting completions for the hot-key search and the join. That cache and the fetched documents are filled by their first use, not by a count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 391 -> 361 s, shuffle 0.58 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 6.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 919 -> 976 s, shuffle 3.50 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 54.24 -> 36.62 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 370 -> 402 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 6.15 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -92,13 +92,18 @@ def transcript_landing(events: DataFrame, objects: DataFrame, folder: str) -> St
     waiting = KeyedTable(spark, f"{folder}/waiting_completions", "job_name string, transcript_uri string", _PAIR)
 
     completed = jobs.is_verdict() & (F.col("status") == jobs.COMPLETED) & (F.col("transcript_uri") != "")
-    completions = events.where(completed).select(_PAIR)
+    # The join reads the same shuffle as the removal of repeats, so the log is scanned once for both.
+    completions = fold_copies(events.where(completed).select(_PAIR)).repartition(*_PAIR)
     stored = results.with_uri(objects.where(F.col("body").isNotNull() | ~is_audio(F.col("file_key"))))
     documents = stored.select("transcript_uri", F.col("last_modified").alias("document_time"), "body")
     asked_for = fold_copies(completions.select("transcript_uri")).join(documents, "transcript_uri")
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch), cached(_with_documents(batch, waiting.read(without=label))) as fetched:
+        with (
+            cached(batch),
+            cached(_open_completions(batch, waiting.read(without=label)), eager=False) as unsettled,
+            cached(_with_documents(unsettled, batch), eager=False) as fetched,
+        ):
             is_settled = F.col("parse_status") != results.MISSING
             changes = fetched.where(is_settled != F.col("is_new")).select(*_PAIR, is_settled.alias(KeyedTable.DELETED))
             waiting.upsert(changes, label)
@@ -106,7 +111,7 @@ def transcript_landing(events: DataFrame, objects: DataFrame, folder: str) -> St
             usable = fetched.where(F.col("parse_status") == PARSED_OK).drop("is_new", "parse_status")
             landed.append(usable.withColumnRenamed("body", "transcript_json"), label)
 
-    arrivals = union_all([fold_copies(completions).distinct(), asked_for])
+    arrivals = union_all([completions.distinct(), asked_for])
     return StreamJob(arrivals, folder, landed, write_batch, [waiting, quarantine])
 
 
@@ -156,9 +161,13 @@ def _without_premature_verdicts(paired: DataFrame, log: Table, max_wait: timedel
     return paired.where(~is_premature).unionByName(jobs.with_next_verdict(premature, verdicts))
 
 
-def _with_documents(batch: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The batch's completions and the waiting ones, each with its document if the batch has brought that."""
-    is_completion = F.col("job_name").isNotNull()
-    new = batch.where(is_completion).select(*_PAIR, F.lit(True).alias("is_new"))
-    bodies = batch.where(~is_completion).drop("job_name").dropDuplicates(["transcript_uri"])
-    return results.fetch_transcripts(new.unionByName(waiting.withColumn("is_new", F.lit(False))), bodies)
+def _open_completions(batch: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The batch's completions and the waiting ones, told apart by ``is_new``."""
+    new = batch.where(F.col("job_name").isNotNull()).select(*_PAIR, F.lit(True).alias("is_new"))
+    return new.unionByName(waiting.withColumn("is_new", F.lit(False)))
+
+
+def _with_documents(completions: DataFrame, batch: DataFrame) -> DataFrame:
+    """The completions, each with its document if the batch has brought that."""
+    bodies = batch.where(F.col("job_name").isNull()).drop("job_name").dropDuplicates(["transcript_uri"])
+    return results.fetch_transcripts(completions, bodies)
